@@ -32,7 +32,8 @@ class LinearPredictor:
     terms: dict[str, list[tuple[str, float, float, float]]]
 
     def expression(self, target: str, features: dict[str, Column] | None = None) -> Column:
-        """intercept + sum of weight * (x - centre) / scale; scale 0 reads as 1."""
+        """intercept + sum of weight * (x - centre) / scale; scale 0 reads as 1,
+        summed in feature order."""
         expr = F.lit(float(self.intercepts.get(target, 0.0)))
         for name, centre, scale, weight in self.terms[target]:
             x = F.col(name) if features is None else features[name]

@@ -96,3 +96,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = checkpoint_root(spark)
     sc.setCheckpointDir(path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a frame that later steps reuse many times.
+
+    The frame is written to the session's reliable checkpoint folder (the
+    cluster's shared ``spark.checkpoint.dir``), so a lost executor re-reads it
+    instead of recomputing the whole plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
