@@ -27,7 +27,7 @@ DICT_LITERAL = (
 )
 
 
-def _value_pattern(key: str) -> str:
+def value_pattern(key: str) -> str:
     # The key in either quote style, then a bare or quoted number, then the
     # end of the item.  Group 1 holds the number text.
     return (
@@ -39,7 +39,7 @@ def _value_pattern(key: str) -> str:
 
 def dict_value(text: Column, key: str) -> Column:
     """The double held by ``key`` in a dict-literal text, else null."""
-    number = F.regexp_extract(text, _value_pattern(key), 1)
+    number = F.regexp_extract(text, value_pattern(key), 1)
     return F.when(text.rlike(DICT_LITERAL), number.try_cast("double"))
 
 

@@ -52,3 +52,67 @@ def form_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lit_or_null(v, dtype: str = "double"):
     return F.lit(v).cast(dtype)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the typed trace, used as the first step of
+# the reference SQL of the reports.  Dict texts are read with the same
+# dict-literal pattern as the Spark parser; NaN becomes NULL.
+
+def _dict_sql(col: str, key: str) -> str:
+    from rightsize.functions.dicts import DICT_LITERAL, value_pattern
+
+    lit = DICT_LITERAL.replace("'", "''")
+    val = value_pattern(key).replace("'", "''")
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{lit}') "
+        f"THEN TRY_CAST(NULLIF(regexp_extract({col}, '{val}', 1), '') AS DOUBLE) END"
+    )
+
+
+def _nan_sql(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+
+
+TYPED_TRACE_SQL = (
+    "SELECT row_id, time, collection_id, scheduling_class, collection_type, priority, "
+    "instance_index, machine_id, \"user\", " + _nan_sql("vertical_scaling") + " AS vertical_scaling, "
+    + _nan_sql("scheduler") + " AS scheduler, start_time, end_time, "
+    + _dict_sql("resource_request", "cpus") + " AS resource_request_cpus, "
+    + _dict_sql("resource_request", "memory") + " AS resource_request_memory, "
+    + _dict_sql("average_usage", "cpus") + " AS avg_usage_cpus, "
+    + _dict_sql("average_usage", "memory") + " AS avg_usage_memory, "
+    + _dict_sql("maximum_usage", "cpus") + " AS max_usage_cpus, "
+    + _dict_sql("maximum_usage", "memory") + " AS max_usage_memory, "
+    + _dict_sql("random_sample_usage", "cpus") + " AS sample_cpus, "
+    + _dict_sql("random_sample_usage", "memory") + " AS sample_memory, "
+    + _nan_sql("assigned_memory") + " AS assigned_memory, "
+    + _nan_sql("page_cache_memory") + " AS page_cache_memory, "
+    + _nan_sql("cycles_per_instruction") + " AS cycles_per_instruction, "
+    + _nan_sql("memory_accesses_per_instruction") + " AS memory_accesses_per_instruction, "
+    + _nan_sql("sample_rate") + " AS sample_rate, cluster, event, failed FROM job_trace"
+)
+
+
+def pmod_sql(a: str, b: str) -> str:
+    return f"((({a}) % ({b})) + ({b})) % ({b})"
+
+
+def floor_div_sql(a: str, b: str) -> str:
+    return f"((({a}) - {pmod_sql(a, b)}) // ({b}))"
+
+
+def hour_sql(t: str) -> str:
+    return f"CAST({pmod_sql(floor_div_sql(t, '1000000'), '86400')} // 3600 AS INTEGER)"
+
+
+def weekday_sql(t: str) -> str:
+    return f"CAST({pmod_sql(floor_div_sql(t, '86400000000') + ' + 3', '7')} AS INTEGER)"
+
+
+def time_of_week_sql(t: str) -> str:
+    return f"CAST({pmod_sql(floor_div_sql(t, '1000000'), '604800')} AS BIGINT)"
+
+
+def duration_sql(start: str, end: str) -> str:
+    return f"COALESCE(GREATEST(CAST(({end}) - ({start}) AS DOUBLE) / 1e6, 0.0), 0.0)"

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rightsize.operators import analysis
-from rightsize.plans.common import trace
+from rightsize.plans.common import (
+    TYPED_TRACE_SQL,
+    duration_sql,
+    hour_sql,
+    trace,
+    weekday_sql,
+)
 
 
 def cpu_by_priority_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +92,86 @@ def clip_to_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clip_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.clip_by_group(trace(spark, tables_dir), 0.95, 0.97)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what some reports return; the test
+# suite compares each report with its statement.
+
+_T = f"WITH t AS ({TYPED_TRACE_SQL})"
+_BAND = (
+    "CASE WHEN priority BETWEEN 0 AND 99 THEN 0 WHEN priority > 99 AND priority <= 199 THEN 1 "
+    "WHEN priority > 199 AND priority <= 299 THEN 2 WHEN priority > 299 AND priority <= 399 THEN 3 "
+    "WHEN priority > 399 AND priority <= 500 THEN 4 END"
+)
+
+CPU_BY_PRIORITY_BAND_SQL = f"""{_T}, b AS (SELECT {_BAND} AS priority_band, resource_request_cpus FROM t
+  WHERE resource_request_cpus IS NOT NULL)
+SELECT CAST(priority_band AS INTEGER) AS priority_band,
+  CASE priority_band WHEN 0 THEN '0-99' WHEN 1 THEN '100-199' WHEN 2 THEN '200-299'
+    WHEN 3 THEN '300-399' ELSE '400-500' END AS band_label,
+  CAST(count(*) AS BIGINT) AS rows, avg(resource_request_cpus) AS mean_cpu_request
+FROM b WHERE priority_band IS NOT NULL GROUP BY priority_band"""
+
+COUNT_BY_COLLECTION_TYPE_SQL = f"""{_T}
+SELECT collection_type, CAST(count(*) AS BIGINT) AS rows FROM t
+WHERE resource_request_cpus IS NOT NULL AND resource_request_memory IS NOT NULL AND collection_type IS NOT NULL
+GROUP BY collection_type"""
+
+FAILURE_RATE_BY_CLASS_SQL = """SELECT scheduling_class,
+  CASE scheduling_class WHEN 0 THEN 'Batch' WHEN 1 THEN 'Best-Effort' WHEN 2 THEN 'Production'
+    WHEN 3 THEN 'Monitoring' END AS class_name,
+  CAST(count(*) AS BIGINT) AS rows, avg(failed) AS failure_rate,
+  printf('%.2f%%', avg(failed) * 100) AS failure_pct
+FROM job_trace WHERE scheduling_class IS NOT NULL AND failed IS NOT NULL GROUP BY scheduling_class"""
+
+HOURLY_USAGE_SQL = f"""{_T}, h AS (SELECT {hour_sql('start_time')} AS hour_of_day, avg_usage_cpus FROM t
+  WHERE avg_usage_cpus IS NOT NULL AND start_time IS NOT NULL)
+SELECT hour_of_day, avg(avg_usage_cpus) AS mean_cpu_usage, stddev_samp(avg_usage_cpus) AS sd_cpu_usage,
+  CAST(count(*) AS BIGINT) AS rows, avg(avg_usage_cpus) - stddev_samp(avg_usage_cpus) / 4 AS band_low,
+  avg(avg_usage_cpus) + stddev_samp(avg_usage_cpus) / 4 AS band_high, hour_of_day BETWEEN 9 AND 17 AS is_peak
+FROM h GROUP BY hour_of_day"""
+
+PEAK_VS_OFFPEAK_SQL = f"""WITH hu AS ({HOURLY_USAGE_SQL}),
+m AS (SELECT avg(CASE WHEN is_peak THEN mean_cpu_usage END) AS peak_mean,
+             avg(CASE WHEN NOT is_peak THEN mean_cpu_usage END) AS offpeak_mean FROM hu)
+SELECT peak_mean, offpeak_mean,
+  CASE WHEN offpeak_mean IS NULL OR offpeak_mean = 0 THEN NULL ELSE (peak_mean / offpeak_mean - 1) * 100 END AS delta_pct
+FROM m"""
+
+PEAK_HOUR_LOAD_MAP_SQL = f"""{_T}
+SELECT {weekday_sql('start_time')} AS day_of_week, {hour_sql('start_time')} AS hour_of_day,
+  avg(avg_usage_cpus) AS mean_cpu_usage, CAST(count(*) AS BIGINT) AS rows
+FROM t WHERE avg_usage_cpus IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL"""
+
+DURATION_BY_CLASS_SQL = f"""{_T}, d AS (SELECT scheduling_class, {duration_sql('start_time', 'end_time')} AS dur FROM t)
+SELECT scheduling_class, round_even(median(dur), 0) AS median_sec, round_even(avg(dur), 0) AS mean_sec,
+  CAST(count(*) AS BIGINT) AS rows
+FROM d WHERE dur > 0 AND scheduling_class IS NOT NULL GROUP BY scheduling_class"""
+
+CLIP_TO_PERCENTILE_SQL = f"""{_T}, q AS (SELECT quantile_cont(resource_request_cpus, 0.99) AS c,
+  quantile_cont(resource_request_memory, 0.99) AS m FROM t)
+SELECT row_id,
+  CASE WHEN resource_request_cpus IS NOT NULL THEN LEAST(GREATEST(resource_request_cpus, 0.0), c) END AS resource_request_cpus,
+  CASE WHEN resource_request_memory IS NOT NULL THEN LEAST(GREATEST(resource_request_memory, 0.0), m) END AS resource_request_memory,
+  c AS cpu_clip_upper, m AS mem_clip_upper
+FROM t, q"""
+
+TRIM_ABOVE_QUANTILE_SQL = f"""{_T}, q AS (SELECT quantile_cont(resource_request_cpus, 0.99) AS c,
+  quantile_cont(resource_request_memory, 0.99) AS m FROM t)
+SELECT row_id, resource_request_cpus, resource_request_memory, scheduling_class FROM t, q
+WHERE resource_request_cpus <= c AND resource_request_memory <= m"""
+
+CPU_MEMORY_TREND_SQL = f"""WITH tr AS ({TRIM_ABOVE_QUANTILE_SQL})
+SELECT CASE WHEN min(resource_request_cpus) < max(resource_request_cpus)
+    THEN regr_slope(resource_request_memory, resource_request_cpus) END AS slope,
+  CASE WHEN min(resource_request_cpus) < max(resource_request_cpus)
+    THEN regr_intercept(resource_request_memory, resource_request_cpus) END AS intercept,
+  min(resource_request_cpus) AS cpu_min, max(resource_request_cpus) AS cpu_max, CAST(count(*) AS BIGINT) AS rows
+FROM tr"""
+
+CPU_MEMORY_CORRELATION_SQL = f"""WITH tr AS ({TRIM_ABOVE_QUANTILE_SQL})
+SELECT CASE WHEN count(*) >= 2 AND min(resource_request_cpus) < max(resource_request_cpus)
+    AND min(resource_request_memory) < max(resource_request_memory)
+    THEN corr(resource_request_cpus, resource_request_memory) END AS r, CAST(count(*) AS BIGINT) AS rows
+FROM tr"""

@@ -15,7 +15,15 @@ from rightsize.functions import labels
 from rightsize.operators import clean, profile
 from rightsize.operators.clean import null_if_nan
 from rightsize.operators.features import calendar_exprs
-from rightsize.plans.common import manifest, trace
+from rightsize.plans.common import (
+    TYPED_TRACE_SQL,
+    duration_sql,
+    hour_sql,
+    manifest,
+    time_of_week_sql,
+    trace,
+    weekday_sql,
+)
 from rightsize.sources.schema import TARGET_CPU, TARGET_MEMORY, TYPED_TRACE_COLUMNS
 from rightsize.sources.tables import job_dir, read_table
 from rightsize.sources import storage
@@ -201,3 +209,69 @@ DESCRIBE_COLUMNS = [
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.describe_numeric(trace(spark, tables_dir), DESCRIBE_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the row-level transforms and profiles.
+
+_T = f"WITH t AS ({TYPED_TRACE_SQL})"
+
+PARSE_RESOURCE_DICTS_SQL = f"""{_T}
+SELECT row_id, resource_request_cpus, resource_request_memory, avg_usage_cpus, avg_usage_memory,
+  max_usage_cpus, max_usage_memory, sample_cpus, sample_memory FROM t"""
+
+PREVIEW_ROWS_SQL = f"""{_T}
+SELECT * FROM t ORDER BY row_id LIMIT 3"""
+
+CALENDAR_FEATURES_SQL = f"""SELECT row_id,
+  COALESCE({hour_sql('start_time')}, 0) AS hour_of_day,
+  COALESCE({weekday_sql('start_time')}, 0) AS day_of_week,
+  CAST(COALESCE({hour_sql('start_time')} BETWEEN 9 AND 17, false) AS INTEGER) AS is_peak_hour,
+  COALESCE({time_of_week_sql('start_time')}, 0) AS time_of_week_sec
+FROM job_trace"""
+
+JOB_DURATION_SQL = f"""WITH d AS (SELECT row_id, {duration_sql('start_time', 'end_time')} AS job_duration_sec FROM job_trace)
+SELECT row_id, job_duration_sec, CASE WHEN job_duration_sec > 0 THEN ln(1 + job_duration_sec) END AS log_duration
+FROM d"""
+
+PRIORITY_BAND_SQL = """WITH b AS (SELECT row_id, priority,
+  CASE WHEN priority BETWEEN 0 AND 99 THEN 0 WHEN priority > 99 AND priority <= 199 THEN 1
+    WHEN priority > 199 AND priority <= 299 THEN 2 WHEN priority > 299 AND priority <= 399 THEN 3
+    WHEN priority > 399 AND priority <= 500 THEN 4 END AS band FROM job_trace)
+SELECT row_id, priority, CAST(band AS INTEGER) AS priority_band,
+  CASE band WHEN 0 THEN '0-99' WHEN 1 THEN '100-199' WHEN 2 THEN '200-299' WHEN 3 THEN '300-399'
+    WHEN 4 THEN '400-500' END AS band_label
+FROM b"""
+
+DECODE_LABELS_SQL = """SELECT row_id,
+  CASE scheduling_class WHEN 0 THEN '0 — Batch (Free-tier)' WHEN 1 THEN '1 — Best-Effort'
+    WHEN 2 THEN '2 — Production' WHEN 3 THEN '3 — Monitoring (Critical)'
+    ELSE CAST(scheduling_class AS VARCHAR) END AS scheduling_class_label,
+  CASE collection_type WHEN 0 THEN '0 — Job' WHEN 1 THEN '1 — Alloc Set'
+    ELSE CAST(collection_type AS VARCHAR) END AS collection_type_label,
+  CASE WHEN isnan(vertical_scaling) THEN NULL
+    WHEN vertical_scaling = 0 THEN '0 — Disabled' WHEN vertical_scaling = 1 THEN '1 — Enabled'
+    WHEN vertical_scaling = 2 THEN '2 — Partial'
+    WHEN vertical_scaling = floor(vertical_scaling) THEN CAST(CAST(vertical_scaling AS BIGINT) AS VARCHAR)
+    ELSE CAST(vertical_scaling AS VARCHAR) END AS vertical_scaling_label
+FROM job_trace"""
+
+FILTER_TRACE_SQL = f"""WITH d AS (SELECT row_id, scheduling_class, collection_type, failed, cluster, priority,
+  {duration_sql('start_time', 'end_time')} AS job_duration_sec FROM job_trace)
+SELECT * FROM d WHERE scheduling_class IN (2, 3) AND collection_type IN (0) AND failed IN (1)
+  AND cluster IN (1, 2, 3, 4) AND priority BETWEEN 100 AND 400 AND job_duration_sec > 0"""
+
+MISSING_PROFILE_SQL = f"""{_T}, m AS (
+  UNPIVOT (SELECT {', '.join(f'CAST(count(*) - count({c}) AS DOUBLE) * 100 / count(*) AS {c}' for c in MODEL_COLUMNS)} FROM t)
+  ON COLUMNS(*) INTO NAME column_name VALUE missing_pct)
+SELECT column_name, missing_pct,
+  CAST(row_number() OVER (ORDER BY missing_pct DESC, column_name ASC) AS INTEGER) AS rank,
+  missing_pct > 20 AS high
+FROM m WHERE missing_pct > 0"""
+
+DESCRIBE_NUMERIC_SQL = f"""{_T}, l AS (
+  UNPIVOT (SELECT {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in DESCRIBE_COLUMNS)} FROM t)
+  ON COLUMNS(*) INTO NAME column_name VALUE v)
+SELECT column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM l GROUP BY column_name"""
