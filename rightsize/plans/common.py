@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rightsize.operators.clean import distinct_by_key, typed_trace
+from rightsize.operators.clean import dedupe_latest, distinct_by_key, typed_trace
 from rightsize.operators.features import FeatureState, state_from_manifest
 from rightsize.operators.scoring import LinearPredictor, load_predictor
 from rightsize.sources.tables import read_table
@@ -17,9 +17,9 @@ def trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incoming job events, one row per row_id (redeliveries carry equal
-    content, so any copy will do), typed like the trace."""
-    raw = distinct_by_key(read_table(spark, tables_dir, "incoming_jobs"), "row_id")
+    """Incoming job events, one row per row_id - the latest arrival wins -
+    typed like the trace."""
+    raw = dedupe_latest(read_table(spark, tables_dir, "incoming_jobs"), "row_id", "arrival_time")
     return typed_trace(raw, extra=["arrival_time"])
 
 
@@ -116,3 +116,51 @@ def time_of_week_sql(t: str) -> str:
 
 def duration_sql(start: str, end: str) -> str:
     return f"COALESCE(GREATEST(CAST(({end}) - ({start}) AS DOUBLE) / 1e6, 0.0), 0.0)"
+
+
+def _num_sql(col: str) -> str:
+    return f"COALESCE(CAST(CASE WHEN isnan(CAST({col} AS DOUBLE)) THEN NULL ELSE {col} END AS DOUBLE), 0.0)"
+
+
+def features_sql(source: str, key: str, *, cpi_fill: str, mapi_fill: str, null_time_as_epoch: bool,
+                 event: str = "event", cpi: str = "cycles_per_instruction",
+                 mapi: str = "memory_accesses_per_instruction") -> str:
+    """SELECT of key plus the 42 features (manifest order) over ``source``."""
+    from rightsize.operators.features import PLAIN_NUMERIC
+    from rightsize.sources.schema import CLUSTERS, EVENTS
+
+    start, end = ("COALESCE(start_time, 0)", "COALESCE(end_time, 0)") if null_time_as_epoch else ("start_time", "end_time")
+    cpi_v = f"CASE WHEN isnan({cpi}) THEN NULL ELSE {cpi} END"
+    mapi_v = f"CASE WHEN isnan({mapi}) THEN NULL ELSE {mapi} END"
+    cols = [f"{_num_sql(c)} AS {c}" for c in PLAIN_NUMERIC]
+    cols += [
+        f"COALESCE({cpi_v}, {cpi_fill}) AS cycles_per_instruction",
+        f"COALESCE({mapi_v}, {mapi_fill}) AS memory_accesses_per_instruction",
+        f"CAST({cpi_v} IS NULL AS DOUBLE) AS cpi_missing",
+        f"CAST({mapi_v} IS NULL AS DOUBLE) AS mapi_missing",
+        f"{_num_sql('sample_rate')} AS sample_rate",
+        f"CAST(COALESCE({hour_sql(start)}, 0) AS DOUBLE) AS hour_of_day",
+        f"CAST(COALESCE({weekday_sql(start)}, 0) AS DOUBLE) AS day_of_week",
+        f"CAST(COALESCE({hour_sql(start)} BETWEEN 9 AND 17, false) AS DOUBLE) AS is_peak_hour",
+        f"{duration_sql(start, end)} AS job_duration_sec",
+        f"CAST(COALESCE({time_of_week_sql(start)}, 0) AS DOUBLE) AS time_of_week_sec",
+    ]
+    cols += [f"CAST(COALESCE({event} = '{e}', false) AS DOUBLE) AS event_{e}" for e in EVENTS]
+    cols += [f"CAST(COALESCE(cluster = {c}, false) AS DOUBLE) AS cluster_{c}" for c in CLUSTERS]
+    return f"SELECT {key}, " + ", ".join(cols) + f" FROM {source}"
+
+
+def prediction_sql(features: str, key: str, model: str = "frozen_model") -> str:
+    """Long-form linear prediction: key, target, raw."""
+    from rightsize.sources.schema import FEATURE_COLUMNS
+
+    return f"""SELECT f.{key}, m.target,
+  any_value(i.weight) + SUM(m.weight * (f.value - m.centre) / CASE WHEN m.scale = 0 THEN 1 ELSE m.scale END) AS raw
+FROM (UNPIVOT ({features}) ON {', '.join(FEATURE_COLUMNS)} INTO NAME feature VALUE value) f
+JOIN {model} m ON m.feature = f.feature AND m.position >= 0
+JOIN {model} i ON i.target = m.target AND i.position = -1
+GROUP BY f.{key}, m.target"""
+
+
+MANIFEST_FILL_CPI = "(SELECT cpi_median_fill FROM frozen_manifest)"
+MANIFEST_FILL_MAPI = "(SELECT mapi_median_fill FROM frozen_manifest)"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rightsize.operators import monitoring
 from rightsize.plans.common import deployed_predictor, deployed_state, live_jobs, manifest, trace
-from rightsize.plans.scoring_jobs import live_scored, scored_live
+from rightsize.plans.common import floor_div_sql
+from rightsize.plans.scoring_jobs import LIVE_TYPED_SQL, SCORED_LIVE_SQL, live_scored, scored_live
 from rightsize.sources.tables import materialize
 
 
@@ -70,3 +71,72 @@ def ab_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     usage = live.select("row_id", "avg_usage_cpus")
     # Both sides come from the same de-duplicated scan keyed by row_id.
     return monitoring.ab_comparison(scored.join(usage, "row_id"), 0.1, 42)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the monitoring reports.
+
+_LONG = f"""WITH s AS ({SCORED_LIVE_SQL}),
+l AS (SELECT row_id, day, 'cpu' AS target, actual_cpu AS actual, raw_cpu AS raw, predicted_cpu AS clamped FROM s
+      UNION ALL
+      SELECT row_id, day, 'memory', actual_memory, raw_memory, predicted_memory FROM s)"""
+
+REGRESSION_METRICS_SQL = f"""{_LONG}
+SELECT target, CAST(count(*) AS BIGINT) AS rows, sqrt(avg((actual - raw) ^ 2)) AS rmse, avg(abs(actual - raw)) AS mae,
+  CASE WHEN min(actual) < max(actual) THEN 1 - sum((actual - raw) ^ 2) / (var_pop(actual) * count(*)) END AS r2
+FROM l WHERE actual IS NOT NULL GROUP BY target"""
+
+DEPLOYMENT_TIER_SQL = f"""WITH r AS ({REGRESSION_METRICS_SQL})
+SELECT target, r2, CASE WHEN r2 IS NULL THEN NULL WHEN r2 < 0.5 THEN 'hint' WHEN r2 < 0.75 THEN 'soft_bounds'
+  WHEN r2 < 0.9 THEN 'quota' ELSE 'hard_cap' END AS tier FROM r"""
+
+RESIDUAL_ANALYSIS_SQL = f"""{_LONG}, r AS (SELECT row_id, target, actual, raw AS predicted, actual - raw AS residual
+  FROM l WHERE actual IS NOT NULL)
+SELECT row_id, target, actual, predicted, residual,
+  avg(residual) OVER (PARTITION BY target) AS mean_residual,
+  stddev_pop(residual) OVER (PARTITION BY target) AS sd_residual,
+  min(residual) OVER (PARTITION BY target) AS min_residual,
+  max(residual) OVER (PARTITION BY target) AS max_residual
+FROM r"""
+
+MISALLOCATION_COST_SQL = f"""WITH s AS ({SCORED_LIVE_SQL}), a AS (
+  SELECT count(*) AS jobs, count(*) FILTER (WHERE predicted_cpu > actual_cpu) AS over_jobs,
+    count(*) FILTER (WHERE predicted_cpu < actual_cpu) AS under_jobs,
+    COALESCE(sum(CASE WHEN predicted_cpu > actual_cpu THEN predicted_cpu - actual_cpu ELSE 0 END), 0) AS o,
+    COALESCE(sum(CASE WHEN predicted_cpu < actual_cpu THEN actual_cpu - predicted_cpu ELSE 0 END), 0) AS u,
+    avg((predicted_cpu - actual_cpu) ^ 2) AS mse
+  FROM s WHERE actual_cpu IS NOT NULL)
+SELECT CAST(jobs AS BIGINT) AS jobs, CAST(over_jobs AS BIGINT) AS over_jobs, CAST(under_jobs AS BIGINT) AS under_jobs,
+  96.0 * o AS over_vcpus, 96.0 * u AS under_vcpus, 96.0 * sqrt(mse) * jobs AS rmse_vcpus,
+  96.0 * sqrt(mse) * jobs / 96.0 AS servers, 96.0 * sqrt(mse) * jobs * 0.048 AS hourly_cost,
+  96.0 * sqrt(mse) * jobs * 0.048 * 24 AS daily_cost
+FROM a"""
+
+ROLLING_RMSE_DRIFT_SQL = f"""{_LONG}, d AS (
+  SELECT day, target, count(actual) AS rows, sum(CASE WHEN actual IS NOT NULL THEN (actual - clamped) ^ 2 END) AS sse
+  FROM l WHERE day IS NOT NULL GROUP BY day, target),
+w AS (SELECT day, target,
+  sum(rows) OVER (PARTITION BY target ORDER BY day RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS rows_7d,
+  sum(sse) OVER (PARTITION BY target ORDER BY day RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS sse_7d FROM d),
+m AS (SELECT best_cpu_metrics.rmse AS c, best_mem_metrics.rmse AS mm FROM frozen_manifest)
+SELECT CAST(day AS BIGINT) AS day, target, CAST(rows_7d AS BIGINT) AS rows_7d,
+  CASE WHEN rows_7d > 0 THEN sqrt(sse_7d / rows_7d) END AS rmse_7d,
+  CASE WHEN target = 'cpu' THEN m.c ELSE m.mm END AS baseline_rmse,
+  COALESCE(CASE WHEN rows_7d > 0 THEN sqrt(sse_7d / rows_7d) END > 1.2 * CASE WHEN target = 'cpu' THEN m.c ELSE m.mm END,
+    false) AS drift_alert
+FROM w, m"""
+
+PERIODIC_R2_SQL = f"""{_LONG}
+SELECT CAST(30 * floor(day / 30) AS BIGINT) AS period_start_day, target, CAST(count(*) AS BIGINT) AS rows,
+  CASE WHEN min(actual) < max(actual) THEN 1 - sum((actual - clamped) ^ 2) / (var_pop(actual) * count(*)) END AS r2
+FROM l WHERE actual IS NOT NULL AND day IS NOT NULL GROUP BY ALL"""
+
+UNSEEN_CATEGORIES_SQL = f"""WITH live AS ({LIVE_TYPED_SQL}),
+v AS (SELECT event_columns AS ev, cluster_columns AS cl FROM frozen_manifest),
+x AS (SELECT *, {floor_div_sql('time', '86400000000')} AS day FROM live)
+SELECT 'event' AS source, event AS value, CAST(count(*) AS BIGINT) AS rows, min(day) AS first_day,
+  'encode_as_zeros' AS action
+FROM x, v WHERE event IS NOT NULL AND NOT list_contains(v.ev, 'event_' || event) GROUP BY event
+UNION ALL
+SELECT 'cluster', CAST(cluster AS VARCHAR), CAST(count(*) AS BIGINT), min(day), 'retrain'
+FROM x, v WHERE cluster IS NOT NULL AND NOT list_contains(v.cl, 'cluster_' || CAST(cluster AS VARCHAR)) GROUP BY cluster"""

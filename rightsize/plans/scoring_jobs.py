@@ -14,10 +14,16 @@ from rightsize.functions import calendar as cal
 from rightsize.operators import scoring
 from rightsize.operators.features import FeatureState, feature_exprs
 from rightsize.plans.common import (
+    MANIFEST_FILL_CPI,
+    MANIFEST_FILL_MAPI,
+    TYPED_TRACE_SQL,
     deployed_predictor,
     deployed_state,
     form_requests,
     live_jobs,
+    features_sql,
+    floor_div_sql,
+    prediction_sql,
     scoring_requests,
 )
 from rightsize.sources import storage
@@ -142,3 +148,80 @@ def score_live_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = out_dir or job_dir(spark, "scored_live_jobs")
     storage.overwrite(scored_live(spark, tables_dir), path)
     return spark.read.parquet(path).select(*SCORED_LIVE_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the scoring jobs.
+
+_REQ = "(SELECT DISTINCT * FROM scoring_requests)"
+_EPOCH_FEATURES = features_sql(
+    f"(SELECT * REPLACE (COALESCE(event, 'SCHEDULE') AS event) FROM {_REQ})", "request_id",
+    cpi_fill=MANIFEST_FILL_CPI, mapi_fill=MANIFEST_FILL_MAPI, null_time_as_epoch=True,
+)
+REQUEST_FEATURES_EPOCH_SQL = _EPOCH_FEATURES
+
+_RAW = f"""WITH p AS ({prediction_sql(_EPOCH_FEATURES, 'request_id')}),
+m AS (SELECT * FROM frozen_manifest),
+w AS (SELECT request_id, max(CASE WHEN target = 'cpu' THEN raw END) AS raw_cpu,
+        max(CASE WHEN target = 'memory' THEN raw END) AS raw_memory FROM p GROUP BY request_id)"""
+
+PREDICT_REQUESTS_SQL = f"""{_RAW}
+SELECT request_id, raw_cpu, raw_memory,
+  LEAST(GREATEST(raw_cpu, 0.0), m.cpu_clip_upper) AS predicted_cpu,
+  LEAST(GREATEST(raw_memory, 0.0), m.mem_clip_upper) AS predicted_memory
+FROM w, m"""
+
+PHYSICAL_UNITS_SQL = f"""WITH pr AS ({PREDICT_REQUESTS_SQL})
+SELECT request_id, predicted_cpu * 96.0 AS cpu_vcpus, predicted_memory * 256.0 AS memory_gb FROM pr"""
+
+UTILISATION_BANDS_SQL = f"""WITH pr AS ({PREDICT_REQUESTS_SQL}), m AS (SELECT * FROM frozen_manifest),
+l AS (SELECT request_id, 'cpu' AS target, predicted_cpu AS value, m.cpu_clip_upper AS mx FROM pr, m
+      UNION ALL SELECT request_id, 'memory', predicted_memory, m.mem_clip_upper FROM pr, m)
+SELECT request_id, target, value, CASE WHEN mx = 0 THEN NULL ELSE value / mx END AS fraction,
+  CASE WHEN value > 0.8 * mx THEN 'high' WHEN value > 0.5 * mx THEN 'medium' WHEN value IS NOT NULL THEN 'low' END AS band
+FROM l"""
+
+SCORE_REQUESTS_BATCH_SQL = f"""WITH pr AS ({PREDICT_REQUESTS_SQL}), m AS (SELECT * FROM frozen_manifest)
+SELECT request_id, round_even(predicted_cpu, 6) AS predicted_cpu_request,
+  round_even(predicted_memory, 6) AS predicted_memory_request,
+  'Model v' || m.version || ' | CPU ' || m.best_cpu_model_file || ' R²=' || printf('%.3f', m.best_cpu_metrics.r2)
+  || ' | MEM ' || m.best_mem_model_file || ' R²=' || printf('%.3f', m.best_mem_metrics.r2)
+  || ' | Trained on ' || format('{{:,}}', m.train_rows) || ' samples' AS confidence_note
+FROM pr, m"""
+
+VALIDATE_REQUESTS_SQL = f"""SELECT request_id, list_filter([
+    CASE WHEN scheduling_class IS NULL THEN 'scheduling_class' END,
+    CASE WHEN priority IS NULL THEN 'priority' END,
+    CASE WHEN max_usage_cpus IS NULL OR isnan(max_usage_cpus) THEN 'max_usage_cpus' END,
+    CASE WHEN max_usage_memory IS NULL OR isnan(max_usage_memory) THEN 'max_usage_memory' END,
+    CASE WHEN start_time IS NULL THEN 'start_time' END], lambda x: x IS NOT NULL) AS missing,
+  len(list_filter([
+    CASE WHEN scheduling_class IS NULL THEN 'scheduling_class' END,
+    CASE WHEN priority IS NULL THEN 'priority' END,
+    CASE WHEN max_usage_cpus IS NULL OR isnan(max_usage_cpus) THEN 'max_usage_cpus' END,
+    CASE WHEN max_usage_memory IS NULL OR isnan(max_usage_memory) THEN 'max_usage_memory' END,
+    CASE WHEN start_time IS NULL THEN 'start_time' END], lambda x: x IS NOT NULL)) = 0 AS valid
+FROM {_REQ}"""
+
+LIVE_TYPED_SQL = (
+    TYPED_TRACE_SQL.replace("machine_id, ", "NULL::BIGINT AS machine_id, ")
+    .replace("FROM job_trace", "FROM (SELECT * FROM incoming_jobs QUALIFY row_number() OVER "
+             "(PARTITION BY row_id ORDER BY arrival_time DESC) = 1)")
+)
+_LIVE_FEATURES = features_sql(
+    "live", "row_id", cpi_fill=MANIFEST_FILL_CPI, mapi_fill=MANIFEST_FILL_MAPI, null_time_as_epoch=False,
+)
+SCORED_LIVE_SQL = f"""WITH live AS ({LIVE_TYPED_SQL}),
+p AS ({prediction_sql(_LIVE_FEATURES, 'row_id')}),
+w AS (SELECT row_id, max(CASE WHEN target = 'cpu' THEN raw END) AS raw_cpu,
+        max(CASE WHEN target = 'memory' THEN raw END) AS raw_memory FROM p GROUP BY row_id),
+m AS (SELECT * FROM frozen_manifest)
+SELECT live.row_id, {floor_div_sql('live.time', '86400000000')} AS day, live.cluster, live.event,
+  live.resource_request_cpus AS actual_cpu, live.resource_request_memory AS actual_memory,
+  LEAST(GREATEST(raw_cpu, 0.0), m.cpu_clip_upper) AS predicted_cpu,
+  LEAST(GREATEST(raw_memory, 0.0), m.mem_clip_upper) AS predicted_memory,
+  raw_cpu, raw_memory
+FROM live JOIN w USING (row_id), m"""
+
+SCORE_LIVE_JOBS_SQL = f"""SELECT row_id, day, cluster, event, actual_cpu, actual_memory, predicted_cpu, predicted_memory
+FROM ({SCORED_LIVE_SQL})"""

@@ -7,6 +7,8 @@ import os
 import pytest
 
 from rightsize.plans import exploration as X
+from rightsize.plans import monitoring_jobs as M
+from rightsize.plans import scoring_jobs as S
 from rightsize.plans import trace_jobs as T
 from tests.compare import duck, rows_match
 
@@ -34,6 +36,24 @@ CASES = {
 }
 
 
+CASES.update({
+    "request_features_epoch": (S.request_features_epoch, S.REQUEST_FEATURES_EPOCH_SQL),
+    "predict_requests": (S.predict_requests, S.PREDICT_REQUESTS_SQL),
+    "physical_units": (S.physical_units, S.PHYSICAL_UNITS_SQL),
+    "utilisation_bands": (S.utilisation_bands, S.UTILISATION_BANDS_SQL),
+    "score_requests_batch": (S.score_requests_batch, S.SCORE_REQUESTS_BATCH_SQL),
+    "validate_requests": (S.validate_requests, S.VALIDATE_REQUESTS_SQL),
+    "score_live_jobs": (S.score_live_jobs, S.SCORE_LIVE_JOBS_SQL),
+    "regression_metrics": (M.regression_metrics, M.REGRESSION_METRICS_SQL),
+    "deployment_tier": (M.deployment_tier, M.DEPLOYMENT_TIER_SQL),
+    "residual_analysis": (M.residual_analysis, M.RESIDUAL_ANALYSIS_SQL),
+    "misallocation_cost": (M.misallocation_cost, M.MISALLOCATION_COST_SQL),
+    "rolling_rmse_drift": (M.rolling_rmse_drift, M.ROLLING_RMSE_DRIFT_SQL),
+    "periodic_r2": (M.periodic_r2, M.PERIODIC_R2_SQL),
+    "unseen_categories": (M.unseen_categories, M.UNSEEN_CATEGORIES_SQL),
+})
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, scale):
