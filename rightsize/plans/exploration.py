@@ -175,3 +175,39 @@ SELECT CASE WHEN count(*) >= 2 AND min(resource_request_cpus) < max(resource_req
     AND min(resource_request_memory) < max(resource_request_memory)
     THEN corr(resource_request_cpus, resource_request_memory) END AS r, CAST(count(*) AS BIGINT) AS rows
 FROM tr"""
+
+CORRELATION_MATRIX_SQL = f"""{_T}, c AS (SELECT * FROM t WHERE {' AND '.join(f'{c} IS NOT NULL' for c in analysis.CORRELATION_COLUMNS)})
+{' UNION ALL '.join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+    + (f"CASE WHEN min({a}) < max({a}) THEN 1.0 END AS r FROM c" if a == b else
+       f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS r FROM c")
+    for i, a in enumerate(analysis.CORRELATION_COLUMNS) for b in analysis.CORRELATION_COLUMNS[: i + 1])}"""
+
+CLIP_BY_GROUP_SQL = f"""{_T}, b AS (SELECT *, {_BAND} AS priority_band FROM t),
+pb AS (SELECT priority_band, quantile_cont(resource_request_cpus, 0.95) AS cap FROM b
+  WHERE priority_band IS NOT NULL AND resource_request_cpus IS NOT NULL GROUP BY priority_band),
+ct AS (SELECT collection_type, quantile_cont(resource_request_cpus, 0.97) AS cc FROM b
+  WHERE collection_type IS NOT NULL AND resource_request_cpus IS NOT NULL GROUP BY collection_type),
+mt AS (SELECT collection_type, quantile_cont(resource_request_memory, 0.97) AS mc FROM b
+  WHERE collection_type IS NOT NULL AND resource_request_memory IS NOT NULL GROUP BY collection_type)
+SELECT b.row_id, CAST(b.priority_band AS INTEGER) AS priority_band, b.collection_type,
+  CASE WHEN b.resource_request_cpus IS NOT NULL AND pb.cap IS NOT NULL THEN LEAST(b.resource_request_cpus, pb.cap) END
+    AS cpu_capped_by_band,
+  CASE WHEN b.resource_request_cpus IS NOT NULL AND ct.cc IS NOT NULL THEN LEAST(b.resource_request_cpus, ct.cc) END
+    AS cpu_capped_by_type,
+  CASE WHEN b.resource_request_memory IS NOT NULL AND mt.mc IS NOT NULL THEN LEAST(b.resource_request_memory, mt.mc) END
+    AS memory_capped_by_type
+FROM b LEFT JOIN pb ON b.priority_band = pb.priority_band LEFT JOIN ct ON b.collection_type = ct.collection_type
+  LEFT JOIN mt ON b.collection_type = mt.collection_type"""
+
+BOX_STATS_BY_GROUP_SQL = f"""WITH v AS (SELECT priority_band, cpu_capped_by_band AS x FROM ({CLIP_BY_GROUP_SQL})
+  WHERE cpu_capped_by_band IS NOT NULL AND priority_band IS NOT NULL),
+q AS (SELECT priority_band, count(*) AS rows, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+  quantile_cont(x, 0.75) AS q3 FROM v GROUP BY priority_band),
+f AS (SELECT v.priority_band, v.x, q.q1 - 1.5 * (q.q3 - q.q1) AS lo, q.q3 + 1.5 * (q.q3 - q.q1) AS hi
+  FROM v JOIN q USING (priority_band))
+SELECT q.priority_band, CAST(q.rows AS BIGINT) AS rows, q.q1, q.median, q.q3,
+  min(CASE WHEN f.x >= f.lo AND f.x <= f.hi THEN f.x END) AS whisker_low,
+  max(CASE WHEN f.x >= f.lo AND f.x <= f.hi THEN f.x END) AS whisker_high,
+  CAST(count(*) FILTER (WHERE NOT (f.x >= f.lo AND f.x <= f.hi)) AS BIGINT) AS outliers
+FROM q JOIN f USING (priority_band) GROUP BY q.priority_band, q.rows, q.q1, q.median, q.q3"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rightsize.functions import calendar as cal
 from rightsize.operators import clean, features
 from rightsize.operators.features import FeatureState, fit_feature_state
-from rightsize.plans.common import trace
+from rightsize.plans.common import TYPED_TRACE_SQL, features_sql, hour_sql, trace
 from rightsize.sources import storage
 from rightsize.sources.schema import FEATURE_COLUMNS, TARGET_CPU, TARGET_MEMORY
 from rightsize.sources.tables import job_dir
@@ -110,3 +110,59 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def state_json(state: FeatureState) -> str:
     return json.dumps(state.to_dict(), sort_keys=True)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) of the feature jobs.
+
+_T = f"WITH t AS ({TYPED_TRACE_SQL})"
+_STATE = """st AS (SELECT quantile_cont(cycles_per_instruction, 0.5) AS cpi,
+  quantile_cont(memory_accesses_per_instruction, 0.5) AS mapi,
+  quantile_cont(resource_request_cpus, 0.99) AS chi, quantile_cont(resource_request_memory, 0.99) AS mhi FROM t)"""
+
+IMPUTE_MEDIAN_SQL = f"""{_T}, {_STATE}
+SELECT row_id, CAST(cycles_per_instruction IS NULL AS INTEGER) AS cpi_missing,
+  CAST(memory_accesses_per_instruction IS NULL AS INTEGER) AS mapi_missing,
+  COALESCE(cycles_per_instruction, st.cpi) AS cycles_per_instruction,
+  COALESCE(memory_accesses_per_instruction, st.mapi) AS memory_accesses_per_instruction
+FROM t, st"""
+
+_FM_FEATURES = features_sql(
+    "(SELECT * FROM t WHERE resource_request_cpus IS NOT NULL AND resource_request_memory IS NOT NULL)",
+    "row_id", cpi_fill="(SELECT cpi FROM st)", mapi_fill="(SELECT mapi FROM st)", null_time_as_epoch=False,
+)
+FEATURE_MATRIX_SQL = f"""{_T}, {_STATE}, f AS ({_FM_FEATURES}),
+y AS (SELECT row_id,
+  LEAST(GREATEST(resource_request_cpus, 0.0), (SELECT chi FROM st)) AS resource_request_cpus,
+  LEAST(GREATEST(resource_request_memory, 0.0), (SELECT mhi FROM st)) AS resource_request_memory
+  FROM t WHERE resource_request_cpus IS NOT NULL AND resource_request_memory IS NOT NULL)
+SELECT f.*, y.resource_request_cpus, y.resource_request_memory FROM f JOIN y USING (row_id)"""
+
+STANDARD_SCALE_SQL = f"""WITH fm AS ({FEATURE_MATRIX_SQL})
+SELECT row_id, {', '.join(
+    f"CASE WHEN min({c}) OVER () = max({c}) OVER () THEN 0.0 "
+    f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}" for c in FEATURE_COLUMNS)}
+FROM fm"""
+
+ONE_HOT_FIT_SQL = """WITH e AS (SELECT DISTINCT event FROM job_trace WHERE event IS NOT NULL),
+c AS (SELECT DISTINCT cluster FROM job_trace WHERE cluster IS NOT NULL)
+SELECT 'event' AS source, event AS value, 'event_' || event AS indicator,
+  CAST(row_number() OVER (ORDER BY event) - 1 AS INTEGER) AS position FROM e
+UNION ALL
+SELECT 'cluster', CAST(cluster AS VARCHAR), 'cluster_' || CAST(cluster AS VARCHAR),
+  CAST(row_number() OVER (ORDER BY cluster) - 1 AS INTEGER) FROM c"""
+
+FEATURE_BUILD_HEALTH_SQL = f"""{_T}, {_STATE},
+c AS (SELECT t.*, CASE WHEN resource_request_cpus IS NOT NULL
+    THEN LEAST(GREATEST(resource_request_cpus, 0.0), st.chi) END AS cc,
+  CASE WHEN resource_request_memory IS NOT NULL THEN LEAST(GREATEST(resource_request_memory, 0.0), st.mhi) END AS mc,
+  COALESCE({hour_sql('start_time')}, 0) AS hour FROM t, st)
+SELECT CAST(count(resource_request_cpus) AS BIGINT) AS cpu_targets,
+  CAST(count(resource_request_memory) AS BIGINT) AS memory_targets,
+  CAST(min(hour) AS INTEGER) AS min_hour, CAST(max(hour) AS INTEGER) AS max_hour,
+  CAST(count(*) FILTER (WHERE cycles_per_instruction IS NULL) AS BIGINT) AS cpi_filled,
+  CAST(count(*) FILTER (WHERE memory_accesses_per_instruction IS NULL) AS BIGINT) AS mapi_filled,
+  avg(cc) AS cpu_mean, stddev_samp(cc) AS cpu_sd, avg(mc) AS memory_mean, stddev_samp(mc) AS memory_sd,
+  CAST(count(*) FILTER (WHERE resource_request_cpus IS NOT NULL AND resource_request_memory IS NOT NULL) AS BIGINT)
+    AS feature_rows
+FROM c"""

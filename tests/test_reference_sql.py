@@ -7,6 +7,7 @@ import os
 import pytest
 
 from rightsize.plans import exploration as X
+from rightsize.plans import feature_jobs as FJ
 from rightsize.plans import monitoring_jobs as M
 from rightsize.plans import scoring_jobs as S
 from rightsize.plans import trace_jobs as T
@@ -51,6 +52,14 @@ CASES.update({
     "rolling_rmse_drift": (M.rolling_rmse_drift, M.ROLLING_RMSE_DRIFT_SQL),
     "periodic_r2": (M.periodic_r2, M.PERIODIC_R2_SQL),
     "unseen_categories": (M.unseen_categories, M.UNSEEN_CATEGORIES_SQL),
+    "impute_median": (FJ.impute_median, FJ.IMPUTE_MEDIAN_SQL),
+    "feature_matrix": (FJ.feature_matrix, FJ.FEATURE_MATRIX_SQL),
+    "standard_scale": (FJ.standard_scale, FJ.STANDARD_SCALE_SQL),
+    "one_hot_fit": (FJ.one_hot_fit, FJ.ONE_HOT_FIT_SQL),
+    "feature_build_health": (FJ.feature_build_health, FJ.FEATURE_BUILD_HEALTH_SQL),
+    "correlation_matrix": (X.correlation_matrix, X.CORRELATION_MATRIX_SQL),
+    "clip_by_group": (X.clip_by_group, X.CLIP_BY_GROUP_SQL),
+    "box_stats_by_group": (X.box_stats_by_group, X.BOX_STATS_BY_GROUP_SQL),
 })
 
 
