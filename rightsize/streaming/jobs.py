@@ -28,12 +28,15 @@ from rightsize.sources.tables import checkpoint_root, job_dir, table_path
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over the table's files in ``tables_dir`` (new files that
-    land there are picked up by later triggers)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(table_path(tables_dir, name)))
+    """A file stream over a table: a folder of files (new files landing there
+    are picked up by later triggers), or a single file in ``tables_dir``."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    if storage.is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> None:
@@ -46,11 +49,24 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
         raise RuntimeError(str(q.exception()))
 
 
-def _other_batches(spark: SparkSession, root: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    """Rows already written by other batches (partition-pruned on batch_id)."""
+PREDICTIONS_SCHEMA = ("request_id long, predicted_cpu_request double, predicted_memory_request double, "
+                      "confidence_note string, batch_id long")
+SEEN_SCHEMA = "row_id long, day long, batch_id long"
+DAILY_SCHEMA = "day long, rows long, sse double, target string, batch_id long"
+
+
+def _batches(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    """All batch folders under ``root`` (None before the first batch)."""
     if not storage.path_exists(spark, root):
         return None
-    df = spark.read.parquet(root)
+    return spark.read.schema(schema).parquet(root)
+
+
+def _other_batches(spark: SparkSession, root: str, batch_id: int, schema: str, columns: list[str]) -> DataFrame | None:
+    """Rows already written by other batches (partition-pruned on batch_id)."""
+    df = _batches(spark, root, schema)
+    if df is None:
+        return None
     return df.where(F.col("batch_id") != F.lit(int(batch_id))).select(*columns)
 
 
@@ -58,7 +74,7 @@ def _other_batches(spark: SparkSession, root: str, batch_id: int, columns: list[
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score requests as they arrive; each request_id is written once."""
     key = data_key(spark, tables_dir)
     out = out_dir or job_dir(spark, "request_stream_predictions", key)
@@ -69,30 +85,30 @@ def score_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         fresh = clean.distinct_by_key(batch, "request_id")
-        seen = _other_batches(s, out, batch_id, ["request_id"])
+        seen = _other_batches(s, out, batch_id, PREDICTIONS_SCHEMA, ["request_id"])
         if seen is not None:
             fresh = fresh.join(seen, "request_id", "left_anti")
         scored = score_epoch_requests(fresh, m, st, predictor)
         storage.overwrite(scored, storage.batch_folder(out, batch_id))
 
-    _run(_stream(spark, tables_dir, "scoring_requests", SCORING_REQUESTS), handle, ckpt)
+    _run(_stream(spark, tables_dir, "scoring_requests", SCORING_REQUESTS, max_files_per_trigger), handle, ckpt)
     return predictions_table(spark, out)
 
 
 def predictions_table(spark: SparkSession, out: str) -> DataFrame:
     """The streamed predictions, one row per request_id."""
     cols = ["request_id", "predicted_cpu_request", "predicted_memory_request", "confidence_note"]
-    if not storage.path_exists(spark, out):
-        return spark.createDataFrame([], "request_id long, predicted_cpu_request double, "
-                                         "predicted_memory_request double, confidence_note string")
-    return clean.distinct_by_key(spark.read.parquet(out).select(*cols), "request_id")
+    df = _batches(spark, out, PREDICTIONS_SCHEMA)
+    if df is None:
+        df = spark.createDataFrame([], PREDICTIONS_SCHEMA)
+    return clean.distinct_by_key(df.select(*cols), "request_id")
 
 
 # ------------------------------------------------------ drift alerts
 
 
 def rolling_rmse_drift_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                              checkpoint: str | None = None) -> DataFrame:
+                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Seven-day rolling RMSE alerts kept current as live events stream in.
 
     Each batch keeps only row_ids not seen before (looked up in the seen-id
@@ -115,7 +131,7 @@ def rolling_rmse_drift_stream(spark: SparkSession, tables_dir: str, out_dir: str
         cached = keep_for_batch(live_scored(live, st, predictor))
         scored = cached
         days = [r["day"] for r in scored.select("day").distinct().collect()]
-        seen = _other_batches(s, seen_root, batch_id, ["row_id", "day"])
+        seen = _other_batches(s, seen_root, batch_id, SEEN_SCHEMA, ["row_id", "day"])
         if seen is not None:
             seen = seen.where(F.col("day").isin(days) | F.col("day").isNull())
             scored = scored.join(seen.select("row_id"), "row_id", "left_anti")
@@ -124,7 +140,7 @@ def rolling_rmse_drift_stream(spark: SparkSession, tables_dir: str, out_dir: str
         cached.unpersist()
         storage.overwrite(alerts_from_daily(s, daily_root, base), alerts)
 
-    _run(_stream(spark, tables_dir, "incoming_jobs", INCOMING_JOBS), handle, ckpt)
+    _run(_stream(spark, tables_dir, "incoming_jobs", INCOMING_JOBS, max_files_per_trigger), handle, ckpt)
     if not storage.path_exists(spark, alerts):
         return spark.createDataFrame([], "day long, target string, rows_7d long, rmse_7d double, "
                                          "baseline_rmse double, drift_alert boolean")
@@ -138,7 +154,7 @@ def keep_for_batch(df: DataFrame) -> DataFrame:
 
 
 def alerts_from_daily(spark: SparkSession, daily_root: str, base: dict[str, float]) -> DataFrame:
-    daily = spark.read.parquet(daily_root).groupBy("day", "target").agg(
+    daily = spark.read.schema(DAILY_SCHEMA).parquet(daily_root).groupBy("day", "target").agg(
         F.sum("rows").alias("rows"), F.sum("sse").alias("sse")
     )
     return monitoring.rolling_drift(daily, base, 7, 1.2)
@@ -148,7 +164,7 @@ def alerts_from_daily(spark: SparkSession, daily_root: str, base: dict[str, floa
 
 
 def append_live_trace(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      checkpoint: str | None = None) -> DataFrame:
+                      checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving job events into the stored typed trace.
 
     The history is the ingested trace table; each micro-batch of incoming
@@ -169,7 +185,7 @@ def append_live_trace(spark: SparkSession, tables_dir: str, out_dir: str | None
         typed = typed_trace(batch, extra=["arrival_time"])
         storage.overwrite(typed, storage.batch_folder(live_root, batch_id))
 
-    _run(_stream(spark, tables_dir, "incoming_jobs", INCOMING_JOBS), handle, ckpt)
+    _run(_stream(spark, tables_dir, "incoming_jobs", INCOMING_JOBS, max_files_per_trigger), handle, ckpt)
     return read_live_trace(spark, root)
 
 
