@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rightsize.functions import calendar as cal
 from rightsize.functions import labels
 from rightsize.operators import density as dens
+from rightsize.operators import quantiles
 from rightsize.sources.schema import TARGET_CPU, TARGET_MEMORY
 
 
@@ -25,8 +26,7 @@ def global_quantiles(df: DataFrame, spec: dict[str, tuple[str, float]]) -> dict[
     ``spec`` maps an output name to (column, q); only the scalar results reach
     the driver.
     """
-    row = df.agg(*[F.percentile(F.col(c), q).alias(k) for k, (c, q) in spec.items()]).first()
-    return {k: row[k] for k in spec}
+    return quantiles.global_quantiles(df, spec)
 
 
 # ------------------------------------------------------------------ clipping
@@ -49,11 +49,7 @@ def clip_to_percentile(df: DataFrame, q: float = 0.99) -> tuple[DataFrame, dict[
 
 def group_quantile(df: DataFrame, group: str, value: str, q: float, name: str) -> DataFrame:
     """Exact q-th percentile of ``value`` per non-null ``group``."""
-    return (
-        df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-        .groupBy(group)
-        .agg(F.percentile(value, q).alias(name))
-    )
+    return quantiles.group_quantiles(df, [group], value, [q], [name]).drop("n")
 
 
 def clip_by_group(df: DataFrame, band_q: float = 0.95, type_q: float = 0.97) -> DataFrame:
@@ -106,12 +102,8 @@ def cpu_by_priority_band(df: DataFrame) -> DataFrame:
 def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, 1.5-IQR whiskers and outlier counts per group."""
     v = values.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    q = v.groupBy(group).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile(value, 0.25).alias("q1"),
-        F.percentile(value, 0.5).alias("median"),
-        F.percentile(value, 0.75).alias("q3"),
-    )
+    q = quantiles.group_quantiles(v, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"]).withColumnRenamed(
+        "n", "rows")
     lo_fence = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
     hi_fence = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
     fenced = dens.join_small(v, q.select(group, lo_fence.alias("lo_f"), hi_fence.alias("hi_f")), group)
@@ -143,10 +135,13 @@ def with_duration(df: DataFrame, unit: str = "us") -> DataFrame:
 
 def duration_by_class(df: DataFrame, unit: str = "us") -> DataFrame:
     d = with_duration(df, unit).where((F.col("job_duration_sec") > 0) & F.col("scheduling_class").isNotNull())
-    return d.groupBy("scheduling_class").agg(
-        F.bround(F.percentile("job_duration_sec", 0.5), 0).alias("median_sec"),
-        F.bround(F.avg("job_duration_sec"), 0).alias("mean_sec"),
-        F.count(F.lit(1)).alias("rows"),
+    med = quantiles.group_quantiles(d, ["scheduling_class"], "job_duration_sec", [0.5], ["median"])
+    mean = d.groupBy("scheduling_class").agg(F.avg("job_duration_sec").alias("mean"))
+    return med.join(mean, "scheduling_class").select(
+        "scheduling_class",
+        F.bround("median", 0).alias("median_sec"),
+        F.bround("mean", 0).alias("mean_sec"),
+        F.col("n").alias("rows"),
     )
 
 

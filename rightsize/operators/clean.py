@@ -186,12 +186,25 @@ def hash_unit(key: Column, salt: str, seed: int) -> Column:
 def sample_exact(df: DataFrame, n: int = 50_000, seed: int = 42, key: str = "row_id") -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniform without replacement, seeded.
 
-    Rows are ranked by a seeded hash of the key and the first ``n`` are kept;
-    Spark runs this as a per-partition top-n followed by one merge of at most
-    ``n`` rows per partition, so the cost is a scan plus n x partitions rows.
+    Each row gets a seeded hash rank in [0, 1); the sample is the n smallest.
+    A first pass counts the rows; a threshold a few binomial deviations above
+    n / rows then keeps slightly more than n rows in a plain filter, so the
+    final ordering and cut only ever see about n rows - never partitions x n.
     """
-    h = F.xxhash64(F.lit("sample"), F.lit(int(seed)), F.col(key))
-    return df.orderBy(h, F.col(key)).limit(int(n))
+    u = hash_unit(F.col(key), "sample", seed)
+    ranked = df.withColumn("_u", u)
+    total = ranked.count()
+    n = int(n)
+    if n >= total:
+        return df
+    p = n / total
+    threshold = min(1.0, p + 6.0 * (p * (1 - p) / total) ** 0.5 + 16.0 / total)
+    while True:
+        kept = ranked.where(F.col("_u") < F.lit(threshold))
+        if threshold >= 1.0 or kept.count() >= n:
+            break
+        threshold = min(1.0, threshold * 2)
+    return kept.orderBy("_u", key).limit(n).drop("_u")
 
 
 def split_column(key: Column, test_share: float = 0.2, seed: int = 42) -> Column:

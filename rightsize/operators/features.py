@@ -74,25 +74,31 @@ class FeatureState:
 def fit_feature_state(typed: DataFrame, exact: bool = True, accuracy: int = 100_000) -> FeatureState:
     """Fit medians, clip bounds and vocabularies over all rows in one job.
 
-    ``exact`` uses Spark's exact ``percentile`` (a per-value count map merged
-    across partitions, exact like NumPy's linear interpolation); with
-    ``exact=False`` the bounded-memory ``percentile_approx`` sketch is used.
+    ``exact`` gives NumPy-style interpolated quantiles through the
+    distributed bracket method of ``operators.quantiles``; ``exact=False``
+    uses the ``percentile_approx`` sketch alone (one pass).
     """
 
-    def q(col: str, p: float) -> Column:
-        if exact:
-            return F.percentile(F.col(col), p)
-        return F.percentile_approx(F.col(col), p, accuracy).cast("double")
+    from rightsize.operators.quantiles import global_quantiles
 
+    spec = {
+        "cpi": ("cycles_per_instruction", 0.5),
+        "mapi": ("memory_accesses_per_instruction", 0.5),
+        "cpu_hi": (TARGET_CPU, CLIP_PERCENTILE),
+        "mem_hi": (TARGET_MEMORY, CLIP_PERCENTILE),
+    }
+    if exact:
+        qs = global_quantiles(typed, spec, accuracy=accuracy)
+    else:
+        r = typed.agg(*[F.percentile_approx(F.col(c), p, accuracy).cast("double").alias(k)
+                        for k, (c, p) in spec.items()]).first()
+        qs = {k: r[k] for k in spec}
     row = typed.agg(
-        q("cycles_per_instruction", 0.5).alias("cpi"),
-        q("memory_accesses_per_instruction", 0.5).alias("mapi"),
-        q(TARGET_CPU, CLIP_PERCENTILE).alias("cpu_hi"),
-        q(TARGET_MEMORY, CLIP_PERCENTILE).alias("mem_hi"),
         F.sort_array(F.collect_set("event")).alias("events"),
         F.sort_array(F.collect_set("cluster")).alias("clusters"),
         F.count_if(F.col(TARGET_CPU).isNotNull() & F.col(TARGET_MEMORY).isNotNull()).alias("rows"),
     ).first()
+    row = {**qs, **row.asDict()}
     return FeatureState(
         cpi_median_fill=row["cpi"],
         mapi_median_fill=row["mapi"],

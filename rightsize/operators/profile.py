@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from rightsize.operators.quantiles import group_quantiles
+
 
 def _present(df: DataFrame, name: str):
     c = F.col(name)
@@ -94,16 +96,15 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).select("x.column_name", F.nanvl("x.v", F.lit(None).cast("double")).alias("v")).where(
         F.col("v").isNotNull()
     )
-    stats = long_form.groupBy("column_name").agg(
+    moments = long_form.groupBy("column_name").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", 0.25).alias("p25"),
-        F.percentile("v", 0.5).alias("p50"),
-        F.percentile("v", 0.75).alias("p75"),
         F.max("v").alias("max"),
     )
+    qs = group_quantiles(long_form, ["column_name"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n")
+    stats = moments.join(qs, "column_name")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(F.broadcast(stats), "column_name", "left").select(
         "column_name",

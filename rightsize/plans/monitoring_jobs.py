@@ -66,11 +66,10 @@ def distribution_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ab_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, st = deployed_state(spark, tables_dir)
-    live = live_jobs(spark, tables_dir)
-    scored = live_scored(live, st, deployed_predictor(spark, tables_dir))
-    usage = live.select("row_id", "avg_usage_cpus")
-    # Both sides come from the same de-duplicated scan keyed by row_id.
-    return monitoring.ab_comparison(scored.join(usage, "row_id"), 0.1, 42)
+    # Usage rides along with the scored row, so no join back to the events.
+    scored = live_scored(live_jobs(spark, tables_dir), st, deployed_predictor(spark, tables_dir),
+                         keep=("avg_usage_cpus",))
+    return monitoring.ab_comparison(scored, 0.1, 42)
 
 
 # --------------------------------------------------------------------------

@@ -110,10 +110,11 @@ def score_form_requests(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(path)
 
 
-def live_scored(typed_live: DataFrame, st: FeatureState, predictor) -> DataFrame:
-    """Live events with clamped and raw predictions next to actual requests."""
+def live_scored(typed_live: DataFrame, st: FeatureState, predictor, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Live events with clamped and raw predictions next to actual requests
+    (plus any ``keep`` columns of the input)."""
     feats = typed_live.select(
-        "row_id", "cluster", "event", "time",
+        "row_id", "cluster", "event", "time", *[F.col(c).alias(f"_keep_{c}") for c in keep],
         F.col(TARGET_CPU).alias("actual_cpu"), F.col(TARGET_MEMORY).alias("actual_memory"),
         *feature_exprs(st),
     )
@@ -128,6 +129,7 @@ def live_scored(typed_live: DataFrame, st: FeatureState, predictor) -> DataFrame
         scoring.clamp(raw_mem, hi["memory"]).alias("predicted_memory"),
         raw_cpu.alias("raw_cpu"),
         raw_mem.alias("raw_memory"),
+        *[F.col(f"_keep_{c}").alias(c) for c in keep],
     )
 
 

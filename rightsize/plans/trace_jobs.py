@@ -15,6 +15,7 @@ from rightsize.functions import labels
 from rightsize.operators import clean, profile
 from rightsize.operators.clean import null_if_nan
 from rightsize.operators.features import calendar_exprs
+from rightsize.operators.quantiles import group_quantiles
 from rightsize.plans.common import (
     TYPED_TRACE_SQL,
     duration_sql,
@@ -164,13 +165,15 @@ def enrich_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = enrich_trace(spark, tables_dir)
-    return e.agg(
+    means = e.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.avg(TARGET_CPU).alias("cpu_mean"),
-        F.percentile(TARGET_CPU, 0.5).alias("cpu_median"),
         F.avg(TARGET_MEMORY).alias("memory_mean"),
-        F.percentile(TARGET_MEMORY, 0.5).alias("memory_median"),
     )
+    cpu = group_quantiles(e, [], TARGET_CPU, [0.5], ["cpu_median"]).drop("n")
+    mem = group_quantiles(e, [], TARGET_MEMORY, [0.5], ["memory_median"]).drop("n")
+    return means.crossJoin(cpu).crossJoin(mem).select(
+        "total_rows", "cpu_mean", "cpu_median", "memory_mean", "memory_median")
 
 
 def distinct_domains(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,3 +136,30 @@ def test_split_is_stable_and_near_share(spark):
     assert abs(share - 0.2) < 0.01
     s2 = df.repartition(5).select("row_id", split_column(F.col("row_id")).alias("s2"))
     assert s1.join(s2, "row_id").where(F.col("s") != F.col("s2")).count() == 0
+
+
+def test_distributed_quantiles_match_numpy(spark):
+    from rightsize.operators.quantiles import global_quantiles, group_quantiles
+
+    rng = np.random.default_rng(1)
+    rows = []
+    groups = {
+        0: [1.41],
+        1: list(np.round(rng.lognormal(0, 1, 7), 2)),
+        # A hot repeated value plus spread: exercises the bracket path below.
+        2: list(np.concatenate([np.full(2000, 0.5), rng.normal(1, 0.3, 3000)])),
+    }
+    for g, vals in groups.items():
+        rows += [(g, float(x)) for x in vals]
+    rows.append((3, None))
+    df = spark.createDataFrame(rows, "g int, x double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.97, 0.99, 1.0]
+    # A small sketch makes the 5,000-row group take the bracket path.
+    out = {r["g"]: r for r in group_quantiles(df, ["g"], "x", probs, accuracy=100).collect()}
+    assert set(out) == {0, 1, 2}
+    for g, vals in groups.items():
+        got = [out[g][f"q{i}"] for i in range(len(probs))]
+        assert got == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12)
+    allv = [x for _, x in rows if x is not None]
+    q = global_quantiles(df, {"m": ("x", 0.5), "p": ("x", 0.99)}, accuracy=100)
+    assert [q["m"], q["p"]] == pytest.approx(list(np.quantile(allv, [0.5, 0.99])), rel=1e-12)
