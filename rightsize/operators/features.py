@@ -79,8 +79,6 @@ def fit_feature_state(typed: DataFrame, exact: bool = True, accuracy: int = 100_
     uses the ``percentile_approx`` sketch alone (one pass).
     """
 
-    from rightsize.operators.quantiles import global_quantiles
-
     spec = {
         "cpi": ("cycles_per_instruction", 0.5),
         "mapi": ("memory_accesses_per_instruction", 0.5),
@@ -88,7 +86,7 @@ def fit_feature_state(typed: DataFrame, exact: bool = True, accuracy: int = 100_
         "mem_hi": (TARGET_MEMORY, CLIP_PERCENTILE),
     }
     if exact:
-        qs = global_quantiles(typed, spec, accuracy=accuracy)
+        qs = stacked_quantiles(typed, spec, accuracy)
     else:
         r = typed.agg(*[F.percentile_approx(F.col(c), p, accuracy).cast("double").alias(k)
                         for k, (c, p) in spec.items()]).first()
@@ -110,6 +108,24 @@ def fit_feature_state(typed: DataFrame, exact: bool = True, accuracy: int = 100_
     )
 
 
+def stacked_quantiles(df: DataFrame, spec: dict[str, tuple[str, float]], accuracy: int) -> dict:
+    """Several columns' quantiles in one distributed computation: the columns
+    are stacked into (name, value) rows and grouped by name."""
+    from rightsize.operators.quantiles import group_quantiles
+
+    cols = sorted({c for c, _ in spec.values()})
+    probs = sorted({p for _, p in spec.values()})
+    long_form = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols
+    ])).alias("x")).select("x.name", "x.v")
+    res = {r["name"]: r for r in group_quantiles(long_form, ["name"], "v", probs, accuracy=accuracy).collect()}
+    out = {}
+    for key, (c, p) in spec.items():
+        r = res.get(c)
+        out[key] = None if r is None else r[f"q{probs.index(p)}"]
+    return out
+
+
 def state_from_manifest(manifest_row) -> FeatureState:
     """Feature state stored in a manifest row (deployed or freshly written)."""
     ev = [c[len("event_"):] for c in manifest_row["event_columns"]]

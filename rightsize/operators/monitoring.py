@@ -196,6 +196,25 @@ def unseen_categories(live: DataFrame, events: list[str], clusters: list[str]) -
     return ev.unionByName(cl)
 
 
+def cluster_request_drift(history: DataFrame, live: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
+    """Daily mean CPU request per cluster in live data against the history's
+    per-cluster mean (a table with one row per cluster, size-checked before
+    it is broadcast); an unseen cluster has no baseline and no alert."""
+    base = history.where(F.col("cluster").isNotNull() & F.col("resource_request_cpus").isNotNull()).groupBy(
+        "cluster").agg(F.avg("resource_request_cpus").alias("baseline_mean"))
+    daily = live.where(
+        F.col("cluster").isNotNull() & F.col("day").isNotNull() & F.col("resource_request_cpus").isNotNull()
+    ).groupBy("cluster", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("resource_request_cpus").alias("live_mean"))
+    joined = dens.join_small(daily, base, "cluster", "left")
+    ratio = F.try_divide(F.col("live_mean"), F.when(F.col("baseline_mean") != 0, F.col("baseline_mean")))
+    return joined.select(
+        "cluster", "day", "rows", "live_mean", "baseline_mean",
+        ((ratio - 1) * 100).alias("delta_pct"),
+        (F.abs(ratio - 1) * 100 > F.lit(threshold_pct)).alias("drift_alert"),
+    )
+
+
 def ab_comparison(scored_with_usage: DataFrame, share: float = 0.1, seed: int = 42) -> DataFrame:
     s = scored_with_usage.where(F.col("actual_cpu").isNotNull())
     arm = F.when(hash_unit(F.col("row_id"), "ab", seed) < F.lit(share), F.lit("model")).otherwise(F.lit("control"))

@@ -58,15 +58,44 @@ def group_quantiles(
         v = v.where(F.col(g).isNotNull())
     v = v.select(*groups, F.col(value).cast("double").alias("v"))
 
-    # Pass 1: row count and a bracket [lo_i, hi_i] per quantile.
+    # Pass 1: row count and a bracket [lo_i, hi_i] per quantile (one small
+    # row per group, kept for the decisions and joins below).
     bounds = v.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", lows + highs, accuracy).alias("qa"),
-    )
-    tagged = join_small(v, bounds, groups) if groups else v.crossJoin(F.broadcast(bounds))
+    ).cache()
+    limit = SMALL_GROUP_FACTOR * accuracy
+    has_large = bounds.where(F.col("n") >= limit).limit(1).count() > 0
+    has_small = bounds.where(F.col("n") < limit).limit(1).count() > 0
+    base = bounds.select(*groups, "n")
+    pieces = []
+    if has_small:
+        # Groups with fewer than SMALL_GROUP_FACTOR x accuracy rows (where the
+        # sketch's rank error can fall below one row) use Spark's exact
+        # percentile, whose buffer is then bounded by that size.
+        small_keys = bounds.where(F.col("n") < limit).select(*groups)
+        vs = join_small(v, small_keys, groups, "left_semi") if groups else v
+        exact = vs.groupBy(*groups).agg(F.percentile("v", probs).alias("e"))
+        pieces.append(exact.select(*groups, *[F.col("e")[i].alias(f"s_{i}") for i in range(k)]))
+    if has_large:
+        pieces.append(_bracketed(v, bounds.where(F.col("n") >= limit), groups, probs, k))
+    out = base
+    for piece in pieces:
+        out = out.join(piece, groups, "left") if groups else _cross_left(out, piece)
+    cols = []
+    for i in range(k):
+        options = [F.col(f"{p}_{i}") for p in ("s", "b") if f"{p}_{i}" in out.columns]
+        cols.append((F.coalesce(*options) if len(options) > 1 else options[0]).alias(names[i]))
+    return out.select(*groups, "n", *cols)
+
+
+def _bracketed(v: DataFrame, bounds: DataFrame, groups: list[str], probs: list[float], k: int) -> DataFrame:
+    """Quantiles of the large groups from their sketch brackets."""
+    from rightsize.operators.density import join_small
 
-    # Pass 2: per quantile, rows below the bracket collapse to one null key and
-    # rows inside it to (value, count) pairs.
+    tagged = join_small(v, bounds, groups) if groups else v.crossJoin(F.broadcast(bounds))
+    # Per quantile, rows below the bracket collapse to one null key and rows
+    # inside it to (value, count) pairs.
     per_q = F.explode(F.array(*[
         F.when(F.col("v") <= F.col("qa")[k + i], F.struct(
             F.lit(i).alias("i"),
@@ -92,23 +121,9 @@ def group_quantiles(
         F.max(F.when((k1 >= first_rank) & (k1 <= last_rank), F.col("vv"))).alias("v1"),
         F.first(pos - k0).alias("frac"),
     ).select(*groups, "i", (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("q"))
-    wide = picked.groupBy(*groups).agg(*[
+    return picked.groupBy(*groups).agg(*[
         F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"b_{i}") for i in range(k)
     ])
-    # Small groups (fewer than SMALL_GROUP_FACTOR x accuracy rows, where the
-    # sketch's rank error can fall below one row) use Spark's exact
-    # percentile, whose buffer is then bounded by that size.
-    small = tagged.where(F.col("n") < F.lit(SMALL_GROUP_FACTOR * accuracy)).groupBy(*groups).agg(
-        F.percentile("v", probs).alias("exact")
-    )
-    base = bounds.select(*groups, "n")
-    if groups:
-        out = base.join(wide, groups, "left").join(small, groups, "left")
-    else:
-        out = _cross_left(base.crossJoin(wide), small)
-    return out.select(*groups, "n", *[
-        F.coalesce(F.col("exact")[i], F.col(f"b_{i}")).alias(names[i]) for i in range(k)
-    ])
 
 
 def _cross_left(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,9 +107,6 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(table_path).select("row_id", *FEATURE_COLUMNS, TARGET_CPU, TARGET_MEMORY)
 
 
-def state_json(state: FeatureState) -> str:
-    return json.dumps(state.to_dict(), sort_keys=True)
-
 
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) of the feature jobs.

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rightsize.functions import calendar as cal
 from rightsize.operators import monitoring
-from rightsize.plans.common import deployed_predictor, deployed_state, live_jobs, manifest, trace
-from rightsize.plans.common import floor_div_sql
+from rightsize.plans.common import (
+    TYPED_TRACE_SQL,
+    deployed_predictor,
+    deployed_state,
+    floor_div_sql,
+    live_jobs,
+    manifest,
+    trace,
+)
 from rightsize.plans.scoring_jobs import LIVE_TYPED_SQL, SCORED_LIVE_SQL, live_scored, scored_live
 from rightsize.sources.tables import materialize
 
@@ -52,9 +60,7 @@ def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = manifest(spark, tables_dir)
     events = [c[len("event_"):] for c in m["event_columns"]]
     clusters = [c[len("cluster_"):] for c in m["cluster_columns"]]
-    live = live_jobs(spark, tables_dir).withColumn(
-        "day", F.floor(F.col("time") / F.lit(86_400_000_000)).cast("long")
-    )
+    live = live_jobs(spark, tables_dir).withColumn("day", cal.day_number(F.col("time")))
     return monitoring.unseen_categories(live, events, clusters)
 
 
@@ -64,6 +70,13 @@ def distribution_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.two_sample_ks(base, live, "resource_request_cpus", 0.05)
 
 
+def cluster_request_drift(spark: SparkSession, tables_dir: str, threshold_pct: float = 20.0) -> DataFrame:
+    """Per cluster and live day: mean CPU request against the trace's mean
+    for that cluster; alert when it moved by more than ``threshold_pct``."""
+    live = live_jobs(spark, tables_dir).withColumn("day", cal.day_number(F.col("time")))
+    return monitoring.cluster_request_drift(trace(spark, tables_dir), live, threshold_pct)
+
+
 def ab_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, st = deployed_state(spark, tables_dir)
     # Usage rides along with the scored row, so no join back to the events.
@@ -139,3 +152,16 @@ FROM x, v WHERE event IS NOT NULL AND NOT list_contains(v.ev, 'event_' || event)
 UNION ALL
 SELECT 'cluster', CAST(cluster AS VARCHAR), CAST(count(*) AS BIGINT), min(day), 'retrain'
 FROM x, v WHERE cluster IS NOT NULL AND NOT list_contains(v.cl, 'cluster_' || CAST(cluster AS VARCHAR)) GROUP BY cluster"""
+
+CLUSTER_REQUEST_DRIFT_SQL = f"""WITH live AS ({LIVE_TYPED_SQL}), t AS ({TYPED_TRACE_SQL}),
+b AS (SELECT cluster, avg(resource_request_cpus) AS baseline_mean FROM t
+  WHERE cluster IS NOT NULL AND resource_request_cpus IS NOT NULL GROUP BY cluster),
+l AS (SELECT cluster, {floor_div_sql('time', '86400000000')} AS day, count(*) AS rows,
+  avg(resource_request_cpus) AS live_mean FROM live
+  WHERE cluster IS NOT NULL AND time IS NOT NULL AND resource_request_cpus IS NOT NULL GROUP BY ALL)
+SELECT l.cluster, l.day, CAST(l.rows AS BIGINT) AS rows, l.live_mean, b.baseline_mean,
+  CASE WHEN b.baseline_mean IS NULL OR b.baseline_mean = 0 THEN NULL
+    ELSE (l.live_mean / b.baseline_mean - 1) * 100 END AS delta_pct,
+  CASE WHEN b.baseline_mean IS NULL OR b.baseline_mean = 0 THEN NULL
+    ELSE abs(l.live_mean / b.baseline_mean - 1) * 100 > 20 END AS drift_alert
+FROM l LEFT JOIN b USING (cluster)"""

@@ -44,6 +44,23 @@ def ingest_trace(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return storage.read_typed_trace(spark, out_dir)
 
 
+# The trace columns the analysis table is built from (row_id plus 19).
+PROJECTED_COLUMNS = [
+    "scheduling_class", "collection_type", "priority", "instance_index",
+    "vertical_scaling", "scheduler", "start_time", "end_time",
+    "average_usage", "maximum_usage", "random_sample_usage",
+    "assigned_memory", "page_cache_memory",
+    "cycles_per_instruction", "memory_accesses_per_instruction",
+    "sample_rate", "cluster", "event", "resource_request",
+]
+
+
+def scan_trace_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """row_id and the 19 columns the analysis table needs, as stored; the
+    projection reaches the Parquet scan, so other columns are never read."""
+    return read_table(spark, tables_dir, "job_trace").select("row_id", *PROJECTED_COLUMNS)
+
+
 def parse_resource_dicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "job_trace")
     return clean.parse_resource_dicts(raw.select("row_id", "resource_request", "average_usage",
@@ -278,3 +295,5 @@ DESCRIBE_NUMERIC_SQL = f"""{_T}, l AS (
 SELECT column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
   quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
 FROM l GROUP BY column_name"""
+
+SCAN_TRACE_PROJECTED_SQL = "SELECT row_id, " + ", ".join(PROJECTED_COLUMNS) + " FROM job_trace"

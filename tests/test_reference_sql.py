@@ -14,6 +14,8 @@ from rightsize.plans import trace_jobs as T
 from tests.compare import duck, rows_match
 
 CASES = {
+    "scan_trace_projected": (T.scan_trace_projected, T.SCAN_TRACE_PROJECTED_SQL),
+    "cluster_request_drift": (M.cluster_request_drift, M.CLUSTER_REQUEST_DRIFT_SQL),
     "cpu_by_priority_band": (X.cpu_by_priority_band, X.CPU_BY_PRIORITY_BAND_SQL),
     "count_by_collection_type": (X.count_by_collection_type, X.COUNT_BY_COLLECTION_TYPE_SQL),
     "failure_rate_by_class": (X.failure_rate_by_class, X.FAILURE_RATE_BY_CLASS_SQL),
