@@ -114,3 +114,29 @@ def test_nan_becomes_null(spark):
     df = spark.createDataFrame([(float("nan"),), (1.0,)], "x double")
     got = [r[0] for r in clean.nan_to_null(df).collect()]
     assert got[0] is None and got[1] == 1.0 and not any(isinstance(g, float) and math.isnan(g) for g in got)
+
+
+def test_csv_reader_round_trip(spark, sf0001, tmp_path):
+    """A trace written as headed CSV (dict texts quoted, columns reordered)
+    reads back to the same typed rows as the Parquet table."""
+    from rightsize.operators.clean import typed_trace
+    from rightsize.sources.tables import read_table, read_trace_csv
+
+    raw = read_table(spark, sf0001, "job_trace")
+    cols = raw.columns
+    shuffled = [cols[0]] + list(reversed(cols[1:]))
+    path = str(tmp_path / "trace_csv")
+    raw.select(*shuffled).write.option("header", True).option("escape", '"').csv(path)
+    back = read_trace_csv(spark, path)
+    a = typed_trace(raw).orderBy("row_id").collect()
+    b = typed_trace(back).orderBy("row_id").collect()
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for k in x.asDict():
+            vx, vy = x[k], y[k]
+            if isinstance(vx, float):
+                assert vy == pytest.approx(vx, rel=1e-12), k
+            elif vx == "" or vx is None:
+                assert vy in ("", None), k
+            else:
+                assert vx == vy, k
