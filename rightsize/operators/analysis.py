@@ -54,14 +54,29 @@ def group_quantile(df: DataFrame, group: str, value: str, q: float, name: str) -
 
 def clip_by_group(df: DataFrame, band_q: float = 0.95, type_q: float = 0.97) -> DataFrame:
     """CPU capped at its priority band's quantile; both targets capped at their
-    collection type's quantile; null when the group or value is null."""
+    collection type's quantile; null when the group or value is null.
+
+    All three kinds of cap come from one stacked quantile computation over
+    (kind, group, target) keys.
+    """
     with_band = df.withColumn("priority_band", labels.priority_band(F.col("priority")))
-    band_cap = group_quantile(with_band, "priority_band", TARGET_CPU, band_q, "cap_band")
-    type_cpu = group_quantile(with_band, "collection_type", TARGET_CPU, type_q, "cap_type_cpu")
-    type_mem = group_quantile(with_band, "collection_type", TARGET_MEMORY, type_q, "cap_type_mem")
+    stacked = with_band.select(F.explode(F.array(
+        F.struct(F.lit("band").alias("kind"), F.col("priority_band").cast("long").alias("gid"),
+                 F.lit("cpu").alias("target"), F.col(TARGET_CPU).alias("v")),
+        F.struct(F.lit("type").alias("kind"), F.col("collection_type").alias("gid"),
+                 F.lit("cpu").alias("target"), F.col(TARGET_CPU).alias("v")),
+        F.struct(F.lit("type").alias("kind"), F.col("collection_type").alias("gid"),
+                 F.lit("memory").alias("target"), F.col(TARGET_MEMORY).alias("v")),
+    )).alias("x")).select("x.*")
+    caps = quantiles.group_quantiles(stacked, ["kind", "gid", "target"], "v", [band_q, type_q], ["qb", "qt"])
+    band_cap = caps.where(F.col("kind") == "band").select(
+        F.col("gid").cast("int").alias("priority_band"), F.col("qb").alias("cap_band"))
+    type_caps = caps.where(F.col("kind") == "type").groupBy(F.col("gid").alias("collection_type")).agg(
+        F.max(F.when(F.col("target") == "cpu", F.col("qt"))).alias("cap_type_cpu"),
+        F.max(F.when(F.col("target") == "memory", F.col("qt"))).alias("cap_type_mem"),
+    )
     joined = dens.join_small(with_band, band_cap, "priority_band", "left")
-    joined = dens.join_small(joined, type_cpu, "collection_type", "left")
-    joined = dens.join_small(joined, type_mem, "collection_type", "left")
+    joined = dens.join_small(joined, type_caps, "collection_type", "left")
     return joined.select(
         "row_id", "priority_band", "collection_type",
         _null_safe_least(F.col(TARGET_CPU), F.col("cap_band")).alias("cpu_capped_by_band"),
@@ -192,35 +207,34 @@ def count_by_collection_type(df: DataFrame) -> DataFrame:
 
 
 def density_by_group(df: DataFrame, q: float = 0.97, points: int = 1000) -> DataFrame:
-    capped = clip_by_group(df, type_q=q)
-    parts = []
-    for target, col in (("cpu", "cpu_capped_by_type"), ("memory", "memory_capped_by_type")):
-        v = capped.where(F.col("collection_type").isNotNull())
-        k = dens.kde(v, ["collection_type"], col, points, widen=0.5)
-        parts.append(k.select("collection_type", F.lit(target).alias("target"), "point", "x", "density"))
-    return parts[0].unionByName(parts[1])
+    """Density of each target per collection type after capping at the type's
+    q-th percentile: one cap computation and one KDE over (type, target)."""
+    long_form = df.where(F.col("collection_type").isNotNull()).select(F.explode(F.array(
+        F.struct(F.col("collection_type").alias("collection_type"), F.lit("cpu").alias("target"),
+                 F.col(TARGET_CPU).alias("v")),
+        F.struct(F.col("collection_type").alias("collection_type"), F.lit("memory").alias("target"),
+                 F.col(TARGET_MEMORY).alias("v")),
+    )).alias("x")).select("x.*").where(F.col("v").isNotNull())
+    caps = quantiles.group_quantiles(long_form, ["collection_type", "target"], "v", [q], ["cap"]).drop("n")
+    capped = dens.join_small(long_form, caps, ["collection_type", "target"]).select(
+        "collection_type", "target", F.least(F.col("v"), F.col("cap")).alias("capped"))
+    k = dens.kde(capped, ["collection_type", "target"], "capped", points, widen=0.5)
+    return k.select("collection_type", "target", "point", "x", "density")
 
 
 def failure_signature(df: DataFrame, q: float = 0.98, points: int = 1000) -> DataFrame:
+    """Median and density of each target per outcome after one global cap per
+    target (both caps from one stacked quantile computation)."""
     both = df.where(F.col(TARGET_CPU).isNotNull() & F.col(TARGET_MEMORY).isNotNull())
-    caps = global_quantiles(both, {"cpu": (TARGET_CPU, q), "memory": (TARGET_MEMORY, q)})
-    parts = []
-    for target, col in (("cpu", TARGET_CPU), ("memory", TARGET_MEMORY)):
-        cap = caps[target]
-        if cap is None:
-            continue
-        v = both.where(F.col("failed").isNotNull()).select(
-            "failed", F.least(F.col(col), F.lit(cap)).alias("capped")
-        )
-        k = dens.kde(v, ["failed"], "capped", points, widen=0.5, with_median=True)
-        parts.append(
-            k.select("failed", F.lit(target).alias("target"), "point", F.col("n").alias("rows"),
-                     "median", "x", "density")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long_form = both.select("failed", F.explode(F.array(
+        F.struct(F.lit("cpu").alias("target"), F.col(TARGET_CPU).alias("v")),
+        F.struct(F.lit("memory").alias("target"), F.col(TARGET_MEMORY).alias("v")),
+    )).alias("x")).select("failed", "x.*")
+    caps = quantiles.group_quantiles(long_form, ["target"], "v", [q], ["cap"]).drop("n")
+    capped = dens.join_small(long_form.where(F.col("failed").isNotNull()), caps, "target").select(
+        "failed", "target", F.least(F.col("v"), F.col("cap")).alias("capped"))
+    k = dens.kde(capped, ["failed", "target"], "capped", points, widen=0.5, with_median=True)
+    return k.select("failed", "target", "point", F.col("n").alias("rows"), "median", "x", "density")
 
 
 def failure_rate_by_class(df: DataFrame) -> DataFrame:

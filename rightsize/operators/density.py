@@ -5,8 +5,8 @@ Both are computed without moving raw rows through one task:
 * equal values are counted first (``groupBy(group, value).count()``), so a
   hot group or a repeated value costs one weighted row, not its copies;
 * the evaluation grid (groups x points) is built from per-group statistics
-  and joined to the weighted values; the grid is broadcast only after its
-  row count has been checked, otherwise the join shuffles;
+  and joined to the weighted values; adaptive execution broadcasts it when
+  its measured size is small and shuffles otherwise;
 * the kernel sums are aggregated map-side before the final shuffle.
 """
 
@@ -18,21 +18,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest grid (groups x points) we let Spark broadcast.
-BROADCAST_GRID_ROWS = 2_000_000
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (checked, not assumed)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """Join a per-group statistics table (one row per group) to row-level data.
 
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-               max_rows: int = BROADCAST_GRID_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when its size is proven small."""
-    if small_enough(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
+    The small side is an aggregate whose size depends on the number of
+    groups, so no broadcast is forced here: with adaptive execution Spark
+    measures the materialised side at run time and broadcasts it only when it
+    is under the broadcast threshold, keeping the shuffle join otherwise.
+    """
     return big.join(small, on, how)
 
 

@@ -1,9 +1,9 @@
 """Storage layout of the tables the jobs write.
 
 * The typed trace is Parquet partitioned by ``cluster`` and event ``day``, so
-  filters on either prune whole folders.  Rows are spread over tasks by
-  (cluster, day, a salt of row_id): a hot cluster-day is written by several
-  tasks instead of one, and each folder gets a bounded number of files.
+  filters on either prune whole folders.  Rows are rebalanced by (cluster,
+  day) before the write: adaptive execution splits a hot cluster-day over
+  several tasks and merges small ones, so folders get few, evenly sized files.
 * Live events are merged on read: every micro-batch writes its own folder
   (``batch_id=N``), overwritten if the batch is replayed, and readers keep the
   latest arrival per row_id.  Replaying or re-splitting batches therefore
@@ -21,7 +21,6 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from rightsize.functions import calendar as cal
 from rightsize.sources.schema import DICT_COLUMNS, JOB_TRACE, TYPED_TRACE_COLUMNS
 
-WRITE_SALT_BUCKETS = 8
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -51,8 +50,7 @@ def with_event_day(df: DataFrame, unit: str = "us") -> DataFrame:
 def write_typed_trace(typed: DataFrame, path: str, unit: str = "us") -> None:
     """Write the typed trace partitioned by cluster and event day."""
     d = with_event_day(typed, unit)
-    salt = F.pmod(F.xxhash64(F.col("row_id")), F.lit(WRITE_SALT_BUCKETS))
-    spread = d.repartition("cluster", "day", salt)
+    spread = d.hint("rebalance", "cluster", "day")
     overwrite(spread, path, ["cluster", "day"])
 
 

@@ -163,3 +163,48 @@ def test_distributed_quantiles_match_numpy(spark):
     allv = [x for _, x in rows if x is not None]
     q = global_quantiles(df, {"m": ("x", 0.5), "p": ("x", 0.99)}, accuracy=100)
     assert [q["m"], q["p"]] == pytest.approx(list(np.quantile(allv, [0.5, 0.99])), rel=1e-12)
+
+
+def _kde_grid(vals, points, widen=0.5):
+    lo, hi = min(vals), max(vals)
+    r = hi - lo
+    xs = np.linspace(lo - widen * r, hi + widen * r, points)
+    return xs, _kde_numpy(vals, xs)
+
+
+def test_density_by_group_brute_force(spark, sf0001):
+    from rightsize.plans import exploration
+    from rightsize.plans.common import trace
+
+    rows = trace(spark, sf0001).select("collection_type", "resource_request_cpus", "resource_request_memory").collect()
+    got = exploration.density_by_group(spark, sf0001).collect()
+    for ct in {r[0] for r in rows if r[0] is not None}:
+        for t, i in (("cpu", 1), ("memory", 2)):
+            vals = [r[i] for r in rows if r[0] == ct and r[i] is not None]
+            cap = float(np.quantile(vals, 0.97))
+            capped = [min(v, cap) for v in vals]
+            mine = sorted((r["point"], r["x"], r["density"]) for r in got if r["collection_type"] == ct and r["target"] == t)
+            if len(set(capped)) < 2:
+                assert not mine
+                continue
+            xs, dens = _kde_grid(capped, 1000)
+            assert [m[1] for m in mine] == pytest.approx(list(xs), rel=1e-9, abs=1e-12)
+            assert [m[2] for m in mine] == pytest.approx(dens, rel=1e-7)
+
+
+def test_failure_signature_brute_force(spark, sf0001):
+    from rightsize.plans import exploration
+    from rightsize.plans.common import trace
+
+    rows = [r for r in trace(spark, sf0001).select("failed", "resource_request_cpus", "resource_request_memory").collect()
+            if r[1] is not None and r[2] is not None]
+    got = exploration.failure_signature(spark, sf0001).collect()
+    for t, i in (("cpu", 1), ("memory", 2)):
+        cap = float(np.quantile([r[i] for r in rows], 0.98))
+        for f in (0, 1):
+            capped = [min(r[i], cap) for r in rows if r[0] == f]
+            mine = sorted((r["point"], r["density"], r["median"], r["rows"]) for r in got
+                          if r["failed"] == f and r["target"] == t)
+            _, dens = _kde_grid(capped, 1000)
+            assert mine[0][2] == pytest.approx(float(np.median(capped))) and mine[0][3] == len(capped)
+            assert [m[1] for m in mine] == pytest.approx(dens, rel=1e-7)
