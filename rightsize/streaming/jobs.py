@@ -51,8 +51,9 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 PREDICTIONS_SCHEMA = ("request_id long, predicted_cpu_request double, predicted_memory_request double, "
                       "confidence_note string, batch_id long")
-SEEN_SCHEMA = "row_id long, day long, batch_id long"
-DAILY_SCHEMA = "day long, rows long, sse double, target string, batch_id long"
+SEEN_SCHEMA = ("row_id long, arrival_time long, day long, has_cpu long, sse_cpu double, has_memory long, "
+               "sse_memory double, bucket int, batch_id long")
+DAILY_SCHEMA = "day long, target string, n_all long, rows long, sse double, batch_id long"
 
 
 def _batches(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
@@ -107,15 +108,22 @@ def predictions_table(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------ drift alerts
 
 
+SEEN_BUCKETS = 64
+
+
 def rolling_rmse_drift_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Seven-day rolling RMSE alerts kept current as live events stream in.
 
-    Each batch keeps only row_ids not seen before (looked up in the seen-id
-    table, pruned to the event days the batch touches - a redelivery carries
-    the same event time, so it lands in the same day), scores them, adds their
-    per-day error sums to the daily table and rewrites the small alerts table
-    (one row per day and target).
+    Every scored row's contribution (day, rows with an actual, squared
+    error, per target) is recorded in a seen-row table partitioned by a
+    row_id hash bucket.  A batch looks up only the buckets its row_ids fall
+    in; a row_id seen before with an earlier arrival is replaced - its old
+    contribution is subtracted and the new one added - and one seen with a
+    later or equal arrival is ignored, so the latest arrival wins however the
+    events are split into batches, and late rows always count.  The per-day
+    deltas are summed into a small alerts table (one row per day and target)
+    rewritten after each batch.
     """
     key = data_key(spark, tables_dir)
     root = out_dir or job_dir(spark, "drift_stream", key)
@@ -127,17 +135,31 @@ def rolling_rmse_drift_stream(spark: SparkSession, tables_dir: str, out_dir: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        live = typed_trace(clean.distinct_by_key(batch, "row_id"), extra=["arrival_time"])
-        cached = keep_for_batch(live_scored(live, st, predictor))
-        scored = cached
-        days = [r["day"] for r in scored.select("day").distinct().collect()]
-        seen = _other_batches(s, seen_root, batch_id, SEEN_SCHEMA, ["row_id", "day"])
-        if seen is not None:
-            seen = seen.where(F.col("day").isin(days) | F.col("day").isNull())
-            scored = scored.join(seen.select("row_id"), "row_id", "left_anti")
-        storage.overwrite(scored.select("row_id", "day"), storage.batch_folder(seen_root, batch_id))
-        storage.overwrite(monitoring.daily_error_sums(scored), storage.batch_folder(daily_root, batch_id))
-        cached.unpersist()
+        live = typed_trace(clean.dedupe_latest(batch, "row_id", "arrival_time"), extra=["arrival_time"])
+        scored = live_scored(live, st, predictor, keep=("arrival_time",))
+        contrib = keep_for_batch(scored.select(
+            "row_id", "arrival_time", "day",
+            *[x for t in ("cpu", "memory") for x in (
+                F.col(f"actual_{t}").isNotNull().cast("long").alias(f"has_{t}"),
+                F.coalesce((F.col(f"actual_{t}") - F.col(f"predicted_{t}")) ** 2, F.lit(0.0)).alias(f"sse_{t}"),
+            )],
+            F.pmod(F.xxhash64("row_id"), F.lit(SEEN_BUCKETS)).alias("bucket"),
+        ))
+        buckets = [r[0] for r in contrib.select("bucket").distinct().collect()]
+        prev = _other_batches(s, seen_root, batch_id, SEEN_SCHEMA, SEEN_COLUMNS + ["bucket"])
+        if prev is not None:
+            prev = clean.dedupe_latest(
+                prev.where(F.col("bucket").isin(buckets)).drop("bucket"), "row_id", "arrival_time"
+            ).select("row_id", *[F.col(c).alias(f"p_{c}") for c in SEEN_COLUMNS if c != "row_id"])
+            decided = contrib.join(prev, "row_id", "left")
+        else:
+            decided = contrib.select("*", *[F.lit(None).cast(t).alias(f"p_{c}") for c, t in SEEN_TYPES.items()])
+        win = F.col("p_arrival_time").isNull() | (F.col("arrival_time") > F.col("p_arrival_time"))
+        decided = decided.where(win)
+        storage.overwrite(decided.select(*SEEN_COLUMNS, "bucket"), storage.batch_folder(seen_root, batch_id),
+                          ["bucket"])
+        storage.overwrite(_deltas(decided), storage.batch_folder(daily_root, batch_id))
+        contrib.unpersist()
         storage.overwrite(alerts_from_daily(s, daily_root, base), alerts)
 
     _run(_stream(spark, tables_dir, "incoming_jobs", INCOMING_JOBS, max_files_per_trigger), handle, ckpt)
@@ -147,17 +169,42 @@ def rolling_rmse_drift_stream(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(alerts)
 
 
+SEEN_TYPES = {"arrival_time": "long", "day": "long", "has_cpu": "long", "sse_cpu": "double",
+              "has_memory": "long", "sse_memory": "double"}
+SEEN_COLUMNS = ["row_id", *SEEN_TYPES]
+
+
+def _deltas(decided: DataFrame) -> DataFrame:
+    """Per (day, target): +1 row and the errors of each new winner, and -1 row
+    and the old errors of each replaced row."""
+    parts = []
+    for t in ("cpu", "memory"):
+        parts.append(decided.where(F.col("day").isNotNull()).select(
+            "day", F.lit(t).alias("target"), F.lit(1).cast("long").alias("n_all"),
+            F.col(f"has_{t}").alias("rows"), F.col(f"sse_{t}").alias("sse")))
+        parts.append(decided.where(F.col("p_arrival_time").isNotNull() & F.col("p_day").isNotNull()).select(
+            F.col("p_day").alias("day"), F.lit(t).alias("target"), F.lit(-1).cast("long").alias("n_all"),
+            (-F.col(f"p_has_{t}")).alias("rows"), (-F.col(f"p_sse_{t}")).alias("sse")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("day", "target").agg(F.sum("n_all").alias("n_all"), F.sum("rows").alias("rows"),
+                                            F.sum("sse").alias("sse"))
+
+
 def keep_for_batch(df: DataFrame) -> DataFrame:
-    """Batch frames are small and reused three times; keep them in memory
+    """Batch frames are small and reused several times; keep them in memory
     for the batch (they are rebuilt from the source files if lost)."""
     return df.persist()
 
 
 def alerts_from_daily(spark: SparkSession, daily_root: str, base: dict[str, float]) -> DataFrame:
     daily = spark.read.schema(DAILY_SCHEMA).parquet(daily_root).groupBy("day", "target").agg(
-        F.sum("rows").alias("rows"), F.sum("sse").alias("sse")
+        F.sum("n_all").alias("n_all"), F.sum("rows").alias("rows"), F.sum("sse").alias("sse")
     )
-    return monitoring.rolling_drift(daily, base, 7, 1.2)
+    rolled = monitoring.rolling_drift(daily, base, 7, 1.2)
+    present = daily.where(F.col("n_all") > 0).select("day", "target")
+    return rolled.join(present, ["day", "target"], "left_semi")
 
 
 # ---------------------------------------------------- live trace upsert

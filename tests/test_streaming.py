@@ -73,3 +73,21 @@ def test_live_trace_upsert_is_idempotent(spark, sf001, split_tables):
     latest = inc.groupBy("row_id").agg(F.max("arrival_time").alias("a"))
     got = merged.where(F.col("arrival_time").isNotNull()).select("row_id", F.col("arrival_time").alias("b"))
     assert latest.join(got, "row_id").where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_drift_stream_latest_arrival_wins_on_odd_rows(spark, data_root):
+    """On tables whose repeated row_ids carry different content, the stream
+    keeps the latest arrival, as the batch report does."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    root = tempfile.mkdtemp(prefix="odd-stream-")
+    for name in ("frozen_manifest", "frozen_model", "job_trace"):
+        shutil.copy(os.path.join(odd, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    read_table(spark, odd, "incoming_jobs").repartitionByRange(5, "arrival_time").write.parquet(
+        os.path.join(root, "incoming_jobs.parquet"))
+    batch = monitoring_jobs.rolling_rmse_drift(spark, odd)
+    streamed = jobs.rolling_rmse_drift_stream(spark, root, out_dir=tempfile.mkdtemp(prefix="odd-out-"),
+                                              checkpoint=tempfile.mkdtemp(prefix="odd-ck-"), max_files_per_trigger=1)
+    ok, msg = rows_match(_rows(streamed.select(*batch.columns)), _rows(batch))
+    assert ok, msg
