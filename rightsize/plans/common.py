@@ -124,7 +124,7 @@ def _num_sql(col: str) -> str:
 
 def features_sql(source: str, key: str, *, cpi_fill: str, mapi_fill: str, null_time_as_epoch: bool,
                  event: str = "event", cpi: str = "cycles_per_instruction",
-                 mapi: str = "memory_accesses_per_instruction") -> str:
+                 mapi: str = "memory_accesses_per_instruction", duration: str | None = None) -> str:
     """SELECT of key plus the 42 features (manifest order) over ``source``."""
     from rightsize.operators.features import PLAIN_NUMERIC
     from rightsize.sources.schema import CLUSTERS, EVENTS
@@ -142,7 +142,7 @@ def features_sql(source: str, key: str, *, cpi_fill: str, mapi_fill: str, null_t
         f"CAST(COALESCE({hour_sql(start)}, 0) AS DOUBLE) AS hour_of_day",
         f"CAST(COALESCE({weekday_sql(start)}, 0) AS DOUBLE) AS day_of_week",
         f"CAST(COALESCE({hour_sql(start)} BETWEEN 9 AND 17, false) AS DOUBLE) AS is_peak_hour",
-        f"{duration_sql(start, end)} AS job_duration_sec",
+        f"{duration or duration_sql(start, end)} AS job_duration_sec",
         f"CAST(COALESCE({time_of_week_sql(start)}, 0) AS DOUBLE) AS time_of_week_sec",
     ]
     cols += [f"CAST(COALESCE({event} = '{e}', false) AS DOUBLE) AS event_{e}" for e in EVENTS]
@@ -164,3 +164,37 @@ GROUP BY f.{key}, m.target"""
 
 MANIFEST_FILL_CPI = "(SELECT cpi_median_fill FROM frozen_manifest)"
 MANIFEST_FILL_MAPI = "(SELECT mapi_median_fill FROM frozen_manifest)"
+
+
+def dict_sql(col: str, key: str) -> str:
+    """Reference SQL reading ``key`` from a dict-text column."""
+    return _dict_sql(col, key)
+
+
+def nan_sql(col: str) -> str:
+    return _nan_sql(col)
+
+
+def histogram_sql(source: str, group: str, value: str, bins: int) -> str:
+    """Equal-width histogram per group over [min, max] (the maximum in the
+    last bin, empty bins included), as reference SQL."""
+    w = f"((s.vmax - s.vmin) / {float(bins)})"
+
+    def edge(i: str) -> str:
+        return f"(CASE WHEN ({i}) >= {bins} THEN s.vmax ELSE s.vmin + ({i}) * {w} END)"
+
+    raw = f"LEAST(GREATEST(CAST(floor((v.x - s.vmin) * ({float(bins)} / (s.vmax - s.vmin))) AS BIGINT), 0), {bins - 1})"
+    return f"""WITH v AS (SELECT {group} AS g, {value} AS x FROM {source} WHERE {group} IS NOT NULL AND {value} IS NOT NULL),
+s AS (SELECT g, count(*) AS n, min(x) AS vmin, max(x) AS vmax FROM v GROUP BY g),
+r AS (SELECT v.g, v.x, s.vmin, s.vmax, CASE WHEN s.vmax = s.vmin THEN 0 ELSE {raw} END AS raw FROM v JOIN s USING (g)),
+b AS (SELECT r.g, CASE WHEN r.vmax = r.vmin THEN 0 ELSE LEAST(GREATEST(r.raw
+    - CASE WHEN r.x < {edge('r.raw').replace('s.', 'r.')} THEN 1 ELSE 0 END
+    + CASE WHEN r.x >= {edge('r.raw + 1').replace('s.', 'r.')} AND r.raw + 1 < {bins} THEN 1 ELSE 0 END, 0), {bins - 1})
+    END + 1 AS bin FROM r),
+c AS (SELECT g, bin, count(*) AS rows FROM b GROUP BY g, bin),
+grid AS (SELECT s.*, CAST(gs.bin AS INTEGER) AS bin FROM s, range(1, {bins + 1}) gs(bin))
+SELECT grid.g AS {group}, grid.bin, {edge('grid.bin - 1').replace('s.', 'grid.')} AS lower,
+  {edge('grid.bin').replace('s.', 'grid.')} AS upper, CAST(COALESCE(c.rows, 0) AS BIGINT) AS rows,
+  CASE WHEN (grid.vmax - grid.vmin) / {float(bins)} > 0
+    THEN COALESCE(c.rows, 0) / (grid.n * ((grid.vmax - grid.vmin) / {float(bins)})) END AS density
+FROM grid LEFT JOIN c ON grid.g = c.g AND grid.bin = c.bin"""

@@ -8,6 +8,7 @@ from rightsize.operators import analysis
 from rightsize.plans.common import (
     TYPED_TRACE_SQL,
     duration_sql,
+    histogram_sql,
     hour_sql,
     trace,
     weekday_sql,
@@ -211,3 +212,5 @@ SELECT q.priority_band, CAST(q.rows AS BIGINT) AS rows, q.q1, q.median, q.q3,
   max(CASE WHEN f.x >= f.lo AND f.x <= f.hi THEN f.x END) AS whisker_high,
   CAST(count(*) FILTER (WHERE NOT (f.x >= f.lo AND f.x <= f.hi)) AS BIGINT) AS outliers
 FROM q JOIN f USING (priority_band) GROUP BY q.priority_band, q.rows, q.q1, q.median, q.q3"""
+
+FEATURE_HISTOGRAM_SQL = histogram_sql(f"({TYPED_TRACE_SQL})", "cluster", "avg_usage_cpus", 20)

@@ -12,6 +12,7 @@ from rightsize.plans.common import (
     deployed_predictor,
     deployed_state,
     floor_div_sql,
+    histogram_sql,
     live_jobs,
     manifest,
     trace,
@@ -165,3 +166,11 @@ SELECT l.cluster, l.day, CAST(l.rows AS BIGINT) AS rows, l.live_mean, b.baseline
   CASE WHEN b.baseline_mean IS NULL OR b.baseline_mean = 0 THEN NULL
     ELSE abs(l.live_mean / b.baseline_mean - 1) * 100 > 20 END AS drift_alert
 FROM l LEFT JOIN b USING (cluster)"""
+
+RESIDUAL_HISTOGRAM_SQL = f"""WITH ra AS ({RESIDUAL_ANALYSIS_SQL}),
+h AS ({histogram_sql('ra', 'target', 'residual', 80)}),
+mo AS (SELECT target, avg(residual) AS mu, stddev_pop(residual) AS sigma FROM ra GROUP BY target)
+SELECT h.target, h.bin, h.lower, h.upper, h.rows, h.density,
+  CASE WHEN mo.sigma > 0 THEN exp(-0.5 * (((h.lower + h.upper) / 2 - mo.mu) / mo.sigma) ^ 2)
+    / (mo.sigma * sqrt(2 * pi())) END AS normal_density
+FROM h JOIN mo USING (target)"""

@@ -227,3 +227,30 @@ FROM live JOIN w USING (row_id), m"""
 
 SCORE_LIVE_JOBS_SQL = f"""SELECT row_id, day, cluster, event, actual_cpu, actual_memory, predicted_cpu, predicted_memory
 FROM ({SCORED_LIVE_SQL})"""
+
+_FORM = """(SELECT request_id, scheduling_class, collection_type, priority, instance_index, vertical_scaling,
+    scheduler, avg_usage_cpus, avg_usage_memory, max_usage_cpus, max_usage_memory, sample_cpus, sample_memory,
+    assigned_memory, page_cache_memory, cpi, mapi, sample_rate, COALESCE(cluster, 1) AS cluster,
+    CASE WHEN event IS NULL THEN 'SCHEDULE'
+      ELSE upper(regexp_replace(event, '^[\\s\\p{Z}\\x{0085}]+|[\\s\\p{Z}\\x{0085}]+$', '', 'g')) END AS event,
+    epoch_us(COALESCE(start_dt, submitted_at)) AS start_time,
+    epoch_us(COALESCE(end_dt, COALESCE(start_dt, submitted_at) + INTERVAL 1 HOUR)) AS end_time,
+    CASE WHEN isnan(job_duration_sec) THEN NULL ELSE GREATEST(job_duration_sec, 0.0) END AS explicit_duration
+  FROM form_requests)"""
+_FORM_FEATURES = features_sql(
+    _FORM, "request_id", cpi_fill=MANIFEST_FILL_CPI, mapi_fill=MANIFEST_FILL_MAPI, null_time_as_epoch=False,
+    cpi="cpi", mapi="mapi",
+    duration="COALESCE(explicit_duration, GREATEST(CAST(end_time - start_time AS DOUBLE) / 1e6, 0.0))",
+)
+REQUEST_FEATURES_FORM_SQL = _FORM_FEATURES
+
+SCORE_FORM_REQUESTS_SQL = f"""WITH p AS ({prediction_sql(_FORM_FEATURES, 'request_id')}),
+m AS (SELECT * FROM frozen_manifest),
+w AS (SELECT request_id, max(CASE WHEN target = 'cpu' THEN raw END) AS raw_cpu,
+        max(CASE WHEN target = 'memory' THEN raw END) AS raw_memory FROM p GROUP BY request_id)
+SELECT request_id, round_even(LEAST(GREATEST(raw_cpu, 0.0), m.cpu_clip_upper), 6) AS predicted_cpu_request,
+  round_even(LEAST(GREATEST(raw_memory, 0.0), m.mem_clip_upper), 6) AS predicted_memory_request,
+  'Model v' || m.version || ' | CPU ' || m.best_cpu_model_file || ' R²=' || printf('%.3f', m.best_cpu_metrics.r2)
+  || ' | MEM ' || m.best_mem_model_file || ' R²=' || printf('%.3f', m.best_mem_metrics.r2)
+  || ' | Trained on ' || format('{{:,}}', m.train_rows) || ' samples' AS confidence_note
+FROM w, m"""

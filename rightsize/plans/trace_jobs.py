@@ -18,14 +18,16 @@ from rightsize.operators.features import calendar_exprs
 from rightsize.operators.quantiles import group_quantiles
 from rightsize.plans.common import (
     TYPED_TRACE_SQL,
+    dict_sql,
     duration_sql,
     hour_sql,
     manifest,
+    nan_sql,
     time_of_week_sql,
     trace,
     weekday_sql,
 )
-from rightsize.sources.schema import TARGET_CPU, TARGET_MEMORY, TYPED_TRACE_COLUMNS
+from rightsize.sources.schema import DICT_COLUMNS, JOB_TRACE, TARGET_CPU, TARGET_MEMORY, TYPED_TRACE_COLUMNS
 from rightsize.sources.tables import job_dir, read_table
 from rightsize.sources import storage
 
@@ -297,3 +299,63 @@ SELECT column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_sa
 FROM l GROUP BY column_name"""
 
 SCAN_TRACE_PROJECTED_SQL = "SELECT row_id, " + ", ".join(PROJECTED_COLUMNS) + " FROM job_trace"
+
+_ENRICH_PARSED = ", ".join(
+    f"COALESCE({dict_sql(text, key)}, 0.0) AS {name}"
+    for text, names in DICT_COLUMNS.items() for key, name in zip(("cpus", "memory"), names)
+)
+
+
+def _coerce_int_sql(c: str) -> str:
+    return f"COALESCE(CAST(trunc({c}) AS BIGINT), 0) AS {c}"
+
+
+def _coerce_float_sql(c: str) -> str:
+    return f"COALESCE({nan_sql(c)}, 0.0) AS {c}"
+
+
+ENRICH_TRACE_SQL = f"""WITH m AS (SELECT * FROM frozen_manifest)
+SELECT row_id, {', '.join(_coerce_int_sql(c) for c in ('scheduling_class', 'collection_type', 'priority', 'instance_index', 'cluster'))},
+  {_coerce_float_sql('vertical_scaling')}, {_coerce_float_sql('scheduler')}, start_time, end_time,
+  {_coerce_float_sql('assigned_memory')}, {_coerce_float_sql('page_cache_memory')},
+  COALESCE({nan_sql('cycles_per_instruction')}, m.cpi_median_fill) AS cycles_per_instruction,
+  COALESCE({nan_sql('memory_accesses_per_instruction')}, m.mapi_median_fill) AS memory_accesses_per_instruction,
+  {_coerce_float_sql('sample_rate')}, {_ENRICH_PARSED},
+  {hour_sql('COALESCE(start_time, 0)')} AS hour_of_day,
+  {weekday_sql('COALESCE(start_time, 0)')} AS day_of_week,
+  CAST({hour_sql('COALESCE(start_time, 0)')} BETWEEN 9 AND 17 AS INTEGER) AS is_peak_hour,
+  {duration_sql('COALESCE(start_time, 0)', 'COALESCE(end_time, 0)')} AS job_duration_sec,
+  COALESCE(event, 'UNKNOWN') AS event
+FROM job_trace, m"""
+
+DATASET_STATS_SQL = f"""WITH e AS ({ENRICH_TRACE_SQL})
+SELECT CAST(count(*) AS BIGINT) AS total_rows, avg(resource_request_cpus) AS cpu_mean,
+  quantile_cont(resource_request_cpus, 0.5) AS cpu_median, avg(resource_request_memory) AS memory_mean,
+  quantile_cont(resource_request_memory, 0.5) AS memory_median FROM e"""
+
+DISTINCT_DOMAINS_SQL = f"""WITH e AS ({ENRICH_TRACE_SQL}),
+d AS (SELECT DISTINCT 'scheduling_class' AS domain, CAST(scheduling_class AS VARCHAR) AS value,
+        CAST(scheduling_class AS DOUBLE) AS num FROM e
+      UNION SELECT DISTINCT 'collection_type', CAST(collection_type AS VARCHAR), CAST(collection_type AS DOUBLE) FROM e
+      UNION SELECT DISTINCT 'event', event, NULL FROM e
+      UNION SELECT DISTINCT 'cluster', CAST(cluster AS VARCHAR), CAST(cluster AS DOUBLE) FROM e)
+SELECT domain, value, CAST(row_number() OVER (PARTITION BY domain ORDER BY num NULLS FIRST, value) - 1 AS INTEGER)
+  AS position FROM d"""
+
+def _present_sql(field) -> str:
+    q = f'"{field.name}"'
+    return f"{q} IS NOT NULL" + (f" AND NOT isnan({q})" if field.dataType.simpleString() == "double" else "")
+
+
+COLUMN_INVENTORY_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString().replace('bigint', 'long')}' AS data_type, "
+    f"CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE {_present_sql(f)}) AS BIGINT) AS non_null, "
+    f"round_even(100.0 * (count(*) - count(*) FILTER (WHERE {_present_sql(f)})) / count(*), 2) AS null_pct "
+    f"FROM job_trace"
+    for f in JOB_TRACE.fields
+)
+
+EPOCH_TO_TIMESTAMP_SQL = """SELECT row_id, start_time / 1e6 AS start_sec, end_time / 1e6 AS end_sec,
+  CASE WHEN start_time BETWEEN -62135596800000000 AND 253402300799999999 THEN make_timestamp(start_time) END AS start_ts,
+  CASE WHEN end_time BETWEEN -62135596800000000 AND 253402300799999999 THEN make_timestamp(end_time) END AS end_ts
+FROM job_trace"""

@@ -14,6 +14,15 @@ from rightsize.plans import trace_jobs as T
 from tests.compare import duck, rows_match
 
 CASES = {
+    "feature_histogram": (X.feature_histogram, X.FEATURE_HISTOGRAM_SQL),
+    "residual_histogram": (M.residual_histogram, M.RESIDUAL_HISTOGRAM_SQL),
+    "request_features_form": (S.request_features_form, S.REQUEST_FEATURES_FORM_SQL),
+    "score_form_requests": (S.score_form_requests, S.SCORE_FORM_REQUESTS_SQL),
+    "enrich_trace": (T.enrich_trace, T.ENRICH_TRACE_SQL),
+    "dataset_stats": (T.dataset_stats, T.DATASET_STATS_SQL),
+    "distinct_domains": (T.distinct_domains, T.DISTINCT_DOMAINS_SQL),
+    "column_inventory": (T.column_inventory, T.COLUMN_INVENTORY_SQL),
+    "epoch_to_timestamp": (T.epoch_to_timestamp, T.EPOCH_TO_TIMESTAMP_SQL),
     "scan_trace_projected": (T.scan_trace_projected, T.SCAN_TRACE_PROJECTED_SQL),
     "cluster_request_drift": (M.cluster_request_drift, M.CLUSTER_REQUEST_DRIFT_SQL),
     "cpu_by_priority_band": (X.cpu_by_priority_band, X.CPU_BY_PRIORITY_BAND_SQL),
