@@ -162,3 +162,16 @@ SELECT CAST(count(resource_request_cpus) AS BIGINT) AS cpu_targets,
   CAST(count(*) FILTER (WHERE resource_request_cpus IS NOT NULL AND resource_request_memory IS NOT NULL) AS BIGINT)
     AS feature_rows
 FROM c"""
+
+BUILD_FEATURE_TABLE_SQL = FEATURE_MATRIX_SQL
+
+WRITE_TRAINING_MANIFEST_SQL = f"""{_T}, {_STATE},
+ev AS (SELECT list('event_' || event ORDER BY event) AS l FROM (SELECT DISTINCT event FROM t WHERE event IS NOT NULL)),
+cl AS (SELECT list('cluster_' || CAST(cluster AS VARCHAR) ORDER BY cluster) AS l
+  FROM (SELECT DISTINCT cluster FROM t WHERE cluster IS NOT NULL))
+SELECT 'us' AS time_unit, [{', '.join(repr(c) for c in FEATURE_COLUMNS)}] AS feature_columns,
+  ev.l AS event_columns, cl.l AS cluster_columns, CAST({len(FEATURE_COLUMNS)} AS BIGINT) AS n_features,
+  st.chi AS cpu_clip_upper, st.mhi AS mem_clip_upper, st.cpi AS cpi_median_fill, st.mapi AS mapi_median_fill,
+  (SELECT CAST(count(*) AS BIGINT) FROM t WHERE resource_request_cpus IS NOT NULL
+     AND resource_request_memory IS NOT NULL) AS feature_rows
+FROM st, ev, cl"""

@@ -359,3 +359,5 @@ EPOCH_TO_TIMESTAMP_SQL = """SELECT row_id, start_time / 1e6 AS start_sec, end_ti
   CASE WHEN start_time BETWEEN -62135596800000000 AND 253402300799999999 THEN make_timestamp(start_time) END AS start_ts,
   CASE WHEN end_time BETWEEN -62135596800000000 AND 253402300799999999 THEN make_timestamp(end_time) END AS end_ts
 FROM job_trace"""
+
+INGEST_TRACE_SQL = TYPED_TRACE_SQL

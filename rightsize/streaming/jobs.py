@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from rightsize.operators import clean, monitoring
 from rightsize.operators.clean import typed_trace
-from rightsize.plans.common import deployed_predictor, deployed_state
-from rightsize.plans.monitoring_jobs import baselines
-from rightsize.plans.scoring_jobs import live_scored, score_epoch_requests
+from rightsize.plans.common import TYPED_TRACE_SQL, deployed_predictor, deployed_state
+from rightsize.plans.monitoring_jobs import ROLLING_RMSE_DRIFT_SQL, baselines
+from rightsize.plans.scoring_jobs import SCORE_REQUESTS_BATCH_SQL, live_scored, score_epoch_requests
 from rightsize.plans.trace_jobs import ingest_trace
 from rightsize.plans.training_jobs import data_key
 from rightsize.sources import storage
@@ -249,3 +249,16 @@ def read_live_trace(spark: SparkSession, root: str) -> DataFrame:
     live = spark.read.schema(live_schema).parquet(live_root)
     latest = clean.dedupe_latest(live, "row_id", "arrival_time").select(*hist.columns)
     return hist.unionByName(latest)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): over a whole input the streams end equal to
+# the batch results.
+
+SCORE_REQUEST_STREAM_SQL = SCORE_REQUESTS_BATCH_SQL
+ROLLING_RMSE_DRIFT_STREAM_SQL = ROLLING_RMSE_DRIFT_SQL
+APPEND_LIVE_TRACE_SQL = f"""SELECT *, CAST(NULL AS BIGINT) AS arrival_time FROM ({TYPED_TRACE_SQL})
+UNION ALL
+SELECT * FROM ({TYPED_TRACE_SQL.replace("machine_id, ", "NULL::BIGINT AS machine_id, ").replace(
+    " FROM job_trace", ", arrival_time FROM (SELECT * FROM incoming_jobs QUALIFY row_number() OVER "
+    "(PARTITION BY row_id ORDER BY arrival_time DESC) = 1)")})"""

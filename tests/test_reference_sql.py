@@ -11,9 +11,16 @@ from rightsize.plans import feature_jobs as FJ
 from rightsize.plans import monitoring_jobs as M
 from rightsize.plans import scoring_jobs as S
 from rightsize.plans import trace_jobs as T
+from rightsize.streaming import jobs as ST
 from tests.compare import duck, rows_match
 
 CASES = {
+    "build_feature_table": (FJ.build_feature_table, FJ.BUILD_FEATURE_TABLE_SQL),
+    "write_training_manifest": (FJ.write_training_manifest, FJ.WRITE_TRAINING_MANIFEST_SQL),
+    "ingest_trace": (T.ingest_trace, T.INGEST_TRACE_SQL),
+    "score_request_stream": (ST.score_request_stream, ST.SCORE_REQUEST_STREAM_SQL),
+    "rolling_rmse_drift_stream": (ST.rolling_rmse_drift_stream, ST.ROLLING_RMSE_DRIFT_STREAM_SQL),
+    "append_live_trace": (ST.append_live_trace, ST.APPEND_LIVE_TRACE_SQL),
     "feature_histogram": (X.feature_histogram, X.FEATURE_HISTOGRAM_SQL),
     "residual_histogram": (M.residual_histogram, M.RESIDUAL_HISTOGRAM_SQL),
     "request_features_form": (S.request_features_form, S.REQUEST_FEATURES_FORM_SQL),
