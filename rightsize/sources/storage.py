@@ -37,6 +37,16 @@ def typed_trace_schema(extra: list[tuple[str, object]] = ()) -> StructType:
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing an earlier table there.
+
+    Only a table this library (or Spark) wrote - one with a ``_SUCCESS``
+    marker - is replaced; a non-empty folder without one is left alone and
+    the write fails instead.
+    """
+    spark = df.sparkSession
+    if is_directory(spark, path) and not path_exists(spark, os.path.join(path, "_SUCCESS")) \
+            and not is_empty_directory(spark, path):
+        raise FileExistsError(f"{path} holds files that are not a written table; not replacing it")
     w = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -81,3 +91,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def is_empty_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(fs.listStatus(hpath)) == 0

@@ -50,7 +50,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 
 PREDICTIONS_SCHEMA = ("request_id long, predicted_cpu_request double, predicted_memory_request double, "
-                      "confidence_note string, batch_id long")
+                      "confidence_note string, bucket int, batch_id long")
 SEEN_SCHEMA = ("row_id long, arrival_time long, day long, has_cpu long, sse_cpu double, has_memory long, "
                "sse_memory double, bucket int, batch_id long")
 DAILY_SCHEMA = "day long, target string, n_all long, rows long, sse double, batch_id long"
@@ -85,12 +85,18 @@ def score_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        fresh = clean.distinct_by_key(batch, "request_id")
-        seen = _other_batches(s, out, batch_id, PREDICTIONS_SCHEMA, ["request_id"])
+        bucket = F.pmod(F.xxhash64("request_id"), F.lit(SEEN_BUCKETS)).cast("int")
+        fresh = keep_for_batch(clean.distinct_by_key(batch, "request_id").withColumn("bucket", bucket))
+        # Earlier batches' ids, read only from the hash buckets this batch touches.
+        buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
+        seen = _other_batches(s, out, batch_id, PREDICTIONS_SCHEMA, ["request_id", "bucket"])
+        todo = fresh
         if seen is not None:
-            fresh = fresh.join(seen, "request_id", "left_anti")
-        scored = score_epoch_requests(fresh, m, st, predictor)
-        storage.overwrite(scored, storage.batch_folder(out, batch_id))
+            todo = fresh.join(seen.where(F.col("bucket").isin(buckets)).select("request_id"), "request_id",
+                              "left_anti")
+        scored = score_epoch_requests(todo, m, st, predictor).withColumn("bucket", bucket)
+        storage.overwrite(scored, storage.batch_folder(out, batch_id), ["bucket"])
+        fresh.unpersist()
 
     _run(_stream(spark, tables_dir, "scoring_requests", SCORING_REQUESTS, max_files_per_trigger), handle, ckpt)
     return predictions_table(spark, out)
