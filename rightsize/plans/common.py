@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rightsize.operators.clean import dedupe_latest, distinct_by_key, typed_trace
 from rightsize.operators.features import FeatureState, state_from_manifest
@@ -50,9 +49,6 @@ def form_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "form_requests")
 
 
-def lit_or_null(v, dtype: str = "double"):
-    return F.lit(v).cast(dtype)
-
 
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) of the typed trace, used as the first step of

@@ -1,14 +1,16 @@
 """Training and evaluation jobs for the CPU and memory request predictors.
 
-The feature table is built once per input (fingerprinted by the trace file's
-size and modification time), written as Parquet and read back, so model fits
-read a materialised table instead of re-running the parse, and a lost
-executor re-reads files instead of recomputing lineage.  Linear models come
-from one distributed pass of Gram sums; trees come from MLlib.
+The typed trace and the feature table are built once per input
+(fingerprinted by the trace file's size and modification time), written as
+Parquet and read back, so the fitting passes read materialised columnar tables
+instead of re-running the parse, and a lost executor re-reads files instead of
+recomputing lineage.  Linear models come from one distributed pass of Gram
+sums; trees come from MLlib.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from dataclasses import dataclass, field
@@ -46,8 +48,6 @@ def data_key(spark: SparkSession, tables_dir: str) -> str:
     st = fs.getFileStatus(path)
     total = st.getLen() if not st.isDirectory() else fs.getContentSummary(path).getLength()
     raw = f"{tables_dir}|{total}|{st.getModificationTime()}"
-    import hashlib
-
     return hashlib.sha1(raw.encode()).hexdigest()[:16]
 
 
@@ -64,7 +64,12 @@ def training_data(spark: SparkSession, tables_dir: str) -> TrainingData:
     tpath = os.path.join(root, "features")
     spath = os.path.join(root, "feature_state.json")
     if not (storage.path_exists(spark, os.path.join(tpath, "_SUCCESS")) and storage.path_exists(spark, spath)):
-        t = trace(spark, tables_dir)
+        # Parse the dict texts once: the typed trace is written (columnar,
+        # partitioned by cluster and day) and every later pass reads only the
+        # columns it needs from it.
+        typed_path = os.path.join(root, "typed_trace")
+        storage.write_typed_trace(trace(spark, tables_dir), typed_path)
+        t = storage.read_typed_trace(spark, typed_path)
         st = fit_feature_state(t)
         fm = features.feature_matrix(t, st).withColumns({
             "split": clean.split_column(F.col("row_id"), TEST_SHARE, SEED),
