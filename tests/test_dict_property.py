@@ -1,0 +1,67 @@
+"""The dict-text parser agrees with Python's own literal reader on generated texts."""
+
+from __future__ import annotations
+
+import ast
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from rightsize.functions.dicts import dict_value
+
+_space = st.sampled_from(["", " ", "  ", "\t"])
+_number = st.one_of(
+    st.integers(min_value=0, max_value=10**6).map(str),
+    st.floats(min_value=0, max_value=1e6, allow_nan=False, allow_infinity=False).map(repr),
+    st.floats(min_value=1e-9, max_value=1e-3).map(lambda x: f"{x:e}"),
+)
+_value = st.one_of(
+    _number,
+    _number.map(lambda s: f"'{s}'"),
+    st.just("None"),
+    st.just("'abc'"),
+)
+
+
+@st.composite
+def dict_texts(draw):
+    keys = draw(st.lists(st.sampled_from(["cpus", "memory", "other"]), unique=True, max_size=3))
+    items = []
+    for k in keys:
+        q = draw(st.sampled_from(["'", '"']))
+        items.append(f"{q}{k}{q}{draw(_space)}:{draw(_space)}{draw(_value)}")
+    body = ("," + draw(_space)).join(items)
+    if items and draw(st.booleans()):
+        body += ","
+    text = "{" + draw(_space) + body + draw(_space) + "}"
+    cut = draw(st.integers(min_value=0, max_value=3))
+    # Made-up damage for the test: sometimes drop the closing characters.
+    return text[: len(text) - cut] if cut and draw(st.booleans()) else text
+
+
+def _python_reading(text: str, key: str):
+    try:
+        d = ast.literal_eval(text)
+    except (ValueError, SyntaxError):
+        return None
+    if not isinstance(d, dict):
+        return None
+    v = d.get(key)
+    if v is None or isinstance(v, bool):
+        return None
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return None
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.data_too_large, HealthCheck.too_slow])
+@given(st.lists(dict_texts(), min_size=100, max_size=100))
+def test_parser_matches_python(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: (r["c"], r["m"]) for r in df.select(
+        "i", dict_value(F.col("t"), "cpus").alias("c"), dict_value(F.col("t"), "memory").alias("m")).collect()}
+    for i, t in enumerate(texts):
+        want = (_python_reading(t, "cpus"), _python_reading(t, "memory"))
+        assert got[i] == want, t
