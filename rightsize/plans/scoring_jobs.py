@@ -19,10 +19,11 @@ from rightsize.plans.common import (
     TYPED_TRACE_SQL,
     deployed_predictor,
     deployed_state,
-    form_requests,
-    live_jobs,
     features_sql,
     floor_div_sql,
+    form_requests,
+    live_jobs,
+    manifest,
     prediction_sql,
     scoring_requests,
 )
@@ -110,6 +111,19 @@ def score_form_requests(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(path)
 
 
+def one_hot_apply(spark: SparkSession, tables_dir: str, normalise: bool = False) -> DataFrame:
+    """Event and cluster indicators of live jobs against the deployed
+    vocabulary (the manifest's indicator names, in its order): a value the
+    vocabulary lacks sets none; ``normalise`` trims and upper-cases events."""
+    m = manifest(spark, tables_dir)
+    live = live_jobs(spark, tables_dir)
+    event = scoring.normalise_event(F.col("event")) if normalise else F.col("event")
+    ev = [F.coalesce((event == F.lit(c[len("event_"):])).cast("int"), F.lit(0)).alias(c) for c in m["event_columns"]]
+    cl = [F.coalesce((F.col("cluster").cast("string") == F.lit(c[len("cluster_"):])).cast("int"), F.lit(0)).alias(c)
+          for c in m["cluster_columns"]]
+    return live.select("row_id", *ev, *cl)
+
+
 def live_scored(typed_live: DataFrame, st: FeatureState, predictor, keep: tuple[str, ...] = ()) -> DataFrame:
     """Live events with clamped and raw predictions next to actual requests
     (plus any ``keep`` columns of the input)."""

@@ -69,6 +69,21 @@ def parse_resource_dicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  "maximum_usage", "random_sample_usage"))
 
 
+def parse_resource_dicts_default(spark: SparkSession, tables_dir: str, default: float = 0.0) -> DataFrame:
+    """The eight parsed numbers with unreadable values read as ``default``
+    (the dashboard's convention, which keeps every row in averages)."""
+    raw = read_table(spark, tables_dir, "job_trace")
+    return raw.select("row_id", *clean.parsed_dict_columns(default=default))
+
+
+def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer codes truncated from their numeric reading, floats with NaN
+    and null as 0, and a null event as UNKNOWN."""
+    raw = read_table(spark, tables_dir, "job_trace").select(
+        "row_id", *clean.INT_COLUMNS, *clean.FLOAT_COLUMNS, "event")
+    return clean.coerce_types(raw)
+
+
 def preview_rows(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k rows with the smallest row_id (a top-k: per-partition heaps, one
     merge of k rows per partition)."""
@@ -361,3 +376,9 @@ EPOCH_TO_TIMESTAMP_SQL = """SELECT row_id, start_time / 1e6 AS start_sec, end_ti
 FROM job_trace"""
 
 INGEST_TRACE_SQL = TYPED_TRACE_SQL
+
+PARSE_RESOURCE_DICTS_DEFAULT_SQL = f"SELECT row_id, {_ENRICH_PARSED} FROM job_trace"
+
+COERCE_TYPES_SQL = f"""SELECT row_id, {', '.join(_coerce_int_sql(c) for c in clean.INT_COLUMNS)},
+  {', '.join(_coerce_float_sql(c) for c in clean.FLOAT_COLUMNS)}, COALESCE(event, 'UNKNOWN') AS event
+FROM job_trace"""

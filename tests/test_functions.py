@@ -140,3 +140,18 @@ def test_csv_reader_round_trip(spark, sf0001, tmp_path):
                 assert vy in ("", None), k
             else:
                 assert vx == vy, k
+
+
+def test_one_hot_apply_brute_force(spark, sf001):
+    from rightsize.plans import scoring_jobs
+    from rightsize.plans.common import live_jobs, manifest
+
+    m = manifest(spark, sf001)
+    out = {r["row_id"]: r for r in scoring_jobs.one_hot_apply(spark, sf001).collect()}
+    live = {r["row_id"]: r for r in live_jobs(spark, sf001).select("row_id", "event", "cluster").collect()}
+    assert set(out) == set(live)
+    for rid, r in live.items():
+        for c in m["event_columns"]:
+            assert out[rid][c] == int(r["event"] == c[len("event_"):])
+        for c in m["cluster_columns"]:
+            assert out[rid][c] == int(r["cluster"] is not None and str(r["cluster"]) == c[len("cluster_"):])

@@ -15,6 +15,8 @@ from rightsize.streaming import jobs as ST
 from tests.compare import duck, rows_match
 
 CASES = {
+    "parse_resource_dicts_default": (T.parse_resource_dicts_default, T.PARSE_RESOURCE_DICTS_DEFAULT_SQL),
+    "coerce_types": (T.coerce_types, T.COERCE_TYPES_SQL),
     "build_feature_table": (FJ.build_feature_table, FJ.BUILD_FEATURE_TABLE_SQL),
     "write_training_manifest": (FJ.write_training_manifest, FJ.WRITE_TRAINING_MANIFEST_SQL),
     "ingest_trace": (T.ingest_trace, T.INGEST_TRACE_SQL),
