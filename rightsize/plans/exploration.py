@@ -22,76 +22,104 @@ def cpu_by_priority_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def box_stats_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot statistics of CPU request per priority band, after capping each band at
+    its 95th percentile."""
     return analysis.box_stats_by_band(trace(spark, tables_dir))
 
 
 def duration_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, mean and count of positive run times per scheduling class."""
     return analysis.duration_by_class(trace(spark, tables_dir))
 
 
 def duration_density_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density of log run time per scheduling class on 100 points, with median and
+    extremes."""
     return analysis.duration_density_by_class(trace(spark, tables_dir), points=100)
 
 
 def hourly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, spread and count of CPU usage per hour of day, with a quarter-deviation
+    band and the peak flag."""
     return analysis.hourly_usage(trace(spark, tables_dir))
 
 
 def peak_vs_offpeak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean of hourly CPU usage in and out of peak hours, and the percentage
+    gap."""
     return analysis.peak_vs_offpeak(analysis.hourly_usage(trace(spark, tables_dir)))
 
 
 def count_by_collection_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs with both requests present, per collection type."""
     return analysis.count_by_collection_type(trace(spark, tables_dir))
 
 
 def density_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density of each request per collection type after capping at the type's 97th
+    percentile."""
     return analysis.density_by_group(trace(spark, tables_dir), q=0.97, points=1000)
 
 
 def failure_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and density of each request for failed and successful jobs after one
+    global 98th-percentile cap."""
     return analysis.failure_signature(trace(spark, tables_dir), q=0.98, points=1000)
 
 
 def failure_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure rate and count per scheduling class, with its name and a two-place
+    percentage."""
     return analysis.failure_rate_by_class(trace(spark, tables_dir))
 
 
 def trim_above_quantile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs whose CPU and memory requests are both at or below their 99th percentile."""
     t = analysis.trim_above_quantile(trace(spark, tables_dir), 0.99)
     return t.select("row_id", "resource_request_cpus", "resource_request_memory", "scheduling_class")
 
 
 def cpu_memory_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of memory request on CPU request over the trimmed jobs."""
     return analysis.cpu_memory_trend(analysis.trim_above_quantile(trace(spark, tables_dir), 0.99))
 
 
 def cpu_memory_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of CPU and memory requests over the trimmed jobs."""
     return analysis.cpu_memory_correlation(analysis.trim_above_quantile(trace(spark, tables_dir), 0.99))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower triangle of the Pearson matrix of six request, usage and scheduling columns
+    over complete rows."""
     return analysis.correlation_matrix(trace(spark, tables_dir))
 
 
 def peak_hour_load_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean CPU usage for each weekday and hour of day."""
     return analysis.peak_hour_load_map(trace(spark, tables_dir))
 
 
 def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width histogram (20 bins) of average CPU usage per cluster, as counts and
+    densities."""
     return analysis.feature_histogram(trace(spark, tables_dir), "avg_usage_cpus", 20, "cluster")
 
 
 def approx_request_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-cluster p50, p90 and p99 of both requests from a mergeable sketch."""
     return analysis.approx_request_quantiles(trace(spark, tables_dir))
 
 
 def clip_to_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both requests clipped to zero and their 99th percentile, with the bounds used."""
     out, _ = analysis.clip_to_percentile(trace(spark, tables_dir), 0.99)
     return out
 
 
 def clip_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU capped at its priority band's 95th percentile; both requests capped at their
+    collection type's 97th."""
     return analysis.clip_by_group(trace(spark, tables_dir), 0.95, 0.97)
 
 

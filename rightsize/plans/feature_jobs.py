@@ -23,15 +23,19 @@ MANIFEST_SCHEMA = (
 
 
 def fitted_state(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FeatureState]:
+    """The typed trace and the feature state fitted on all of its rows."""
     t = trace(spark, tables_dir)
     return t, fit_feature_state(t)
 
 
 def one_hot_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event and cluster vocabularies of the trace with the indicator column each value
+    maps to."""
     return features.one_hot_fit(trace(spark, tables_dir))
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing-reading flags and median fills of CPI and MAPI."""
     t, st = fitted_state(spark, tables_dir)
     cpi, mapi = F.col("cycles_per_instruction"), F.col("memory_accesses_per_instruction")
     return t.select(
@@ -44,17 +48,21 @@ def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 42 ordered features and both clipped targets for every row with both targets."""
     t, st = fitted_state(spark, tables_dir)
     return features.feature_matrix(t, st)
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 42 features as z-scores over all feature rows (a constant feature becomes
+    zeros)."""
     fm = feature_matrix(spark, tables_dir)
     scaler = features.fit_scaler(fm)
     return scaler.apply(fm, ["row_id"])
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """The seeded train/test side of every feature row, about 80/20."""
     fm = feature_matrix(spark, tables_dir)
     return fm.select("row_id", clean.split_column(F.col("row_id"), 0.2, seed).alias("split"))
 
@@ -81,6 +89,7 @@ def feature_build_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manifest_frame(spark: SparkSession, state: FeatureState) -> DataFrame:
+    """The one-row manifest of a fitted feature state."""
     return spark.createDataFrame([state.manifest_row()], MANIFEST_SCHEMA)
 
 
@@ -91,6 +100,8 @@ def write_manifest(spark: SparkSession, state: FeatureState, path: str) -> DataF
 
 
 def write_training_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fitted feature state as a one-row JSON manifest and return it read
+    back."""
     _, st = fitted_state(spark, tables_dir)
     path = out_dir or job_dir(spark, "training_manifest")
     return write_manifest(spark, st, path)

@@ -27,37 +27,49 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deployment_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each target's predictions may be used, from the R squared on live jobs."""
     return monitoring.deployment_tier(regression_metrics(spark, tables_dir))
 
 
 def residual_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each live job's residual per target, with the target's residual mean, deviation
+    and range."""
     return monitoring.residual_analysis(scored_live(spark, tables_dir, reuse=True))
 
 
 def residual_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residuals per target in 80 equal-width density bins, with the fitted normal
+    density."""
     residuals = materialize(residual_analysis(spark, tables_dir))
     return monitoring.residual_histogram(residuals, bins=80)
 
 
 def misallocation_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU prediction error on live jobs as stranded and at-risk vCPUs, servers and
+    cost."""
     return monitoring.misallocation_cost(scored_live(spark, tables_dir), 96.0, 0.048)
 
 
 def baselines(m: dict) -> dict[str, float]:
+    """The recorded RMSE of the deployed best model per target."""
     return {"cpu": m["best_cpu_metrics"]["rmse"], "memory": m["best_mem_metrics"]["rmse"]}
 
 
 def rolling_rmse_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling RMSE per target and live day, with the drift alert."""
     m = manifest(spark, tables_dir)
     daily = monitoring.daily_error_sums(scored_live(spark, tables_dir))
     return monitoring.rolling_drift(daily, baselines(m), 7, 1.2)
 
 
 def periodic_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R squared of the deployed model on each 30-day period of live jobs."""
     return monitoring.periodic_r2(scored_live(spark, tables_dir), 30)
 
 
 def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live events and clusters the deployed vocabulary lacks, and the action each calls
+    for."""
     m = manifest(spark, tables_dir)
     events = [c[len("event_"):] for c in m["event_columns"]]
     clusters = [c[len("cluster_"):] for c in m["cluster_columns"]]
@@ -66,6 +78,7 @@ def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distribution_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-sample KS test of live CPU requests against the trace's, with an alert."""
     base = trace(spark, tables_dir).select("resource_request_cpus")
     live = live_jobs(spark, tables_dir).select("resource_request_cpus")
     return monitoring.two_sample_ks(base, live, "resource_request_cpus", 0.05)
@@ -79,6 +92,8 @@ def cluster_request_drift(spark: SparkSession, tables_dir: str, threshold_pct: f
 
 
 def ab_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eviction rate and CPU utilisation of a seeded tenth of live jobs sized by the
+    model, against the rest."""
     _, st = deployed_state(spark, tables_dir)
     # Usage rides along with the scored row, so no join back to the events.
     scored = live_scored(live_jobs(spark, tables_dir), st, deployed_predictor(spark, tables_dir),

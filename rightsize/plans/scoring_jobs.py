@@ -33,32 +33,41 @@ from rightsize.sources.tables import job_dir, materialize
 
 
 def request_features_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 42 features of each epoch-dialect request, with documented defaults for
+    absent fields."""
     _, st = deployed_state(spark, tables_dir)
     return scoring.epoch_request_features(scoring_requests(spark, tables_dir), st)
 
 
 def request_features_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 42 features of each form-dialect request, with calendar timestamps and form
+    defaults."""
     _, st = deployed_state(spark, tables_dir)
     return scoring.form_request_features(form_requests(spark, tables_dir), st)
 
 
 def predicted_epoch_requests(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict, FeatureState]:
+    """Raw and clamped predictions of the epoch-dialect requests, with the manifest and
+    feature state."""
     m, st = deployed_state(spark, tables_dir)
     feats = scoring.epoch_request_features(scoring_requests(spark, tables_dir), st)
     return scoring.predict(feats, deployed_predictor(spark, tables_dir), st), m, st
 
 
 def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and clamped CPU and memory predictions of each epoch-dialect request."""
     p, _, _ = predicted_epoch_requests(spark, tables_dir)
     return p
 
 
 def physical_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted requests in vCPUs and gigabytes of a 96-core, 256 GB machine."""
     p, _, _ = predicted_epoch_requests(spark, tables_dir)
     return scoring.physical_units(p, cores=96.0, memory_gb=256.0)
 
 
 def utilisation_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prediction on a zero-to-clip-bound gauge, banded low, medium or high."""
     p, _, st = predicted_epoch_requests(spark, tables_dir)
     return scoring.utilisation_bands(p, scoring.bounds(st), 0.5, 0.8)
 
@@ -102,6 +111,7 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def score_form_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audited predictions of the form-dialect requests, written keyed by request_id."""
     m, st = deployed_state(spark, tables_dir)
     feats = scoring.form_request_features(form_requests(spark, tables_dir), st)
     p = scoring.predict(feats, deployed_predictor(spark, tables_dir), st)

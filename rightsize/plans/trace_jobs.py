@@ -64,6 +64,8 @@ def scan_trace_projected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_resource_dicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight request and usage numbers read from the four dict texts; null where a
+    value cannot be read."""
     raw = read_table(spark, tables_dir, "job_trace")
     return clean.parse_resource_dicts(raw.select("row_id", "resource_request", "average_usage",
                                                  "maximum_usage", "random_sample_usage"))
@@ -91,6 +93,8 @@ def preview_rows(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
 
 
 def epoch_to_timestamp(spark: SparkSession, tables_dir: str, unit: str = "us") -> DataFrame:
+    """Start and end times as seconds and UTC timestamps; an instant past year 9999
+    keeps its seconds but gets a null timestamp."""
     t = read_table(spark, tables_dir, "job_trace")
     return t.select(
         "row_id",
@@ -102,6 +106,8 @@ def epoch_to_timestamp(spark: SparkSession, tables_dir: str, unit: str = "us") -
 
 
 def calendar_features(spark: SparkSession, tables_dir: str, unit: str = "us") -> DataFrame:
+    """Hour, Monday-based weekday, peak flag and position in the week of each start
+    time; a null start gives zeros."""
     t = read_table(spark, tables_dir, "job_trace")
     c = calendar_exprs(F.col("start_time"), unit)
     return t.select(
@@ -114,6 +120,8 @@ def calendar_features(spark: SparkSession, tables_dir: str, unit: str = "us") ->
 
 
 def job_duration(spark: SparkSession, tables_dir: str, unit: str = "us") -> DataFrame:
+    """Run time in seconds floored at zero (0 when a time is missing), and its log for
+    positive run times."""
     t = read_table(spark, tables_dir, "job_trace")
     d = cal.duration_seconds(F.col("start_time"), F.col("end_time"), unit)
     return t.select("row_id", d.alias("job_duration_sec")).withColumn(
@@ -122,6 +130,7 @@ def job_duration(spark: SparkSession, tables_dir: str, unit: str = "us") -> Data
 
 
 def priority_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five ordered priority bands with their labels; priorities outside 0-500 get none."""
     t = read_table(spark, tables_dir, "job_trace")
     band = labels.priority_band(F.col("priority"))
     return t.select("row_id", "priority", band.alias("priority_band")).withColumn(
@@ -130,6 +139,8 @@ def priority_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable labels for scheduling class, collection type and vertical scaling;
+    unknown codes print as themselves."""
     t = read_table(spark, tables_dir, "job_trace")
     return t.select(
         "row_id",
@@ -159,6 +170,7 @@ def filter_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_exact(spark: SparkSession, tables_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """A seeded uniform sample of exactly n row ids (all rows when n exceeds them)."""
     return clean.sample_exact(read_table(spark, tables_dir, "job_trace").select("row_id"), n, seed)
 
 
@@ -192,12 +204,15 @@ def enrich(raw: DataFrame, cpi_fill: float, mapi_fill: float, unit: str = "us")
 
 
 def enrich_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysis table over the whole trace, with the deployed manifest supplying the
+    CPI and MAPI fills."""
     m = manifest(spark, tables_dir)
     raw = read_table(spark, tables_dir, "job_trace")
     return enrich(raw, m["cpi_median_fill"], m["mapi_median_fill"], m.get("time_unit") or "us")
 
 
 def dataset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and the mean and median CPU and memory request of the analysis table."""
     e = enrich_trace(spark, tables_dir)
     means = e.agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -211,6 +226,8 @@ def dataset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct classes, collection types, events and clusters, for filter
+    choices."""
     e = enrich_trace(spark, tables_dir)
     return profile.distinct_domains(
         e, {"scheduling_class": True, "collection_type": True, "event": False, "cluster": True}
@@ -221,6 +238,7 @@ def distinct_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw trace column: its type, present values and the percentage missing."""
     return profile.column_inventory(read_table(spark, tables_dir, "job_trace"))
 
 
@@ -234,6 +252,8 @@ MODEL_COLUMNS = [
 
 
 def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model-relevant columns ranked by missing share, flagging those missing for
+    over a fifth of rows."""
     return profile.missing_profile(trace(spark, tables_dir), MODEL_COLUMNS)
 
 
@@ -245,6 +265,8 @@ DESCRIBE_COLUMNS = [
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum, quartiles and maximum of key numeric
+    columns."""
     return profile.describe_numeric(trace(spark, tables_dir), DESCRIBE_COLUMNS)
 
 

@@ -87,6 +87,7 @@ def training_data(spark: SparkSession, tables_dir: str) -> TrainingData:
 
 
 def standardized_gram(df: DataFrame, scaler: Scaler, group=None) -> dict[int, linear.Gram]:
+    """Gram sums of the standardised features and both targets, per group."""
     z = df.select(*[F.col(c) for c in ("row_id", "fold") if c in df.columns],
                   *scaler.exprs(), *[F.col(c) for c in TARGETS.values()])
     return linear.gram_sums(z, FEATURE_COLUMNS, list(TARGETS.values()),
@@ -141,6 +142,8 @@ def predictor_frame(spark: SparkSession, scaler: Scaler, fitted: dict[str, tuple
 
 
 def fit_ridge(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Ridge weights (alpha 1) per target on all standardised feature rows, with the
+    weight norm."""
     td = training_data(spark, tables_dir)
     scaler = fit_scaler(td.table)
     g = standardized_gram(td.table, scaler)[0]
@@ -154,6 +157,8 @@ def fit_ridge(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataF
 
 
 def fit_ols_lasso(spark: SparkSession, tables_dir: str, lam: float = LASSO_PENALTY) -> DataFrame:
+    """Fitted values of least squares and lasso per target on all standardised feature
+    rows."""
     td = training_data(spark, tables_dir)
     scaler = fit_scaler(td.table)
     g = standardized_gram(td.table, scaler)[0]
@@ -327,6 +332,7 @@ class Bundle:
 
 
 def metrics_frame(spark: SparkSession, metrics: list[dict]) -> DataFrame:
+    """A metrics list as a table."""
     return spark.createDataFrame(
         [(m["target"], m["model"], m["rmse"], m["mae"], m["r2"], m["train_rows"], m["test_rows"], m["is_best"])
          for m in metrics],
@@ -393,6 +399,8 @@ def test_predictions(b: Bundle, test_vec: DataFrame) -> DataFrame:
 
 
 def evaluate(preds: DataFrame, n_train: int, n_test: int) -> list[dict]:
+    """RMSE, MAE and R squared of each model and target from test predictions; marks the
+    best per target."""
     rows = preds.groupBy("target", "model").agg(
         *models.metric_aggs(F.col("actual"), F.col("predicted"))
     ).collect()
@@ -441,32 +449,39 @@ def _test_view(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random-forest predictions of the test rows, per target."""
     return _test_view(spark, tables_dir, "random_forest")
 
 
 def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosted-tree predictions of the test rows, per target."""
     return _test_view(spark, tables_dir, "boosted_trees")
 
 
 def importance_rows(b: Bundle) -> list[tuple]:
+    """Impurity importances of the two forests, per feature."""
     cpu = models.importances(b.forests["cpu"])
     mem = models.importances(b.forests["memory"])
     return [(c, i, cpu[i], mem[i]) for i, c in enumerate(FEATURE_COLUMNS)]
 
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the CPU and memory forests."""
     b = trained_bundle(spark, tables_dir)
     return spark.createDataFrame(importance_rows(b), "feature string, position int, cpu_importance double, "
                                  "memory_importance double")
 
 
 def top_features(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k features with the largest CPU importance, with memory importance alongside."""
     from rightsize.operators.ranking import top_features as top
 
     return top(feature_importances(spark, tables_dir), k)
 
 
 def importance_shares(spark: SparkSession, tables_dir: str, keep: int = 10) -> DataFrame:
+    """Ranked percentage shares of CPU importance with tiers; the tail folded into
+    other."""
     from rightsize.operators.ranking import importance_shares as shares
 
     return shares(feature_importances(spark, tables_dir), "cpu_importance", keep)
