@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rightsize import __version__
@@ -174,34 +174,89 @@ def fit_ols_lasso(spark: SparkSession, tables_dir: str, lam: float = LASSO_PENAL
 
 
 LEARNING_FRACTIONS = [float(x) for x in np.linspace(0.05, 1.0, 8)]
+_VALID_SLOT = 15  # group slot of a fold's validation rows in the Gram pass
+
+
+def _cut_points(ranked: DataFrame, sizes: dict[tuple[int, int], int], n_train: dict[int, int]) -> dict:
+    """The (u, row_id) of the size-th row of each fold's training part in
+    (u, row_id) order, for every (fold, size step).
+
+    u is a uniform hash, so the row sits near u = size / n; a narrow bracket
+    around that point holds a few standard deviations of rows.  Rows below
+    the bracket are only counted; rows inside it are ranked by a window per
+    (fold, step), so no task sees more than one bracket.
+    """
+    width = 6.0
+    while True:
+        spec = {}
+        for (k, si), size in sizes.items():
+            n = max(n_train[k], 1)
+            p = (size - 0.5) / n
+            sd = (max(p * (1 - p), 1e-12) / n) ** 0.5
+            spec[(k, si)] = (max(0.0, p - width * sd - 2.0 / n), min(1.0, p + width * sd + 2.0 / n))
+        below = ranked.agg(*[
+            F.count_if((F.col("fold") != k) & (F.col("u") < F.lit(lo))).alias(f"b_{k}_{si}")
+            for (k, si), (lo, _) in spec.items()
+        ]).first()
+        inside = ranked.select("row_id", "u", F.explode(F.array(*[
+            F.when((F.col("fold") != k) & (F.col("u") >= F.lit(lo)) & (F.col("u") <= F.lit(hi)),
+                   F.struct(F.lit(k).alias("k"), F.lit(si).alias("si")))
+            for (k, si), (lo, hi) in spec.items()
+        ])).alias("e")).where(F.col("e").isNotNull()).select("row_id", "u", "e.k", "e.si")
+        w = Window.partitionBy("k", "si").orderBy("u", "row_id")
+        want = F.element_at(F.create_map(*[
+            x for (k, si), size in sizes.items() for x in (F.lit(f"{k}_{si}"), F.lit(size - below[f"b_{k}_{si}"]))
+        ]), F.concat_ws("_", F.col("k").cast("string"), F.col("si").cast("string")))
+        hits = inside.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == want).collect()
+        cuts = {(r["k"], r["si"]): (r["u"], r["row_id"]) for r in hits}
+        if len(cuts) == len(sizes):
+            return cuts
+        width *= 2
 
 
 def learning_curve(spark: SparkSession, tables_dir: str, alpha: float = 10.0) -> DataFrame:
-    """Ridge learning curve: nested training subsets of each fold's training
-    part (a seeded hash of row_id picks the order), Gram sums per (fold, size
-    bucket), and every size solved from prefix sums of those buckets."""
+    """Ridge learning curve over five folds: for each fold, nested training
+    subsets of exactly floor(fraction x training rows) rows - the first rows
+    by a seeded hash of row_id - at eight fractions from 5% to 100%.
+
+    One Gram pass covers everything: each row is summed into its validation
+    slot and, for every other fold, into the smallest size step that includes
+    it; each size's training Gram is then a prefix sum of steps.
+    """
     td = training_data(spark, tables_dir)
     scaler = fit_scaler(td.table)
-    u = clean.hash_unit(F.col("row_id"), "size", SEED)
-    bucket = F.lit(len(LEARNING_FRACTIONS) - 1)
-    for i in reversed(range(len(LEARNING_FRACTIONS) - 1)):
-        bucket = F.when(u < F.lit(LEARNING_FRACTIONS[i]), F.lit(i)).otherwise(bucket)
+    ranked = td.table.withColumn("u", clean.hash_unit(F.col("row_id"), "size", SEED))
+    counts = {r["fold"]: r["count"] for r in td.table.groupBy("fold").count().collect()}
+    total_rows = sum(counts.values())
+    folds = sorted(counts)
+    n_train = {k: total_rows - counts[k] for k in folds}
+    sizes = {(k, si): max(1, int(frac * n_train[k])) for k in folds for si, frac in enumerate(LEARNING_FRACTIONS)}
+    cuts = _cut_points(ranked, sizes, n_train)
     nb = len(LEARNING_FRACTIONS)
-    group = F.col("fold") * F.lit(nb) + bucket
-    grams = standardized_gram(td.table, scaler, group)
+
+    def step_of(k: int):
+        # Smallest size step whose cut row is at or after this row.
+        step = F.lit(nb)
+        for si in reversed(range(nb)):
+            cu, cr = cuts[(k, si)]
+            at_or_before = (F.col("u") < F.lit(cu)) | ((F.col("u") == F.lit(cu)) & (F.col("row_id") <= F.lit(cr)))
+            step = F.when(at_or_before, F.lit(si)).otherwise(step)
+        return step
+
+    slots = F.explode(F.array(
+        *[F.when(F.col("fold") != k, F.lit(k * 16) + step_of(k)) for k in folds],
+        F.col("fold") * F.lit(16) + F.lit(_VALID_SLOT),
+    )).alias("slot")
+    z = ranked.select(*scaler.exprs(), *[F.col(c) for c in TARGETS.values()], slots).where(
+        F.col("slot").isNotNull() & (F.col("slot") % 16 != nb))
+    grams = linear.gram_sums(z, FEATURE_COLUMNS, list(TARGETS.values()), F.col("slot"))
     rows = []
     for ti, target in enumerate(TARGET_ORDER):
         for si, frac in enumerate(LEARNING_FRACTIONS):
             tr_mse, va_mse, va_rmse, ns = [], [], [], []
-            for k in range(1, FOLDS + 1):
-                keys = [f * nb + b for f in range(1, FOLDS + 1) if f != k for b in range(si + 1)]
-                if not any(key in grams for key in keys):
-                    continue
-                tr = linear.total(grams, keys)
-                val_keys = [k * nb + b for b in range(nb)]
-                if not any(key in grams for key in val_keys):
-                    continue
-                va = linear.total(grams, val_keys)
+            for k in folds:
+                tr = linear.total(grams, [k * 16 + b for b in range(si + 1)])
+                va = grams[k * 16 + _VALID_SLOT]
                 b, w = linear.ridge_solve(tr, ti, alpha)
                 tr_mse.append(tr.sse(ti, b, w) / tr.n)
                 v = va.sse(ti, b, w) / va.n

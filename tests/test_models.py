@@ -135,3 +135,15 @@ def test_grid_search_picks_lowest(spark, sf001):
         mine = [r for r in rows if r["target"] == t]
         best = min(mine, key=lambda r: (r["cv_rmse"], r["alpha"]))
         assert [r["alpha"] for r in mine if r["chosen"]] == [best["alpha"]]
+
+
+def test_learning_curve_sizes_are_exact(spark, sf001):
+    rows = training_jobs.learning_curve(spark, sf001).collect()
+    td = training_jobs.training_data(spark, sf001)
+    counts = [r["count"] for r in td.table.groupBy("fold").count().collect()]
+    total = sum(counts)
+    for r in rows:
+        want = np.mean([max(1, int(r["train_fraction"] * (total - c))) for c in counts])
+        assert r["train_rows"] == pytest.approx(want)
+        assert r["valid_sd"] >= 0 and r["train_rmse"] > 0
+    assert len(rows) == 16
