@@ -40,15 +40,20 @@ LASSO_PENALTY = 1e-4
 # ------------------------------------------------------------ feature table
 
 
-def data_key(spark: SparkSession, tables_dir: str) -> str:
-    """Fingerprint of the trace input: path, size and modification time."""
+def data_key(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """Fingerprint of input tables (the trace by default): path, size and
+    modification time of each."""
+    parts = [_table_fingerprint(spark, tables_dir, n) for n in (names or ("job_trace",))]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def _table_fingerprint(spark: SparkSession, tables_dir: str, name: str) -> str:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "job_trace"))
+    path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     st = fs.getFileStatus(path)
     total = st.getLen() if not st.isDirectory() else fs.getContentSummary(path).getLength()
-    raw = f"{tables_dir}|{total}|{st.getModificationTime()}"
-    return hashlib.sha1(raw.encode()).hexdigest()[:16]
+    return f"{tables_dir}|{name}|{total}|{st.getModificationTime()}"
 
 
 @dataclass
