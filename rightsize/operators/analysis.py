@@ -24,7 +24,7 @@ def global_quantiles(df: DataFrame, spec: dict[str, tuple[str, float]]) -> dict[
     """Exact interpolated quantiles of whole columns, one aggregate job.
 
     ``spec`` maps an output name to (column, q); only the scalar results reach
-    the driver.
+    the Spark driver.
     """
     return quantiles.global_quantiles(df, spec)
 

@@ -133,7 +133,7 @@ def _cross_left(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def global_quantiles(df: DataFrame, spec: dict[str, tuple[str, float]], accuracy: int = DEFAULT_ACCURACY) -> dict:
     """Exact quantiles of whole columns: ``spec`` maps a name to (column, q).
-    Only the resulting scalars reach the driver; an empty column gives None."""
+    Only the resulting scalars reach the Spark driver; an empty column gives None."""
     out: dict[str, float | None] = {}
     by_col: dict[str, list[tuple[str, float]]] = {}
     for name, (col, q) in spec.items():

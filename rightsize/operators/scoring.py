@@ -2,7 +2,7 @@
 
 A deployed predictor is a small table of (target, position, feature, centre,
 scale, weight) rows - one per feature plus the intercept - so its size is
-fixed by the feature layout, not by the data.  It is read once on the driver
+fixed by the feature layout, not by the data.  It is read once on the Spark driver
 and compiled into a single column expression per target; Catalyst folds the
 constants and scoring runs as one shuffle-free projection, for a table or a
 stream alike.
