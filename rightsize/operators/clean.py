@@ -76,28 +76,20 @@ def typed_trace(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def dict_quarantine(raw: DataFrame) -> DataFrame:
     """Rows whose non-blank dict text yields no value at all.
 
-    One row per (row_id, column) with the raw text, for inspection and repair.
+    One row per (row_id, column) with the raw text, for inspection and repair;
+    the four dict columns are checked in one scan.
     """
-    parts = []
+    checks = []
     for text_col in DICT_COLUMNS:
         t = F.col(text_col)
         bad = (
             t.isNotNull()
             & (F.trim(t) != "")
-            & (
-                ~dict_is_readable(t)
-                | (dict_value(t, "cpus").isNull() & dict_value(t, "memory").isNull())
-            )
+            & (~dict_is_readable(t) | (dict_value(t, "cpus").isNull() & dict_value(t, "memory").isNull()))
         )
-        parts.append(
-            raw.where(bad).select(
-                "row_id", F.lit(text_col).alias("column"), t.alias("raw_text")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        checks.append(F.when(bad, F.struct(F.lit(text_col).alias("column"), t.alias("raw_text"))))
+    return raw.select("row_id", F.explode(F.array(*checks)).alias("q")).where(F.col("q").isNotNull()).select(
+        "row_id", "q.column", "q.raw_text")
 
 
 INT_COLUMNS = ["scheduling_class", "collection_type", "priority", "instance_index", "cluster"]

@@ -155,3 +155,13 @@ def test_one_hot_apply_brute_force(spark, sf001):
             assert out[rid][c] == int(r["event"] == c[len("event_"):])
         for c in m["cluster_columns"]:
             assert out[rid][c] == int(r["cluster"] is not None and str(r["cluster"]) == c[len("cluster_"):])
+
+
+def test_quarantine_lists_unreadable_texts(spark):
+    # Made-up malformed dict texts for the test.
+    rows = [(1, "{'cpus': 0.1, 'memory': 0.2}", "{}", None, ""),
+            (2, "[1, 2]", "{'cpus': 0.1}", "{'cpus': 0.1", "{'cpus': None, 'memory': None}")]
+    df = spark.createDataFrame(rows, "row_id long, resource_request string, average_usage string, "
+                                     "maximum_usage string, random_sample_usage string")
+    got = sorted((r["row_id"], r["column"]) for r in clean.dict_quarantine(df).collect())
+    assert got == [(1, "average_usage"), (2, "maximum_usage"), (2, "random_sample_usage"), (2, "resource_request")]
