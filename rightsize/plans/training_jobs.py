@@ -340,10 +340,12 @@ class Bundle:
         feats = scoring.epoch_request_features(requests, self.state, key)
         raw = self.predict(feats, key)
         hi = scoring.bounds(self.state)
+        # Rounding a value at the clip bound to six places can step past the
+        # bound, so the rounded value is clamped once more.
         return raw.select(
             key,
-            F.bround(scoring.clamp(F.col("raw_cpu"), hi["cpu"]), 6).alias("cpu"),
-            F.bround(scoring.clamp(F.col("raw_memory"), hi["memory"]), 6).alias("memory"),
+            scoring.clamp(F.bround(scoring.clamp(F.col("raw_cpu"), hi["cpu"]), 6), hi["cpu"]).alias("cpu"),
+            scoring.clamp(F.bround(scoring.clamp(F.col("raw_memory"), hi["memory"]), 6), hi["memory"]).alias("memory"),
         )
 
     # -- persistence
