@@ -7,11 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from rightsize.operators.clean import dedupe_latest, distinct_by_key, typed_trace
 from rightsize.operators.features import FeatureState, state_from_manifest
 from rightsize.operators.scoring import LinearPredictor, load_predictor
+from rightsize.sources.storage import read_typed_trace
 from rightsize.sources.tables import read_table
 
 
+TYPED_TRACE_CONF = "spark.rightsize.typedTrace"
+
+
 def trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed job trace: parsed dict texts, NaN as null."""
+    """The typed job trace: parsed dict texts, NaN as null.
+
+    When ``spark.rightsize.typedTrace`` names a typed trace written by
+    ``ingest_trace``, that columnar table is read instead of parsing the raw
+    texts again; reports then scan only the columns they use and can prune by
+    cluster and day.
+    """
+    stored = spark.conf.get(TYPED_TRACE_CONF, None)
+    if stored:
+        return read_typed_trace(spark, stored)
     return typed_trace(read_table(spark, tables_dir, "job_trace"))
 
 

@@ -62,3 +62,22 @@ def test_training_and_scoring_build_equal_features(spark, sf001):
     for rid, row in train.items():
         for c in FEATURE_COLUMNS:
             assert served[rid][c] == pytest.approx(row[c]), c
+
+
+def test_reports_can_read_the_ingested_trace(spark, sf001, tmp_path):
+    from rightsize.plans import exploration, trace_jobs
+    from rightsize.plans.common import TYPED_TRACE_CONF
+
+    direct = sorted(tuple(r) for r in exploration.cpu_by_priority_band(spark, sf001).collect())
+    path = str(tmp_path / "typed")
+    trace_jobs.ingest_trace(spark, sf001, path)
+    spark.conf.set(TYPED_TRACE_CONF, path)
+    try:
+        df = exploration.cpu_by_priority_band(spark, sf001)
+        plan = _plan(df)
+        via_table = sorted(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.unset(TYPED_TRACE_CONF)
+    assert "RLIKE" not in plan.upper()
+    assert [r[:3] for r in via_table] == [r[:3] for r in direct]
+    assert [r[3] for r in via_table] == pytest.approx([r[3] for r in direct])
