@@ -81,3 +81,11 @@ def test_reports_can_read_the_ingested_trace(spark, sf001, tmp_path):
     assert "RLIKE" not in plan.upper()
     assert [r[:3] for r in via_table] == [r[:3] for r in direct]
     assert [r[3] for r in via_table] == pytest.approx([r[3] for r in direct])
+
+
+def test_command_line_lists_every_job():
+    from rightsize.__main__ import jobs
+
+    names = set(jobs())
+    assert {"cpu_by_priority_band", "train_resource_models", "score_request_stream", "ingest_trace"} <= names
+    assert "fitted_state" not in names
