@@ -323,7 +323,6 @@ class Bundle:
 
     def predict(self, feats: DataFrame, key: str) -> DataFrame:
         """Unclamped predictions of the best model per target."""
-        out = feats
         vec = models.assemble(feats)
         preds = {}
         for t in TARGET_ORDER:
@@ -333,8 +332,7 @@ class Bundle:
             else:
                 m = self.forests[t] if name == "random_forest" else self.boosted[t]
                 preds[t] = m.transform(vec).select(key, F.col("prediction").alias(f"raw_{t}"))
-        out = preds["cpu"].join(preds["memory"], key)
-        return out
+        return preds["cpu"].join(preds["memory"], key)
 
     def score(self, requests: DataFrame, key: str = "request_id") -> DataFrame:
         feats = scoring.epoch_request_features(requests, self.state, key)
@@ -557,10 +555,10 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = models.assemble(td.table)
     rows = []
     grams = None
+    fold_rows = {r["fold"]: r["count"] for r in td.table.groupBy("fold").count().collect()}
     for ti, t in enumerate(TARGET_ORDER):
         name = b.best[t]
         label = TARGETS[t]
-        fold_rows = {r["fold"]: r["count"] for r in td.table.groupBy("fold").count().collect()}
         for k in range(1, FOLDS + 1):
             if name == "ridge":
                 if grams is None:
