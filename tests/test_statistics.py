@@ -208,3 +208,21 @@ def test_failure_signature_brute_force(spark, sf0001):
             _, dens = _kde_grid(capped, 1000)
             assert mine[0][2] == pytest.approx(float(np.median(capped))) and mine[0][3] == len(capped)
             assert [m[1] for m in mine] == pytest.approx(dens, rel=1e-7)
+
+
+def test_approx_quantiles_rank_error(spark, sf001):
+    from rightsize.plans import exploration
+    from rightsize.plans.common import trace
+
+    rows = trace(spark, sf001).select("cluster", "resource_request_cpus", "resource_request_memory").collect()
+    for r in exploration.approx_request_quantiles(spark, sf001).collect():
+        i = 1 if r["target"] == "cpu" else 2
+        vals = np.sort([x[i] for x in rows if x[0] == r["cluster"] and x[i] is not None])
+        n = len(vals)
+        assert r["rows"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            assert got in set(vals.tolist())
+            lo = np.searchsorted(vals, got, side="left")
+            hi = np.searchsorted(vals, got, side="right")
+            # Some copy of the value sits within 1% of n of the exact rank.
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
