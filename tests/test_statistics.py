@@ -226,3 +226,52 @@ def test_approx_quantiles_rank_error(spark, sf001):
             hi = np.searchsorted(vals, got, side="right")
             # Some copy of the value sits within 1% of n of the exact rank.
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_distribution_shift_on_tables(spark, sf001):
+    from rightsize.plans import monitoring_jobs
+    from rightsize.plans.common import live_jobs, trace
+
+    base = [r[0] for r in trace(spark, sf001).select("resource_request_cpus").collect() if r[0] is not None]
+    live = [r[0] for r in live_jobs(spark, sf001).select("resource_request_cpus").collect() if r[0] is not None]
+    r = monitoring_jobs.distribution_shift(spark, sf001).first()
+    d, _, _ = _ks_numpy(np.array(base), np.array(live))
+    assert (r["n_base"], r["n_live"]) == (len(base), len(live))
+    assert r["ks_stat"] == pytest.approx(d)
+
+
+def test_ab_comparison_formulas(spark, sf001):
+    from rightsize.operators.clean import hash_unit
+    from rightsize.plans import monitoring_jobs
+    from rightsize.plans.common import deployed_predictor, deployed_state, live_jobs
+    from rightsize.plans.scoring_jobs import live_scored
+
+    _, st = deployed_state(spark, sf001)
+    scored = live_scored(live_jobs(spark, sf001), st, deployed_predictor(spark, sf001), keep=("avg_usage_cpus",))
+    rows = scored.where(F.col("actual_cpu").isNotNull()).withColumn(
+        "u", hash_unit(F.col("row_id"), "ab", 42)).collect()
+    got = {r["arm"]: r for r in monitoring_jobs.ab_comparison(spark, sf001).collect()}
+    for arm in ("model", "control"):
+        mine = [r for r in rows if (r["u"] < 0.1) == (arm == "model")]
+        alloc = [(r["predicted_cpu"] if arm == "model" else r["actual_cpu"]) for r in mine]
+        util = [r["avg_usage_cpus"] / a for r, a in zip(mine, alloc) if r["avg_usage_cpus"] is not None and a > 0]
+        assert got[arm]["rows"] == len(mine)
+        assert got[arm]["eviction_rate"] == pytest.approx(np.mean([r["event"] == "EVICT" for r in mine]))
+        assert got[arm]["cpu_utilisation"] == pytest.approx(np.mean(util))
+
+
+def test_importance_ranking_rules(spark):
+    from rightsize.operators.ranking import importance_shares, top_features
+
+    # Made-up importances with a tie, for the test.
+    imp = spark.createDataFrame(
+        [(f"f{i:02d}", i, v, 1.0 - v) for i, v in enumerate([0.4, 0.2, 0.2] + [0.2 / 12] * 12)],
+        "feature string, position int, cpu_importance double, memory_importance double")
+    top = top_features(imp, 3).orderBy("rank").collect()
+    assert [r["feature"] for r in top] == ["f00", "f01", "f02"]
+    shares = importance_shares(imp, "cpu_importance", 10).orderBy("rank").collect()
+    assert [r["feature"] for r in shares[:3]] == ["f00", "f02", "f01"]  # ties by name descending
+    assert shares[-1]["feature"] == "other" and shares[-1]["rank"] == 11
+    assert shares[-1]["importance"] == pytest.approx(5 * 0.2 / 12)
+    assert shares[0]["pct"] == "40.0%" and shares[0]["tier"] == "high"
+    assert shares[1]["tier"] == "medium" and shares[5]["tier"] == "low"
