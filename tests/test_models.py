@@ -147,3 +147,40 @@ def test_learning_curve_sizes_are_exact(spark, sf001):
         assert r["train_rows"] == pytest.approx(want)
         assert r["valid_sd"] >= 0 and r["train_rmse"] > 0
     assert len(rows) == 16
+
+
+def _standardised(spark, tables):
+    td = training_jobs.training_data(spark, tables)
+    rows = td.table.orderBy("row_id").collect()
+    x = np.array([[r[c] for c in FEATURE_COLUMNS] for r in rows], dtype=float)
+    sd = x.std(axis=0)
+    const = (x.max(axis=0) == x.min(axis=0))
+    z = np.where(const, 0.0, (x - x.mean(axis=0)) / np.where(sd == 0, 1.0, sd))
+    y = np.array([[r["resource_request_cpus"], r["resource_request_memory"]] for r in rows])
+    return [r["row_id"] for r in rows], z, y
+
+
+def test_fit_ridge_matches_closed_form(spark, sf0001):
+    ids, z, y = _standardised(spark, sf0001)
+    got = training_jobs.fit_ridge(spark, sf0001).collect()
+    zc = z - z.mean(axis=0)
+    for ti, t in enumerate(("cpu", "memory")):
+        yc = y[:, ti] - y[:, ti].mean()
+        w = np.linalg.solve(zc.T @ zc + np.eye(z.shape[1]), zc.T @ yc)
+        mine = sorted((r["position"], r["weight"]) for r in got if r["target"] == t)
+        assert mine[0][1] == pytest.approx(y[:, ti].mean() - z.mean(axis=0) @ w, abs=1e-9)
+        assert [v for _, v in mine[1:]] == pytest.approx(list(w), abs=1e-9)
+
+
+def test_fit_ols_lasso_fitted_values(spark, sf0001):
+    ids, z, y = _standardised(spark, sf0001)
+    got = {r["row_id"]: r for r in training_jobs.fit_ols_lasso(spark, sf0001).collect()}
+    a = np.column_stack([np.ones(len(z)), z])
+    n = len(z)
+    for ti, t in enumerate(("cpu", "memory")):
+        coef, *_ = np.linalg.lstsq(a, y[:, ti], rcond=None)
+        want = a @ coef
+        assert [got[i][f"ols_{t}"] for i in ids] == pytest.approx(list(want), abs=1e-7)
+        fitted = np.array([got[i][f"lasso_{t}"] for i in ids])
+        grad = z.T @ (y[:, ti] - fitted) / n
+        assert np.max(np.abs(grad)) <= 1e-4 + 1e-7  # the penalty bounds every gradient
