@@ -65,3 +65,38 @@ def test_parser_matches_python(spark, texts):
     for i, t in enumerate(texts):
         want = (_python_reading(t, "cpus"), _python_reading(t, "memory"))
         assert got[i] == want, t
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.data_too_large, HealthCheck.too_slow])
+@given(st.lists(st.integers(min_value=-(6 * 10**16), max_value=2 * 10**17), min_size=200, max_size=200))
+def test_calendar_matches_python_datetime(spark, micros):
+    import datetime as dt
+
+    from rightsize.functions import calendar as cal
+
+    df = spark.createDataFrame([(i, m) for i, m in enumerate(micros)], "i int, t long")
+    got = {r["i"]: r for r in df.select(
+        "i", cal.hour_of_day(F.col("t")).alias("h"), cal.day_of_week(F.col("t")).alias("d"),
+        cal.time_of_week(F.col("t")).alias("w")).collect()}
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for i, m in enumerate(micros):
+        when = epoch + dt.timedelta(microseconds=m)
+        assert got[i]["h"] == when.hour
+        assert got[i]["d"] == when.weekday()
+        assert got[i]["w"] == (m // 1_000_000) % 604_800
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.data_too_large, HealthCheck.too_slow])
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 50), st.integers(0, 5)), min_size=50, max_size=300))
+def test_latest_row_wins(spark, rows):
+    from rightsize.operators.clean import dedupe_latest
+
+    # Key 0 is made hot on purpose: it repeats with many arrival times.
+    rows = rows + [(0, a, a % 3) for a in range(60)]
+    df = spark.createDataFrame(rows, "k long, arrival long, v long").repartition(4)
+    got = {r["k"]: (r["arrival"], r["v"]) for r in dedupe_latest(df, "k", "arrival").collect()}
+    want = {}
+    for k, a, v in rows:
+        if k not in want or (a, v) > want[k]:
+            want[k] = (a, v)
+    assert {k: w[0] for k, w in want.items()} == {k: g[0] for k, g in got.items()}
