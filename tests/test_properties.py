@@ -1,4 +1,4 @@
-"""The dict-text parser agrees with Python's own literal reader on generated texts."""
+"""Generated-input properties: dict parsing, calendar arithmetic, de-duplication."""
 
 from __future__ import annotations
 
