@@ -75,7 +75,9 @@ def clip_by_group(df: DataFrame, band_q: float = 0.95, type_q: float = 0.97) ->
         F.max(F.when(F.col("target") == "cpu", F.col("qt"))).alias("cap_type_cpu"),
         F.max(F.when(F.col("target") == "memory", F.col("qt"))).alias("cap_type_mem"),
     )
-    joined = dens.join_small(with_band, band_cap, "priority_band", "left")
+    # Five priority bands at most: a proven-small side, broadcast so a hot
+    # band never meets in one task.
+    joined = with_band.join(F.broadcast(band_cap), "priority_band", "left")
     joined = dens.join_small(joined, type_caps, "collection_type", "left")
     return joined.select(
         "row_id", "priority_band", "collection_type",
