@@ -233,7 +233,8 @@ def failure_signature(df: DataFrame, q: float = 0.98, points: int = 1000) -> Dat
         F.struct(F.lit("memory").alias("target"), F.col(TARGET_MEMORY).alias("v")),
     )).alias("x")).select("failed", "x.*")
     caps = quantiles.group_quantiles(long_form, ["target"], "v", [q], ["cap"]).drop("n")
-    capped = dens.join_small(long_form.where(F.col("failed").isNotNull()), caps, "target").select(
+    # One cap per target (two rows): broadcast.
+    capped = long_form.where(F.col("failed").isNotNull()).join(F.broadcast(caps), "target").select(
         "failed", "target", F.least(F.col("v"), F.col("cap")).alias("capped"))
     k = dens.kde(capped, ["failed", "target"], "capped", points, widen=0.5, with_median=True)
     return k.select("failed", "target", "point", F.col("n").alias("rows"), "median", "x", "density")
