@@ -89,3 +89,18 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"cpu_by_priority_band", "train_resource_models", "score_request_stream", "ingest_trace"} <= names
     assert "fitted_state" not in names
+
+
+def test_invalid_requests_are_routed_not_scored(spark, sf001, tmp_path):
+    from rightsize.plans import scoring_jobs
+
+    root = str(tmp_path / "validation")
+    checked = scoring_jobs.validate_requests(spark, sf001, out_dir=root)
+    valid = {r["request_id"] for r in checked.where(F.col("valid")).collect()}
+    invalid = {r["request_id"] for r in checked.where(~F.col("valid")).collect()}
+    rejected = {r["request_id"] for r in spark.read.parquet(root + "/rejected").collect()}
+    scored = {r["request_id"] for r in spark.read.parquet(root + "/scored").collect()}
+    assert invalid and rejected == invalid
+    assert scored == valid and not (scored & invalid)
+    for r in checked.collect():
+        assert r["valid"] == (len(r["missing"]) == 0)
