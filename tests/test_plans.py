@@ -104,3 +104,19 @@ def test_invalid_requests_are_routed_not_scored(spark, sf001, tmp_path):
     assert scored == valid and not (scored & invalid)
     for r in checked.collect():
         assert r["valid"] == (len(r["missing"]) == 0)
+
+
+def test_ingest_partitions_quarantines_and_replaces(spark, sf0001, tmp_path):
+    import os
+
+    from rightsize.operators.clean import dict_quarantine
+    from rightsize.plans import trace_jobs
+
+    out = str(tmp_path / "typed")
+    first = trace_jobs.ingest_trace(spark, sf0001, out).count()
+    again = trace_jobs.ingest_trace(spark, sf0001, out).count()
+    assert first == again == read_table(spark, sf0001, "job_trace").count()
+    top = sorted(p for p in os.listdir(out) if p.startswith("cluster="))
+    assert top and all(any(q.startswith("day=") for q in os.listdir(os.path.join(out, p))) for p in top)
+    quarantined = spark.read.parquet(out + "_quarantine").count()
+    assert quarantined == dict_quarantine(read_table(spark, sf0001, "job_trace")).count() > 0
