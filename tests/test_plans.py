@@ -120,3 +120,17 @@ def test_ingest_partitions_quarantines_and_replaces(spark, sf0001, tmp_path):
     assert top and all(any(q.startswith("day=") for q in os.listdir(os.path.join(out, p))) for p in top)
     quarantined = spark.read.parquet(out + "_quarantine").count()
     assert quarantined == dict_quarantine(read_table(spark, sf0001, "job_trace")).count() > 0
+
+
+def test_split_share_on_the_largest_tables(spark, data_root):
+    import os
+
+    from rightsize.plans import feature_jobs
+
+    tables = os.path.join(data_root, "sf0.1")
+    split = feature_jobs.train_test_split(spark, tables)
+    counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    total = sum(counts.values())
+    assert total > 10_000
+    assert abs(counts["test"] / total - 0.2) <= 0.01
+    assert split.select("row_id").distinct().count() == total
