@@ -28,8 +28,11 @@ def spark(scratch):
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
+    # Every test session writes its tables to its own folder, so no run reuses
+    # another run's trained bundle; the shared checkpoint folder is only set
+    # when the cluster names none.
+    session.conf.set("spark.rightsize.outputDir", os.path.join(scratch, "out"))
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.rightsize.outputDir", os.path.join(scratch, "out"))
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "ckpt"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
