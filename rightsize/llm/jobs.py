@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rightsize.llm import language_id, language_model
 from rightsize.llm.near_duplicates import near_duplicate_groups
 from rightsize.llm.packing import pack
+from rightsize.llm.repeated_passages import remove_repeated_passages
 from rightsize.llm.token_store import token_digest, write_token_files
 from rightsize.llm.web_archive import read_archives, write_archives
 
@@ -21,6 +24,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(folds: int) -> Column:
+    """Every ``folds``-th document by a hash of its id is kept from training, and so are those without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(True))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other?  Three-word shingles, at most 3 differing bits."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"), shingle=3, distance=3)
@@ -44,3 +52,27 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.filter("record_type != 'quarantined'").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document's text to a language model of the other documents?"""
+    docs = table(spark, tables_dir, "documents")
+    model, vocabulary = language_model.train(docs.filter(~held_out(10)))
+    scored = language_model.score(docs, model, vocabulary)
+    return scored.select(
+        "doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which language is each document in, and how much of it?"""
+    docs = table(spark, tables_dir, "documents")
+    model = language_id.train(docs.filter(~held_out(5)))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 20 words that came earlier, and what is left?"""
+    return remove_repeated_passages(table(spark, tables_dir, "documents"), window=20)
