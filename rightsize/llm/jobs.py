@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsize.llm import language_id, language_model
+from rightsize.llm.decontamination import find_leaks
 from rightsize.llm.near_duplicates import near_duplicate_groups
 from rightsize.llm.packing import pack
 from rightsize.llm.repeated_passages import remove_repeated_passages
 from rightsize.llm.token_store import token_digest, write_token_files
+from rightsize.llm.vector_search import top_k
 from rightsize.llm.web_archive import read_archives, write_archives
 
 
@@ -76,3 +78,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats passages of 20 words that came earlier, and what is left?"""
     return remove_repeated_passages(table(spark, tables_dir, "documents"), window=20)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ten vectors are most similar to every hundredth one?"""
+    return top_k(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024.0)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which items of the benchmark?"""
+    return find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
