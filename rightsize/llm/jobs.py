@@ -12,6 +12,7 @@ from rightsize.llm.decontamination import find_leaks
 from rightsize.llm.near_duplicates import near_duplicate_groups
 from rightsize.llm.packing import pack
 from rightsize.llm.repeated_passages import remove_repeated_passages
+from rightsize.llm.surrogates import replace_personal_data
 from rightsize.llm.token_store import token_digest, write_token_files
 from rightsize.llm.vector_search import top_k
 from rightsize.llm.web_archive import read_archives, write_archives
@@ -26,6 +27,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key() -> str:
+    """The secret that surrogates are drawn with, from SURROGATE_KEY; a public default serves trial runs."""
+    return os.environ.get("SURROGATE_KEY", "trial")
+
+
 def held_out(folds: int) -> Column:
     """Every ``folds``-th document by a hash of its id is kept from training, and so are those without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(True))
@@ -88,3 +94,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold which items of the benchmark?"""
     return find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def masked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with surrogates in place of personal data and secrets."""
+    return replace_personal_data(table(spark, tables_dir, "documents"), surrogate_key())

@@ -158,17 +158,28 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH) ->
     return labels
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, lang_pred, score, spans`` for every row of ``docs``.
+class _Labeller:
+    """Labels texts with a model, remembering the scores of words."""
 
-    ``lang_pred`` is the language of most words and ``score`` its share of
-    them; a span is a language with its number of words, in text order.  A text
-    that is null or has no letter, or a model without languages, gives ``und``
-    with score 0 and no spans.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def label(texts: list[list[str]], known: _Scores) -> Iterator[tuple[str, float, list[tuple[str, int]]]]:
+    def __init__(self, model: LanguageModel) -> None:
+        self.model, self.known = model, _Scores(model)
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[str, float, list[tuple[str, int]]]]:
+        """``language, score, spans`` of each text."""
+        waiting, held = [], 0
+        for text in texts:
+            waiting.append(words_of(text.as_py()) if self.model.languages else [])
+            held += len(waiting[-1])
+            if held > PART_WORDS:
+                yield from self._label(waiting)
+                waiting, held = [], 0
+        if waiting:
+            yield from self._label(waiting)
+        if len(self.known) > 1_000_000:
+            self.known = _Scores(self.model)
+
+    def _label(self, texts: list[list[str]]) -> Iterator[tuple[str, float, list[tuple[str, int]]]]:
+        names, known = self.model.languages, self.known
         lengths = np.array([len(words) for words in texts], np.int64)
         rows = np.fromiter((known[w] for words in texts for w in words), np.int64, int(lengths.sum()))
         labels = viterbi(known.table[rows], lengths)
@@ -179,31 +190,42 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             share = np.bincount(words) / len(words)
             turns = np.flatnonzero(np.diff(words, prepend=-1))
             spans = zip(words[turns].tolist(), np.diff(turns, append=len(words)).tolist())
-            yield model_languages[int(share.argmax())], float(share.max()), [(model_languages[i], n) for i, n in spans]
+            yield names[int(share.argmax())], float(share.max()), [(names[i], n) for i, n in spans]
+
+
+def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, lang_pred, score, spans`` for every row of ``docs``.
 
-    model_languages = model.languages
+    ``lang_pred`` is the language of most words and ``score`` its share of
+    them; a span is a language with its number of words, in text order.  A text
+    that is null or has no letter, or a model without languages, gives ``und``
+    with score 0 and no spans.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    span = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Scores(shared.value)
+        label = _Labeller(shared.value)
         for batch in batches:
-            out, waiting, held = [], [], 0
-            for text in batch.column(1):
-                waiting.append(words_of(text.as_py()) if model_languages else [])
-                held += len(waiting[-1])
-                if held > PART_WORDS:
-                    out += label(waiting, known)
-                    waiting, held = [], 0
-            if waiting:
-                out += label(waiting, known)
-            if len(known) > 1_000_000:
-                known = _Scores(shared.value)
-            if out:
-                lang, score, spans = zip(*out)
+            if batch.num_rows:
+                lang, score, spans = zip(*label(batch.column(1)))
                 spans = [[{"lang": a, "words": n} for a, n in x] for x in spans]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(lang), pa.array(score), pa.array(spans, pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())])))],
+                    [batch.column(0), pa.array(lang), pa.array(score), pa.array(spans, span)],
                     [id_col, "lang_pred", "score", "spans"],
                 )
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return rows.mapInArrow(run, f"`{id_col}` long, lang_pred string, score double, spans array<struct<lang: string, words: long>>")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text has no language."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = _Labeller(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array([lang != UNKNOWN for lang, *_ in label(batch.column(at))], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
