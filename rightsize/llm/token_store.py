@@ -25,6 +25,7 @@ from rightsize.llm.tokenizer import encoder
 BLOCK = 1 << 14
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])  # ids per word, by selector
 WIDTHS = 60 // COUNTS
+BY_COUNT = {int(n): s for s, n in enumerate(COUNTS)}
 ESCAPE = 15
 NO_ID = np.iinfo(np.int64).min
 
@@ -32,12 +33,17 @@ NO_ID = np.iinfo(np.int64).min
 def pack_words(values: np.ndarray) -> np.ndarray:
     """Simple-8b words of unsigned 64-bit values; the last word may hold spare zeros."""
     n = len(values)
-    selector = np.full(n, ESCAPE)
-    here = np.arange(n)
-    for s in range(len(COUNTS) - 1, -1, -1):
-        wide = np.where(values >> np.uint64(WIDTHS[s]) > 0, here, n + 60)
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        selector[next_wide - here >= COUNTS[s]] = s
+    selector = np.full(n, ESCAPE, np.uint8)
+    bits = np.zeros(n + 60, np.uint8)
+    bits[:n] = np.frexp(values.astype(np.float64))[1]
+    widest = bits[:n].copy()  # of the ids from each place on
+    for count in range(1, 61):
+        np.maximum(widest, bits[count - 1 : count - 1 + n], out=widest)
+        if count in BY_COUNT:
+            fits = widest <= 60 // count
+            if not fits.any():
+                break
+            selector[fits] = BY_COUNT[count]
     step = np.append(COUNTS, [1, 1])[selector].tolist()
     starts, at = [], 0
     while at < n:
