@@ -31,16 +31,17 @@ ENDINGS = {"latin": {"m": "n", "f": "na", "": "l"}, "cyrillic": {"m": "н", "f":
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: What counts as personal data or a secret, by kind; the first that matches a value names its kind.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"\b(?i:password|passwd|secret|token|api_key)=[^\s,;]+",
-    "access_key": r"\bAKIA[0-9A-Z]{16}\b",
+    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "secret": r"(?i:password|passwd|secret|token|api_key)=[^\s,;]+",
+    "access_key": r"AKIA[0-9A-Z]{16}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<!\d)[1-9]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "name": rf"\b(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
-PATTERN = "|".join(PATTERNS.values())
+#: Any of them, looked for at the starts of words only.
+PATTERN = rf"(?<![\p{{L}}\d])(?:{'|'.join(PATTERNS.values())})"
 
 
 def _kind(value: Column) -> Column:
