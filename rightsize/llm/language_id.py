@@ -7,13 +7,13 @@ labels every word, so that spans of other languages stand out.
 
 from __future__ import annotations
 
-import math
 import re
-import zlib
+import uuid
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +48,19 @@ def script_of(word: str) -> str:
     return SCRIPT_STARTS[max(0, bisect_right(_STARTS, ord(word[0])) - 1)][1]
 
 
-def features(word: str) -> list[int]:
-    """Hashed character n-grams of one to four characters, word ends marked."""
-    marked = f"<{word[:64]}>".encode("utf-32-le", "replace")  # a run without spaces shows its language early on
-    size = len(marked)
-    return [zlib.crc32(marked[i : i + 4 * n]) % BUCKETS for n in (1, 2, 3, 4) for i in range(0, size - 4 * n + 1, 4)]
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed character n-grams (one to three characters, word ends marked) of words, and the word each is from."""
+    marked = [f"<{word[:64]}>" for word in words]  # a run without spaces shows its language early on
+    codes = np.frombuffer("".join(marked).encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, marked), np.int64, len(words)))
+    key, grams, owners = np.zeros(len(codes), np.uint64), [], []
+    for n in (1, 2, 3):
+        size = max(0, len(codes) - n + 1)
+        key = (key[:size] + codes[n - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
+        inside = owner[:size] == owner[n - 1 :]
+        grams.append((key[inside] >> np.uint64(40)) % np.uint64(BUCKETS))
+        owners.append(owner[:size][inside])
+    return np.concatenate(grams).astype(np.int64), np.concatenate(owners)
 
 
 @dataclass
@@ -62,6 +70,7 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # BUCKETS x languages
     scripts: dict[str, np.ndarray]  # 0 for a candidate, a large penalty otherwise
+    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -77,10 +86,11 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
         def counted() -> pa.RecordBatch:
             rows = []
             for lang, words in seen.items():
-                grams, scripts = np.zeros(BUCKETS), Counter()
+                scripts = Counter()
                 for word, n in words.items():
-                    np.add.at(grams, features(word), n)
                     scripts[script_of(word)] += n
+                found, owner = features(list(words))
+                grams = np.bincount(found, np.array(list(words.values()), float)[owner], BUCKETS)
                 rows += [(lang, None, int(i), float(grams[i])) for i in np.flatnonzero(grams)]
                 rows += [(lang, script, None, float(n)) for script, n in scripts.items()]
             seen.clear()
@@ -109,7 +119,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     total = np.maximum(sum(scripts.values(), np.zeros(len(languages))), 1)
     return LanguageModel(
         languages, np.log(weights / weights.sum(axis=0)),
-        {name: np.where(n / total > RARE_SCRIPT, 0.0, -1000.0) for name, n in scripts.items()},
+        {
+            name: np.where(n / total > RARE_SCRIPT, 0.0, -1000.0)
+            for name, n in scripts.items() if (n / total > RARE_SCRIPT).any()
+        },
     )
 
 
@@ -121,15 +134,17 @@ class _Scores(dict):
         self.model = model
         self.table = np.zeros((max(1 << 12, (1 << 22) // max(1, len(model.languages))), len(model.languages)), np.float32)
 
-    def __missing__(self, word: str) -> int:
-        if len(self) == len(self.table):
+    def add(self, words: list[str]) -> None:
+        while len(self) + len(words) > len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self[word] = row = len(self)
-        grams = features(word)
-        score = self.model.weights[grams].sum(axis=0) / math.sqrt(len(grams))  # overlapping n-grams repeat evidence
-        allowed = self.model.scripts.get(script_of(word))
-        self.table[row] = score - score.max() + allowed if allowed is not None and allowed.any() else score - score.max()
-        return row
+        grams, owner = features(words)
+        root = np.sqrt(np.bincount(owner, minlength=len(words)))  # overlapping n-grams repeat evidence
+        score = np.stack([np.bincount(owner, w[grams], len(words)) / root for w in self.model.weights.T], axis=1)
+        score -= score.max(axis=1, keepdims=True)
+        none = np.zeros(score.shape[1])
+        allowed = [self.model.scripts.get(script_of(word), none) for word in words]
+        self.table[len(self) : len(self) + len(words)] = score + np.array(allowed)
+        self.update(zip(words, range(len(self), len(self) + len(words))))
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, switch: float = SWITCH) -> np.ndarray:
@@ -181,7 +196,9 @@ class _Labeller:
     def _label(self, texts: list[list[str]]) -> Iterator[tuple[str, float, list[tuple[str, int]]]]:
         names, known = self.model.languages, self.known
         lengths = np.array([len(words) for words in texts], np.int64)
-        rows = np.fromiter((known[w] for words in texts for w in words), np.int64, int(lengths.sum()))
+        if new := list({w for words in texts for w in words if w not in known}):
+            known.add(new)
+        rows = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, int(lengths.sum()))
         labels = viterbi(known.table[rows], lengths)
         for words in np.split(labels, np.cumsum(lengths)[:-1]):
             if not len(words):
@@ -193,6 +210,16 @@ class _Labeller:
             yield names[int(share.argmax())], float(share.max()), [(names[i], n) for i, n in spans]
 
 
+_kept: list[_Labeller] = []  # of this Python worker
+
+
+def _labeller(model: LanguageModel) -> _Labeller:
+    """The labeller of a model, with the words it has met in earlier tasks."""
+    if not _kept or _kept[0].model.key != model.key:
+        _kept[:] = [_Labeller(model)]
+    return _kept[0]
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, lang_pred, score, spans`` for every row of ``docs``.
 
@@ -205,7 +232,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     span = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = _Labeller(shared.value)
+        label = _labeller(shared.value)
         for batch in batches:
             if batch.num_rows:
                 lang, score, spans = zip(*label(batch.column(1)))
@@ -224,7 +251,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "te
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = _Labeller(shared.value)
+        label = _labeller(shared.value)
         for batch in batches:
             yield batch.filter(pa.array([lang != UNKNOWN for lang, *_ in label(batch.column(at))], pa.bool_()))
 
