@@ -72,7 +72,7 @@ def _group_links(key: np.ndarray, fp: np.ndarray, distance: int) -> tuple[np.nda
         same = np.flatnonzero(key[lag:] == key[:-lag])
         if not len(same):
             break
-        near = same[np.bitwise_count(fp[same] ^ fp[same + lag]) <= distance]
+        near = same[np.bitwise_count((fp[same] ^ fp[same + lag]).view(np.uint64)) <= distance]
         left.append(near)
         right.append(near + lag)
     if not left:
