@@ -19,11 +19,11 @@ from rightsize.operators import density as dens
 TARGET_NAMES = ("cpu", "memory")
 
 
-def long_by_target(scored: DataFrame, keep: list[str], predicted: str = "raw") -> DataFrame:
+def long_by_target(scored: DataFrame, keep: list[str], predicted: str = "raw", every: bool = False) -> DataFrame:
     """One row per scored row and target: keep..., target, actual, predicted.
 
     ``predicted`` picks the unclamped (``raw``) or clamped (``predicted``)
-    prediction.
+    prediction.  Rows without an actual value are left out unless ``every``.
     """
     parts = []
     for t in TARGET_NAMES:
@@ -32,13 +32,14 @@ def long_by_target(scored: DataFrame, keep: list[str], predicted: str = "raw") -
             F.col(f"actual_{t}").alias("actual"),
             F.col(f"{predicted}_{t}").alias("predicted"),
         ))
-    return parts[0].unionByName(parts[1]).where(F.col("actual").isNotNull())
+    both = parts[0].unionByName(parts[1])
+    return both if every else both.where(F.col("actual").isNotNull())
 
 
 def error_aggs() -> list[Column]:
     err = F.col("actual") - F.col("predicted")
     return [
-        F.count(F.lit(1)).alias("rows"),
+        F.count("actual").alias("rows"),
         F.sum(err * err).alias("sse"),
         F.sum(F.abs(err)).alias("sae"),
         F.var_pop("actual").alias("var_actual"),
@@ -52,11 +53,11 @@ def r2_expr() -> Column:
 
 
 def regression_metrics(scored: DataFrame, predicted: str = "raw") -> DataFrame:
-    g = long_by_target(scored, [], predicted).groupBy("target").agg(*error_aggs())
+    g = long_by_target(scored, [], predicted, every=True).groupBy("target").agg(*error_aggs())
     return g.select(
         "target", "rows",
-        F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"),
-        (F.col("sae") / F.col("rows")).alias("mae"),
+        F.sqrt(F.try_divide(F.col("sse"), F.col("rows"))).alias("rmse"),
+        F.try_divide(F.col("sae"), F.col("rows")).alias("mae"),
         r2_expr().alias("r2"),
     )
 
@@ -172,7 +173,7 @@ def periodic_r2(scored: DataFrame, period_days: int = 30) -> DataFrame:
     period = (F.floor(F.col("day") / period_days) * period_days).cast("long")
     long_form = long_by_target(
         scored.where(F.col("day").isNotNull()).withColumn("period_start_day", period),
-        ["period_start_day"], "predicted",
+        ["period_start_day"], "predicted", every=True,
     )
     g = long_form.groupBy("period_start_day", "target").agg(*error_aggs())
     return g.select("period_start_day", "target", "rows", r2_expr().alias("r2"))

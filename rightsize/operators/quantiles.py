@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
-# Groups below this many sketch sizes are small enough for an exact buffer.
-SMALL_GROUP_FACTOR = 10
 
 
 def group_quantiles(
@@ -40,11 +38,9 @@ def group_quantiles(
     """One row per group (non-null keys) with ``names`` holding the exact
     interpolated quantiles of the non-null ``value``s; also ``n``.
 
-    Two passes over the input for any number of quantiles: the sketch pass,
-    and one aggregation keyed by (group, quantile, value-or-below).
+    Nothing is kept between calls, so new rows always count.  A quantile whose
+    bracket missed it would fail the query rather than come out as null.
     """
-    from rightsize.operators.density import join_small
-
     groups = list(groups)
     probs = [float(p) for p in probs]
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
@@ -58,39 +54,24 @@ def group_quantiles(
         v = v.where(F.col(g).isNotNull())
     v = v.select(*groups, F.col(value).cast("double").alias("v"))
 
-    # Pass 1: row count and a bracket [lo_i, hi_i] per quantile (one small
-    # row per group, kept for the decisions and joins below).
+    # Row count and a bracket [lo_i, hi_i] per quantile.  In a group with fewer
+    # rows than the sketch tells apart, the bracket is the group's whole range.
+    whole = F.concat(F.array_repeat(F.min("v"), k), F.array_repeat(F.max("v"), k))
+    n = F.count(F.lit(1))
     bounds = v.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", lows + highs, accuracy).alias("qa"),
-    ).cache()
-    limit = SMALL_GROUP_FACTOR * accuracy
-    has_large = bounds.where(F.col("n") >= limit).limit(1).count() > 0
-    has_small = bounds.where(F.col("n") < limit).limit(1).count() > 0
+        n.alias("n"), F.when(n <= accuracy, whole).otherwise(F.percentile_approx("v", lows + highs, accuracy)).alias("qa")
+    )
+    found = _bracketed(v, bounds, groups, probs, k)
     base = bounds.select(*groups, "n")
-    pieces = []
-    if has_small:
-        # Groups with fewer than SMALL_GROUP_FACTOR x accuracy rows (where the
-        # sketch's rank error can fall below one row) use Spark's exact
-        # percentile, whose buffer is then bounded by that size.
-        small_keys = bounds.where(F.col("n") < limit).select(*groups)
-        vs = join_small(v, small_keys, groups, "left_semi") if groups else v
-        exact = vs.groupBy(*groups).agg(F.percentile("v", probs).alias("e"))
-        pieces.append(exact.select(*groups, *[F.col("e")[i].alias(f"s_{i}") for i in range(k)]))
-    if has_large:
-        pieces.append(_bracketed(v, bounds.where(F.col("n") >= limit), groups, probs, k))
-    out = base
-    for piece in pieces:
-        out = out.join(piece, groups, "left") if groups else _cross_left(out, piece)
-    cols = []
-    for i in range(k):
-        options = [F.col(f"{p}_{i}") for p in ("s", "b") if f"{p}_{i}" in out.columns]
-        cols.append((F.coalesce(*options) if len(options) > 1 else options[0]).alias(names[i]))
-    return out.select(*groups, "n", *cols)
+    out = base.join(found, groups, "left") if groups else _cross_left(base, found)
+    missed = F.raise_error(F.lit(f"no quantile of {value} found in its bracket")).cast("double")
+    return out.select(*groups, "n", *[
+        F.when(F.col(f"b_{i}").isNull() & (F.col("n") > 0), missed).otherwise(F.col(f"b_{i}")).alias(names[i]) for i in range(k)
+    ])
 
 
 def _bracketed(v: DataFrame, bounds: DataFrame, groups: list[str], probs: list[float], k: int) -> DataFrame:
-    """Quantiles of the large groups from their sketch brackets."""
+    """Quantiles of the groups from their brackets."""
     from rightsize.operators.density import join_small
 
     tagged = join_small(v, bounds, groups) if groups else v.crossJoin(F.broadcast(bounds))

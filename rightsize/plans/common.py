@@ -12,6 +12,7 @@ from rightsize.sources.tables import read_table
 
 
 TYPED_TRACE_CONF = "spark.rightsize.typedTrace"
+TYPED_TRACE_SOURCE_CONF = "spark.rightsize.typedTraceSource"
 
 
 def trace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,10 +21,11 @@ def trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     When ``spark.rightsize.typedTrace`` names a typed trace written by
     ``ingest_trace``, that columnar table is read instead of parsing the raw
     texts again; reports then scan only the columns they use and can prune by
-    cluster and day.
+    cluster and day.  ``spark.rightsize.typedTraceSource`` names the tables
+    folder it was made from; other folders are always read themselves.
     """
     stored = spark.conf.get(TYPED_TRACE_CONF, None)
-    if stored:
+    if stored and spark.conf.get(TYPED_TRACE_SOURCE_CONF, None) == tables_dir:
         return read_typed_trace(spark, stored)
     return typed_trace(read_table(spark, tables_dir, "job_trace"))
 

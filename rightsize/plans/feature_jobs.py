@@ -13,7 +13,7 @@ from rightsize.operators.features import FeatureState, fit_feature_state
 from rightsize.plans.common import TYPED_TRACE_SQL, features_sql, hour_sql, trace
 from rightsize.sources import storage
 from rightsize.sources.schema import FEATURE_COLUMNS, TARGET_CPU, TARGET_MEMORY
-from rightsize.sources.tables import job_dir
+from rightsize.sources.tables import job_dir, location_key
 
 MANIFEST_SCHEMA = (
     "time_unit string, feature_columns array<string>, event_columns array<string>, "
@@ -103,7 +103,7 @@ def write_training_manifest(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write the fitted feature state as a one-row JSON manifest and return it read
     back."""
     _, st = fitted_state(spark, tables_dir)
-    path = out_dir or job_dir(spark, "training_manifest")
+    path = out_dir or job_dir(spark, "training_manifest", location_key(spark, tables_dir))
     return write_manifest(spark, st, path)
 
 
@@ -111,7 +111,7 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Fit the feature state on the whole trace, write the feature table and a
     manifest of the fitted values next to it, and return the written table."""
     t, st = fitted_state(spark, tables_dir)
-    root = out_dir or job_dir(spark, "feature_table")
+    root = out_dir or job_dir(spark, "feature_table", location_key(spark, tables_dir))
     table_path = os.path.join(root, "features")
     storage.overwrite(features.feature_matrix(t, st), table_path)
     write_manifest(spark, st, os.path.join(root, "manifest"))

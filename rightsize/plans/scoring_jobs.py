@@ -29,7 +29,7 @@ from rightsize.plans.common import (
 )
 from rightsize.sources import storage
 from rightsize.sources.schema import TARGET_CPU, TARGET_MEMORY
-from rightsize.sources.tables import job_dir, materialize
+from rightsize.sources.tables import job_dir, location_key, materialize
 
 
 def request_features_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def validate_requests(spark: SparkSession, tables_dir: str, out_dir: str | None
     rejected-requests table and score only the valid ones."""
     reqs = scoring_requests(spark, tables_dir)
     checked = scoring.validate_requests(reqs, scoring.DEFAULT_REQUIRED)
-    root = out_dir or job_dir(spark, "request_validation")
+    root = out_dir or job_dir(spark, "request_validation", location_key(spark, tables_dir))
     storage.overwrite(checked, root + "/checked")
     checked = spark.read.parquet(root + "/checked")
     rejected = reqs.join(checked.where(~F.col("valid")).select("request_id", "missing"), "request_id")
@@ -105,7 +105,7 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, out_dir: str | No
     rerun overwrites."""
     m, st = deployed_state(spark, tables_dir)
     scored = _audited(scoring_requests(spark, tables_dir), m, st, deployed_predictor(spark, tables_dir))
-    path = out_dir or job_dir(spark, "request_predictions")
+    path = out_dir or job_dir(spark, "request_predictions", location_key(spark, tables_dir))
     storage.overwrite(scored, path)
     return spark.read.parquet(path)
 
@@ -116,7 +116,7 @@ def score_form_requests(spark: SparkSession, tables_dir: str, out_dir: str | Non
     feats = scoring.form_request_features(form_requests(spark, tables_dir), st)
     p = scoring.predict(feats, deployed_predictor(spark, tables_dir), st)
     scored = scoring.audited_predictions(p, scoring.confidence_note(m))
-    path = out_dir or job_dir(spark, "form_predictions")
+    path = out_dir or job_dir(spark, "form_predictions", location_key(spark, tables_dir))
     storage.overwrite(scored, path)
     return spark.read.parquet(path)
 
@@ -171,7 +171,7 @@ SCORED_LIVE_COLUMNS = ["row_id", "day", "cluster", "event", "actual_cpu", "actua
 
 def score_live_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the scored live table (the base of all monitoring)."""
-    path = out_dir or job_dir(spark, "scored_live_jobs")
+    path = out_dir or job_dir(spark, "scored_live_jobs", location_key(spark, tables_dir))
     storage.overwrite(scored_live(spark, tables_dir), path)
     return spark.read.parquet(path).select(*SCORED_LIVE_COLUMNS)
 

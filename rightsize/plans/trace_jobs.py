@@ -28,7 +28,7 @@ from rightsize.plans.common import (
     weekday_sql,
 )
 from rightsize.sources.schema import DICT_COLUMNS, JOB_TRACE, TARGET_CPU, TARGET_MEMORY, TYPED_TRACE_COLUMNS
-from rightsize.sources.tables import job_dir, read_table
+from rightsize.sources.tables import job_dir, location_key, read_table
 from rightsize.sources import storage
 
 
@@ -40,7 +40,7 @@ def ingest_trace(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     unreadable dict texts and store the typed trace partitioned by cluster and
     event day.  A rerun replaces the output.  Returns the stored table."""
     raw = read_table(spark, tables_dir, "job_trace")
-    out_dir = out_dir or job_dir(spark, "typed_trace")
+    out_dir = out_dir or job_dir(spark, "typed_trace", location_key(spark, tables_dir))
     storage.write_typed_trace(clean.typed_trace(raw), out_dir)
     storage.overwrite(clean.dict_quarantine(raw), out_dir + "_quarantine")
     return storage.read_typed_trace(spark, out_dir)

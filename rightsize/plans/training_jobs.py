@@ -65,7 +65,9 @@ class TrainingData:
 
 def training_data(spark: SparkSession, tables_dir: str) -> TrainingData:
     """Feature table with split and fold columns, written once per input."""
-    root = job_dir(spark, "training", data_key(spark, tables_dir))
+    settings = repr((__version__, models.ForestParams(), models.BoostingParams(), RIDGE_ALPHAS, FOLDS, TEST_SHARE, SEED))
+    run = f"{data_key(spark, tables_dir)}-{hashlib.sha1(settings.encode()).hexdigest()[:8]}"
+    root = job_dir(spark, "training", run)
     tpath = os.path.join(root, "features")
     spath = os.path.join(root, "feature_state.json")
     if not (storage.path_exists(spark, os.path.join(tpath, "_SUCCESS")) and storage.path_exists(spark, spath)):
@@ -593,10 +595,11 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the request table with the bundle, save it to a fresh folder,
     reload it in a new session and score again; returns both scores."""
-    b = trained_bundle(spark, tables_dir)
+    td = training_data(spark, tables_dir)
+    b = train_bundle(spark, td)  # models in memory that no file has held yet
     reqs = scoring_requests(spark, tables_dir)
     before = b.score(reqs)
-    base = os.path.join(os.path.dirname(b.root), "roundtrip")
+    base = os.path.join(td.root, "roundtrip")
     saved = os.path.join(base, "bundle")
     b.save(spark, saved)
     other = spark.newSession()

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from rightsize.functions import calendar as cal
 from rightsize.sources.schema import DICT_COLUMNS, JOB_TRACE, TYPED_TRACE_COLUMNS
 
 MAX_RECORDS_PER_FILE = 5_000_000
+#: Names that Spark's Parquet writer gives to what it makes.
+_WRITTEN = re.compile(r"_SUCCESS|_temporary|part-\d{5}-.+\.parquet|\w+=.*|\..+\.crc|\.spark-staging-.+")
 
 
 def typed_trace_schema(extra: list[tuple[str, object]] = ()) -> StructType:
@@ -39,13 +42,13 @@ def typed_trace_schema(extra: list[tuple[str, object]] = ()) -> StructType:
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing an earlier table there.
 
-    Only a table this library (or Spark) wrote - one with a ``_SUCCESS``
-    marker - is replaced; a non-empty folder without one is left alone and
-    the write fails instead.
+    Only what a write left there is replaced: a finished table, or the
+    ``_temporary`` folder, part files and partition folders of one that was
+    stopped.  A folder that holds anything else is left alone and the write
+    fails instead.
     """
     spark = df.sparkSession
-    if is_directory(spark, path) and not path_exists(spark, os.path.join(path, "_SUCCESS")) \
-            and not is_empty_directory(spark, path):
+    if is_directory(spark, path) and not all(_WRITTEN.fullmatch(name) for name in names_in(spark, path)):
         raise FileExistsError(f"{path} holds files that are not a written table; not replacing it")
     w = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
@@ -93,8 +96,8 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def is_empty_directory(spark: SparkSession, path: str) -> bool:
+def names_in(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return len(fs.listStatus(hpath)) == 0
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -82,6 +83,17 @@ def job_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
     return os.path.join(base, run) if run else base
 
 
+def location_key(spark: SparkSession, tables_dir: str) -> str:
+    """Short name for a tables folder, the same as long as it stays in its place.
+
+    Outputs and stream checkpoints are kept apart by it: two inputs never share
+    a folder, and new files in a table don't start a stream afresh.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.sha256(files.makeQualified(path).toString().encode()).hexdigest()[:16]
+
+
 def fresh_run_id() -> str:
     return uuid.uuid4().hex[:12]
 

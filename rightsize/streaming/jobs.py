@@ -21,10 +21,9 @@ from rightsize.plans.common import TYPED_TRACE_SQL, deployed_predictor, deployed
 from rightsize.plans.monitoring_jobs import ROLLING_RMSE_DRIFT_SQL, baselines
 from rightsize.plans.scoring_jobs import SCORE_REQUESTS_BATCH_SQL, live_scored, score_epoch_requests
 from rightsize.plans.trace_jobs import ingest_trace
-from rightsize.plans.training_jobs import data_key
 from rightsize.sources import storage
 from rightsize.sources.schema import INCOMING_JOBS, SCORING_REQUESTS
-from rightsize.sources.tables import checkpoint_root, job_dir, table_path
+from rightsize.sources.tables import checkpoint_root, job_dir, location_key, table_path
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -77,7 +76,7 @@ def _other_batches(spark: SparkSession, root: str, batch_id: int, schema: str, c
 def score_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score requests as they arrive; each request_id is written once."""
-    key = data_key(spark, tables_dir, "scoring_requests", "frozen_manifest", "frozen_model")
+    key = location_key(spark, tables_dir)
     out = out_dir or job_dir(spark, "request_stream_predictions", key)
     ckpt = checkpoint or os.path.join(checkpoint_root(spark), "score_request_stream", key)
     m, st = deployed_state(spark, tables_dir)
@@ -131,7 +130,7 @@ def rolling_rmse_drift_stream(spark: SparkSession, tables_dir: str, out_dir: str
     deltas are summed into a small alerts table (one row per day and target)
     rewritten after each batch.
     """
-    key = data_key(spark, tables_dir, "incoming_jobs", "frozen_manifest", "frozen_model")
+    key = location_key(spark, tables_dir)
     root = out_dir or job_dir(spark, "drift_stream", key)
     ckpt = checkpoint or os.path.join(checkpoint_root(spark), "rolling_rmse_drift_stream", key)
     seen_root, daily_root, alerts = (os.path.join(root, p) for p in ("seen", "daily", "alerts"))
@@ -226,7 +225,7 @@ def append_live_trace(spark: SparkSession, tables_dir: str, out_dir: str | None
     arrival per row_id, so replays and any batch split give the same table
     and the large history is never rewritten.
     """
-    key = data_key(spark, tables_dir, "job_trace", "incoming_jobs")
+    key = location_key(spark, tables_dir)
     root = out_dir or job_dir(spark, "live_trace", key)
     ckpt = checkpoint or os.path.join(checkpoint_root(spark), "append_live_trace", key)
     history = os.path.join(root, "history")

@@ -64,20 +64,23 @@ def test_training_and_scoring_build_equal_features(spark, sf001):
             assert served[rid][c] == pytest.approx(row[c]), c
 
 
-def test_reports_can_read_the_ingested_trace(spark, sf001, tmp_path):
+def test_reports_can_read_the_ingested_trace(spark, sf001, sf0001, tmp_path):
     from rightsize.plans import exploration, trace_jobs
-    from rightsize.plans.common import TYPED_TRACE_CONF
+    from rightsize.plans.common import TYPED_TRACE_CONF, TYPED_TRACE_SOURCE_CONF, trace
 
     direct = sorted(tuple(r) for r in exploration.cpu_by_priority_band(spark, sf001).collect())
     path = str(tmp_path / "typed")
     trace_jobs.ingest_trace(spark, sf001, path)
     spark.conf.set(TYPED_TRACE_CONF, path)
+    spark.conf.set(TYPED_TRACE_SOURCE_CONF, sf001)
     try:
+        assert "RLIKE" in _plan(trace(spark, sf0001)).upper()  # another folder is read itself
         df = exploration.cpu_by_priority_band(spark, sf001)
         plan = _plan(df)
         via_table = sorted(tuple(r) for r in df.collect())
     finally:
         spark.conf.unset(TYPED_TRACE_CONF)
+        spark.conf.unset(TYPED_TRACE_SOURCE_CONF)
     assert "RLIKE" not in plan.upper()
     assert [r[:3] for r in via_table] == [r[:3] for r in direct]
     assert [r[3] for r in via_table] == pytest.approx([r[3] for r in direct])
