@@ -16,10 +16,19 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rightsize.plans import exploration, feature_jobs, monitoring_jobs, scoring_jobs, trace_jobs, training_jobs
+from rightsize.plans import (
+    capacity_jobs,
+    exploration,
+    feature_jobs,
+    monitoring_jobs,
+    scoring_jobs,
+    trace_jobs,
+    training_jobs,
+)
 from rightsize.streaming import jobs as streaming_jobs
 
-MODULES = [trace_jobs, exploration, feature_jobs, scoring_jobs, monitoring_jobs, training_jobs, streaming_jobs]
+MODULES = [trace_jobs, exploration, feature_jobs, scoring_jobs, monitoring_jobs, capacity_jobs, training_jobs,
+           streaming_jobs]
 
 
 def jobs() -> dict:

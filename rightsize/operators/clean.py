@@ -6,10 +6,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from rightsize.functions import calendar as cal
-from rightsize.functions.dicts import dict_is_readable, dict_value
+from rightsize.functions.dicts import dict_is_readable, dict_or_struct_value, dict_value
 from rightsize.sources.schema import DICT_COLUMNS, JOB_TRACE, TYPED_TRACE_COLUMNS
 
 
@@ -50,6 +50,18 @@ def parse_resource_dicts(df: DataFrame, default: float | None = None, keep_raw:
     return df.select(*keep, *parsed)
 
 
+def resource_numbers(df: DataFrame, default: float = 0.0) -> DataFrame:
+    """row_id and the eight request and usage numbers, whether a column holds
+    dict texts or records with fields cpus and memory; missing values are ``default``."""
+    numbers = []
+    for column, names in DICT_COLUMNS.items():
+        is_record = not isinstance(df.schema[column].dataType, StringType)
+        for key, name in zip(("cpus", "memory"), names):
+            value = dict_or_struct_value(F.col(column), key, is_record)
+            numbers.append(F.coalesce(value, F.lit(float(default))).alias(name))
+    return df.select("row_id", *numbers)
+
+
 def typed_trace(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The typed trace: parsed dict texts, NaN as null, text left untouched.
 

@@ -499,6 +499,12 @@ def train_resource_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(b.root, "metrics"))
 
 
+def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How do the trained models compare?  Metrics saved with the bundle of this
+    input, best model marked; models are fitted only when no bundle exists yet."""
+    return train_resource_models(spark, tables_dir).select("target", "model", "rmse", "mae", "r2", "is_best")
+
+
 # --------------------------------------------------- views of the bundle
 
 

@@ -165,3 +165,18 @@ def test_quarantine_lists_unreadable_texts(spark):
                                      "maximum_usage string, random_sample_usage string")
     got = sorted((r["row_id"], r["column"]) for r in clean.dict_quarantine(df).collect())
     assert got == [(1, "average_usage"), (2, "maximum_usage"), (2, "random_sample_usage"), (2, "resource_request")]
+
+
+def test_resource_numbers_read_texts_and_records_alike(spark):
+    from rightsize.operators.clean import resource_numbers
+
+    record = "struct<memory: double, cpus: double>"  # fields in another order
+    rows = [
+        (1, "{'cpus': 0.5, 'memory': 0.25}", (0.25, 0.5), None, ""),
+        (2, None, None, (None, 0.125), "{'memory': 1e-3"),
+    ]
+    df = spark.createDataFrame(
+        rows, f"row_id long, resource_request string, average_usage {record}, maximum_usage {record}, "
+        "random_sample_usage string")
+    got = [tuple(r) for r in resource_numbers(df).orderBy("row_id").collect()]
+    assert got == [(1, 0.5, 0.25, 0.5, 0.25, 0.0, 0.0, 0.0, 0.0), (2, 0.0, 0.0, 0.0, 0.0, 0.125, 0.0, 0.0, 0.0)]

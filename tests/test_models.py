@@ -93,6 +93,19 @@ def test_training_laws(spark, sf001, bundle):
         assert a["rmse"] == pytest.approx(b["rmse"], rel=1e-12)
 
 
+def test_leaderboard_comes_from_the_saved_bundle(spark, sf001, bundle, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(training_jobs, "train_bundle", refuse)
+    board = training_jobs.model_leaderboard(spark, sf001)
+    assert board.columns == ["target", "model", "rmse", "mae", "r2", "is_best"]
+    saved = {(m["target"], m["model"]): m["rmse"] for m in bundle.metrics}
+    rows = board.collect()
+    assert {(r.target, r.model): r.rmse for r in rows} == saved and len(rows) == 6
+    assert sorted(r.target for r in rows if r.is_best) == ["cpu", "memory"]
+
+
 def test_forest_predictions_in_training_range(spark, sf001, bundle):
     td = training_jobs.training_data(spark, sf001)
     lim = td.table.where(F.col("split") == "train").agg(

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from rightsize.plans import capacity_jobs as C
 from rightsize.plans import exploration as X
 from rightsize.plans import feature_jobs as FJ
 from rightsize.plans import monitoring_jobs as M
@@ -15,6 +16,9 @@ from rightsize.streaming import jobs as ST
 from tests.compare import duck, rows_match
 
 CASES = {
+    "cluster_capacity_timeline": (C.cluster_capacity_timeline, C.CLUSTER_CAPACITY_TIMELINE_SQL),
+    "eviction_recovery": (C.eviction_recovery, C.EVICTION_RECOVERY_SQL),
+    "rightsizing_plan": (C.rightsizing_plan, C.RIGHTSIZING_PLAN_SQL),
     "parse_resource_dicts_default": (T.parse_resource_dicts_default, T.PARSE_RESOURCE_DICTS_DEFAULT_SQL),
     "coerce_types": (T.coerce_types, T.COERCE_TYPES_SQL),
     "build_feature_table": (FJ.build_feature_table, FJ.BUILD_FEATURE_TABLE_SQL),
