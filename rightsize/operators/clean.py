@@ -131,21 +131,6 @@ def coerce_types(df: DataFrame, int_columns: Sequence[str] = INT_COLUMNS,
     return df.withColumns(repl)
 
 
-def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows with a null (or NaN) in any listed column."""
-    cond = F.lit(True)
-    for c in columns:
-        present = F.col(c).isNotNull()
-        if _is_float(df, c):
-            present = present & ~F.isnan(F.col(c))
-        cond = cond & present
-    return df.where(cond)
-
-
-def _is_float(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
-
-
 def filter_trace(
     df: DataFrame,
     scheduling_classes: Iterable[int] | None = None,

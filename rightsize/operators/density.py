@@ -71,7 +71,6 @@ def kde(
     points: int,
     widen: float = 0.5,
     with_median: bool = False,
-    max_distinct: int | None = None,
 ) -> DataFrame:
     """Gaussian KDE of ``value`` per group on ``points`` evenly spaced points.
 
@@ -84,16 +83,6 @@ def kde(
     wv = weighted_values(df, groups, value)
     distinct = wv.groupBy(*groups).agg(F.count(F.lit(1)).alias("distinct"))
     stats = group_moments(df, groups, value, with_median).join(distinct, groups).where(F.col("distinct") >= 2)
-    if max_distinct:
-        # Pre-binning for very large inputs: values snap to max_distinct
-        # equal steps of their group's range, bounding the kernel pairs at
-        # max_distinct x points per group (shift at most half a step).
-        step = (F.col("vmax") - F.col("vmin")) / F.lit(float(max_distinct))
-        snapped = join_small(wv, stats.select(*groups, "vmin", "vmax"), groups).select(
-            *groups,
-            (F.col("vmin") + F.round((F.col("v") - F.col("vmin")) / step) * step).alias("v"), "w",
-        )
-        wv = snapped.groupBy(*groups, "v").agg(F.sum("w").alias("w"))
     r = F.col("vmax") - F.col("vmin")
     lo = F.col("vmin") - F.lit(widen) * r
     hi = F.col("vmax") + F.lit(widen) * r

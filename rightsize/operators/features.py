@@ -71,12 +71,11 @@ class FeatureState:
         return asdict(self)
 
 
-def fit_feature_state(typed: DataFrame, exact: bool = True, accuracy: int = 100_000) -> FeatureState:
+def fit_feature_state(typed: DataFrame, accuracy: int = 100_000) -> FeatureState:
     """Fit medians, clip bounds and vocabularies over all rows in one job.
 
-    ``exact`` gives NumPy-style interpolated quantiles through the
-    distributed bracket method of ``operators.quantiles``; ``exact=False``
-    uses the ``percentile_approx`` sketch alone (one pass).
+    Quantiles are NumPy-style interpolated ones, by the distributed bracket
+    method of ``operators.quantiles``.
     """
 
     spec = {
@@ -85,12 +84,7 @@ def fit_feature_state(typed: DataFrame, exact: bool = True, accuracy: int = 100_
         "cpu_hi": (TARGET_CPU, CLIP_PERCENTILE),
         "mem_hi": (TARGET_MEMORY, CLIP_PERCENTILE),
     }
-    if exact:
-        qs = stacked_quantiles(typed, spec, accuracy)
-    else:
-        r = typed.agg(*[F.percentile_approx(F.col(c), p, accuracy).cast("double").alias(k)
-                        for k, (c, p) in spec.items()]).first()
-        qs = {k: r[k] for k in spec}
+    qs = stacked_quantiles(typed, spec, accuracy)
     row = typed.agg(
         F.sort_array(F.collect_set("event")).alias("events"),
         F.sort_array(F.collect_set("cluster")).alias("clusters"),

@@ -53,7 +53,8 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder where jobs write their tables.
 
     Taken from ``spark.rightsize.outputDir`` when set, else a folder under the
-    cluster's ``spark.checkpoint.dir``, else Spark's warehouse folder.
+    cluster's ``spark.checkpoint.dir``.  Only a local session may leave both
+    out; it writes to Spark's warehouse folder.
     """
     conf = spark.conf
     explicit = conf.get(OUTPUT_DIR_CONF, None)
@@ -64,6 +65,8 @@ def output_root(spark: SparkSession) -> str:
     )
     if ckpt:
         return os.path.join(ckpt, "rightsize-tables")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return conf.get("spark.sql.warehouse.dir")
 
 
