@@ -29,10 +29,16 @@ SYLLABLES = {
 ENDINGS = {"latin": {"m": "n", "f": "na", "": "l"}, "cyrillic": {"m": "н", "f": "на", "": "ль"}}
 
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+#: The name of a secret up to its value: ``token=``, ``"password": ``, ``api_key: str = ``.
+_ASSIGNED = r"(?i:password|passwd|secret|token|api_key)[\"']?(?:\h*:\h*(?i:str|string|bytes)(?=\h*=))?\h*+[:=]++>?+\h*+"
+#: A value in quotes, which may hold spaces and escaped quotes, or else all up to a space, comma or semicolon.
+_VALUE = r"""(?:"(?!")[^\n]+?(?<!\\)"|'(?!')[^\n]+?(?<!\\)'|(?!(?:""|'')(?:[\s,;)]|$))[^\s,;]+)"""
+#: Three groups of a secret: what comes before the value proper, the opening quote, the value.
+_SECRET_PARTS = rf"(?s)^({_ASSIGNED}([\"']?))(.+?)\2$"
 #: What counts as personal data or a secret, by kind; the first that matches a value names its kind.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?i:password|passwd|secret|token|api_key)=[^\s,;]+",
+    "secret": _ASSIGNED + _VALUE,
     "access_key": r"AKIA[0-9A-Z]{16}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<!\d)[1-9]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
@@ -58,7 +64,7 @@ def _identity(kind: Column, value: Column) -> Column:
         F.when(kind == "email", F.lower(value))
         .when(kind == "phone", F.right(_digits(value), F.lit(10)))
         .when(kind.isin("card", "ssn"), _digits(value))
-        .when(kind == "secret", F.substring_index(value, "=", -1))
+        .when(kind == "secret", F.regexp_extract(value, _SECRET_PARTS, 3))
         .when(kind == "name", F.regexp_extract(value, r"(\S+)$", 1))  # the family name
         .otherwise(value)
     )
@@ -172,7 +178,7 @@ def _formatted(kind: Column, value: Column, surrogate: Column, key: str) -> Colu
     first = _invented(given, F.concat_ws("|", F.lit(key), F.lit("given"), given), gender)
     return (
         F.when(kind.isin("phone", "card", "ssn"), numeric)
-        .when(kind == "secret", F.concat(F.substring_index(value, "=", 1), F.lit("="), surrogate))
+        .when(kind == "secret", F.concat(F.regexp_extract(value, _SECRET_PARTS, 1), surrogate, F.regexp_extract(value, _SECRET_PARTS, 2)))
         .when(kind == "name", F.concat_ws(" ", title, F.when(given != "", first), surrogate))
         .otherwise(surrogate)
     )

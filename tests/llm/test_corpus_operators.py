@@ -259,6 +259,25 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert (got[3], got[4], got[5]) == (made[2][1], None, "")
 
 
+def masked(spark, *texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in surrogates.replace_personal_data(df, "k").orderBy("doc_id").collect()]
+
+
+def test_secrets_are_replaced_inside_quotes_and_after_spaces(spark):
+    # Invented credentials.
+    secret = "24be640f" * 5
+    got = masked(
+        spark, f'token = "{secret}"; TOKEN = {secret}', f"{{'api_key': '{secret}', \"password\": \"two words\"}}",
+        f'token: str = "{secret}"', 'token = "", user = "bob"',
+    )
+    one = re.fullmatch(r'token = "(\w{40})"; TOKEN = (\w{40})', got[0])
+    two = re.fullmatch(r"""\{'api_key': '(\w{40})', "password": "(\w{3} \w{5})"\}""", got[1])
+    three = re.fullmatch(r'token: str = "(\w{40})"', got[2])
+    assert one[1] == one[2] == two[1] == three[1] != secret and two[2] != "two words"
+    assert got[3] == 'token = "", user = "bob"'
+
+
 def test_surrogates_are_distinct_and_never_real(spark):
     real = spark.range(30_000).select(F.lit("ssn").alias("kind"), F.lpad((F.col("id") * 3).cast("string"), 5, "0").alias("identity"))
     got = surrogates.assign_surrogates(real, "k").toPandas()  # nearly a third of all five-digit numbers
