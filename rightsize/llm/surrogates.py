@@ -28,6 +28,8 @@ SYLLABLES = {
 }
 ENDINGS = {"latin": {"m": "n", "f": "na", "": "l"}, "cyrillic": {"m": "н", "f": "на", "": "ль"}}
 
+ATTEMPTS = 40  # draws for a surrogate that is neither taken nor real
+
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: The name of a secret up to its value: ``token=``, ``"password": ``, ``api_key: str = ``.
 _ASSIGNED = r"(?i:password|passwd|secret|token|api_key)[\"']?(?:\h*:\h*(?i:str|string|bytes)(?=\h*=))?\h*+[:=]++>?+\h*+"
@@ -81,16 +83,16 @@ def _number(stream: Column, at: int) -> Column:
 
 
 def _reshaped(value: Column, seed: Column) -> Column:
-    """Every digit and ASCII letter replaced by one of its sort, the rest kept."""
+    """Every digit replaced by a digit and every letter by an ASCII letter, the rest kept."""
     digits = F.translate(_stream(seed, "digits"), "abcdef", "135792")
     lower = F.translate(_stream(seed, "letters"), "0123456789", "ghklmnprst")
 
     def one(char: Column, i: Column) -> Column:
         at = i % 128 + 1
         return (
-            F.when(char.rlike("[0-9]"), F.substr(digits, at, F.lit(1)))
-            .when(char.rlike("[a-z]"), F.substr(lower, at, F.lit(1)))
-            .when(char.rlike("[A-Z]"), F.upper(F.substr(lower, at, F.lit(1))))
+            F.when(char.rlike(r"\p{N}"), F.substr(digits, at, F.lit(1)))
+            .when(char.rlike(r"\p{Lu}"), F.upper(F.substr(lower, at, F.lit(1))))
+            .when(char.rlike(r"\p{L}"), F.substr(lower, at, F.lit(1)))
             .otherwise(char)
         )
 
@@ -112,11 +114,11 @@ def _script(word: Column) -> Column:
     return F.when(word.rlike(r"^\p{IsCyrillic}"), F.lit("cyrillic")).otherwise(F.lit("latin"))
 
 
-def _invented(word: Column, seed: Column, gender: Column) -> Column:
-    """A name in the word's script with the ending of its gender."""
+def _invented(word: Column, seed: Column, gender: Column, length: int = 4) -> Column:
+    """A name of ``length`` syllables in the word's script with the ending of its gender."""
     stream, out = _stream(seed, "name"), None
     for script, syllables in SYLLABLES.items():
-        parts = [F.element_at(F.array(*map(F.lit, syllables)), (_number(stream, i) % len(syllables) + 1).cast("int")) for i in range(4)]
+        parts = [F.element_at(F.array(*map(F.lit, syllables)), (_number(stream, i) % len(syllables) + 1).cast("int")) for i in range(length)]
         ending = reduce(lambda c, g: c.when(gender == g, F.lit(ENDINGS[script][g])), ("m", "f"), F.when(F.lit(False), F.lit("")))
         name = F.initcap(F.concat(*parts, ending.otherwise(F.lit(ENDINGS[script][""]))))
         out = F.when(_script(word) == script, name) if out is None else out.when(_script(word) == script, name)
@@ -124,20 +126,26 @@ def _invented(word: Column, seed: Column, gender: Column) -> Column:
 
 
 def _surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Column:
-    """The new identity that a key draws for an old one at some attempt."""
+    """The new identity that a key draws for an old one at some attempt.
+
+    Secrets and names grow with the attempts, as all short ones may be taken.
+    """
     seed = F.concat_ws("|", F.lit(key), F.lit(str(attempt)), kind, identity)
     stream, mixed = _stream(seed, "parts"), _reshaped(identity, seed)
     octets = [(_number(stream, i) % (223 if i == 0 else 254) + 1).cast("string") for i in range(4)]
     leading = (_number(stream, 0) % 8 + 2).cast("string")
     phone = F.concat(leading, mixed.substr(2, 2), (_number(stream, 1) % 8 + 2).cast("string"), mixed.substr(5, 6))
-    email = F.concat(F.substring_index(mixed, "@", 1), F.lit("@"), F.substring(F.translate(stream, "0123456789", "ghklmnprst"), 1, 8), F.lit(".example.org"))
+    letters = F.translate(stream, "0123456789", "ghklmnprst")
+    secret = F.when(identity.rlike(r"[\p{L}\p{N}]"), mixed).otherwise(F.substr(letters, F.lit(1), F.length(identity)))
+    email = F.concat(F.substring_index(mixed, "@", 1), F.lit("@"), F.substring(letters, 1, 8), F.lit(".example.org"))
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", F.concat_ws(".", *octets))
         .when(kind == "phone", phone)
         .when(kind == "card", _with_check_digit(F.concat(identity.substr(1, 1), mixed.substr(F.lit(2), F.length(mixed)))))
         .when(kind == "access_key", F.concat(F.lit("AKIA"), mixed.substr(5, 16)))
-        .when(kind == "name", _invented(identity, seed, F.lit("")))
+        .when(kind == "name", _invented(identity, seed, F.lit(""), min(16, 4 + attempt // 4)))
+        .when(kind == "secret", F.concat(secret, F.substring(letters, 65, attempt // 4)))
         .otherwise(mixed)
     )
 
@@ -145,16 +153,21 @@ def _surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Column
 def assign_surrogates(identities: DataFrame, key: str) -> DataFrame:
     """``kind, identity, surrogate``, one to one, none of them a real identity of its kind.
 
-    Rows whose surrogate is taken draw again, each time fewer.
+    Rows whose surrogate is taken draw again, each time fewer.  Where real
+    values fill most of a format's range, the rows left after ``ATTEMPTS``
+    draws only get a surrogate that differs from their own identity.
     """
     real = stored(identities.select("kind", "identity").distinct(), "identities")
     waiting, settled, attempt = real, None, 0
     while True:
         drawn = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("identity"), key, attempt))
-        first = drawn.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity"))
-        first = first.join(real.select("kind", F.col("identity").alias("surrogate")), ["kind", "surrogate"], "left_anti")
-        if settled is not None:
-            first = first.join(settled, ["kind", "surrogate"], "left_anti")
+        if attempt < ATTEMPTS:
+            first = drawn.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity"))
+            first = first.join(real.select("kind", F.col("identity").alias("surrogate")), ["kind", "surrogate"], "left_anti")
+            if settled is not None:
+                first = first.join(settled, ["kind", "surrogate"], "left_anti")
+        else:
+            first = drawn.filter("surrogate != identity")
         chosen = stored(first.select("kind", "identity", "surrogate"), "surrogates")
         settled = chosen if settled is None else settled.union(chosen)
         waiting = stored(waiting.join(chosen, ["kind", "identity"], "left_anti"), "collisions")

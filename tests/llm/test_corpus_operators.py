@@ -278,6 +278,16 @@ def test_secrets_are_replaced_inside_quotes_and_after_spaces(spark):
     assert got[3] == 'token = "", user = "bob"'
 
 
+def test_secrets_of_any_characters_get_surrogates(spark):
+    # Invented credentials: padding at the end, no letter or digit, no ASCII letter, every single digit.
+    digits = " ".join(f"token={i}" for i in range(10))
+    got = masked(spark, "token=dGVzdA== x", "password=**** x", "password=пароль x", digits)
+    assert re.fullmatch(r"token=\w{6}==\ x", got[0]) and "dGVzdA" not in got[0]
+    assert re.fullmatch(r"password=[a-z]{4} x", got[1]) and re.fullmatch(r"password=[a-z]{6} x", got[2])
+    new = re.findall(r"token=(\w+)", got[3])
+    assert len(set(new)) == 10 and not set(new) & set("0123456789")
+
+
 def test_surrogates_are_distinct_and_never_real(spark):
     real = spark.range(30_000).select(F.lit("ssn").alias("kind"), F.lpad((F.col("id") * 3).cast("string"), 5, "0").alias("identity"))
     got = surrogates.assign_surrogates(real, "k").toPandas()  # nearly a third of all five-digit numbers
