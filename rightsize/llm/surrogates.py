@@ -30,6 +30,8 @@ ENDINGS = {"latin": {"m": "n", "f": "na", "": "l"}, "cyrillic": {"m": "н", "f":
 
 ATTEMPTS = 40  # draws for a surrogate that is neither taken nor real
 
+#: Letters of scripts that put spaces between words and appear in e-mail addresses.
+_ALPHA = r"A-Za-z\u00C0-\u024F\u0300-\u052F\u1E00-\u1FFF"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: The name of a secret up to its value: ``token=``, ``"password": ``, ``api_key: str = ``.
 _ASSIGNED = r"(?i:password|passwd|secret|token|api_key)[\"']?(?:\h*:\h*(?i:str|string|bytes)(?=\h*=))?\h*+[:=]++>?+\h*+"
@@ -39,17 +41,17 @@ _VALUE = r"""(?:"(?!")[^\n]+?(?<!\\)"|'(?!')[^\n]+?(?<!\\)'|(?!(?:""|'')(?:[\s,;
 _SECRET_PARTS = rf"(?s)^({_ASSIGNED}([\"']?))(.+?)\2$"
 #: What counts as personal data or a secret, by kind; the first that matches a value names its kind.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": rf"(?<![{_ALPHA}0-9])[{_ALPHA}0-9][{_ALPHA}0-9._%+-]*+@[{_ALPHA}0-9-]+(?:\.[{_ALPHA}0-9-]+)+",
     "secret": _ASSIGNED + _VALUE,
-    "access_key": r"AKIA[0-9A-Z]{16}\b",
+    "access_key": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<!\d)[1-9]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "name": rf"(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<![{_ALPHA}])(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
-#: Any of them, looked for at the starts of words only.
-PATTERN = rf"(?<![\p{{L}}\d])(?:{'|'.join(PATTERNS.values())})"
+#: Any of them; each has its own rule for what may come before, as text without spaces may.
+PATTERN = "|".join(PATTERNS.values())
 
 
 def _kind(value: Column) -> Column:

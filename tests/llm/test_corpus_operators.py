@@ -288,6 +288,16 @@ def test_secrets_of_any_characters_get_surrogates(spark):
     assert len(set(new)) == 10 and not set(new) & set("0123456789")
 
 
+def test_personal_data_is_found_right_after_other_text(spark):
+    # Invented contact data.
+    got = masked(spark, "联系ann@shop.example谢谢", "an müller@example.com.", "Tel555-123-4567", "请见Dr Smith", "dbpassword=hunter22")
+    assert re.fullmatch(r"联系[a-z]+@[a-z]+\.example\.org谢谢", got[0]) and "ann@" not in got[0]
+    assert re.fullmatch(r"an [a-z]{6}@[a-z]+\.example\.org\.", got[1]) and "ller" not in got[1]
+    assert re.fullmatch(r"Tel\d{3}-\d{3}-\d{4}", got[2]) and got[2] != "Tel555-123-4567"
+    assert re.fullmatch(r"请见Dr \w+", got[3]) and "Smith" not in got[3]
+    assert re.fullmatch(r"dbpassword=\w{8}", got[4]) and "hunter22" not in got[4]
+
+
 def test_surrogates_are_distinct_and_never_real(spark):
     real = spark.range(30_000).select(F.lit("ssn").alias("kind"), F.lpad((F.col("id") * 3).cast("string"), 5, "0").alias("identity"))
     got = surrogates.assign_surrogates(real, "k").toPandas()  # nearly a third of all five-digit numbers
