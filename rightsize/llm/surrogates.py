@@ -1,7 +1,7 @@
 """Replacement of personal data by keyed surrogates of the same kind and format.
 
 Every detected value is reduced to an identity (an e-mail address in lower case,
-a telephone number's last ten digits), which gets one surrogate everywhere, so
+a telephone number without its country code), which gets one surrogate everywhere, so
 mentions of a person still agree.  A surrogate that equals another one or a
 real value is drawn again.  Everything runs in DataFrame functions.
 """
@@ -32,6 +32,10 @@ ATTEMPTS = 40  # draws for a surrogate that is neither taken nor real
 
 #: Letters of scripts that put spaces between words and appear in e-mail addresses.
 _ALPHA = r"A-Za-z\u00C0-\u024F\u0300-\u052F\u1E00-\u1FFF"
+#: Country codes, which prefix no other one.
+_COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: What may stand between the digits of a telephone number.
+_GAP = r"[\h./\u2010-\u2013-]{0,3}"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: The name of a secret up to its value: ``token=``, ``"password": ``, ``api_key: str = ``.
 _ASSIGNED = r"(?i:password|passwd|secret|token|api_key)[\"']?(?:\h*:\h*(?i:str|string|bytes)(?=\h*=))?\h*+[:=]++>?+\h*+"
@@ -47,7 +51,10 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<!\d)[1-9]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": (
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+        rf"|\+[1-9]\d{{0,2}}{_GAP}\(\d{{1,5}}\)(?:{_GAP}\d){{4,12}}(?!\d)|\+[1-9](?:{_GAP}\d){{6,14}}(?!\d)"
+    ),
     "name": rf"(?<![{_ALPHA}])(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 #: Any of them; each has its own rule for what may come before, as text without spaces may.
@@ -62,11 +69,17 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
+def _national(value: Column) -> Column:
+    """The digits of a telephone number without country code and the (0) that only callers inside the country dial."""
+    digits = _digits(F.regexp_replace(value, r"\(0\)", ""))
+    return F.when(value.startswith("+"), F.regexp_replace(digits, _COUNTRY, "")).otherwise(digits)
+
+
 def _identity(kind: Column, value: Column) -> Column:
     """What mentions of the same thing have in common."""
     return (
         F.when(kind == "email", F.lower(value))
-        .when(kind == "phone", F.right(_digits(value), F.lit(10)))
+        .when(kind == "phone", _national(value))
         .when(kind.isin("card", "ssn"), _digits(value))
         .when(kind == "secret", F.regexp_extract(value, _SECRET_PARTS, 3))
         .when(kind == "name", F.regexp_extract(value, r"(\S+)$", 1))  # the family name
@@ -136,7 +149,8 @@ def _surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Column
     stream, mixed = _stream(seed, "parts"), _reshaped(identity, seed)
     octets = [(_number(stream, i) % (223 if i == 0 else 254) + 1).cast("string") for i in range(4)]
     leading = (_number(stream, 0) % 8 + 2).cast("string")
-    phone = F.concat(leading, mixed.substr(2, 2), (_number(stream, 1) % 8 + 2).cast("string"), mixed.substr(5, 6))
+    exchange = F.when(F.length(identity) == 10, (_number(stream, 1) % 8 + 2).cast("string")).otherwise(mixed.substr(4, 1))
+    phone = F.concat(leading, mixed.substr(2, 2), exchange, mixed.substr(F.lit(5), F.length(mixed)))
     letters = F.translate(stream, "0123456789", "ghklmnprst")
     secret = F.when(identity.rlike(r"[\p{L}\p{N}]"), mixed).otherwise(F.substr(letters, F.lit(1), F.length(identity)))
     email = F.concat(F.substring_index(mixed, "@", 1), F.lit("@"), F.substring(letters, 1, 8), F.lit(".example.org"))

@@ -298,6 +298,17 @@ def test_personal_data_is_found_right_after_other_text(spark):
     assert re.fullmatch(r"dbpassword=\w{8}", got[4]) and "hunter22" not in got[4]
 
 
+def test_telephone_numbers_of_any_country_keep_code_and_grouping(spark):
+    # Invented numbers.
+    got = masked(spark, "Tel. +49 30 1234567, +49 (0)30 1234567", "+33 1 23 45 67 89!", "+442079460958", "+1 606 555 7814 2 or 606-555-7814", "3 + 4, +12 345")
+    one = re.fullmatch(r"Tel\. \+49 (\d\d \d{7}), \+49 \(0\)(\d\d \d{7})", got[0])
+    assert one[1] == one[2] != "30 1234567"
+    assert re.fullmatch(r"\+33 \d \d\d \d\d \d\d \d\d!", got[1]) and got[1] != "+33 1 23 45 67 89!"
+    assert re.fullmatch(r"\+44\d{10}", got[2]) and got[2] != "+442079460958"
+    four = re.fullmatch(r"\+1 (\d{3} \d{3} \d{4}) 2 or (\S+)", got[3])
+    assert four[1] == four[2].replace("-", " ") != "606 555 7814" and got[4] == "3 + 4, +12 345"
+
+
 def test_surrogates_are_distinct_and_never_real(spark):
     real = spark.range(30_000).select(F.lit("ssn").alias("kind"), F.lpad((F.col("id") * 3).cast("string"), 5, "0").alias("identity"))
     got = surrogates.assign_surrogates(real, "k").toPandas()  # nearly a third of all five-digit numbers
