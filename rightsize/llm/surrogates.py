@@ -2,7 +2,8 @@
 
 Every detected value is reduced to an identity (an e-mail address in lower case,
 a telephone number without its country code), which gets one surrogate everywhere, so
-mentions of a person still agree.  A surrogate that equals another one or a
+mentions of a person still agree; names found behind a title are also replaced
+where they stand alone in the same text.  A surrogate that equals another one or a
 real value is drawn again.  Everything runs in DataFrame functions.
 """
 
@@ -36,6 +37,10 @@ _ALPHA = r"A-Za-z\u00C0-\u024F\u0300-\u052F\u1E00-\u1FFF"
 _COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: What may stand between the digits of a telephone number.
 _GAP = r"[\h./\u2010-\u2013-]{0,3}"
+_CASED = r"[\p{Lu}\p{Ll}\p{M}]"
+#: One word of a name, such as McDonald, Jean-Luc or O'Brien, without an English ending like 's.
+_NAME = rf"\p{{Lu}}(?:['’]\p{{Lu}})?{_CASED}+(?:-{_CASED}+|['’](?!(?i:s|d|ll|re|ve)(?!{_CASED})){_CASED}+)*"
+_MENTION = rf"(?<!{_CASED}){_NAME}"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 #: The name of a secret up to its value: ``token=``, ``"password": ``, ``api_key: str = ``.
 _ASSIGNED = r"(?i:password|passwd|secret|token|api_key)[\"']?(?:\h*:\h*(?i:str|string|bytes)(?=\h*=))?\h*+[:=]++>?+\h*+"
@@ -55,7 +60,7 @@ PATTERNS = {
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
         rf"|\+[1-9]\d{{0,2}}{_GAP}\(\d{{1,5}}\)(?:{_GAP}\d){{4,12}}(?!\d)|\+[1-9](?:{_GAP}\d){{6,14}}(?!\d)"
     ),
-    "name": rf"(?<![{_ALPHA}])(?:{_TITLE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<![{_ALPHA}])(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
 #: Any of them; each has its own rule for what may come before, as text without spaces may.
 PATTERN = "|".join(PATTERNS.values())
@@ -213,6 +218,21 @@ def _formatted(kind: Column, value: Column, surrogate: Column, key: str) -> Colu
     )
 
 
+def _entries(kind: Column, value: Column, new: Column) -> Column:
+    """``old, order, new`` of a value and, for a name, of each word behind its title; family names go first."""
+    whole = F.array(F.struct(value.alias("old"), F.lit(0).alias("order"), new.alias("new")))
+    olds, news = (F.reverse(F.slice(F.split(c, " "), 2, 2)) for c in (value, new))
+    pairs = F.transform(olds, lambda old, i: F.struct(old.alias("old"), i.alias("order"), F.get(news, i).alias("new")))
+    return F.when(kind == "name", F.concat(whole, pairs)).otherwise(whole)
+
+
+def _renamed(text: Column, new: Column) -> Column:
+    """``text`` with the names that ``new`` maps replaced wherever they are whole words."""
+    words = F.regexp_extract_all(text, F.lit(_MENTION), F.lit(0))
+    pieces = F.zip_with(F.split(text, _MENTION, -1), words, lambda gap, w: F.array(gap, F.coalesce(new[w], w)))
+    return F.array_join(F.flatten(pieces), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with all detected values in its text replaced; other columns and texts are unchanged.
 
@@ -225,12 +245,13 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     values = found.select("same", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))).alias("value")).distinct()
     kind = _kind(F.col("value"))
     values = stored(values.withColumn("kind", kind).withColumn("identity", _identity(F.col("kind"), F.col("value"))), "personal-data")
-    new = values.join(assign_surrogates(values, key), ["kind", "identity"]).select(
-        "same", F.struct("value", _formatted(F.col("kind"), F.col("value"), F.col("surrogate"), key).alias("new")).alias("entry")
-    )
-    maps = new.groupBy("same").agg(F.map_from_entries(F.collect_list("entry")).alias("new"))
+    new = values.join(assign_surrogates(values, key), ["kind", "identity"])
+    new = new.withColumn("new", _formatted(F.col("kind"), F.col("value"), F.col("surrogate"), key))
+    new = new.select("same", (F.col("kind") == "name").alias("named"), F.inline(_entries(F.col("kind"), F.col("value"), F.col("new"))))
+    new = new.groupBy("same", "old").agg(F.max("named").alias("named"), F.min(F.struct("order", "new")).alias("first"))
+    maps = new.groupBy("same").agg(F.max("named").alias("named"), F.map_from_entries(F.collect_list(F.struct("old", "first.new"))).alias("new"))
 
-    gaps = F.split("text", PATTERN, -1)
+    gaps = F.transform(F.split("text", PATTERN, -1), lambda gap: F.when(F.col("named"), _renamed(gap, F.col("new"))).otherwise(gap))
     news = F.transform(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)), lambda v: F.col("new")[v])
     pieces = F.flatten(F.zip_with(gaps, news, lambda gap, v: F.array(F.coalesce(gap, F.lit("")), F.coalesce(v, F.lit("")))))
     changed = found.join(maps, "same").select("row", F.array_join(pieces, "").alias("text"))

@@ -309,6 +309,19 @@ def test_telephone_numbers_of_any_country_keep_code_and_grouping(spark):
     assert four[1] == four[2].replace("-", " ") != "606 555 7814" and got[4] == "3 + 4, +12 345"
 
 
+def test_names_are_replaced_at_every_mention_of_their_text(spark):
+    # Invented people.
+    got = masked(
+        spark, "Frau Anna Weber called. Weber said Anna's Webern, Weber's too.", "Weber is not named here.",
+        "Mr McDonald and Dr. Jean-Luc O'Brien; McDonald, O'Brien's",
+    )
+    one = re.fullmatch(r"Frau (\w+) (\w+) called\. (\w+) said (\w+)'s Webern, (\w+)'s too\.", got[0])
+    assert one[2] == one[3] == one[5] != "Weber" and one[1] == one[4] != "Anna"
+    assert got[1] == "Weber is not named here."
+    two = re.fullmatch(r"Mr (\w+) and Dr\. (\w+) (\w+); (\w+), (\w+)'s", got[2])
+    assert two[1] == two[4] != "McDonald" and two[3] == two[5]
+
+
 def test_surrogates_are_distinct_and_never_real(spark):
     real = spark.range(30_000).select(F.lit("ssn").alias("kind"), F.lpad((F.col("id") * 3).cast("string"), 5, "0").alias("identity"))
     got = surrogates.assign_surrogates(real, "k").toPandas()  # nearly a third of all five-digit numbers
