@@ -62,8 +62,12 @@ PATTERNS = {
     ),
     "name": rf"(?<![{_ALPHA}])(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
-#: Any of them; each has its own rule for what may come before, as text without spaces may.
-PATTERN = "|".join(PATTERNS.values())
+_INITIALS = "".join(sorted({t[0] for titles in TITLES.values() for t in titles}))
+#: Any of them; each has its own rule for what may come before.  A look at the first character saves most attempts.
+PATTERN = "|".join([
+    PATTERNS["email"], rf"(?=[PSTApsta]){PATTERNS['secret']}", PATTERNS["access_key"],
+    rf"(?=[\d(+])(?:{'|'.join(PATTERNS[k] for k in ('ip', 'card', 'ssn', 'phone'))})", rf"(?=[{_INITIALS}]){PATTERNS['name']}",
+])
 
 
 def _kind(value: Column) -> Column:
