@@ -1,18 +1,17 @@
-"""Scoring of text by a smoothed n-gram model run as a weighted backoff automaton.
+"""Scoring of text by a smoothed n-gram model with backoff.
 
-Frequent n-grams become states.  A state has arcs for the words seen often
-behind it and one failure arc, weighted with the probability left over, to the
-state of the shorter n-gram.  A text is read once from left to right.  Rare
-words have no arcs; their unigram probabilities come from a join with the
-full vocabulary, which grows with the corpus and is never broadcast.
+Every n-gram seen at least twice is kept, in a table that grows with the corpus.
+A word's probability behind a context is its discounted share there, plus the
+probability left over times that behind the next shorter context.  Texts are
+scored in blocks, and a join brings each block the n-grams that it holds; no
+task or broadcast ever needs the whole model.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from math import log10
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,10 @@ from pyspark.sql import functions as F
 
 from rightsize.llm.common import stored
 
-COMMON = 1e-6  # least relative frequency of a word held by every task: 1,000,000 words at most
-LINKED = 1e-4  # the same for words in longer n-grams: 10,000 at most
-ARC = 1e-6  # the same for longer n-grams: 1,000,000 of each order at most
-END = b""
+KEPT = 2  # least count of an n-gram of two or more words
 ORDER = 3
-_BITS = 14  # 10,000 linked words fit
+BLOCK = 8_000_000  # characters counted or scored at once
+END = b""
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -36,211 +33,132 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def word_key(word: bytes) -> int:
-    """Signed 64-bit hash that stands for a word."""
-    key = xxhash.xxh64_intdigest(word)
-    return key - (1 << 64) if key >> 63 else key
-
-
 @dataclass
-class Automaton:
-    """States are numbered from the root, 0; ``arcs`` are keyed ``state << 14 | word``."""
+class Model:
+    """What scores need besides the table of n-grams."""
 
     total: int  # training tokens
     distinct: int
     discount: float
-    words: dict[int, tuple[int, int]]  # key of a common word: (rank, count)
-    arcs: dict[int, float] = field(default_factory=dict)  # log10 probability
-    states: dict[int, int] = field(default_factory=dict)  # coded n-gram: state
-    after: dict[int, int] = field(default_factory=dict)  # state << 14 | word: next state
-    failure: list[tuple[float, int]] = field(default_factory=lambda: [(0.0, 0)])  # log10 weight, shorter state
-    linked: int = 0  # words of lower rank may appear in longer n-grams
-
-    def unigram(self, count: int) -> float:
-        """Log10 probability of a word seen ``count`` times; 0 stands for all unseen words together."""
-        if not self.total:
-            return 0.0
-        return log10((count - self.discount if count else self.discount * self.distinct) / self.total)
-
-    def base(self, count: int) -> float:
-        return log10((count + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
-
-
-def _code(words: tuple[int, ...]) -> int:
-    out = 0
-    for w in words:
-        out = out << _BITS | w + 1
-    return out
-
-
-def _link(model: Automaton, grams: dict[int, int], counts: list[int]) -> None:
-    """Turn the counts of coded n-grams into arcs and failure weights, shorter ones first."""
-    mask = (1 << _BITS) - 1
-    lower = [10 ** model.unigram(n) for n in counts]
-
-    def split(code: int) -> list[int]:
-        out = []
-        while code:
-            out.append((code & mask) - 1)
-            code >>= _BITS
-        return out[::-1]
-
-    def probability(context: list[int], word: int) -> float:
-        """As the automaton gives it, from the arcs made so far."""
-        weight, state = 1.0, model.states.get(_code(tuple(context)), 0)
-        while state:
-            if (arc := model.arcs.get(state << _BITS | word)) is not None:
-                return weight * 10**arc
-            step, state = model.failure[state]
-            weight *= 10**step
-        return weight * lower[word]
-
-    followers: dict[int, list[tuple[int, int]]] = {}
-    for code, n in grams.items():
-        followers.setdefault(code >> _BITS, []).append(((code & mask) - 1, n))
-    for code in sorted(followers):  # a longer n-gram has a larger code
-        context = split(code)
-        seen = counts[context[0]] if len(context) == 1 else grams[code]
-        shorter = model.states.get(_code(tuple(context[1:])), 0)
-        kept = {w: (n - model.discount) / seen for w, n in followers[code]}
-        below = sum(probability(context[1:], w) for w in kept)
-        left = max(1e-9, 1 - sum(kept.values())) / max(1e-9, 1 - below)
-        state = model.states[code] = len(model.failure)
-        model.failure.append((log10(left), shorter))
-        for w, p in kept.items():
-            model.arcs[state << _BITS | w] = log10(p)
-    contexts = {state: split(code) for code, state in model.states.items()} | {0: []}
-    for arc in (*range(model.linked), *model.arcs):  # the root leads on by every linked word
-        longest = (*contexts[arc >> _BITS], arc & mask)[-(ORDER - 1) :]
-        while longest and _code(longest) not in model.states:
-            longest = longest[1:]
-        if longest:
-            model.after[arc] = model.states[_code(longest)]
-
-
-def train(texts: DataFrame, text_col: str = "text") -> tuple[Automaton, DataFrame]:
-    """The automaton, and the table ``word, n`` of all words of the corpus by :func:`word_key`."""
-    rows = texts.select(F.col(text_col).cast("string"))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(tokens(text.as_py()))
-            if len(seen) > 1_000_000:
-                yield pa.RecordBatch.from_pydict({"word": list(map(word_key, seen)), "n": list(seen.values())})
-                seen.clear()
-        if seen:
-            yield pa.RecordBatch.from_pydict({"word": list(map(word_key, seen)), "n": list(seen.values())})
-
-    vocabulary = stored(
-        rows.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary"
-    )
+
+
+class _Keys(dict):
+    """64-bit hashes that stand for words."""
+
+    def __missing__(self, word: bytes) -> int:
+        key = self[word] = xxhash.xxh64_intdigest(word)
+        return key
+
+
+def grams(texts: Iterable[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the n-grams that end at each token, by order, and each text's number of tokens.
+
+    Where a text has too few tokens before, the key is that of the longest n-gram there is.
+    """
+    words = [tokens(text) for text in texts]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    keys = np.fromiter(map(_Keys().__getitem__, chain.from_iterable(words)), np.uint64, int(lengths.sum()))
+    place = np.arange(len(keys)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found = [keys]
+    for n in range(1, ORDER):
+        key = np.roll(found[-1], 1) * np.uint64(0x9E3779B97F4A7C15) + keys
+        key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        found.append(np.where(place >= n, key ^ key >> np.uint64(32), found[-1]))
+    return [f.view(np.int64) for f in found], lengths
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.Table]:
+    """Batches put together until their texts, in column ``text``, reach the size of a block."""
+    held, size = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            held.append(batch.slice(at, 500))
+            size += sum(len(t) for t in held[-1].column(text).to_pylist() if t)
+            if size > BLOCK:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
+    """The model, and the table ``gram, n, rest`` of all words and of the longer n-grams kept.
+
+    ``rest`` is the probability that the words seen behind an n-gram leave to others.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, 0):
+            found, _ = grams(block.column(0).to_pylist())
+            for n, keys in enumerate(found):
+                at = np.arange(len(keys)) if n == 0 else np.flatnonzero(keys != found[n - 1])
+                gram, first, times = np.unique(keys[at], return_index=True, return_counts=True)
+                context = pa.nulls(len(gram), pa.int64()) if n == 0 else pa.array(found[n - 1][at[first] - 1])
+                yield pa.RecordBatch.from_arrays([pa.array(gram), context, pa.array(times)], ["gram", "context", "n"])
+
+    rows = texts.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, context long, n long")
+    counts = rows.groupBy("gram").agg(F.first("context").alias("context"), F.sum("n").alias("n"))
+    counts = stored(counts.filter((F.col("n") >= KEPT) | F.col("context").isNull()), "ngrams")
     once, twice = (F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))
-    total, distinct, ones, twos = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), once, twice).first()
-    discount = min(0.9, max(0.1, ones / max(1, ones + 2 * twos)))
-    common = vocabulary.filter(F.col("n") >= COMMON * total).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    counts = common["n"].tolist()
-    model = Automaton(total, distinct, discount, dict(zip(common["word"].tolist(), enumerate(counts))))
-    model.linked = sum(n >= LINKED * total for n in counts)
-    shared = texts.sparkSession.sparkContext.broadcast((dict(list(model.words.items())[: model.linked])))
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = _Ranks(shared.value)
-        for batch in batches:
-            lists = [[*map(rank.__getitem__, tokens(t.as_py())), (-1, 0)] for t in batch.column(0)]
-            ids = np.fromiter((r for words in lists for r, _ in words), np.int64) + 1
-            found = []
-            for n in range(2, ORDER + 1):
-                parts = [ids[i : len(ids) - n + 1 + i] for i in range(n)]
-                whole = np.logical_and.reduce([p > 0 for p in parts])
-                code = np.zeros(int(whole.sum()), np.int64)
-                for p in parts:
-                    code = code << _BITS | p[whole]
-                found.append(code)
-            codes, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"gram": codes, "n": n})
-
-    grams = rows.mapInArrow(count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    kept = grams.filter(F.col("n") >= max(2.0, ARC * total)).toPandas()
-    _link(model, dict(zip(kept["gram"].tolist(), kept["n"].tolist())), counts)
-    return model, vocabulary
-
-
-class _Ranks(dict):
-    """(rank, count) of a word, (-1, 0) if it isn't common; remembers words by their bytes."""
-
-    def __init__(self, words: dict[int, tuple[int, int]]) -> None:
-        super().__init__()
-        self.words = words
-
-    def __missing__(self, word: bytes) -> tuple[int, int]:
-        found = self.words.get(word_key(word), (-1, 0))
-        if found[0] >= 0:
-            self[word] = found
-        return found
-
-
-def score(
-    docs: DataFrame, model: Automaton, vocabulary: DataFrame, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+    total, distinct, ones, twos = counts.filter("context is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), once, twice).first()
+    model = Model(total, distinct, min(0.9, max(0.1, ones / max(1, ones + 2 * twos))))
+    followed = counts.filter("context is not null").groupBy(F.col("context").alias("gram")).agg((F.sum("n") - model.discount * F.count("*")).alias("used"))
+    rest = 1 - F.coalesce("used", F.lit(0.0)) / F.col("n")
+    return model, stored(counts.join(followed, "gram", "left").select("gram", "n", rest.alias("rest")), "model")
+
+
+def token_scores(found: list[np.ndarray], known: pa.Table, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Count and log10 probability of each token, given the rows ``gram, n, rest`` of the :func:`grams` found."""
+    order = np.argsort(known["gram"].to_numpy())
+    gram, n, rest = (np.append(known[c].to_numpy()[order], end) for c, end in (("gram", 0), ("n", 0), ("rest", 1.0)))
+
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(gram[:-1], keys)
+        at = np.where(gram[at] == keys, at, len(order))
+        return n[at], rest[at]
+
+    counts, left = look_up(found[0])
+    seen, total = counts, max(1, model.total)
+    chance = np.where(seen > 0, seen - model.discount, model.discount * model.distinct) / total if model.total else np.ones(len(seen))
+    for shorter, keys in zip(found, found[1:]):
+        longer, more = look_up(keys)
+        before, share = np.roll(counts, 1), np.roll(left, 1)
+        behind = np.where(longer > 0, longer - model.discount, 0) / np.maximum(before, 1) + share * chance
+        chance = np.where(keys != shorter, behind, chance)
+        counts, left = longer, more
+    return seen, np.log10(chance)
+
+
+def score(docs: DataFrame, model: Model, table: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_tokens, n_known, base_score, score`` for every row of ``docs``.
 
-    ``score`` is the automaton's log10 probability of the text and its end,
+    ``score`` is the model's log10 probability of the text and its end,
     ``base_score`` that of single words with 0.1 added to each count.  A null
     text is empty.  Repeated rows each get their row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        rank, arcs, after, failure, linked = _Ranks(m.words), m.arcs, m.after, m.failure, m.linked
-        counts = [n for _, n in m.words.values()]
-        unigram, base = list(map(m.unigram, counts)), list(map(m.base, counts))
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            out = []
-            for name, text in zip(*batch.columns):
-                words = tokens(text.as_py())
-                state, total, plain, rare = 0, 0.0, 0.0, []
-                for word in words:
-                    w = rank[word][0]
-                    if w < 0:
-                        rare.append(word_key(word))
-                    else:
-                        plain += base[w]
-                    if w < 0 or w >= linked:
-                        while state:
-                            step, state = failure[state]
-                            total += step
-                        if w >= 0:
-                            total += unigram[w]
-                        continue
-                    while state and (arc := arcs.get(state << _BITS | w)) is None:
-                        step, state = failure[state]
-                        total += step
-                    total += arc if state else unigram[w]
-                    state = after.get(state << _BITS | w, 0)
-                out.append((row, name.as_py(), len(words), len(words) - len(rare), plain, total, rare))
-                row += 1
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
-
-    names = ["row", "id", "n_tokens", "known", "base", "total", "rare"]
-    types = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.int64())]
-    schema = "row long, id long, n_tokens long, known long, base double, total double, rare array<long>"
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    local = stored(rows.mapInArrow(run, schema), "scored")
-
-    n = F.coalesce("n", F.lit(0))
-    seen = F.when(n > 0, n - model.discount).otherwise(model.discount * model.distinct)
-    rare = local.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"),
-        F.sum(F.log10((n + 0.1) / (model.total + 0.1 * (model.distinct + 1)))).alias("more_base"),
-        F.sum(F.log10(seen / model.total) if model.total else F.lit(0.0)).alias("more_total"),
-    )
-    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return local.drop("rare").join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", plus("known", "more_known").alias("n_known"),
-        plus("base", "more_base").alias("base_score"), plus("total", "more_total").alias("score"),
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 33
+        for i, block in enumerate(_blocks(batches, 1)):
+            yield from block.append_column("block", pa.array(np.full(len(block), first + i))).to_batches()
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _blocks(batches, 1):
+            blocks = part["block"].to_numpy()
+            for block in np.unique(blocks):
+                keys = np.unique(np.concatenate(grams(part["text"].filter(pa.array(blocks == block)).to_pylist())[0]))
+                yield pa.RecordBatch.from_pydict({"gram": keys, "block": np.full(len(keys), block)})
+
+    def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
+        found, lengths = grams(texts["text"].to_pylist())
+        seen, scores = token_scores(found, known, model)
+        base = np.log10((seen + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
+        sums = [np.add.reduceat(x, np.cumsum(lengths) - lengths) for x in ((seen > 0).astype(np.int64), base, scores)]
+        return pa.table([texts["id"], pa.array(lengths), *map(pa.array, sums)], names=[id_col, "n_tokens", "n_known", "base_score", "score"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    blocks = stored(rows.mapInArrow(divide, "id long, text string, block long"), "blocks")
+    known = blocks.mapInArrow(ask, "gram long, block long").join(table.hint("shuffle_hash"), "gram")
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        add_up, f"`{id_col}` long, n_tokens long, n_known long, base_score double, score double"
     )

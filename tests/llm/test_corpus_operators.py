@@ -204,20 +204,22 @@ def test_leaks_need_question_and_answer(spark):
 
 
 def test_probabilities_of_next_words_sum_to_one(spark):
-    texts = spark.createDataFrame([(" ".join(["a b c d", "a b e"][i % 2] + f" r{i}" for i in range(40)),)] * 3, "text string")
-    model, vocabulary = language_model.train(texts)
-    assert len(model.failure) > 3 and vocabulary.count() == model.distinct
-    seen = sorted(model.words.values())
-
-    def probability(state, rank, count):
-        total = 0.0
-        while state and (state << 14 | rank) not in model.arcs:
-            step, state = model.failure[state]
-            total += step
-        return 10 ** (total + (model.arcs[state << 14 | rank] if state else model.unigram(count)))
-
-    for state in range(len(model.failure)):
-        assert sum(probability(state, *w) for w in seen) + probability(state, 1 << 13, 0) == pytest.approx(1)
+    made = " ".join(["a b c d", "a b e"][i % 2] + f" r{i}" for i in range(40))
+    model, table = language_model.train(spark.createDataFrame([(made,)] * 3, "text string"))
+    known, nexts = table.toArrow(), [*sorted(set(made.split())), "", "unseen"]
+    assert model.distinct == len(nexts) - 1 and len(known) > 2 * model.distinct
+    for context in ("", "a", "a b", "b c", "r1 a", "c a", "d r38", "new", "new a"):
+        found, lengths = language_model.grams([f"{context} {word}" for word in nexts])
+        at = np.cumsum(lengths) - lengths + len(context.split())
+        assert sum(10 ** language_model.token_scores(found, known, model)[1][at]) == pytest.approx(1)
+
+
+def test_rare_word_pairs_count_however_large_the_corpus(spark):
+    texts = [(0, words(1, 60_000, 30_000) + " left right"), (1, words(2, 60_000, 30_000) + " left right")]
+    model, table = language_model.train(spark.createDataFrame(texts, "doc_id long, text string"))
+    asked = spark.createDataFrame([(0, "w1 left right"), (1, "w1 right left")], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score(asked, model, table).collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score) and got[0].score > got[1].score + 3
 
 
 def test_scores_of_odd_texts(docs, none):
