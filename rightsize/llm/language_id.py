@@ -195,6 +195,9 @@ class _Labeller:
 
     def _label(self, texts: list[list[str]]) -> Iterator[tuple[str, float, list[tuple[str, int]]]]:
         names, known = self.model.languages, self.known
+        if not names:
+            yield from ((UNKNOWN, 0.0, []) for _ in texts)
+            return
         lengths = np.array([len(words) for words in texts], np.int64)
         if new := list({w for words in texts for w in words if w not in known}):
             known.add(new)
@@ -247,7 +250,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no language."""
+    """``docs`` without the rows whose text has no language.
+
+    A model without languages can't tell, so all texts with a letter stay.
+    """
+    if not model.languages:
+        return docs.filter(F.col(f"`{text_col}`").cast("string").rlike(r"\p{L}"))
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

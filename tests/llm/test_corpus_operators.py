@@ -244,6 +244,13 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert [(s.lang, s.words) for s in got[3].spans] == [("xa", 40), ("xb", 30)] and got[3].score == pytest.approx(4 / 7)
 
 
+def test_texts_stay_when_no_document_names_its_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "語", None), (3, "12 !?", None), (4, None, None), (5, "", None)], "doc_id long, text string, lang string")
+    model = language_id.train(docs)
+    assert sorted(r.doc_id for r in language_id.drop_unidentified(docs, model).collect()) == [1, 2]
+    assert {(r.lang_pred, r.score, len(r.spans)) for r in language_id.identify(docs, model).collect()} == {("und", 0.0, 0)}
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # Invented contact data.
     made = [
