@@ -36,12 +36,27 @@ SCRIPT_STARTS = [
 ]
 _STARTS = [start for start, _ in SCRIPT_STARTS]
 _WORD = re.compile(r"[^\W\d_]+")
+LONGEST = 64  # letters of a word; longer runs without spaces are cut
+
+
+def _pieces() -> re.Pattern:
+    """Matches up to ``LONGEST`` characters of one script."""
+    ranges: dict[str, str] = defaultdict(str)
+    for (start, script), end in zip(SCRIPT_STARTS, [*_STARTS[1:], 0x110000]):
+        ranges[script] += f"\\U{start:08x}-\\U{end - 1:08x}"
+    return re.compile("|".join(f"[{r}]{{1,{LONGEST}}}" for r in ranges.values()))
+
+
+_PIECE = _pieces()
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case runs of letters."""
+    """Lower-case runs of letters, cut where the script changes and after every ``LONGEST`` letters."""
     words = _WORD.findall((text or "").lower())
-    return words if "".join(words).isalpha() else [w for w in words if any(map(str.isalpha, w))]
+    letters = "".join(words)
+    if not letters.isascii() or len(max(words, key=len, default="")) > LONGEST:
+        words = _PIECE.findall(" ".join(words))
+    return words if letters.isalpha() else [w for w in words if any(map(str.isalpha, w))]
 
 
 def script_of(word: str) -> str:
@@ -50,7 +65,7 @@ def script_of(word: str) -> str:
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed character n-grams (one to three characters, word ends marked) of words, and the word each is from."""
-    marked = [f"<{word[:64]}>" for word in words]  # a run without spaces shows its language early on
+    marked = [f"<{word}>" for word in words]
     codes = np.frombuffer("".join(marked).encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
     owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, marked), np.int64, len(words)))
     key, grams, owners = np.zeros(len(codes), np.uint64), [], []

@@ -251,6 +251,11 @@ def test_texts_stay_when_no_document_names_its_language(spark):
     assert {(r.lang_pred, r.score, len(r.spans)) for r in language_id.identify(docs, model).collect()} == {("und", 0.0, 0)}
 
 
+def test_runs_without_spaces_are_read_to_their_end():
+    assert language_id.words_of("Ünïted привет語" + "ab" * 70) == ["ünïted", "привет", "語", "ab" * 32, "ab" * 32, "ab" * 6]
+    assert language_id.words_of("x² ½ naïve") == ["x²", "naïve"]
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # Invented contact data.
     made = [
