@@ -96,7 +96,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
                 context = pa.nulls(len(gram), pa.int64()) if n == 0 else pa.array(found[n - 1][at[first] - 1])
                 yield pa.RecordBatch.from_arrays([pa.array(gram), context, pa.array(times)], ["gram", "context", "n"])
 
-    rows = texts.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, context long, n long")
+    rows = texts.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, context long, n long").repartition("gram")
     counts = rows.groupBy("gram").agg(F.first("context").alias("context"), F.sum("n").alias("n"))
     counts = stored(counts.filter((F.col("n") >= KEPT) | F.col("context").isNull()), "ngrams")
     once, twice = (F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))
