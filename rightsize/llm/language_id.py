@@ -48,13 +48,14 @@ def _pieces() -> re.Pattern:
 
 
 _PIECE = _pieces()
+_NOT_LATIN = re.compile("[^\0-\u024f]")
 
 
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters, cut where the script changes and after every ``LONGEST`` letters."""
     words = _WORD.findall((text or "").lower())
     letters = "".join(words)
-    if not letters.isascii() or len(max(words, key=len, default="")) > LONGEST:
+    if _NOT_LATIN.search(letters) or max(map(len, words), default=0) > LONGEST:
         words = _PIECE.findall(" ".join(words))
     return words if letters.isalpha() else [w for w in words if any(map(str.isalpha, w))]
 
