@@ -8,10 +8,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -44,6 +48,55 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_order(rows: DataFrame, *by: Column, amount: str | None = None) -> DataFrame:
+    """``rows`` written in the global order of ``by``, with ``place`` (from 0) and ``before``.
+
+    ``before`` is the sum of the long column ``amount`` over the rows ahead.
+    Each task numbers a range of rows; only the tasks' totals meet, one row per
+    task.  ``rows`` is read twice, so it should be a stored table.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, place, total = TaskContext.get().partitionId(), 0, 0
+        for batch in batches:
+            sizes = pc.fill_null(batch.column(amount), 0).to_numpy(zero_copy_only=False) if amount else np.zeros(batch.num_rows, np.int64)
+            ends = total + np.cumsum(sizes)
+            added = np.full(batch.num_rows, task), place + np.arange(batch.num_rows), ends - sizes, ends
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, added)], [*batch.schema.names, "task", "place", "before", "after"])
+            place, total = place + batch.num_rows, int(ends[-1]) if len(ends) else total
+
+    schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in ("task", "place", "before", "after"))])
+    local = stored(rows.repartitionByRange(*by).sortWithinPartitions(*by).mapInArrow(number, schema), "ordered")
+    ends = local.groupBy("task").agg(F.max("place") + 1, F.max("after")).orderBy("task").collect()
+    starts, at = [], (0, 0)
+    for task, n, total in ends:
+        starts.append((task, *at))
+        at = at[0] + n, at[1] + total
+    found = rows.sparkSession.createDataFrame(starts, "task long, first long, ahead long")
+    return local.join(F.broadcast(found), "task").select(
+        *rows.columns, (F.col("place") + F.col("first")).alias("place"), (F.col("before") + F.col("ahead")).alias("before")
+    )
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], text: int, size: int) -> Iterator[pa.Table]:
+    """Rows put together until their texts, in column ``text``, reach ``size`` characters."""
+    held, amount = [], 0
+    for batch in batches:
+        lengths = np.cumsum(np.nan_to_num(pc.utf8_length(batch.column(text)).to_numpy(zero_copy_only=False)))
+        at = 0
+        while at < batch.num_rows:
+            before = lengths[at - 1] if at else 0
+            end = min(batch.num_rows, int(np.searchsorted(lengths, before + size - amount)) + 1)
+            held.append(batch.slice(at, end - at))
+            amount += lengths[end - 1] - before
+            at = end
+            if amount >= size:
+                yield pa.Table.from_batches(held)
+                held, amount = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def write_files(
     df: DataFrame, folder: str, suffix: str, write: Callable[[BinaryIO, Iterator[pa.RecordBatch]], int]
 ) -> list[tuple[str, int]]:

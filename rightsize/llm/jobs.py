@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rightsize.llm import language_id, language_model
+from rightsize.llm.common import stored
+from rightsize.llm.curriculum import cycled_weights, training_order
 from rightsize.llm.decontamination import find_leaks
 from rightsize.llm.near_duplicates import near_duplicate_groups
 from rightsize.llm.packing import pack
 from rightsize.llm.repeated_passages import remove_repeated_passages
+from rightsize.llm.resampling import resample
 from rightsize.llm.surrogates import replace_personal_data
+from rightsize.llm.token_alignment import align_tokens, link_support
 from rightsize.llm.token_store import token_digest, write_token_files
 from rightsize.llm.vector_search import top_k
 from rightsize.llm.web_archive import read_archives, write_archives
@@ -99,3 +103,25 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def masked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents with surrogates in place of personal data and secrets."""
     return replace_personal_data(table(spark, tables_dir, "documents"), surrogate_key())
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How do the ids of two tokenizers correspond in each document, and how usual are its links?"""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    found = align_tokens(table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = stored(found.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "aligned")
+    return link_support(aligned, *files)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document does a training mix take whose sources weigh 5, 2 and 1 in turn?"""
+    docs = table(spark, tables_dir, "documents")
+    order = training_order(docs, cycled_weights(docs, [[5, 5], [2, 2], [1, 1]]), repeats=3)
+    return order.filter("pass = 0").select("doc_id", "size", "source_size", "target", "taken")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which twentieth of the documents resembles the benchmark, drawn by importance?"""
+    drawn = resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), percent=5, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rightsize.llm.common import stored
+from rightsize.llm.common import stored, text_blocks
 
 KEPT = 2  # least count of an n-gram of two or more words
 ORDER = 3
@@ -67,20 +67,6 @@ def grams(texts: Iterable[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
     return [f.view(np.int64) for f in found], lengths
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.Table]:
-    """Batches put together until their texts, in column ``text``, reach the size of a block."""
-    held, size = [], 0
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            held.append(batch.slice(at, 500))
-            size += sum(len(t) for t in held[-1].column(text).to_pylist() if t)
-            if size > BLOCK:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     """The model, and the table ``gram, n, rest`` of all words and of the longer n-grams kept.
 
@@ -88,7 +74,7 @@ def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, 0):
+        for block in text_blocks(batches, 0, BLOCK):
             found, _ = grams(block.column(0).to_pylist())
             for n, keys in enumerate(found):
                 at = np.arange(len(keys)) if n == 0 else np.flatnonzero(keys != found[n - 1])
@@ -139,11 +125,11 @@ def score(docs: DataFrame, model: Model, table: DataFrame, id_col: str = "doc_id
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
-        for i, block in enumerate(_blocks(batches, 1)):
+        for i, block in enumerate(text_blocks(batches, 1, BLOCK)):
             yield from block.append_column("block", pa.array(np.full(len(block), first + i))).to_batches()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _blocks(batches, 1):
+        for part in text_blocks(batches, 1, BLOCK):
             blocks = part["block"].to_numpy()
             for block in np.unique(blocks):
                 keys = np.unique(np.concatenate(grams(part["text"].filter(pa.array(blocks == block)).to_pylist())[0]))
