@@ -12,6 +12,7 @@ counts per link are arrays of that fixed length, however large the corpus.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain, compress
@@ -25,8 +26,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rightsize.llm.common import text_blocks
 from rightsize.llm.tokenizer import encoder
 
-BLOCK = 4_000_000  # characters aligned at once
-KNOWN_WINDOWS = 500_000  # memory bound of the remembered windows, without effect on results
+BLOCK = 1_000_000  # characters aligned at once
+KNOWN_WINDOWS = 100_000  # memory bound of the remembered windows, without effect on results
 LONG_WINDOW = 400  # bytes of ids from which a window is not worth remembering
 
 
@@ -91,22 +92,24 @@ class Aligner(dict):
         self.places = possible_links(*self.tokens)
         self.arrays = [pa.array(t, pa.binary()) for t in self.tokens]
         self.lengths = [list(map(len, t)) for t in self.tokens]
+        self.names = [list(map(str, range(len(t)))) for t in self.tokens]
         self.widths = [np.array(t) for t in self.lengths]
 
     def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, int, bytes]:
-        first, second = (np.frombuffer(side, "<u4").tolist() for side in window)
-        lengths, others = self.lengths
-        groups, slots, start, at, ahead = [], [], (0, 0), 0, 0
-        for j, right in enumerate(second):
+        first, second = (memoryview(side).cast("I").tolist() for side in window)
+        (lengths, others), (names, other_names), places = self.lengths, self.names, self.places
+        groups, links, start, also, at, ahead = [], [], 0, 0, 0, 0
+        for j, right in enumerate(second, 1):
             ahead -= others[right]
             while ahead < 0:
                 ahead += lengths[first[at]]
                 at += 1
             if not ahead:
-                groups.append(f"{','.join(map(str, first[start[0] : at]))}|{','.join(map(str, second[start[1] : j + 1]))}")
-                slots.append(self.places[first[at - 1], right])
-                start = at, j + 1
-        found = ";".join(groups), len(slots), np.array(slots, "<u4").tobytes()
+                left = names[first[start]] if at == start + 1 else ",".join([names[i] for i in first[start:at]])
+                groups.append(f"{left}|{other_names[right] if j == also + 1 else ','.join([other_names[i] for i in second[also:j]])}")
+                links.append(places[first[at - 1], right])
+                start, also = at, j
+        found = ";".join(groups), len(links), array("I", links).tobytes()
         if sum(map(len, window)) < LONG_WINDOW:
             if len(self) >= KNOWN_WINDOWS:
                 self.clear()
