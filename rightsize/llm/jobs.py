@@ -68,13 +68,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document's text to a language model of the other documents?"""
-    docs = table(spark, tables_dir, "documents")
-    model, vocabulary = language_model.train(docs.filter(~held_out(10)))
-    scored = language_model.score(docs, model, vocabulary)
-    return scored.select(
-        "doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
-    )
+    scored = language_model.score_texts(table(spark, tables_dir, "documents"), ~held_out(10))
+    return scored.withColumn("held_out", held_out(10))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

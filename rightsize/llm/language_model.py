@@ -1,31 +1,40 @@
-"""Scoring of text by a smoothed n-gram model with backoff.
-
-Every n-gram seen at least twice is kept, in a table that grows with the corpus.
-A word's probability behind a context is its discounted share there, plus the
-probability left over times that behind the next shorter context.  Texts are
-scored in blocks, and a join brings each block the n-grams that it holds; no
-task or broadcast ever needs the whole model.
+"""Scoring of text by a weighted backoff automaton over word n-grams.
+
+A state is a history that occurs in the training texts; an arc reads a word
+behind it, and a failure arc leads to the next shorter history at the price of
+the probability that its longer one leaves to other words.  A text is read from
+left to right once, carrying the state and adding up log-probabilities.
+
+Probabilities are smoothed by a Dirichlet prior: a word's count behind a history
+is joined by ``PRIOR`` further words, dealt out as the next shorter history
+expects.  All n-grams count, also those seen once.  Texts are kept in blocks.
+Each block asks for the counts of its own n-grams and gets the part of the
+automaton that its texts can reach, so no task ever holds the whole model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import chain
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+import zstandard
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rightsize.llm.common import stored, text_blocks
+from rightsize.llm.common import new_folder, read_files, stored, text_blocks, write_files
 
-KEPT = 2  # least count of an n-gram of two or more words
 ORDER = 3
-BLOCK = 8_000_000  # characters counted or scored at once
+PRIOR = 3.0  # words that the prior adds to every history
+BLOCK = 4_000_000  # characters scored together
+BLOCKS_PER_SHARD = 4  # n-grams of that many blocks are counted in one task
 END = b""
+ROOT = 0  # the n-gram without words
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -33,16 +42,7 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-@dataclass
-class Model:
-    """What scores need besides the table of n-grams."""
-
-    total: int  # training tokens
-    distinct: int
-    discount: float
-
-
-class _Keys(dict):
+class _Hashes(dict):
     """64-bit hashes that stand for words."""
 
     def __missing__(self, word: bytes) -> int:
@@ -50,101 +50,154 @@ class _Keys(dict):
         return key
 
 
-def grams(texts: Iterable[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Keys of the n-grams that end at each token, by order, and each text's number of tokens.
+def grams(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams in ascending order, those that end at each token by length, and tokens per text.
 
-    Where a text has too few tokens before, the key is that of the longest n-gram there is.
+    An n-gram is a hash whose last two bits tell its length.  Where a text has
+    too few tokens before, it is ``ROOT``, the first of the distinct ones.
     """
     words = [tokens(text) for text in texts]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    keys = np.fromiter(map(_Keys().__getitem__, chain.from_iterable(words)), np.uint64, int(lengths.sum()))
-    place = np.arange(len(keys)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    found = [keys]
-    for n in range(1, ORDER):
-        key = np.roll(found[-1], 1) * np.uint64(0x9E3779B97F4A7C15) + keys
-        key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        found.append(np.where(place >= n, key ^ key >> np.uint64(32), found[-1]))
-    return [f.view(np.int64) for f in found], lengths
+    word = np.fromiter(map(_Hashes().__getitem__, chain.from_iterable(words)), np.uint64, int(lengths.sum()))
+    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    run, found = word, []
+    for n in range(1, ORDER + 1):
+        if n > 1:
+            run = np.roll(run, 1) * np.uint64(0x9E3779B97F4A7C15) + word
+            run = (run ^ run >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            run ^= run >> np.uint64(32)
+        found.append(np.where(place >= n - 1, run >> np.uint64(10) << np.uint64(2) | np.uint64(n), np.uint64(ROOT)))
+    distinct, at = np.unique(np.concatenate(found), return_inverse=True)
+    return distinct, at.reshape(ORDER, -1), lengths
+
 
+def squeeze(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed byte by byte of equal weight."""
+    return zstandard.ZstdCompressor(level=1).compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
-def train(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
-    """The model, and the table ``gram, n, rest`` of all words and of the longer n-grams kept.
 
-    ``rest`` is the probability that the words seen behind an n-gram leave to others.
+def expand(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
+
+
+class Automaton:
+    """The part of the model that a block of texts can reach.
+
+    ``at`` holds the n-grams that end at each token (see :func:`grams`),
+    ``counts`` how often each distinct one occurs in the training texts.
+    States and arcs are numbered like the n-grams.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 0, BLOCK):
-            found, _ = grams(block.column(0).to_pylist())
-            for n, keys in enumerate(found):
-                at = np.arange(len(keys)) if n == 0 else np.flatnonzero(keys != found[n - 1])
-                gram, first, times = np.unique(keys[at], return_index=True, return_counts=True)
-                context = pa.nulls(len(gram), pa.int64()) if n == 0 else pa.array(found[n - 1][at[first] - 1])
-                yield pa.RecordBatch.from_arrays([pa.array(gram), context, pa.array(times)], ["gram", "context", "n"])
-
-    rows = texts.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, context long, n long").repartition("gram")
-    counts = rows.groupBy("gram").agg(F.first("context").alias("context"), F.sum("n").alias("n"))
-    counts = stored(counts.filter((F.col("n") >= KEPT) | F.col("context").isNull()), "ngrams")
-    once, twice = (F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))
-    total, distinct, ones, twos = counts.filter("context is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), once, twice).first()
-    model = Model(total, distinct, min(0.9, max(0.1, ones / max(1, ones + 2 * twos))))
-    followed = counts.filter("context is not null").groupBy(F.col("context").alias("gram")).agg((F.sum("n") - model.discount * F.count("*")).alias("used"))
-    rest = 1 - F.coalesce("used", F.lit(0.0)) / F.col("n")
-    return model, stored(counts.join(followed, "gram", "left").select("gram", "n", rest.alias("rest")), "model")
-
-
-def token_scores(found: list[np.ndarray], known: pa.Table, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Count and log10 probability of each token, given the rows ``gram, n, rest`` of the :func:`grams` found."""
-    order = np.argsort(known["gram"].to_numpy())
-    gram, n, rest = (np.append(known[c].to_numpy()[order], end) for c, end in (("gram", 0), ("n", 0), ("rest", 1.0)))
-
-    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(gram[:-1], keys)
-        at = np.where(gram[at] == keys, at, len(order))
-        return n[at], rest[at]
-
-    counts, left = look_up(found[0])
-    seen, total = counts, max(1, model.total)
-    chance = np.where(seen > 0, seen - model.discount, model.discount * model.distinct) / total if model.total else np.ones(len(seen))
-    for shorter, keys in zip(found, found[1:]):
-        longer, more = look_up(keys)
-        before, share = np.roll(counts, 1), np.roll(left, 1)
-        behind = np.where(longer > 0, longer - model.discount, 0) / np.maximum(before, 1) + share * chance
-        chance = np.where(keys != shorter, behind, chance)
-        counts, left = longer, more
-    return seen, np.log10(chance)
-
-
-def score(docs: DataFrame, model: Model, table: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, n_tokens, n_known, base_score, score`` for every row of ``docs``.
-
-    ``score`` is the model's log10 probability of the text and its end,
-    ``base_score`` that of single words with 0.1 added to each count.  A null
-    text is empty.  Repeated rows each get their row.
+    def __init__(self, at: np.ndarray, counts: np.ndarray, total: int, distinct: int) -> None:
+        size = len(counts)
+        self.size, self.arcs = size, {}
+        unseen = PRIOR / (distinct + 1)
+        chance, back, fail, target = np.full(size, unseen / (total + PRIOR)), np.zeros(size), np.zeros(size, np.int64), np.arange(size)
+        self.unknown = float(np.log10(chance[ROOT]))
+        for n, ends in enumerate(at):
+            ngram, first = np.unique(ends, return_index=True)
+            if n:
+                ngram, first = ngram[1:], first[1:]  # without ROOT, which any text's first token has
+            history = at[n - 1][first - 1] if n else np.zeros(len(first), np.int64)
+            shorter = at[n - 1][first] if n else history
+            seen, before = counts[ngram], counts[history] if n else total
+            chance[ngram] = (seen + (PRIOR * chance[shorter] if n else unseen)) / (before + PRIOR)
+            back[ngram], fail[ngram] = np.log10(PRIOR / (seen + PRIOR)), shorter
+            if n == ORDER - 1:
+                target[ngram] = shorter  # histories are one word shorter than the longest n-grams
+            known = seen > 0
+            self.arcs.update(zip((history[known] * size + at[0][first[known]]).tolist(), ngram[known].tolist()))
+        self.weight, self.back, self.fail, self.target = np.log10(chance).tolist(), back.tolist(), fail.tolist(), target.tolist()
+
+    def read(self, words: list[int]) -> float:
+        """The log10 probability of a text, given as its words' n-gram numbers."""
+        arc_from, size, weight, back, fail, target = self.arcs.get, self.size, self.weight, self.back, self.fail, self.target
+        state, total = ROOT, 0.0
+        for word in words:
+            arc = arc_from(state * size + word)
+            while arc is None and state != ROOT:
+                total += back[state]
+                state = fail[state]
+                arc = arc_from(state * size + word)
+            if arc is None:
+                total += self.unknown
+            else:
+                total += weight[arc]
+                state = target[arc]
+        return total
+
+
+def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
+
+    The model learns from the rows where ``learned`` is true.  ``score`` is its
+    log10 probability of the text and its end, ``base_score`` that of single
+    words with 0.1 added to each count.  A null text is empty.  Repeated rows
+    each count and get their row.
     """
 
-    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 33
-        for i, block in enumerate(text_blocks(batches, 1, BLOCK)):
-            yield from block.append_column("block", pa.array(np.full(len(block), first + i))).to_batches()
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_blocks(batches, 1, BLOCK):
-            blocks = part["block"].to_numpy()
-            for block in np.unique(blocks):
-                keys = np.unique(np.concatenate(grams(part["text"].filter(pa.array(blocks == block)).to_pylist())[0]))
-                yield pa.RecordBatch.from_pydict({"gram": keys, "block": np.full(len(keys), block)})
-
-    def add_up(texts: pa.Table, known: pa.Table) -> pa.Table:
-        found, lengths = grams(texts["text"].to_pylist())
-        seen, scores = token_scores(found, known, model)
-        base = np.log10((seen + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
-        sums = [np.add.reduceat(x, np.cumsum(lengths) - lengths) for x in ((seen > 0).astype(np.int64), base, scores)]
-        return pa.table([texts["id"], pa.array(lengths), *map(pa.array, sums)], names=[id_col, "n_tokens", "n_known", "base_score", "score"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    blocks = stored(rows.mapInArrow(divide, "id long, text string, block long"), "blocks")
-    known = blocks.mapInArrow(ask, "gram long, block long").join(table.hint("shuffle_hash"), "gram")
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        add_up, f"`{id_col}` long, n_tokens long, n_known long, base_score double, score double"
+    def write(out: BinaryIO, batches: Iterator[pa.RecordBatch]) -> int:
+        writer, n = None, 0
+        for n, block in enumerate(text_blocks(batches, 1, BLOCK), 1):
+            writer = writer or pq.ParquetWriter(out, block.schema, compression="zstd")
+            writer.write_table(block, row_group_size=len(block))
+        if writer:
+            writer.close()
+        return n
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
+    files = [(path, n) for path, n in write_files(rows, new_folder(docs.sparkSession, "blocks"), ".parquet", write) if n]
+    shards = -(-sum(n for _, n in files) // BLOCKS_PER_SHARD)
+
+    def ask(stream: BinaryIO, path: str, blocks: int) -> Iterator[pa.RecordBatch]:
+        texts = pq.ParquetFile(stream)
+        edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
+        for block in range(blocks):
+            part = texts.read_row_group(block)
+            distinct, at, lengths = grams(part["text"].to_pylist())
+            own = np.repeat(part["learned"].to_numpy().astype(np.float64), lengths)
+            counts = np.bincount(at.ravel(), np.tile(own, ORDER), len(distinct)).astype(np.uint64)
+            cuts = np.searchsorted(distinct, edges)
+            packed = [(squeeze(np.diff(k, prepend=np.uint64(0))), squeeze(n)) for k, n in zip(np.split(distinct, cuts), np.split(counts, cuts))]
+            keys, numbers = zip(*packed)
+            yield pa.RecordBatch.from_pydict(
+                {"path": [path] * shards, "block": [block] * shards, "shard": range(shards), "ngrams": keys, "counts": numbers}
+            )
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        ngrams = [np.cumsum(expand(k), dtype=np.uint64) for k in asked["ngrams"].to_pylist()]
+        counts = np.concatenate([expand(n) for n in asked["counts"].to_pylist()])
+        distinct, at = np.unique(np.concatenate(ngrams), return_inverse=True)
+        totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
+        words = totals[distinct & np.uint64(3) == 1]
+        answers = [squeeze(totals[part]) for part in np.split(at, np.cumsum([len(k) for k in ngrams])[:-1])]
+        first = np.arange(len(answers)) == 0
+        return asked.drop(["ngrams", "counts"]).append_column("counts", pa.array(answers)).append_column(
+            "total", pa.array(words.sum() * first)
+        ).append_column("distinct", pa.array((words > 0).sum() * first))
+
+    asked = read_files(docs.sparkSession, files, "path string, block long, shard long, ngrams binary, counts binary", ask)
+    answers = stored(
+        asked.groupBy("shard").applyInArrow(add_up, "path string, block long, shard long, counts binary, total long, distinct long"), "counts"
+    )
+    total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+
+    def score(answered: pa.Table) -> pa.Table:
+        source, name = FileSystem.from_uri(answered["path"][0].as_py())
+        with source.open_input_file(name) as stream:
+            part = pq.ParquetFile(stream).read_row_group(answered["block"][0].as_py(), columns=["id", "text"])
+        _, at, lengths = grams(part["text"].to_pylist())
+        counts = np.concatenate([expand(n) for n in answered.sort_by("shard")["counts"].to_pylist()]).astype(np.int64)
+        automaton, ends = Automaton(at, counts, total, distinct), np.cumsum(lengths)
+        seen, words = counts[at[0]], at[0].tolist()
+        scores = [automaton.read(words[end - n : end]) for n, end in zip(lengths.tolist(), ends.tolist())]
+        base = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))
+        known, base = (np.add.reduceat(x, ends - lengths) for x in ((seen > 0).astype(np.int64), base))
+        columns = part["id"], lengths, known, np.full(len(lengths), total), base, scores
+        return pa.table(list(map(pa.array, columns[1:])), names=names[1:]).add_column(0, id_col, columns[0])
+
+    names = [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return answers.drop("total", "distinct").groupBy("path", "block").applyInArrow(
+        score, f"`{id_col}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -203,31 +204,63 @@ def test_leaks_need_question_and_answer(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items, answer_col="answer").collect()) == [2, 4, 5, 6]
 
 
-def test_probabilities_of_next_words_sum_to_one(spark):
-    made = " ".join(["a b c d", "a b e"][i % 2] + f" r{i}" for i in range(40))
-    model, table = language_model.train(spark.createDataFrame([(made,)] * 3, "text string"))
-    known, nexts = table.toArrow(), [*sorted(set(made.split())), "", "unseen"]
-    assert model.distinct == len(nexts) - 1 and len(known) > 2 * model.distinct
-    for context in ("", "a", "a b", "b c", "r1 a", "c a", "d r38", "new", "new a"):
-        found, lengths = language_model.grams([f"{context} {word}" for word in nexts])
-        at = np.cumsum(lengths) - lengths + len(context.split())
-        assert sum(10 ** language_model.token_scores(found, known, model)[1][at]) == pytest.approx(1)
+class PlainModel:
+    """Word probabilities straight from counts in dictionaries."""
+
+    def __init__(self, texts):
+        self.counts = Counter()
+        for text in texts:
+            found = self.tokens(text)
+            self.counts.update(tuple(found[i : i + n]) for n in (1, 2, 3) for i in range(len(found) - n + 1))
+        self.words = {g[0]: n for g, n in self.counts.items() if len(g) == 1}
+        self.total = sum(self.words.values())
+
+    @staticmethod
+    def tokens(text):
+        return [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")] + ["</s>"]
+
+    def chance(self, history, word):
+        prior = language_model.PRIOR
+        if history is None:
+            return 1 / (len(self.words) + 1)
+        shorter = self.chance(history[1:] if history else None, word)
+        return (self.counts[(*history, word)] + prior * shorter) / ((self.counts[history] if history else self.total) + prior)
+
+    def score(self, text):
+        found = self.tokens(text)
+        return sum(np.log10(self.chance(tuple(found[max(0, i - 2) : i]), w)) for i, w in enumerate(found))
+
+    def base(self, text):
+        return sum(np.log10((self.words.get(w, 0) + 0.1) / (self.total + 0.1 * (len(self.words) + 1))) for w in self.tokens(text))
+
+
+def test_scores_equal_a_plain_model(docs, rows, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCKS_PER_SHARD", 1)
+    rows = [r for r in rows if r[0] != 5]
+    plain = PlainModel([r[1] for r in rows if r[0] is not None and r[0] % 3])
+    for history in ((), ("w1",), ("w1", "w2"), ("two", "words"), ("one",), ("unseen", "one")):
+        assert sum(plain.chance(history, w) for w in [*plain.words, "unseen"]) == pytest.approx(1)
+    got = language_model.score_texts(docs.filter("doc_id is null or doc_id != 5").repartition(3), F.col("doc_id") % 3 != 0).collect()
+    want = [(r[0], len(plain.tokens(r[1])), sum(w in plain.words for w in plain.tokens(r[1])), plain.total, plain.base(r[1]), plain.score(r[1])) for r in rows]
+
+    def order(row):
+        return row[0] is None, row[0] or 0, row[1], row[4]
+
+    for a, b in zip(sorted(got, key=order), sorted(want, key=order), strict=True):
+        assert tuple(a[:4]) == b[:4] and tuple(a[4:]) == pytest.approx(b[4:])
 
 
 def test_rare_word_pairs_count_however_large_the_corpus(spark):
-    texts = [(0, words(1, 60_000, 30_000) + " left right"), (1, words(2, 60_000, 30_000) + " left right")]
-    model, table = language_model.train(spark.createDataFrame(texts, "doc_id long, text string"))
-    asked = spark.createDataFrame([(0, "w1 left right"), (1, "w1 right left")], "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.score(asked, model, table).collect()}
-    assert got[0].base_score == pytest.approx(got[1].base_score) and got[0].score > got[1].score + 3
-
-
-def test_scores_of_odd_texts(docs, none):
-    model, vocabulary = language_model.train(docs)
-    got = language_model.score(docs, model, vocabulary)
-    assert got.count() == docs.count() and got.filter("n_known < n_tokens or score >= 0 or isnan(score)").count() == 0
-    model, vocabulary = language_model.train(none)
-    assert language_model.score(docs, model, vocabulary).filter("score != 0 or n_known != 0").count() == 0
+    texts = [(i, words(i, 60_000, 30_000) + " left right") for i in (0, 1)] + [(2, "w1 left right"), (3, "w1 right left")]
+    scored = language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 2)
+    got = {r.doc_id: r for r in scored.collect()}
+    assert got[2].base_score == pytest.approx(got[3].base_score) and got[2].score > got[3].score + 3
+
+
+def test_scores_without_training_or_texts(docs, none):
+    assert language_model.score_texts(none, F.lit(True)).collect() == []
+    untrained = language_model.score_texts(docs, F.lit(False))
+    assert untrained.count() == docs.count() and untrained.filter("n_known != 0 or train_tokens != 0 or isnan(score)").count() == 0
 
 
 def test_languages_of_held_out_and_mixed_texts(spark):
