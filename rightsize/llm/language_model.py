@@ -31,8 +31,8 @@ from rightsize.llm.common import new_folder, read_files, stored, text_blocks, wr
 
 ORDER = 3
 PRIOR = 3.0  # words that the prior adds to every history
-BLOCK = 4_000_000  # characters scored together
-BLOCKS_PER_SHARD = 4  # n-grams of that many blocks are counted in one task
+BLOCK = 2_000_000  # characters scored together
+BLOCKS_PER_SHARD = 6  # n-grams of that many blocks are counted in one task
 END = b""
 ROOT = 0  # the n-gram without words
 

@@ -28,6 +28,7 @@ from rightsize.llm.tokenizer import encoder
 
 BLOCK = 1_000_000  # characters aligned at once
 KNOWN_WINDOWS = 100_000  # memory bound of the remembered windows, without effect on results
+FORGET = 30  # windows met in vain, for each remembered one, until all are forgotten
 LONG_WINDOW = 400  # bytes of ids from which a window is not worth remembering
 
 
@@ -86,6 +87,7 @@ class Aligner(dict):
         import sentencepiece
 
         super().__init__()
+        self.unknown = 0
         self.encode = encoder(first_path).encode
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=second_path)
         self.tokens = byte_level_tokens(first_path), piece_tokens(self.pieces)
@@ -110,9 +112,11 @@ class Aligner(dict):
                 links.append(places[first[at - 1], right])
                 start, also = at, j
         found = ";".join(groups), len(links), array("I", links).tobytes()
-        if sum(map(len, window)) < LONG_WINDOW:
-            if len(self) >= KNOWN_WINDOWS:
-                self.clear()
+        self.unknown += 1
+        if self.unknown > FORGET * KNOWN_WINDOWS:  # other texts than before
+            self.unknown = 0
+            self.clear()
+        if len(self) < KNOWN_WINDOWS and sum(map(len, window)) < LONG_WINDOW:
             self[window] = found
         return found
 
