@@ -8,7 +8,7 @@ fitted values (medians, clip bounds) enter the plan as literals.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,13 @@ class FeatureState:
     clusters: list[int] = field(default_factory=lambda: list(CLUSTERS))
     feature_rows: int | None = None
     time_unit: str = "us"
+    feature_columns: list[str] = field(default_factory=lambda: list(FEATURE_COLUMNS))
+
+    def with_new_levels(self) -> "FeatureState":
+        """This state with an indicator, behind the others, for every fitted
+        event and cluster that the standard layout lacks."""
+        new = [c for c in self.event_columns + self.cluster_columns if c not in self.feature_columns]
+        return replace(self, feature_columns=[*self.feature_columns, *new])
 
     @property
     def event_columns(self) -> list[str]:
@@ -56,10 +63,10 @@ class FeatureState:
     def manifest_row(self) -> dict:
         return {
             "time_unit": self.time_unit,
-            "feature_columns": list(FEATURE_COLUMNS),
+            "feature_columns": self.feature_columns,
             "event_columns": self.event_columns,
             "cluster_columns": self.cluster_columns,
-            "n_features": len(FEATURE_COLUMNS),
+            "n_features": len(self.feature_columns),
             "cpu_clip_upper": self.cpu_clip_upper,
             "mem_clip_upper": self.mem_clip_upper,
             "cpi_median_fill": self.cpi_median_fill,
@@ -134,6 +141,7 @@ def state_from_manifest(manifest_row) -> FeatureState:
         clusters=cl,
         feature_rows=d.get("feature_rows", d.get("train_rows")),
         time_unit=d.get("time_unit") or "us",
+        feature_columns=list(d["feature_columns"]),
     )
 
 
@@ -172,8 +180,8 @@ def feature_exprs(
     mapi: Column | None = None,
     null_time_as_epoch: bool = False,
 ) -> list[Column]:
-    """The 42 features (doubles, manifest order) of a frame holding the plain
-    numeric columns under their feature names.
+    """The features (doubles, in the order of ``state``) of a frame holding the
+    plain numeric columns under their feature names.
 
     ``start``/``end`` are epoch values in ``state.time_unit``; ``duration`` (in
     seconds) replaces ``end - start`` when given; ``calendar`` replaces the
@@ -212,11 +220,11 @@ def feature_exprs(
     for k, v in calendar.items():
         values[k] = dbl(v)
     values["job_duration_sec"] = dbl(duration)
-    for e in EVENTS:
+    for e in dict.fromkeys([*EVENTS, *state.events]):
         values[f"event_{e}"] = F.coalesce((event == F.lit(e)).cast("double"), F.lit(0.0))
-    for c in CLUSTERS:
+    for c in dict.fromkeys([*CLUSTERS, *state.clusters]):
         values[f"cluster_{c}"] = F.coalesce((cluster == F.lit(c)).cast("double"), F.lit(0.0))
-    return [values[name].alias(name) for name in FEATURE_COLUMNS]
+    return [values[name].alias(name) for name in state.feature_columns]
 
 
 def feature_matrix(typed: DataFrame, state: FeatureState) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -68,6 +69,15 @@ def training_data(spark: SparkSession, tables_dir: str) -> TrainingData:
     settings = repr((__version__, models.ForestParams(), models.BoostingParams(), RIDGE_ALPHAS, FOLDS, TEST_SHARE, SEED))
     run = f"{data_key(spark, tables_dir)}-{hashlib.sha1(settings.encode()).hexdigest()[:8]}"
     root = job_dir(spark, "training", run)
+    return write_training_data(spark, lambda: trace(spark, tables_dir), root)
+
+
+def write_training_data(spark: SparkSession, typed: Callable[[], DataFrame], root: str, new_levels: bool = False) -> TrainingData:
+    """The feature table of a typed trace under ``root``, unless it is there.
+
+    ``new_levels`` gives events and clusters outside the standard layout their
+    own indicators.
+    """
     tpath = os.path.join(root, "features")
     spath = os.path.join(root, "feature_state.json")
     if not (storage.path_exists(spark, os.path.join(tpath, "_SUCCESS")) and storage.path_exists(spark, spath)):
@@ -75,9 +85,11 @@ def training_data(spark: SparkSession, tables_dir: str) -> TrainingData:
         # partitioned by cluster and day) and every later pass reads only the
         # columns it needs from it.
         typed_path = os.path.join(root, "typed_trace")
-        storage.write_typed_trace(trace(spark, tables_dir), typed_path)
+        storage.write_typed_trace(typed(), typed_path)
         t = storage.read_typed_trace(spark, typed_path)
         st = fit_feature_state(t)
+        if new_levels:
+            st = st.with_new_levels()
         fm = features.feature_matrix(t, st).withColumns({
             "split": clean.split_column(F.col("row_id"), TEST_SHARE, SEED),
             "fold": clean.fold_column(F.col("row_id"), FOLDS, SEED),
@@ -97,7 +109,7 @@ def standardized_gram(df: DataFrame, scaler: Scaler, group=None) -> dict[int, li
     """Gram sums of the standardised features and both targets, per group."""
     z = df.select(*[F.col(c) for c in ("row_id", "fold") if c in df.columns],
                   *scaler.exprs(), *[F.col(c) for c in TARGETS.values()])
-    return linear.gram_sums(z, FEATURE_COLUMNS, list(TARGETS.values()),
+    return linear.gram_sums(z, scaler.columns, list(TARGETS.values()),
                             group if group is not None else None)
 
 
@@ -143,7 +155,7 @@ def predictor_frame(spark: SparkSession, scaler: Scaler, fitted: dict[str, tuple
     rows = []
     for t, (b, w) in fitted.items():
         rows.append((t, -1, "intercept", 0.0, 1.0, float(b)))
-        for i, c in enumerate(FEATURE_COLUMNS):
+        for i, c in enumerate(scaler.columns):
             rows.append((t, i, c, float(scaler.means[i]), float(scaler.scales[i]), float(w[i])))
     return spark.createDataFrame(rows, "target string, position int, feature string, centre double, scale double, weight double")
 
@@ -305,8 +317,8 @@ class Bundle:
         return {
             "version": __version__, "time_unit": self.state.time_unit,
             "target_cpu": TARGETS["cpu"], "target_memory": TARGETS["memory"],
-            "feature_columns": list(FEATURE_COLUMNS), "event_columns": self.state.event_columns,
-            "cluster_columns": self.state.cluster_columns, "n_features": len(FEATURE_COLUMNS),
+            "feature_columns": self.state.feature_columns, "event_columns": self.state.event_columns,
+            "cluster_columns": self.state.cluster_columns, "n_features": len(self.state.feature_columns),
             "cpu_clip_upper": self.state.cpu_clip_upper, "mem_clip_upper": self.state.mem_clip_upper,
             "cpi_median_fill": self.state.cpi_median_fill, "mapi_median_fill": self.state.mapi_median_fill,
             "best_cpu_model_file": f"cpu_{best['cpu']['model']}",
@@ -320,12 +332,12 @@ class Bundle:
         for t, (b, w) in self.ridge.items():
             intercepts[t] = float(b)
             terms[t] = [(c, self.scaler.means[i], self.scaler.scales[i], float(w[i]))
-                        for i, c in enumerate(FEATURE_COLUMNS)]
+                        for i, c in enumerate(self.scaler.columns)]
         return scoring.LinearPredictor(intercepts, terms)
 
     def predict(self, feats: DataFrame, key: str) -> DataFrame:
         """Unclamped predictions of the best model per target."""
-        vec = models.assemble(feats)
+        vec = models.assemble(feats, self.scaler.columns)
         preds = {}
         for t in TARGET_ORDER:
             name = self.best[t]
@@ -340,13 +352,7 @@ class Bundle:
         feats = scoring.epoch_request_features(requests, self.state, key)
         raw = self.predict(feats, key)
         hi = scoring.bounds(self.state)
-        # Rounding a value at the clip bound to six places can step past the
-        # bound, so the rounded value is clamped once more.
-        return raw.select(
-            key,
-            scoring.clamp(F.bround(scoring.clamp(F.col("raw_cpu"), hi["cpu"]), 6), hi["cpu"]).alias("cpu"),
-            scoring.clamp(F.bround(scoring.clamp(F.col("raw_memory"), hi["memory"]), 6), hi["memory"]).alias("memory"),
-        )
+        return raw.select(key, *(F.bround(scoring.clamp(F.col(f"raw_{t}"), hi[t]), 6).alias(t) for t in TARGET_ORDER))
 
     # -- persistence
 
@@ -372,13 +378,13 @@ class Bundle:
     def load(spark: SparkSession, path: str) -> "Bundle":
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
         sc = spark.read.parquet(os.path.join(path, "scaler")).collect()
-        order = {c: i for i, c in enumerate(FEATURE_COLUMNS)}
+        order = {c: i for i, c in enumerate(FeatureState(**meta["state"]).feature_columns)}
         sc = sorted(sc, key=lambda r: order[r["feature"]])
         scaler = Scaler([r["feature"] for r in sc], [r["centre"] for r in sc], [r["scale"] for r in sc],
                         [r["constant"] for r in sc])
         ridge = {}
         for r in spark.read.parquet(os.path.join(path, "ridge")).collect():
-            b, w = ridge.setdefault(r["target"], [0.0, [0.0] * len(FEATURE_COLUMNS)])
+            b, w = ridge.setdefault(r["target"], [0.0, [0.0] * len(order)])
             if r["position"] < 0:
                 ridge[r["target"]][0] = r["weight"]
             else:
@@ -406,13 +412,13 @@ def train_bundle(spark: SparkSession, td: TrainingData) -> Bundle:
     """Fit forest, ridge (penalty by five-fold search) and boosted trees per
     target; evaluate unclamped test predictions; keep them with row_id."""
     ensure_checkpoint_dir(spark)
-    data = models.assemble(td.table)
+    data = models.assemble(td.table, td.state.feature_columns)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     counts = {r["split"]: r["count"] for r in td.table.groupBy("split").count().collect()}
     n_train, n_test = int(counts.get("train", 0)), int(counts.get("test", 0))
 
-    scaler = fit_scaler(td.table.where(F.col("split") == "train"))
+    scaler = fit_scaler(td.table.where(F.col("split") == "train"), td.state.feature_columns)
     grams = standardized_gram(td.table.where(F.col("split") == "train"), scaler, F.col("fold"))
     grid = ridge_grid(grams)
     alphas = {r["target"]: r["alpha"] for r in grid if r["chosen"]}
@@ -480,9 +486,8 @@ def evaluate(preds: DataFrame, n_train: int, n_test: int) -> list[dict]:
     return out
 
 
-def trained_bundle(spark: SparkSession, tables_dir: str) -> Bundle:
-    """The bundle for this input, trained and saved on first use."""
-    td = training_data(spark, tables_dir)
+def saved_bundle(spark: SparkSession, td: TrainingData) -> Bundle:
+    """The bundle of some training data, trained and saved on first use."""
     path = os.path.join(td.root, "bundle")
     if storage.path_exists(spark, os.path.join(path, "meta", "_SUCCESS")):
         return Bundle.load(spark, path)
@@ -492,6 +497,11 @@ def trained_bundle(spark: SparkSession, tables_dir: str) -> Bundle:
     return b
 
 
+def trained_bundle(spark: SparkSession, tables_dir: str) -> Bundle:
+    """The bundle for this input, trained and saved on first use."""
+    return saved_bundle(spark, training_data(spark, tables_dir))
+
+
 def train_resource_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of the six models (three per target), with the best marked.
     Saves the bundle, manifest, metrics and test predictions."""
@@ -602,10 +612,10 @@ def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the request table with the bundle, save it to a fresh folder,
     reload it in a new session and score again; returns both scores."""
     td = training_data(spark, tables_dir)
-    b = train_bundle(spark, td)  # models in memory that no file has held yet
+    base = os.path.join(td.root, "roundtrip")
+    b = train_bundle(spark, replace(td, root=base))  # models in memory that no file has held yet
     reqs = scoring_requests(spark, tables_dir)
     before = b.score(reqs)
-    base = os.path.join(td.root, "roundtrip")
     saved = os.path.join(base, "bundle")
     b.save(spark, saved)
     other = spark.newSession()

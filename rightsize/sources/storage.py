@@ -4,25 +4,29 @@
   filters on either prune whole folders.  Rows are rebalanced by (cluster,
   day) before the write: adaptive execution splits a hot cluster-day over
   several tasks and merges small ones, so folders get few, evenly sized files.
-* Live events are merged on read: every micro-batch writes its own folder
-  (``batch_id=N``), overwritten if the batch is replayed, and readers keep the
-  latest arrival per row_id.  Replaying or re-splitting batches therefore
-  never duplicates a row, and the large history is never rewritten.
+* The live trace is one Parquet table partitioned by ranges of ``row_id``.  A
+  batch of arrivals is merged into it by rewriting only the ranges it touches;
+  redeliveries carry ids near the newest ones, so the old history stays as it is.
+* Other streams write every micro-batch to its own folder (``batch_id=N``),
+  overwritten if the batch is replayed.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rightsize.functions import calendar as cal
+from rightsize.operators.clean import dedupe_latest
 from rightsize.sources.schema import DICT_COLUMNS, JOB_TRACE, TYPED_TRACE_COLUMNS
 
 MAX_RECORDS_PER_FILE = 5_000_000
+ROWS_PER_RANGE = 1_000_000  # row_ids in a partition of the live trace
 #: Names that Spark's Parquet writer gives to what it makes.
 _WRITTEN = re.compile(r"_SUCCESS|_temporary|part-\d{5}-.+\.parquet|\w+=.*|\..+\.crc|\.spark-staging-.+")
 
@@ -78,6 +82,54 @@ def read_typed_trace(spark: SparkSession, path: str, extra: list[tuple[str, obje
     return df.select(*[f.name for f in fields])
 
 
+def _live_schema() -> StructType:
+    return typed_trace_schema([("arrival_time", LongType())])
+
+
+def read_live_trace(spark: SparkSession, root: str) -> DataFrame:
+    """The merged trace under ``root``: history and arrived events, one row per row_id."""
+    path = os.path.join(root, "trace")
+    return spark.read.schema(_live_schema().add("id_range", LongType())).parquet(path).drop("id_range")
+
+
+def merge_live_trace(rows: DataFrame, root: str) -> None:
+    """Merge typed rows into the live trace under ``root`` by row_id.
+
+    Of rows with one row_id the latest arrival stays, the given one in a tie.
+    The ranges of row_ids that ``rows`` touch are first written in full beside
+    the table, then noted as pending, then put in place.  A merge that stops
+    half-way is finished from there by :func:`finish_merge`, so no stored row
+    is ever lost, and merging the same rows again changes nothing.
+    """
+    spark = rows.sparkSession
+    given = rows.withColumns({"id_range": F.floor(F.col("row_id") / ROWS_PER_RANGE), "given": F.lit(1)})
+    if path_exists(spark, os.path.join(root, "trace")):
+        stored = spark.read.schema(_live_schema().add("id_range", LongType())).parquet(os.path.join(root, "trace"))
+        touched = stored.join(given.select("id_range").distinct(), "id_range", "left_semi")
+        given = given.unionByName(touched.withColumn("given", F.lit(0)))
+    newest = given.withColumn("order", F.struct("arrival_time", "given"))
+    merged = dedupe_latest(newest, "row_id", "order").drop("order", "given")
+    beside = os.path.join(root, "pending", uuid.uuid4().hex)
+    overwrite(merged.hint("rebalance", "id_range"), beside, ["id_range"])
+    _note_pending(spark, root, beside)
+    finish_merge(spark, root)
+
+
+def finish_merge(spark: SparkSession, root: str) -> None:
+    """Put the ranges of a pending merge in place, if there is one."""
+    note = os.path.join(root, "pending_merge")
+    noted = [r[0] for r in spark.read.text(note).collect()] if path_exists(spark, os.path.join(note, "_SUCCESS")) else []
+    for beside in filter(None, noted):
+        new = spark.read.schema(_live_schema().add("id_range", LongType())).parquet(beside)
+        new.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "id_range").parquet(os.path.join(root, "trace"))
+        _note_pending(spark, root, "")
+
+
+def _note_pending(spark: SparkSession, root: str, beside: str) -> None:
+    spark.createDataFrame([(beside,)], "path string").coalesce(1).write.mode("overwrite").text(os.path.join(root, "pending_merge"))
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={int(batch_id)}")
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from rightsize.operators import clean, monitoring
 from rightsize.operators.clean import typed_trace
-from rightsize.plans.common import TYPED_TRACE_SQL, deployed_predictor, deployed_state
+from rightsize.plans.common import TYPED_TRACE_SQL, deployed_predictor, deployed_state, trace
 from rightsize.plans.monitoring_jobs import ROLLING_RMSE_DRIFT_SQL, baselines
 from rightsize.plans.scoring_jobs import SCORE_REQUESTS_BATCH_SQL, live_scored, score_epoch_requests
-from rightsize.plans.trace_jobs import ingest_trace
+from rightsize.plans.training_jobs import data_key
 from rightsize.sources import storage
 from rightsize.sources.schema import INCOMING_JOBS, SCORING_REQUESTS
 from rightsize.sources.tables import checkpoint_root, job_dir, location_key, table_path
@@ -219,41 +219,24 @@ def append_live_trace(spark: SparkSession, tables_dir: str, out_dir: str | None
                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving job events into the stored typed trace.
 
-    The history is the ingested trace table; each micro-batch of incoming
-    events is typed and written to its own folder under ``live``.  Reading the
-    store unions the history with the live rows collapsed to the latest
-    arrival per row_id, so replays and any batch split give the same table
-    and the large history is never rewritten.
+    The stored table starts as the parsed trace and takes it in again whenever
+    the trace table has changed.  Each micro-batch of incoming events is typed
+    and merged by row_id, so replays and any batch split give the same table.
     """
     key = location_key(spark, tables_dir)
     root = out_dir or job_dir(spark, "live_trace", key)
     ckpt = checkpoint or os.path.join(checkpoint_root(spark), "append_live_trace", key)
-    history = os.path.join(root, "history")
-    live_root = os.path.join(root, "live")
-    if not storage.path_exists(spark, os.path.join(history, "_SUCCESS")):
-        ingest_trace(spark, tables_dir, history)
+    storage.finish_merge(spark, root)
+    source, taken = data_key(spark, tables_dir), os.path.join(root, "history_taken")
+    if not storage.path_exists(spark, os.path.join(taken, "_SUCCESS")) or spark.read.text(taken).first()[0] != source:
+        storage.merge_live_trace(trace(spark, tables_dir).withColumn("arrival_time", F.lit(None).cast("long")), root)
+        spark.createDataFrame([(source,)], "source string").coalesce(1).write.mode("overwrite").text(taken)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_trace(batch, extra=["arrival_time"])
-        storage.overwrite(typed, storage.batch_folder(live_root, batch_id))
+        storage.merge_live_trace(typed_trace(batch, extra=["arrival_time"]), root)
 
     _run(_stream(spark, tables_dir, "incoming_jobs", INCOMING_JOBS, max_files_per_trigger), handle, ckpt)
-    return read_live_trace(spark, root)
-
-
-def read_live_trace(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql.types import LongType
-
-    hist = storage.read_typed_trace(spark, os.path.join(root, "history")).withColumn(
-        "arrival_time", F.lit(None).cast("long")
-    )
-    live_root = os.path.join(root, "live")
-    if not storage.path_exists(spark, live_root):
-        return hist
-    live_schema = storage.typed_trace_schema([("arrival_time", LongType())])
-    live = spark.read.schema(live_schema).parquet(live_root)
-    latest = clean.dedupe_latest(live, "row_id", "arrival_time").select(*hist.columns)
-    return hist.unionByName(latest)
+    return storage.read_live_trace(spark, root)
 
 
 # --------------------------------------------------------------------------

@@ -129,7 +129,7 @@ def test_bundle_roundtrip_scores_identically(spark, sf001, bundle):
     assert rows
     for r in rows:
         assert r["cpu_before"] == r["cpu_after"] and r["memory_before"] == r["memory_after"]
-        assert 0 <= r["cpu_before"] <= hi.cpu_clip_upper and 0 <= r["memory_before"] <= hi.mem_clip_upper
+        assert 0 <= r["cpu_before"] <= round(hi.cpu_clip_upper, 6) and 0 <= r["memory_before"] <= round(hi.mem_clip_upper, 6)
 
 
 def test_cross_validation_covers_all_rows(spark, sf001, bundle):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rightsize.plans import monitoring_jobs, scoring_jobs, trace_jobs
+from rightsize.sources import storage
 from rightsize.sources.tables import read_table
 from rightsize.streaming import jobs
 from tests.compare import rows_match
@@ -67,7 +68,7 @@ def test_live_trace_upsert_is_idempotent(spark, sf001, split_tables):
     # Replaying everything under a fresh checkpoint into the same store adds nothing.
     again = jobs.append_live_trace(spark, split_tables, out_dir=out, checkpoint=tempfile.mkdtemp(prefix="ck2-"))
     assert again.count() == history + live
-    merged = jobs.read_live_trace(spark, out)
+    merged = storage.read_live_trace(spark, out)
     # The latest arrival wins for a repeated row_id.
     inc = read_table(spark, sf001, "incoming_jobs")
     latest = inc.groupBy("row_id").agg(F.max("arrival_time").alias("a"))
@@ -91,3 +92,30 @@ def test_drift_stream_latest_arrival_wins_on_odd_rows(spark, data_root):
                                               checkpoint=tempfile.mkdtemp(prefix="odd-ck-"), max_files_per_trigger=1)
     ok, msg = rows_match(_rows(streamed.select(*batch.columns)), _rows(batch))
     assert ok, msg
+
+
+def test_live_trace_follows_a_trace_that_grows(spark, sf0001):
+    root, out = tempfile.mkdtemp(prefix="grow-tables-"), tempfile.mkdtemp(prefix="grow-out-")
+    shutil.copy(os.path.join(sf0001, "incoming_jobs.parquet"), os.path.join(root, "incoming_jobs.parquet"))
+    history = read_table(spark, sf0001, "job_trace")
+    history.where("row_id < 300").write.parquet(os.path.join(root, "job_trace.parquet"))
+    ckpt = tempfile.mkdtemp(prefix="grow-ck-")
+    before = jobs.append_live_trace(spark, root, out_dir=out, checkpoint=ckpt).count()
+    history.where("row_id >= 300").write.mode("append").parquet(os.path.join(root, "job_trace.parquet"))
+    after = jobs.append_live_trace(spark, root, out_dir=out, checkpoint=ckpt)
+    assert after.count() == before + history.where("row_id >= 300").count()
+    assert after.select("row_id").distinct().count() == after.count()
+
+
+def test_a_merge_that_stopped_is_finished_without_loss(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="merge-")
+    typed = trace_jobs.trace(spark, sf0001).withColumn("arrival_time", F.lit(None).cast("long"))
+    storage.merge_live_trace(typed, root)
+    newer = typed.where("row_id < 10").withColumns({"arrival_time": F.lit(5).cast("long"), "failed": F.lit(7).cast("long")})
+    monkeypatch.setattr(storage, "finish_merge", lambda *_: None)  # stops when the new rows are only noted
+    storage.merge_live_trace(newer, root)
+    monkeypatch.undo()
+    shutil.rmtree(os.path.join(root, "trace", "id_range=0"))  # and half-way through putting them in place
+    storage.finish_merge(spark, root)
+    got = storage.read_live_trace(spark, root)
+    assert got.count() == typed.count() and got.where("failed = 7 and arrival_time = 5").count() == 10
