@@ -13,6 +13,7 @@ from rightsize.plans.common import (
     TYPED_TRACE_SQL,
     deployed_predictor,
     deployed_state,
+    dict_sql,
     features_sql,
     prediction_sql,
 )
@@ -24,7 +25,7 @@ TRACE_HOURS = 31 * 24
 VCPUS = 96.0  # of one machine
 
 
-def _marked_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+def marked_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed trace with ``content``, a digest of every stored column but
     row_id: rows that repeat an event under a new row_id share it."""
     raw = read_table(spark, tables_dir, "job_trace")
@@ -48,7 +49,7 @@ def cluster_capacity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame
         "reserved_memory": "resource_request_memory", "used_memory": "avg_usage_memory",
     }
     runs = (
-        _marked_trace(spark, tables_dir)
+        marked_trace(spark, tables_dir)
         .where("cluster IS NOT NULL AND start_time < end_time")
         .dropna(subset=list(amounts.values()))
         .select("content", "cluster", _within_trace(F.col("start_time")).alias("s"),
@@ -75,6 +76,44 @@ def cluster_capacity_timeline(spark: SparkSession, tables_dir: str) -> DataFrame
         "cpu_utilisation", F.when(F.col("reserved_cpus") != 0, F.col("used_cpus") / F.col("reserved_cpus")))
 
 
+def machine_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much did the runs on each machine reserve at one time, and for how
+    long was that more than the machine has?
+
+    Runs are cut at midnight, so that the sums over time of a machine are built
+    day by day in tasks of their own.  Requests are summed as decimals: what
+    one run gives back is exactly what it took.
+    """
+    amount, day_us = "decimal(28,20)", 24 * HOUR_US
+    runs = (
+        marked_trace(spark, tables_dir)
+        .where("machine_id IS NOT NULL AND start_time < end_time")
+        .dropna(subset=["resource_request_cpus", "resource_request_memory"])
+        .select("content", "machine_id", _within_trace(F.col("start_time")).alias("s"), _within_trace(F.col("end_time")).alias("e"),
+                *(F.col(f"resource_request_{k}").cast(amount).alias(k) for k in ("cpus", "memory")))
+        .where("s < e")
+        .dropDuplicates(["content"])
+    )
+    days = runs.select("*", F.explode(F.sequence(F.expr(f"s div {day_us}"), F.expr(f"(e - 1) div {day_us}"))).alias("day"))
+    begin, end = F.greatest("s", F.col("day") * day_us), F.least("e", (F.col("day") + 1) * day_us)
+
+    def change(time: Column, sign: int) -> Column:
+        new = F.when(F.col("s") == time, F.lit(1)).otherwise(0) if sign > 0 else F.lit(0)
+        return F.struct(time.alias("time"), F.lit(sign).alias("n"), new.alias("new"),
+                        *((F.col(k) * sign).cast(amount).alias(k) for k in ("cpus", "memory")))
+
+    changes = days.select("machine_id", "day", F.inline(F.array(change(begin, 1), change(end, -1)))).groupBy(
+        "machine_id", "day", "time").agg(*(F.sum(c).alias(c) for c in ("n", "new", "cpus", "memory")))
+    in_time = Window.partitionBy("machine_id", "day").orderBy("time")
+    held = changes.select(
+        "machine_id", "new", (F.lead("time").over(in_time) - F.col("time")).alias("lasts"),
+        *(F.sum(c).over(in_time).alias(c) for c in ("n", "cpus", "memory")))
+    over = F.when((F.col("cpus") > 1) | (F.col("memory") > 1), F.col("lasts"))
+    return held.groupBy("machine_id").agg(
+        F.sum("new").alias("runs"), F.max("n").alias("peak_runs"), F.max("cpus").cast("double").alias("peak_cpus"),
+        F.max("memory").cast("double").alias("peak_memory"), (F.coalesce(F.sum(over), F.lit(0)) / 1e6).alias("overcommitted_sec"))
+
+
 def eviction_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long did each evicted instance wait to be scheduled again, and had
     it outgrown its request?"""
@@ -104,7 +143,7 @@ def rightsizing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much idle reservation would the deployed model's CPU suggestions
     free in each collection, and how many runs would outgrow them?"""
     kept = ("content", "collection_id", "start_time", "end_time", "avg_usage_cpus", "max_usage_cpus")
-    runs = _marked_trace(spark, tables_dir).where("collection_id IS NOT NULL AND start_time < end_time").dropna(
+    runs = marked_trace(spark, tables_dir).where("collection_id IS NOT NULL AND start_time < end_time").dropna(
         subset=["resource_request_cpus", "avg_usage_cpus", "max_usage_cpus"])
     _, state = deployed_state(spark, tables_dir)
     hours = (_within_trace(F.col("end_time")) - _within_trace(F.col("start_time"))) / HOUR_US
@@ -175,3 +214,18 @@ SELECT collection_id, count(*) AS runs, {VCPUS} * sum(q * h) AS requested_vcpu_h
   {VCPUS} * sum(GREATEST(s - u, 0.0) * h) AS suggested_stranded_vcpu_hours,
   count(*) FILTER (mx > s) AS suggested_burst_runs
 FROM x GROUP BY collection_id"""
+
+MACHINE_PEAK_LOAD_SQL = f"""WITH runs AS (
+  SELECT machine_id, s, e, CAST(cpus AS DECIMAL(28,20)) AS cpus, CAST(memory AS DECIMAL(28,20)) AS memory, row_number() OVER () AS run
+  FROM (SELECT DISTINCT * EXCLUDE (row_id, cpus, memory), cpus, memory FROM (
+    SELECT *, GREATEST(start_time, 0) AS s, LEAST(end_time, {TRACE_HOURS * HOUR_US}) AS e,
+      {dict_sql("resource_request", "cpus")} AS cpus, {dict_sql("resource_request", "memory")} AS memory FROM job_trace)
+    WHERE machine_id IS NOT NULL AND start_time < end_time AND s < e AND cpus IS NOT NULL AND memory IS NOT NULL)),
+moments AS (SELECT machine_id, s AS t FROM runs UNION SELECT machine_id, e FROM runs),
+spans AS (SELECT machine_id, t, lead(t) OVER (PARTITION BY machine_id ORDER BY t) AS until FROM moments),
+held AS (SELECT p.machine_id, p.t, p.until, count(*) AS n, sum(r.cpus) AS cpus, sum(r.memory) AS memory
+  FROM spans p JOIN runs r ON r.machine_id = p.machine_id AND r.s <= p.t AND r.e > p.t GROUP BY ALL)
+SELECT machine_id, (SELECT count(*) FROM runs r WHERE r.machine_id = h.machine_id) AS runs, max(n) AS peak_runs,
+  CAST(max(cpus) AS DOUBLE) AS peak_cpus, CAST(max(memory) AS DOUBLE) AS peak_memory,
+  CAST(COALESCE(sum(until - t) FILTER (cpus > 1 OR memory > 1), 0) AS DOUBLE) / 1e6 AS overcommitted_sec
+FROM held h GROUP BY machine_id"""

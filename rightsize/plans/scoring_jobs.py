@@ -28,7 +28,7 @@ from rightsize.plans.common import (
     scoring_requests,
 )
 from rightsize.sources import storage
-from rightsize.sources.schema import TARGET_CPU, TARGET_MEMORY
+from rightsize.sources.schema import FEATURE_COLUMNS, TARGET_CPU, TARGET_MEMORY
 from rightsize.sources.tables import job_dir, location_key, materialize
 
 
@@ -134,6 +134,27 @@ def one_hot_apply(spark: SparkSession, tables_dir: str, normalise: bool = False)
     return live.select("row_id", *ev, *cl)
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much did each feature raise or lower each suggested request?
+
+    Contributions are ranked by size inside their request's row, so no shuffle
+    is needed beyond dropping retries.
+    """
+    _, st = deployed_state(spark, tables_dir)
+    feats = scoring.epoch_request_features(scoring_requests(spark, tables_dir), st)
+    predictor = deployed_predictor(spark, tables_dir)
+    targets = []
+    for target in ("cpu", "memory"):
+        terms = []
+        for position, (name, centre, scale, weight) in enumerate(predictor.terms[target]):
+            contribution = F.lit(weight) * ((F.col(name) - F.lit(centre)) / F.lit(scale or 1.0))
+            terms.append(F.struct((-F.abs(contribution)).alias("order"), F.lit(position).alias("position"), F.lit(name).alias("feature"),
+                                  F.col(name).alias("value"), contribution.alias("contribution")))
+        targets.append(F.struct(F.lit(target).alias("target"), F.sort_array(F.array(*terms)).alias("terms")))
+    ranked = feats.select("request_id", F.inline(F.array(*targets))).select("request_id", "target", F.posexplode("terms").alias("place", "term"))
+    return ranked.select("request_id", "target", "term.feature", "term.value", "term.contribution", (F.col("place") + 1).alias("influence_rank"))
+
+
 def live_scored(typed_live: DataFrame, st: FeatureState, predictor, keep: tuple[str, ...] = ()) -> DataFrame:
     """Live events with clamped and raw predictions next to actual requests
     (plus any ``keep`` columns of the input)."""
@@ -191,6 +212,13 @@ m AS (SELECT * FROM frozen_manifest),
 w AS (SELECT request_id, max(CASE WHEN target = 'cpu' THEN raw END) AS raw_cpu,
         max(CASE WHEN target = 'memory' THEN raw END) AS raw_memory FROM p GROUP BY request_id)"""
 
+EXPLAIN_PREDICTIONS_SQL = f"""SELECT request_id, target, feature, value, contribution, CAST(row_number() OVER (
+  PARTITION BY request_id, target ORDER BY abs(contribution) DESC, position) AS INTEGER) AS influence_rank
+FROM (SELECT f.request_id, m.target, f.feature, f.value, m.position,
+    m.weight * ((f.value - m.centre) / CASE WHEN m.scale = 0 THEN 1 ELSE m.scale END) AS contribution
+  FROM (UNPIVOT ({_EPOCH_FEATURES}) ON {', '.join(FEATURE_COLUMNS)} INTO NAME feature VALUE value) f
+  JOIN frozen_model m ON m.feature = f.feature AND m.position >= 0)"""
+
 PREDICT_REQUESTS_SQL = f"""{_RAW}
 SELECT request_id, raw_cpu, raw_memory,
   LEAST(GREATEST(raw_cpu, 0.0), m.cpu_clip_upper) AS predicted_cpu,

@@ -95,7 +95,10 @@ FROZEN_MODEL = _struct(
     ("weight", D),
 )
 
+TRACE_CSV = _struct(("line_id", L), ("header", S), ("line", S))
+
 TABLE_SCHEMAS: dict[str, StructType] = {
+    "trace_csv": TRACE_CSV,
     "job_trace": JOB_TRACE,
     "incoming_jobs": INCOMING_JOBS,
     "scoring_requests": SCORING_REQUESTS,

@@ -38,6 +38,11 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files:
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
 
 
+def _checkpoint(spark: SparkSession, name: str, key: str, root: str) -> str:
+    """Checkpoint folder of a stream from one input to one output: a new output starts from the beginning."""
+    return os.path.join(checkpoint_root(spark), name, f"{key}-{location_key(spark, root)}")
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> None:
     """Run a foreachBatch stream until the available input is processed."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -78,7 +83,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Score requests as they arrive; each request_id is written once."""
     key = location_key(spark, tables_dir)
     out = out_dir or job_dir(spark, "request_stream_predictions", key)
-    ckpt = checkpoint or os.path.join(checkpoint_root(spark), "score_request_stream", key)
+    ckpt = checkpoint or _checkpoint(spark, "score_request_stream", key, root)
     m, st = deployed_state(spark, tables_dir)
     predictor = deployed_predictor(spark, tables_dir)
 
@@ -132,7 +137,7 @@ def rolling_rmse_drift_stream(spark: SparkSession, tables_dir: str, out_dir: str
     """
     key = location_key(spark, tables_dir)
     root = out_dir or job_dir(spark, "drift_stream", key)
-    ckpt = checkpoint or os.path.join(checkpoint_root(spark), "rolling_rmse_drift_stream", key)
+    ckpt = checkpoint or _checkpoint(spark, "rolling_rmse_drift_stream", key, root)
     seen_root, daily_root, alerts = (os.path.join(root, p) for p in ("seen", "daily", "alerts"))
     m, st = deployed_state(spark, tables_dir)
     predictor = deployed_predictor(spark, tables_dir)
@@ -225,7 +230,7 @@ def append_live_trace(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     key = location_key(spark, tables_dir)
     root = out_dir or job_dir(spark, "live_trace", key)
-    ckpt = checkpoint or os.path.join(checkpoint_root(spark), "append_live_trace", key)
+    ckpt = checkpoint or _checkpoint(spark, "append_live_trace", key, root)
     storage.finish_merge(spark, root)
     source, taken = data_key(spark, tables_dir), os.path.join(root, "history_taken")
     if not storage.path_exists(spark, os.path.join(taken, "_SUCCESS")) or spark.read.text(taken).first()[0] != source:

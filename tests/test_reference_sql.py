@@ -10,12 +10,16 @@ from rightsize.plans import capacity_jobs as C
 from rightsize.plans import exploration as X
 from rightsize.plans import feature_jobs as FJ
 from rightsize.plans import monitoring_jobs as M
+from rightsize.plans import prelaunch as P
 from rightsize.plans import scoring_jobs as S
 from rightsize.plans import trace_jobs as T
 from rightsize.streaming import jobs as ST
 from tests.compare import duck, rows_match
 
 CASES = {
+    "machine_peak_load": (C.machine_peak_load, C.MACHINE_PEAK_LOAD_SQL),
+    "past_usage_features": (P.past_usage_features, P.PAST_USAGE_FEATURES_SQL),
+    "explain_predictions": (S.explain_predictions, S.EXPLAIN_PREDICTIONS_SQL),
     "cluster_capacity_timeline": (C.cluster_capacity_timeline, C.CLUSTER_CAPACITY_TIMELINE_SQL),
     "eviction_recovery": (C.eviction_recovery, C.EVICTION_RECOVERY_SQL),
     "rightsizing_plan": (C.rightsizing_plan, C.RIGHTSIZING_PLAN_SQL),
