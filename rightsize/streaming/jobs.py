@@ -83,7 +83,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Score requests as they arrive; each request_id is written once."""
     key = location_key(spark, tables_dir)
     out = out_dir or job_dir(spark, "request_stream_predictions", key)
-    ckpt = checkpoint or _checkpoint(spark, "score_request_stream", key, root)
+    ckpt = checkpoint or _checkpoint(spark, "score_request_stream", key, out)
     m, st = deployed_state(spark, tables_dir)
     predictor = deployed_predictor(spark, tables_dir)
 
