@@ -32,7 +32,8 @@ from rightsize.llm.common import new_folder, read_files, stored, text_blocks, wr
 ORDER = 3
 PRIOR = 3.0  # words that the prior adds to every history
 BLOCK = 2_000_000  # characters scored together
-BLOCKS_PER_SHARD = 6  # n-grams of that many blocks are counted in one task
+TOGETHER = 8  # blocks of a file whose n-grams travel in the same rows
+BLOCKS_PER_SHARD = 2  # n-grams of that many blocks are counted at once
 END = b""
 ROOT = 0  # the n-gram without words
 
@@ -153,51 +154,56 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
     def ask(stream: BinaryIO, path: str, blocks: int) -> Iterator[pa.RecordBatch]:
         texts = pq.ParquetFile(stream)
         edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
-        for block in range(blocks):
-            part = texts.read_row_group(block)
-            distinct, at, lengths = grams(part["text"].to_pylist())
-            own = np.repeat(part["learned"].to_numpy().astype(np.float64), lengths)
-            counts = np.bincount(at.ravel(), np.tile(own, ORDER), len(distinct)).astype(np.uint64)
-            cuts = np.searchsorted(distinct, edges)
-            packed = [(squeeze(np.diff(k, prepend=np.uint64(0))), squeeze(n)) for k, n in zip(np.split(distinct, cuts), np.split(counts, cuts))]
-            keys, numbers = zip(*packed)
-            yield pa.RecordBatch.from_pydict(
-                {"path": [path] * shards, "block": [block] * shards, "shard": range(shards), "ngrams": keys, "counts": numbers}
-            )
+        for first in range(0, blocks, TOGETHER):
+            ngrams, counts = [], []
+            for block in range(first, min(blocks, first + TOGETHER)):
+                part = texts.read_row_group(block)
+                distinct, at, lengths = grams(part["text"].to_pylist())
+                own = np.repeat(part["learned"].to_numpy().astype(np.float64), lengths)
+                cuts = np.searchsorted(distinct, edges)
+                ngrams.append(np.split(distinct, cuts))
+                counts.append(np.split(np.bincount(at.ravel(), np.tile(own, ORDER), len(distinct)).astype(np.uint64), cuts))
+            yield pa.RecordBatch.from_pydict({
+                "path": [path] * shards, "first": [first] * shards, "shard": range(shards), "sizes": [list(map(len, k)) for k in zip(*ngrams)],
+                "ngrams": [squeeze(np.diff(np.concatenate(k), prepend=np.uint64(0))) for k in zip(*ngrams)],
+                "counts": [squeeze(np.concatenate(n)) for n in zip(*counts)],
+            })
 
     def add_up(asked: pa.Table) -> pa.Table:
-        ngrams = [np.cumsum(expand(k), dtype=np.uint64) for k in asked["ngrams"].to_pylist()]
-        counts = np.concatenate([expand(n) for n in asked["counts"].to_pylist()])
-        distinct, at = np.unique(np.concatenate(ngrams), return_inverse=True)
-        totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
+        ends = np.cumsum([sum(sizes) for sizes in asked["sizes"].to_pylist()])
+        distinct, at = np.unique(np.concatenate([np.cumsum(expand(k), dtype=np.uint64) for k in asked["ngrams"].to_pylist()]), return_inverse=True)
+        totals = np.bincount(at, np.concatenate([expand(n) for n in asked["counts"].to_pylist()]), len(distinct)).astype(np.int64)
         words = totals[distinct & np.uint64(3) == 1]
-        answers = [squeeze(totals[part]) for part in np.split(at, np.cumsum([len(k) for k in ngrams])[:-1])]
-        first = np.arange(len(answers)) == 0
+        answers = [squeeze(totals[part]) for part in np.split(at, ends[:-1])]
+        once = np.arange(len(answers)) == 0
         return asked.drop(["ngrams", "counts"]).append_column("counts", pa.array(answers)).append_column(
-            "total", pa.array(words.sum() * first)
-        ).append_column("distinct", pa.array((words > 0).sum() * first))
+            "total", pa.array(words.sum() * once)
+        ).append_column("distinct", pa.array((words > 0).sum() * once))
 
-    asked = read_files(docs.sparkSession, files, "path string, block long, shard long, ngrams binary, counts binary", ask)
-    answers = stored(
-        asked.groupBy("shard").applyInArrow(add_up, "path string, block long, shard long, counts binary, total long, distinct long"), "counts"
-    )
+    place = "path string, first long, shard long, sizes array<long>"
+    asked = read_files(docs.sparkSession, files, f"{place}, ngrams binary, counts binary", ask)
+    answers = stored(asked.groupBy("shard").applyInArrow(add_up, f"{place}, counts binary, total long, distinct long"), "counts")
     total, distinct = answers.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
-    def score(answered: pa.Table) -> pa.Table:
-        source, name = FileSystem.from_uri(answered["path"][0].as_py())
-        with source.open_input_file(name) as stream:
-            part = pq.ParquetFile(stream).read_row_group(answered["block"][0].as_py(), columns=["id", "text"])
+    def score_block(part: pa.Table, counts: np.ndarray) -> pa.Table:
         _, at, lengths = grams(part["text"].to_pylist())
-        counts = np.concatenate([expand(n) for n in answered.sort_by("shard")["counts"].to_pylist()]).astype(np.int64)
         automaton, ends = Automaton(at, counts, total, distinct), np.cumsum(lengths)
         seen, words = counts[at[0]], at[0].tolist()
         scores = [automaton.read(words[end - n : end]) for n, end in zip(lengths.tolist(), ends.tolist())]
         base = np.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))
         known, base = (np.add.reduceat(x, ends - lengths) for x in ((seen > 0).astype(np.int64), base))
-        columns = part["id"], lengths, known, np.full(len(lengths), total), base, scores
-        return pa.table(list(map(pa.array, columns[1:])), names=names[1:]).add_column(0, id_col, columns[0])
+        found = map(pa.array, (lengths, known, np.full(len(lengths), total), base, scores))
+        return pa.table([part["id"], *found], names=[id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    def score(answered: pa.Table) -> pa.Table:
+        answered = answered.sort_by("shard")
+        counts = [np.split(expand(n).astype(np.int64), np.cumsum(sizes)[:-1]) for n, sizes in zip(answered["counts"].to_pylist(), answered["sizes"].to_pylist())]
+        source, name = FileSystem.from_uri(answered["path"][0].as_py())
+        with source.open_input_file(name) as stream:
+            texts, first = pq.ParquetFile(stream), answered["first"][0].as_py()
+            return pa.concat_tables(
+                score_block(texts.read_row_group(first + i, columns=["id", "text"]), np.concatenate(block)) for i, block in enumerate(zip(*counts)))
 
-    names = [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return answers.drop("total", "distinct").groupBy("path", "block").applyInArrow(
+    return answers.drop("total", "distinct").groupBy("path", "first").applyInArrow(
         score, f"`{id_col}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

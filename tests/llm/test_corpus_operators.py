@@ -235,7 +235,8 @@ class PlainModel:
 
 
 def test_scores_equal_a_plain_model(docs, rows, monkeypatch):
-    monkeypatch.setattr(language_model, "BLOCKS_PER_SHARD", 1)
+    for name, small in (("BLOCK", 900), ("TOGETHER", 2), ("BLOCKS_PER_SHARD", 1)):
+        monkeypatch.setattr(language_model, name, small)
     rows = [r for r in rows if r[0] != 5]
     plain = PlainModel([r[1] for r in rows if r[0] is not None and r[0] % 3])
     for history in ((), ("w1",), ("w1", "w2"), ("two", "words"), ("one",), ("unseen", "one")):
