@@ -33,9 +33,10 @@ ORDER = 3
 PRIOR = 3.0  # words that the prior adds to every history
 BLOCK = 2_000_000  # characters scored together
 TOGETHER = 8  # blocks of a file whose n-grams travel in the same rows
-BLOCKS_PER_SHARD = 2  # n-grams of that many blocks are counted at once
+BLOCKS_PER_SHARD = 4  # n-grams of that many blocks are counted at once
 END = b""
 ROOT = 0  # the n-gram without words
+HASH_BITS = 56  # of an n-gram, its length included
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -67,7 +68,7 @@ def grams(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
             run = np.roll(run, 1) * np.uint64(0x9E3779B97F4A7C15) + word
             run = (run ^ run >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
             run ^= run >> np.uint64(32)
-        found.append(np.where(place >= n - 1, run >> np.uint64(10) << np.uint64(2) | np.uint64(n), np.uint64(ROOT)))
+        found.append(np.where(place >= n - 1, run >> np.uint64(66 - HASH_BITS) << np.uint64(2) | np.uint64(n), np.uint64(ROOT)))
     distinct, at = np.unique(np.concatenate(found), return_inverse=True)
     return distinct, at.reshape(ORDER, -1), lengths
 
@@ -153,7 +154,7 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
 
     def ask(stream: BinaryIO, path: str, blocks: int) -> Iterator[pa.RecordBatch]:
         texts = pq.ParquetFile(stream)
-        edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
+        edges = np.array([(i << HASH_BITS) // shards for i in range(1, shards)], np.uint64)
         for first in range(0, blocks, TOGETHER):
             ngrams, counts = [], []
             for block in range(first, min(blocks, first + TOGETHER)):
