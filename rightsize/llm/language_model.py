@@ -97,10 +97,13 @@ class Automaton:
         unseen = PRIOR / (distinct + 1)
         chance, back, fail, target = np.full(size, unseen / (total + PRIOR)), np.zeros(size), np.zeros(size, np.int64), np.arange(size)
         self.unknown = float(np.log10(chance[ROOT]))
+        place = np.arange(at.shape[1])
         for n, ends in enumerate(at):
-            ngram, first = np.unique(ends, return_index=True)
-            if n:
-                ngram, first = ngram[1:], first[1:]  # without ROOT, which any text's first token has
+            where = np.full(size, -1)
+            where[ends] = place  # some token at which each n-gram ends
+            where[ROOT] = -1
+            ngram = np.flatnonzero(where >= 0)
+            first = where[ngram]
             history = at[n - 1][first - 1] if n else np.zeros(len(first), np.int64)
             shorter = at[n - 1][first] if n else history
             seen, before = counts[ngram], counts[history] if n else total
@@ -118,15 +121,16 @@ class Automaton:
         state, total = ROOT, 0.0
         for word in words:
             arc = arc_from(state * size + word)
-            while arc is None and state != ROOT:
-                total += back[state]
-                state = fail[state]
-                arc = arc_from(state * size + word)
             if arc is None:
-                total += self.unknown
-            else:
-                total += weight[arc]
-                state = target[arc]
+                while arc is None and state:
+                    total += back[state]
+                    state = fail[state]
+                    arc = arc_from(state * size + word)
+                if arc is None:
+                    total += self.unknown
+                    continue
+            total += weight[arc]
+            state = target[arc]
         return total
 
 
