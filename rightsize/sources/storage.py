@@ -112,11 +112,13 @@ def merge_live_trace(rows: DataFrame, root: str) -> None:
     beside = os.path.join(root, "pending", uuid.uuid4().hex)
     overwrite(merged.hint("rebalance", "id_range"), beside, ["id_range"])
     _note_pending(spark, root, beside)
-    finish_merge(spark, root)
+    if finish_merge(spark, root):
+        written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(beside)  # by this call, and in place now
+        written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
 
 
-def finish_merge(spark: SparkSession, root: str) -> None:
-    """Put the ranges of a pending merge in place, if there is one."""
+def finish_merge(spark: SparkSession, root: str) -> bool:
+    """Put the ranges of a pending merge in place; whether there was one."""
     note = os.path.join(root, "pending_merge")
     noted = [r[0] for r in spark.read.text(note).collect()] if path_exists(spark, os.path.join(note, "_SUCCESS")) else []
     for beside in filter(None, noted):
@@ -124,6 +126,8 @@ def finish_merge(spark: SparkSession, root: str) -> None:
         new.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "id_range").parquet(os.path.join(root, "trace"))
         _note_pending(spark, root, "")
+        return True
+    return False
 
 
 def _note_pending(spark: SparkSession, root: str, beside: str) -> None:
