@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rightsize.plans import (
     capacity_jobs,
+    csv_load,
     exploration,
     feature_jobs,
     monitoring_jobs,
+    prelaunch,
+    retraining,
     scoring_jobs,
     trace_jobs,
     training_jobs,
@@ -28,7 +31,7 @@ from rightsize.plans import (
 from rightsize.streaming import jobs as streaming_jobs
 
 MODULES = [trace_jobs, exploration, feature_jobs, scoring_jobs, monitoring_jobs, capacity_jobs, training_jobs,
-           streaming_jobs]
+           csv_load, prelaunch, retraining, streaming_jobs]
 
 
 def jobs() -> dict:

@@ -17,6 +17,7 @@ from rightsize.functions import calendar as cal
 from rightsize.functions import labels
 from rightsize.operators import density as dens
 from rightsize.operators import quantiles
+from rightsize.operators.joins import join_small, small_table
 from rightsize.sources.schema import TARGET_CPU, TARGET_MEMORY
 
 
@@ -68,7 +69,7 @@ def clip_by_group(df: DataFrame, band_q: float = 0.95, type_q: float = 0.97) ->
         F.struct(F.lit("type").alias("kind"), F.col("collection_type").alias("gid"),
                  F.lit("memory").alias("target"), F.col(TARGET_MEMORY).alias("v")),
     )).alias("x")).select("x.*")
-    caps = quantiles.group_quantiles(stacked, ["kind", "gid", "target"], "v", [band_q, type_q], ["qb", "qt"])
+    caps = small_table(quantiles.group_quantiles(stacked, ["kind", "gid", "target"], "v", [band_q, type_q], ["qb", "qt"]))
     band_cap = caps.where(F.col("kind") == "band").select(
         F.col("gid").cast("int").alias("priority_band"), F.col("qb").alias("cap_band"))
     type_caps = caps.where(F.col("kind") == "type").groupBy(F.col("gid").alias("collection_type")).agg(
@@ -78,7 +79,7 @@ def clip_by_group(df: DataFrame, band_q: float = 0.95, type_q: float = 0.97) ->
     # Five priority bands at most: a proven-small side, broadcast so a hot
     # band never meets in one task.
     joined = with_band.join(F.broadcast(band_cap), "priority_band", "left")
-    joined = dens.join_small(joined, type_caps, "collection_type", "left")
+    joined = join_small(joined, type_caps, "collection_type", "left")
     return joined.select(
         "row_id", "priority_band", "collection_type",
         _null_safe_least(F.col(TARGET_CPU), F.col("cap_band")).alias("cpu_capped_by_band"),
@@ -123,7 +124,7 @@ def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
         "n", "rows")
     lo_fence = F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))
     hi_fence = F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))
-    fenced = dens.join_small(v, q.select(group, lo_fence.alias("lo_f"), hi_fence.alias("hi_f")), group)
+    fenced = join_small(v, q.select(group, lo_fence.alias("lo_f"), hi_fence.alias("hi_f")), group)
     x = F.col(value)
     inside = (x >= F.col("lo_f")) & (x <= F.col("hi_f"))
     w = fenced.groupBy(group).agg(
@@ -218,7 +219,7 @@ def density_by_group(df: DataFrame, q: float = 0.97, points: int = 1000) -> Data
                  F.col(TARGET_MEMORY).alias("v")),
     )).alias("x")).select("x.*").where(F.col("v").isNotNull())
     caps = quantiles.group_quantiles(long_form, ["collection_type", "target"], "v", [q], ["cap"]).drop("n")
-    capped = dens.join_small(long_form, caps, ["collection_type", "target"]).select(
+    capped = join_small(long_form, caps, ["collection_type", "target"]).select(
         "collection_type", "target", F.least(F.col("v"), F.col("cap")).alias("capped"))
     k = dens.kde(capped, ["collection_type", "target"], "capped", points, widen=0.5)
     return k.select("collection_type", "target", "point", "x", "density")

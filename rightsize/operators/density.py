@@ -1,35 +1,25 @@
 """Kernel density estimates and equal-width histograms, per group.
 
-Both are computed without moving raw rows through one task:
-
-* equal values are counted first (``groupBy(group, value).count()``), so a
-  hot group or a repeated value costs one weighted row, not its copies;
-* the evaluation grid (groups x points) is built from per-group statistics
-  and joined to the weighted values; adaptive execution broadcasts it when
-  its measured size is small and shuffles otherwise;
-* the kernel sums are aggregated map-side before the final shuffle.
+Rows stay in their partitions: the statistics of each group (range, bandwidth)
+are computed first and joined to the rows, then every partition sums its rows
+into one vector per group, as long as the grid, and only these sums are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
-
+from rightsize.operators.joins import small_table
 
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
-    """Join a per-group statistics table (one row per group) to row-level data.
-
-    The small side is an aggregate whose size depends on the number of
-    groups, so no broadcast is forced here: with adaptive execution Spark
-    measures the materialised side at run time and broadcasts it only when it
-    is under the broadcast threshold, keeping the shuffle join otherwise.
-    """
-    return big.join(small, on, how)
+_INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
+_HELD_GROUPS = 1_000  # groups whose sums a task holds before it passes them on
+_BLOCK = 1_000  # values put on the grid at once
 
 
 def linspace(lo: Column, hi: Column, i: Column, points: int) -> Column:
@@ -38,15 +28,6 @@ def linspace(lo: Column, hi: Column, i: Column, points: int) -> Column:
     return F.when(i == F.lit(points - 1), hi).otherwise(lo + i.cast("double") * step)
 
 
-def weighted_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """(groups..., v, w): each distinct non-null value and how often it occurs."""
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*groups, F.col(value).alias("v"))
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-
-
 def group_moments(df: DataFrame, groups: Sequence[str], value: str, with_median: bool = False) -> DataFrame:
     """n, sample sd, min, max (and exact median) of a value per group."""
     aggs = [
@@ -64,6 +45,33 @@ def group_moments(df: DataFrame, groups: Sequence[str], value: str, with_median:
     return moments
 
 
+def _kernel_sums(groups: list[str], points: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A partition's kernel sums on each group's grid, for ``mapInPandas``."""
+
+    def rows(held: dict[tuple, np.ndarray]) -> pd.DataFrame:
+        keys = {g: [key[i] for key in held] for i, g in enumerate(groups)}
+        return pd.DataFrame(keys | {"sums": list(held.values())})
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for key, part in batch.groupby(groups, sort=False):
+                lo, hi, h = (part[c].iloc[0] for c in ("lo", "hi", "h"))
+                x = np.linspace(lo, hi, points)[:, None]
+                values, times = np.unique(part["v"].to_numpy(), return_counts=True)
+                total = held.setdefault(key, np.zeros(points))
+                for at in range(0, len(values), _BLOCK):
+                    z = (x - values[at : at + _BLOCK]) / h
+                    total += np.exp(-0.5 * z * z) @ times[at : at + _BLOCK]
+            if len(held) > _HELD_GROUPS:
+                yield rows(held)
+                held = {}
+        if held:
+            yield rows(held)
+
+    return sums
+
+
 def kde(
     df: DataFrame,
     groups: Sequence[str],
@@ -80,28 +88,21 @@ def kde(
     (median), vmin, vmax.
     """
     groups = list(groups)
-    wv = weighted_values(df, groups, value)
-    distinct = wv.groupBy(*groups).agg(F.count(F.lit(1)).alias("distinct"))
-    stats = group_moments(df, groups, value, with_median).join(distinct, groups).where(F.col("distinct") >= 2)
     r = F.col("vmax") - F.col("vmin")
-    lo = F.col("vmin") - F.lit(widen) * r
-    hi = F.col("vmax") + F.lit(widen) * r
-    h = F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    keep = ["n", "vmin", "vmax"] + (["median"] if with_median else [])
-    grid = stats.select(
-        *groups, *keep, h.alias("h"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-        lo.alias("lo"), hi.alias("hi"),
-    ).select(*groups, *keep, "h", "point", linspace(F.col("lo"), F.col("hi"), F.col("point"), points).alias("x"))
-    pairs = join_small(wv, grid, groups)
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    contrib = F.col("w") * F.exp(F.lit(-0.5) * z * z)
-    dens = pairs.groupBy(*groups, "point").agg(F.sum(contrib).alias("s"))
-    out = join_small(dens, grid, [*groups, "point"])
-    return out.select(
-        *groups, F.col("point").cast("int").alias("point"), "x",
+    stats = small_table(group_moments(df, groups, value, with_median).where(r > 0).select(
+        *groups, "n", "vmin", "vmax", *(["median"] if with_median else []),
+        (F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
+        (F.col("vmin") - F.lit(widen) * r).alias("lo"), (F.col("vmax") + F.lit(widen) * r).alias("hi"),
+    ))
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("v"))
+    rows = rows.join(stats.select(*groups, "lo", "hi", "h"), groups)
+    keys = ", ".join(f"`{g}` {rows.schema[g].dataType.simpleString()}" for g in groups)
+    parts = rows.mapInPandas(_kernel_sums(groups, points), f"{keys}, sums array<double>")
+    dens = parts.select(*groups, F.posexplode("sums").alias("point", "s")).groupBy(*groups, "point").agg(F.sum("s").alias("s"))
+    return dens.join(stats, groups).select(
+        *groups, "point", linspace(F.col("lo"), F.col("hi"), F.col("point"), points).alias("x"),
         (F.col("s") * F.lit(_INV_SQRT_2PI) / (F.col("n") * F.col("h"))).alias("density"),
-        *keep,
+        "n", "vmin", "vmax", *(["median"] if with_median else []),
     )
 
 
@@ -122,11 +123,10 @@ def histogram(df: DataFrame, groups: Sequence[str], value: str, bins: int) -> Da
     vals = df.where(F.col(value).isNotNull())
     for g in groups:
         vals = vals.where(F.col(g).isNotNull())
-    stats = vals.groupBy(*groups).agg(
+    stats = small_table(vals.groupBy(*groups).agg(
         F.count(value).alias("n"), F.min(value).alias("vmin"), F.max(value).alias("vmax")
-    )
-    wv = weighted_values(vals, groups, value)
-    with_stats = join_small(wv, stats, groups)
+    ))
+    with_stats = vals.select(*groups, F.col(value).alias("v")).join(stats, groups)
     span = F.col("vmax") - F.col("vmin")
     raw_idx = F.floor((F.col("v") - F.col("vmin")) * (F.lit(float(bins)) / span)).cast("int")
     raw_idx = F.least(F.greatest(raw_idx, F.lit(0)), F.lit(bins - 1))
@@ -138,7 +138,7 @@ def histogram(df: DataFrame, groups: Sequence[str], value: str, bins: int) -> Da
         + F.when((F.col("v") >= upper_edge) & (raw_idx + 1 < F.lit(bins)), 1).otherwise(0)
     )
     idx = F.when(span == 0, F.lit(0)).otherwise(F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)))
-    counts = with_stats.groupBy(*groups, (idx + 1).alias("bin")).agg(F.sum("w").alias("rows"))
+    counts = with_stats.groupBy(*groups, (idx + 1).alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     grid = stats.select(*groups, "n", "vmin", "vmax", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     full = grid.join(counts, [*groups, "bin"], "left")
     width = (F.col("vmax") - F.col("vmin")) / F.lit(float(bins))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rightsize.operators.clean import hash_unit
 from rightsize.operators import density as dens
+from rightsize.operators.joins import join_small
 
 TARGET_NAMES = ("cpu", "memory")
 
@@ -207,7 +208,7 @@ def cluster_request_drift(history: DataFrame, live: DataFrame, threshold_pct: fl
         F.col("cluster").isNotNull() & F.col("day").isNotNull() & F.col("resource_request_cpus").isNotNull()
     ).groupBy("cluster", "day").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("resource_request_cpus").alias("live_mean"))
-    joined = dens.join_small(daily, base, "cluster", "left")
+    joined = join_small(daily, base, "cluster", "left")
     ratio = F.try_divide(F.col("live_mean"), F.when(F.col("baseline_mean") != 0, F.col("baseline_mean")))
     return joined.select(
         "cluster", "day", "rows", "live_mean", "baseline_mean",

@@ -13,8 +13,9 @@ found in three distributed steps:
    over a bracket of about 4n/accuracy values) pick the two order statistics
    around position q x (n - 1), which are interpolated like NumPy's default.
 
-The result equals ``percentile`` exactly; only the bracket ever meets in one
-task.
+The brackets are computed first and sent to every task, so rows are counted where
+they are.  The result equals ``percentile`` exactly; only the bracket ever meets in
+one task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rightsize.operators.joins import small_table
+
 DEFAULT_ACCURACY = 100_000
 
 
@@ -58,9 +61,9 @@ def group_quantiles(
     # rows than the sketch tells apart, the bracket is the group's whole range.
     whole = F.concat(F.array_repeat(F.min("v"), k), F.array_repeat(F.max("v"), k))
     n = F.count(F.lit(1))
-    bounds = v.groupBy(*groups).agg(
+    bounds = small_table(v.groupBy(*groups).agg(
         n.alias("n"), F.when(n <= accuracy, whole).otherwise(F.percentile_approx("v", lows + highs, accuracy)).alias("qa")
-    )
+    ))
     found = _bracketed(v, bounds, groups, probs, k)
     base = bounds.select(*groups, "n")
     out = base.join(found, groups, "left") if groups else _cross_left(base, found)
@@ -72,9 +75,7 @@ def group_quantiles(
 
 def _bracketed(v: DataFrame, bounds: DataFrame, groups: list[str], probs: list[float], k: int) -> DataFrame:
     """Quantiles of the groups from their brackets."""
-    from rightsize.operators.density import join_small
-
-    tagged = join_small(v, bounds, groups) if groups else v.crossJoin(F.broadcast(bounds))
+    tagged = v.join(bounds, groups) if groups else v.crossJoin(bounds)
     # Per quantile, rows below the bracket collapse to one null key and rows
     # inside it to (value, count) pairs.
     per_q = F.explode(F.array(*[

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rightsize.operators import clean, models
 from rightsize.plans.capacity_jobs import marked_trace
 from rightsize.plans.common import dict_sql
+from rightsize.plans.training_jobs import SEED, TARGET_ORDER, training_data
+from rightsize.sources import storage
+from rightsize.sources.schema import CLUSTERS, FEATURE_COLUMNS, TARGETS
+from rightsize.sources.tables import ensure_checkpoint_dir
 
+PAST_USAGE = ["past_runs", "past_avg_usage_cpus", "past_avg_usage_memory", "past_max_usage_cpus", "past_max_usage_memory"]
+#: What a scheduler knows of a job before it runs.
+BEFORE_START = [
+    "scheduling_class", "collection_type", "priority", "instance_index", "vertical_scaling", "scheduler",
+    "hour_of_day", "day_of_week", "is_peak_hour", "time_of_week_sec", *(f"cluster_{c}" for c in CLUSTERS), *PAST_USAGE,
+]
+FEATURE_SETS = {"own_run": FEATURE_COLUMNS, "before_start": BEFORE_START}
 PERIOD_US = 6 * 3_600_000_000  # a collection's history is summed in periods of six hours
 
 
@@ -54,6 +70,52 @@ def past_usage_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row_id", F.coalesce("past_runs", F.lit(0)).cast("long").alias("past_runs"), *(F.coalesce(c, F.lit(0.0)).alias(c) for c in known.columns[2:]))
 
 
+def train_prelaunch_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much accuracy does it cost to predict requests before a job has run?
+
+    Boosted trees learn each target once from all features, many of them measured
+    during the job's own run, and once from what is known before it starts.  Both
+    use the same training and test rows.  The models that need no run are saved
+    with their feature order, and all test predictions with their row_id, in the
+    ``prelaunch`` folder of the training data.
+    """
+    ensure_checkpoint_dir(spark)
+    data = training_data(spark, tables_dir)
+    root = os.path.join(data.root, "prelaunch")
+    path = os.path.join(root, "features")
+    storage.overwrite(data.table.join(past_usage_features(spark, tables_dir), "row_id"), path)
+    table = spark.read.parquet(path).withColumn(
+        "is_valid", clean.hash_unit(F.col("row_id"), "early_stop", SEED) < models.BoostingParams().validation_share)
+    train, test = (table.where(F.col("split") == side) for side in ("train", "test"))
+
+    def fit(target: str, feature_set: str) -> DataFrame:
+        """Test predictions of a new model."""
+        columns, label = FEATURE_SETS[feature_set], TARGETS[target]
+        model = models.fit_boosting(models.assemble(train, columns), label, validation_col="is_valid")
+        if feature_set == "before_start":
+            model.write().overwrite().save(os.path.join(root, "models", target))
+        return model.transform(models.assemble(test, columns)).select(
+            "row_id", F.lit(target).alias("target"), F.lit(feature_set).alias("feature_set"),
+            F.col(label).alias("actual"), F.col("prediction").alias("predicted"))
+
+    # Each fit is a long row of short jobs, so the four run side by side.
+    wanted = [(t, f) for t in TARGET_ORDER for f in FEATURE_SETS]
+    with ThreadPoolExecutor(len(wanted)) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), *w) for w in wanted]
+        predicted = [f.result() for f in fits]
+    kept = predicted[0]
+    for p in predicted[1:]:
+        kept = kept.unionByName(p)
+    storage.overwrite(kept, os.path.join(root, "test_predictions"))
+    order = spark.createDataFrame(list(enumerate(BEFORE_START)), "position int, feature string")
+    storage.overwrite(order.coalesce(1), os.path.join(root, "feature_order"))
+
+    kept = spark.read.parquet(os.path.join(root, "test_predictions"))
+    metrics = kept.groupBy("target", "feature_set").agg(*models.metric_aggs(F.col("actual"), F.col("predicted")))
+    return metrics.select("target", "feature_set", "rmse", "mae", "r2",
+                          F.lit(train.count()).cast("long").alias("train_rows"), F.col("rows").alias("test_rows"))
+
+
 _USAGE = ", ".join(f"{dict_sql(text, key)} AS {name}_{key}" for text, name in (("average_usage", "a"), ("maximum_usage", "m")) for key in ("cpus", "memory"))
 PAST_USAGE_FEATURES_SQL = f"""WITH runs AS (SELECT collection_id, end_time, {_USAGE} FROM (
   SELECT DISTINCT * EXCLUDE (row_id) FROM job_trace WHERE collection_id IS NOT NULL AND start_time < end_time))
