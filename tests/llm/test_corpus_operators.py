@@ -370,6 +370,30 @@ def test_names_are_replaced_at_every_mention_of_their_text(spark):
     assert two[1] == two[4] != "McDonald" and two[3] == two[5]
 
 
+def test_names_of_any_length_and_without_titles_are_replaced(spark):
+    # Invented people, and well-known ones.
+    got = masked(spark, "Dr Martin Luther King spoke. King left.", "Yesterday John Miller and Anna F. van Dyke met; Miller paid John.", "Mrs Joan Miller")
+    one = re.fullmatch(r"Dr (\w+) (\w+) (\w+) spoke\. (\w+) left\.", got[0])
+    assert one[3] == one[4] and not {"Martin", "Luther", "King"} & set(one.groups())
+    two = re.fullmatch(r"Yesterday (\w+n) (\w+) and (\w+na) F\. van (\w+) met; (\w+) paid (\w+)\.", got[1])
+    assert two[2] == two[5] and two[1] == two[6] and not {"John", "Miller", "Anna", "Dyke"} & set(two.groups())
+    assert re.fullmatch(rf"Mrs \w+na {two[2]}", got[2])
+
+
+def test_plain_prose_stays_as_it_is(spark):
+    made = [
+        "The secret: never give up", "Token: a unit", "secret = parser.next()", "Update to v10.2.3.4 or version 10.2.3.4", "ISBN 9780306406157",
+        "Peter said so. Miller Street",
+    ]
+    assert masked(spark, *made) == made
+
+
+def test_surrogates_grow_where_a_format_is_used_up(spark):
+    real = spark.range(100).select(F.lit("ssn").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("identity"))
+    got = surrogates.assign_surrogates(real, "k").toPandas()  # all numbers of two digits
+    assert got.identity.nunique() == got.surrogate.nunique() == 100 and not set(got.surrogate) & set(got.identity)
+
+
 def test_surrogates_are_distinct_and_never_real(spark):
     real = spark.range(30_000).select(F.lit("ssn").alias("kind"), F.lpad((F.col("id") * 3).cast("string"), 5, "0").alias("identity"))
     got = surrogates.assign_surrogates(real, "k").toPandas()  # nearly a third of all five-digit numbers
