@@ -19,6 +19,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rightsize.llm.common import stored
+
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6  # of the score an item gives to itself
 OVERLAP = 0.8  # of the question's shingles, and of the answer's words
@@ -37,23 +39,29 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
 
 
 class ItemIndex:
-    """Inverted index of ``(id, question, answer)`` items with scores as shares of each item's own."""
+    """Inverted index of ``(id, question, answer)`` items with scores as shares of each item's own.
+
+    An index of a part of the items takes the number of all items, their mean
+    length and how many hold each word; otherwise its own items give these.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str | None]], threshold: float = THRESHOLD) -> None:
+    def __init__(
+        self, items: list[tuple[int, str, str | None]], threshold: float = THRESHOLD,
+        statistics: tuple[int, float, dict[str, int]] | None = None,
+    ) -> None:
         self.items = [(i, words_of(q), words_of(a)) for i, q, a in items]
         self.items = [x for x in self.items if x[1]]
         self.threshold = threshold
         texts = [Counter(q + a) for _, q, a in self.items]
         sizes = [t.total() for t in texts]
-        mean = sum(sizes) / max(1, len(sizes))
-        spread = Counter(w for t in texts for w in t)
+        number, mean, spread = statistics or (len(sizes), sum(sizes) / max(1, len(sizes)), Counter(w for t in texts for w in t))
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         #: Words without which an item can't reach the threshold: (item, weight).
         self.needed: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.rest = []  # what all its other words add at most
         for n, (text, size) in enumerate(zip(texts, sizes)):
             weights = {
-                w: log(1 + (len(texts) - spread[w] + 0.5) / (spread[w] + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size / mean))
+                w: log(1 + (number - spread[w] + 0.5) / (spread[w] + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size / mean))
                 for w, tf in text.items()
             }
             total, rest = sum(weights.values()), 1.0
@@ -135,16 +143,30 @@ class ItemIndex:
 
 
 def _indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str | None) -> Iterator[Broadcast]:
-    """Indexes over parts of the items, each of a bounded amount of text."""
+    """Indexes over parts of the items, each of a bounded amount of text, with the statistics of all."""
     answer = F.col(answer_col).cast("string") if answer_col else F.lit(None).cast("string")
     rows = items.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(question_col).cast("string").alias("q"), answer.alias("a")
     )
     size = rows.agg(F.sum(F.octet_length(F.concat_ws(" ", "q", "a")).cast("long"))).first()[0] or 0
     parts = size // INDEX_BYTES + 1
+    rows = rows.distinct().select(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"), "id", "q", "a")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(part.as_py(), words_of(q.as_py()), words_of(a.as_py())) for part, _, q, a in zip(*batch.columns)]
+            found = [(part, sorted({*q, *a}), len(q) + len(a)) for part, q, a in texts if q]
+            if found:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), ["part", "words", "size"])
+
+    counted = stored(rows.mapInArrow(count, "part long, words array<string>, size long"), "item-words")
+    number, mean = counted.agg(F.count("*"), F.avg("size")).first()
+    spread = counted.select("part", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"))
+    spread = stored(spread, "item-word-counts")
     for part in range(parts):
-        some = rows.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).distinct().orderBy("id", "q", "a")
-        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in some.collect()]))
+        some = rows.filter(F.col("part") == part).orderBy("id", "q", "a").select("id", "q", "a").collect()
+        known = dict(map(tuple, spread.filter(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "n").collect()))
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in some], statistics=(number, mean, known)))
 
 
 def find_leaks(
@@ -155,7 +177,8 @@ def find_leaks(
 
     ``score`` is the BM25 score as a share of the item's own, ``overlap`` the
     share of the question's five-word shingles in the passage; a shorter
-    question must appear whole.  Null or empty texts and items match nothing.
+    question must appear whole.  Null or empty texts and items match nothing;
+    repeated rows each get their matches.
     """
     found = None
     for index in _indexes(items, item_id_col, question_col, answer_col):
@@ -177,7 +200,7 @@ def drop_leaks(
     docs: DataFrame, items: DataFrame, text_col: str = "text",
     item_id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None,
 ) -> DataFrame:
-    """``docs`` without the rows whose text holds a test item."""
+    """``docs`` without the rows whose text holds a test item; null and empty texts stay, and so do clean repeated rows."""
     at = docs.columns.index(text_col)
     for index in _indexes(items, item_id_col, question_col, answer_col):
 

@@ -1,8 +1,9 @@
 """Harmonic packing of documents into fixed-length training sequences.
 
-Lengths fall into classes ``capacity // k``, and a bin of class ``k`` holds
+Lengths fall into classes up to ``capacity // k``, and a bin of class ``k`` holds
 exactly ``k`` pieces.  Each task numbers its own pieces class by class, so the
-bins follow from counts alone and no token is shuffled.
+bins follow from counts alone and no token is shuffled.  A document is cut only
+where its class would leave much room unused, and not into tiny pieces.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from math import inf
 
 import pandas as pd
 import pyarrow as pa
@@ -20,12 +23,30 @@ from pyspark.sql import functions as F
 from rightsize.llm.common import stored
 from rightsize.llm.tokenizer import encoder
 
+LEAST = 32  # tokens in a piece of a cut document
+CUT = 1 / 512  # of a sequence may stay empty to save a cut
+
+
+@cache
+def _first_piece(length: int, capacity: int) -> tuple[float, int, int]:
+    """``cost, size, k`` of the first piece of the cheapest cut; costs are unused places and ``CUT`` for each cut."""
+    k = capacity // length if length <= capacity else 0
+    best = (capacity / k - length, length, k) if k else (inf, 0, 0)
+    for k in range(capacity // length + 1, capacity // LEAST + 1):
+        size = capacity // k
+        cost = capacity / k - size + CUT * capacity
+        if cost < best[0] and LEAST <= length - size <= capacity:
+            best = min(best, (cost + _first_piece(length - size, capacity)[0], size, k))
+    return best
+
 
 def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
-    """``size, k`` of the pieces of a document, each as large as a class allows."""
+    """``size, k`` of the pieces of a document, of ``LEAST`` tokens or more unless it is shorter itself."""
+    while length >= capacity + LEAST:
+        yield capacity, 1
+        length -= capacity
     while length:
-        k = -(-capacity // length)
-        size = capacity // k
+        _, size, k = _first_piece(length, capacity)
         yield size, k
         length -= size
 
@@ -90,10 +111,9 @@ def pack(
     placed = pieces.join(places, ["task", "k"]).withColumn("rank", F.col("before") + F.col("at"))
     full = F.col("rank") < F.col("bins") * F.col("k")
     out = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    regular = placed.filter(full).withColumns({
-        "sequence_id": F.col("base") + F.floor(F.col("rank") / F.col("k")),
-        "offset": F.col("rank") % F.col("k") * F.col("length"),
-    })
+    ahead = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    regular = placed.filter(full).withColumn("sequence_id", F.col("base") + F.floor(F.col("rank") / F.col("k")))
+    regular = regular.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)))
     rest = placed.filter(~full).select(*names, "full").groupBy("full").applyInPandas(
         lambda pdf: _fill(pdf, capacity)[out], ", ".join(f"`{n}` long" for n in out)
     )

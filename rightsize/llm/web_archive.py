@@ -8,10 +8,12 @@ bytes in between.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -26,12 +28,13 @@ _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _PIECE = 1 << 14
 
 
-def record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One compressed record; a revisit keeps the payload's size and digest but not its bytes."""
     body = HTTP + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page is None else page}>",
+        "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"\s", "%20", url or ""),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "X-Payload-Length": str(len(payload)),
@@ -46,6 +49,16 @@ def record(page: int | None, url: str | None, payload: bytes, digest: str, refer
     return packer.compress(b"WARC/1.1\r\n" + head + b"\r\n" + body + b"\r\n\r\n") + packer.flush()
 
 
+def _intact(payload: bytes, label: str) -> bool:
+    """Whether a payload has the digest of a label like ``sha1:3I42H3S6``, in base 32 or hexadecimal; unknown kinds pass."""
+    kind, _, digest = label.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(kind, payload)
+    return digest.lower() == found.hexdigest() or digest.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
+
+
 def _parse(data: bytes) -> dict:
     """Fields and payload of a whole record; ValueError names the check that failed."""
     head, found, rest = data.partition(b"\r\n\r\n")
@@ -61,8 +74,7 @@ def _parse(data: bytes) -> dict:
     body = rest[:-4]
     http = fields.get("content-type", "").startswith("application/http")
     payload = body.partition(b"\r\n\r\n")[2] if http else body
-    kind, _, digest = fields.get("warc-payload-digest", "").partition(":")
-    if kind == "sha256" and fields.get("warc-type") != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
+    if fields.get("warc-type") != "revisit" and not _intact(payload, fields.get("warc-payload-digest", "")):
         raise ValueError("wrong digest")
     return {"fields": fields, "payload": payload}
 
@@ -95,6 +107,12 @@ def salvage(stream: BinaryIO) -> Iterator[dict]:
         if not length:
             raise ValueError("no length")
         end = head + 8 + int(length[1])
+        if len(held) < end:  # look at the end before reading up to it, as the length may be damaged
+            stream.seek(base + end - 4)
+            closing = stream.read(4)
+            stream.seek(base + len(held))
+            if closing != b"\r\n\r\n":
+                raise ValueError("wrong length")
         while len(held) < end:
             if not more():
                 raise ValueError("cut short")
@@ -146,8 +164,10 @@ def write_archives(pages: DataFrame) -> list[tuple[str, int]]:
 
     Of equal payloads of at least ``SHORT`` bytes, the one with the smallest
     page id is a response and the others revisit it.  A null html is an empty
-    payload; a page without an id is always a response.
+    payload; a page without an id is always a response.  Repeated rows each get
+    a record.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
     ).withColumn("digest", F.sha2("html", 256))
@@ -161,7 +181,7 @@ def write_archives(pages: DataFrame) -> list[tuple[str, int]]:
         n = 0
         for batch in batches:
             for page_id, url, html, digest, first in zip(*batch.columns):
-                out.write(record(page_id.as_py(), url.as_py(), html.as_py().encode(), digest.as_py(), first.as_py()))
+                out.write(record(page_id.as_py(), url.as_py(), html.as_py().encode(), digest.as_py(), first.as_py(), date))
                 n += 1
         return n
 

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and odd rows, all made up here."""
 
+import base64
 import hashlib
 import io
 import os
@@ -95,6 +96,13 @@ def test_chunks_encode_like_whole_texts(name):
         assert encoder.encode(text) == np.array(ids, "<u4").tobytes()
 
 
+def test_documents_are_not_cut_into_tiny_pieces():
+    for length in range(1, 7000):
+        parts = list(packing.cut(length, 2048))
+        assert sum(size for size, _ in parts) == length and all(size * k <= 2048 for size, k in parts)
+        assert len(parts) == 1 or min(size for size, _ in parts) >= packing.LEAST
+
+
 def test_packed_pieces_cover_every_document_once(docs, rows):
     got = packing.pack(docs.filter("doc_id is not null").dropDuplicates(["doc_id"]), file("word_bpe_49k.json"), capacity=64).toPandas()
     encode = tokenizer.encoder(file("word_bpe_49k.json")).encode
@@ -127,7 +135,7 @@ def test_single_documents_can_be_read_from_a_token_file():
 
 def test_salvage_recovers_records_around_damage():
     payloads = [b"page %d " % i * 40 for i in range(30)]
-    made = [web_archive.record(i, "u", p, hashlib.sha256(p).hexdigest(), None) for i, p in enumerate(payloads)]
+    made = [web_archive.record(i, "u", p, hashlib.sha256(p).hexdigest(), None, "2020-01-01T00:00:00Z") for i, p in enumerate(payloads)]
     made[20] = zlib.decompress(made[20], 31)  # a plain record among compressed ones
     starts = np.cumsum([0, *map(len, made)])
     data = bytearray(b"".join(made))
@@ -141,6 +149,25 @@ def test_salvage_recovers_records_around_damage():
     assert sum(x["length"] for x in found) == len(data)
 
 
+def test_digests_of_public_crawls_are_checked():
+    made = zlib.decompress(web_archive.record(1, "u", b"some page", "0", None, "2020-01-01T00:00:00Z"), 31)
+    assert b"\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n" in made
+    sha1 = hashlib.sha1(b"some page")
+    labels = [f"sha1:{base64.b32encode(sha1.digest()).decode()}", f"sha1:{sha1.hexdigest()}", "sha1:" + "A" * 32, "crc9:1"]
+    found = [list(web_archive.salvage(io.BytesIO(made.replace(b"sha256:0", label.encode())))) for label in labels]
+    assert [x[0].get("reason") for x in found] == [None, None, "wrong digest", None]
+
+
+def test_a_damaged_length_does_not_pull_in_the_rest_of_the_file():
+    payloads = [b"page %d " % i * 40_000 for i in range(30)]
+    made = [zlib.decompress(web_archive.record(i, "u", p, hashlib.sha256(p).hexdigest(), None, ""), 31) for i, p in enumerate(payloads)]
+    made[1] = made[1].replace(b"\r\nContent-Length: ", b"\r\nContent-Length: 9")  # damage made for this test
+    stream = io.BytesIO(b"".join(made))
+    records = web_archive.salvage(stream)
+    assert next(records)["payload"] == payloads[0] and next(records)["reason"] == "wrong length"
+    assert stream.tell() < 4 << 20 and [x["payload"] for x in records] == payloads[2:]
+
+
 def test_equal_pages_are_archived_once(spark):
     page = "<p>" + "x" * 200
     pages = spark.createDataFrame([(5, "u", page), (2, "u", page), (3, None, "short"), (4, "u", "short"), (None, "u", page), (6, "u", None)], "page_id long, url string, html string")
@@ -191,6 +218,16 @@ def test_index_retrieves_every_item_above_the_threshold():
         assert {i for i, _ in index.retrieve(passage)} == {i for i, s in scores.items() if s >= index.threshold - 1e-9}
 
 
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    items = spark.createDataFrame([(i, words(i, 12 + i % 9, 90)) for i in range(60)], "item_id long, text string")
+    made = [(i, words(500 + i, 40, 90) + " " + " ".join(words(i, 12 + i % 9, 90).split()[i % 3 :]) + " end") for i in range(60)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    whole = sorted((r.doc_id, r.item_id, round(r.score, 9), r.overlap) for r in decontamination.find_leaks(docs, items).collect())
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 1500)
+    parts = sorted((r.doc_id, r.item_id, round(r.score, 9), r.overlap) for r in decontamination.find_leaks(docs, items).collect())
+    assert parts == whole and len(whole) >= 20
+
+
 def test_leaks_need_question_and_answer(spark):
     question = "which of these rivers is the longest one in the country"
     items = spark.createDataFrame([(1, question, "the blue river"), (2, "tiny item", None), (3, None, None)], "item_id long, text string, answer string")
