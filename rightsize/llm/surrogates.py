@@ -80,7 +80,7 @@ PATTERNS = {
     "email": rf"(?<![{_ALPHA}0-9])[{_ALPHA}0-9][{_ALPHA}0-9._%+-]*+@[{_ALPHA}0-9-]+(?:\.[{_ALPHA}0-9-]+)+",
     "secret": _ASSIGNED + _VALUE,
     "access_key": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
-    "ip": r"(?<![\d.])(?<!(?<![A-Za-z])[vV]|(?i:version|release)\h)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
+    "ip": r"(?=\d{1,3}\.\d)(?<![\d.])(?<!(?<![A-Za-z])[vV]|(?i:version|release)\h)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<!\d)(?!97[89]\d{10}(?!\d))[1-9]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "phone": (
