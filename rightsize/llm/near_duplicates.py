@@ -95,13 +95,15 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     A key shared by many fingerprints is cut into blocks and every two blocks
     meet in a task of their own.  A task returns a tree of links, not all pairs.
     """
-    keys = _keys(prints.select("fp").distinct(), distance)
+    # Fingerprints take little room but have dozens of keys each, so all tasks share them.
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = _keys(prints.select("fp").repartition(spread, "fp").distinct(), distance)
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.sum("side").alias("ones"))
     shared = shared.filter("n > 1 and (ones is null or (ones > 0 and ones < n))")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fp"), blocks).cast("int")
     met = (
-        keys.join(shared, "key")
+        keys.join(shared.hint("merge"), "key")  # too many keys to broadcast, whatever the fingerprints' size
         .select("key", "fp", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "fp")
     )

@@ -456,3 +456,9 @@ def test_odd_rows_and_clashing_columns_pass(docs, rows):
     assert repeated_passages.remove_repeated_passages(docs).count() == n
     assert surrogates.replace_personal_data(docs, "k").exceptAll(docs).count() == 0
     assert language_id.drop_unidentified(docs, language_id.train(docs)).columns == docs.columns
+
+
+def test_fingerprint_keys_are_never_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fp"))
+    plan = near_duplicates.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
