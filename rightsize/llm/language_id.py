@@ -24,6 +24,7 @@ BUCKETS = 1 << 16  # hashed n-gram features per language
 SWITCH = 12.0  # what a change of language costs, in log-probability
 RARE_SCRIPT = 0.001  # a language uses a script if more than this share of its words does
 PART_WORDS = 500_000  # words labelled at once
+KEPT_WORDS = 400_000  # words whose scores a worker keeps between tasks
 UNKNOWN = "und"
 
 #: First code point of each writing system's range; "" is anything in between.
@@ -206,7 +207,7 @@ class _Labeller:
                 waiting, held = [], 0
         if waiting:
             yield from self._label(waiting)
-        if len(self.known) > 1_000_000:
+        if len(self.known) > KEPT_WORDS:
             self.known = _Scores(self.model)
 
     def _label(self, texts: list[list[str]]) -> Iterator[tuple[str, float, list[tuple[str, int]]]]:
