@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rightsize.operators import linear
+from rightsize.operators import linear, models
 from rightsize.plans import training_jobs
 from rightsize.sources.schema import FEATURE_COLUMNS
 
@@ -106,6 +108,34 @@ def test_leaderboard_comes_from_the_saved_bundle(spark, sf001, bundle, monkeypat
     assert sorted(r.target for r in rows if r.is_best) == ["cpu", "memory"]
 
 
+def test_forests_need_no_boosting(spark, sf0001, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("boosted trees fitted")
+
+    monkeypatch.setattr(models, "fit_boosting", refuse)
+    assert training_jobs.fit_random_forest(spark, sf0001).count() > 0
+
+
+def test_large_feature_tables_are_dealt_evenly(spark):
+    parts = training_jobs._spread(spark.range(200_000).withColumnRenamed("id", "row_id"), 200_000).rdd.glom().map(len).collect()
+    assert len(parts) == spark.sparkContext.defaultParallelism and max(parts) < 1.1 * min(parts)
+
+
+def test_fits_of_large_tables_take_turns(spark):
+    running, most = [], []
+
+    def fit(i):
+        running.append(i)
+        time.sleep(0.05)
+        most.append(len(running))
+        running.remove(i)
+        return i
+
+    fits = [partial(fit, i) for i in range(4)]
+    assert models.side_by_side(spark, fits, 30_000_000) == [0, 1, 2, 3] and max(most) == 1
+    assert models.side_by_side(spark, fits, 1_000) == [0, 1, 2, 3] and max(most) > 1
+
+
 def test_forest_predictions_in_training_range(spark, sf001, bundle):
     td = training_jobs.training_data(spark, sf001)
     lim = td.table.where(F.col("split") == "train").agg(
