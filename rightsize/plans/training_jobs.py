@@ -569,17 +569,17 @@ def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _test_view(spark, tables_dir, "boosted_trees")
 
 
-def importance_rows(b: Bundle) -> list[tuple]:
+def importance_rows(forests: dict[str, object]) -> list[tuple]:
     """Impurity importances of the two forests, per feature."""
-    cpu = models.importances(b.forests["cpu"])
-    mem = models.importances(b.forests["memory"])
+    cpu = models.importances(forests["cpu"])
+    mem = models.importances(forests["memory"])
     return [(c, i, cpu[i], mem[i]) for i, c in enumerate(FEATURE_COLUMNS)]
 
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of each feature in the CPU and memory forests."""
-    b = trained_bundle(spark, tables_dir)
-    return spark.createDataFrame(importance_rows(b), "feature string, position int, cpu_importance double, "
+    forests = saved_trees(spark, training_data(spark, tables_dir), "random_forest")["random_forest"]
+    return spark.createDataFrame(importance_rows(forests), "feature string, position int, cpu_importance double, "
                                  "memory_importance double")
 
 

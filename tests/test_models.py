@@ -114,6 +114,7 @@ def test_forests_need_no_boosting(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(models, "fit_boosting", refuse)
     assert training_jobs.fit_random_forest(spark, sf0001).count() > 0
+    assert training_jobs.importance_shares(spark, sf0001).count() == 11
 
 
 def test_large_feature_tables_are_dealt_evenly(spark):
