@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,11 +97,7 @@ def train_prelaunch_models(spark: SparkSession, tables_dir: str) -> DataFrame:
             "row_id", F.lit(target).alias("target"), F.lit(feature_set).alias("feature_set"),
             F.col(label).alias("actual"), F.col("prediction").alias("predicted"))
 
-    # Each fit is a long row of short jobs, so the four run side by side.
-    wanted = [(t, f) for t in TARGET_ORDER for f in FEATURE_SETS]
-    with ThreadPoolExecutor(len(wanted)) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit), *w) for w in wanted]
-        predicted = [f.result() for f in fits]
+    predicted = models.side_by_side(spark, [partial(fit, t, f) for t in TARGET_ORDER for f in FEATURE_SETS], table.count())
     kept = predicted[0]
     for p in predicted[1:]:
         kept = kept.unionByName(p)
