@@ -38,7 +38,6 @@ MODEL_ORDER = ["random_forest", "ridge", "boosted_trees"]
 TARGET_ORDER = ["cpu", "memory"]
 LASSO_PENALTY = 1e-4
 ROWS_PER_FILE = 500_000  # of the feature table, at most
-SPREAD_FROM = 100_000  # rows from which the feature table is dealt evenly to all cores
 TREES = {"random_forest": RandomForestRegressionModel, "boosted_trees": GBTRegressionModel}
 
 
@@ -107,11 +106,12 @@ def write_training_data(spark: SparkSession, typed: Callable[[], DataFrame], roo
 
 
 def _spread(table: DataFrame, rows: int) -> DataFrame:
-    """A large table in even parts, a multiple of the cores, so that no task of the many passes over it is the last."""
-    if rows < SPREAD_FROM:
-        return table
+    """The table in even parts, a multiple of the cores, so that no task of the many passes over it is the last.
+
+    The fixed order of rows makes forests, which draw rows by their place, the same each time.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores * -(-rows // (cores * ROWS_PER_FILE)), "row_id").sortWithinPartitions("row_id")
+    return table.repartition(cores * max(1, -(-rows // (cores * ROWS_PER_FILE))), "row_id").sortWithinPartitions("row_id")
 
 
 # ------------------------------------------------------------- linear paths

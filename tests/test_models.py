@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rightsize.operators import linear, models
 from rightsize.plans import training_jobs
+from rightsize.plans.common import trace
 from rightsize.sources.schema import FEATURE_COLUMNS
 
 
@@ -122,6 +123,17 @@ def test_large_feature_tables_are_dealt_evenly(spark):
     assert len(parts) == spark.sparkContext.defaultParallelism and max(parts) < 1.1 * min(parts)
 
 
+def test_forests_are_the_same_from_rows_in_any_order(spark, sf0001, scratch):
+    def predictions(seed):
+        shuffled = trace(spark, sf0001).orderBy(F.xxhash64("row_id", F.lit(seed)))
+        td = training_jobs.write_training_data(spark, lambda: shuffled, os.path.join(scratch, f"order-{seed}"))
+        data = models.assemble(td.table)
+        model = training_jobs.fit_tree("random_forest", data, "cpu")
+        return [r.prediction for r in model.transform(data).orderBy("row_id").select("prediction").collect()]
+
+    assert predictions(1) == pytest.approx(predictions(2), abs=1e-9)
+
+
 def test_fits_of_large_tables_take_turns(spark):
     running, most = [], []
 
