@@ -84,3 +84,49 @@ def test_boosting_adds_trees_and_lowers_the_error(spark):
     model = models.fit_boosting(df, "y", models.BoostingParams(max_iter=25, max_depth=2), validation_col="held")
     error = lambda m: m.transform(df).agg(F.avg((F.col("y") - F.col("prediction")) ** 2)).first()[0]
     assert model.getNumTrees > 5 and error(model) < 0.5 * error(model.trees[0])
+
+
+def test_boosted_splits_lower_the_error_most(spark):
+    import numpy as np
+    from rightsize.operators import models
+
+    rng = np.random.default_rng(5)
+    n = 3000
+    x = np.column_stack([rng.integers(0, 2, n), rng.integers(0, 3, n), rng.normal(size=n), rng.integers(0, 2, n)]).astype(float)
+    y = x[:, 0] * (x[:, 1] == 2) + 0.4 * np.sin(3 * x[:, 2]) - 0.3 * x[:, 3]
+    df = models.assemble(spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)], "a double, b double, c double, d double, y double"), ["a", "b", "c", "d"])
+    params = models.BoostingParams(max_iter=3, max_depth=1)
+    model = models.fit_boosting(df, "y", params)
+
+    rest, total = y.copy(), np.zeros(n)
+    for i in range(3):
+        found = []
+        for column in x.T:
+            cuts = np.unique(column) if len(np.unique(column)) < 255 else np.sort(column)[np.arange(1, 255) * n // 255]
+            found += [(sum(((part - part.mean()) ** 2).sum() for part in (rest[column <= c], rest[column > c])), column <= c)
+                      for c in cuts if min((column <= c).sum(), (column > c).sum()) >= params.min_instances_per_node]
+        left = min(found, key=lambda f: f[0])[1]
+        step = np.where(left, rest[left].mean(), rest[~left].mean()) * (2 * params.step_size if i else 1)
+        total, rest = total + step, rest - step
+    got = [r.prediction for r in model.transform(df).select("prediction").collect()]
+    assert np.allclose(got, total, atol=1e-5)
+
+
+def test_boosting_reads_its_rows_a_fixed_number_of_times(spark):
+    """Rounds work on binned blocks: more of them start no further pass over the table."""
+    from rightsize.operators import models
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for b in batches:
+            reads.add(len(b))
+            yield b
+
+    df = spark.range(1000).selectExpr("id % 50 / 50D AS x", "sin(id % 50) AS y").mapInPandas(seen, "x double, y double")
+    taken = []
+    for rounds in (2, 12):
+        before = reads.value
+        models.fit_boosting(models.assemble(df, ["x"]), "y", models.BoostingParams(max_iter=rounds, max_depth=2))
+        taken.append(reads.value - before)
+    assert taken[0] == taken[1] <= 4000
