@@ -275,3 +275,12 @@ def test_importance_ranking_rules(spark):
     assert shares[-1]["importance"] == pytest.approx(5 * 0.2 / 12)
     assert shares[0]["pct"] == "40.0%" and shares[0]["tier"] == "high"
     assert shares[1]["tier"] == "medium" and shares[5]["tier"] == "low"
+
+
+def test_scaler_skips_nulls_per_column(spark):
+    df = spark.createDataFrame([(1, None, 2.0, None), (2, 4.0, 2.0, None), (6, 8.0, None, None)], "a int, b double, c double, d double")
+    s = features.fit_scaler(df, ["a", "b", "c", "d"])
+    assert s.means == [3.0, 6.0, 2.0, 0.0]
+    assert np.allclose(s.scales, [np.std([1, 2, 6]), 2.0, 1.0, 1.0])
+    assert s.constant == [False, False, True, True]
+    assert features.fit_scaler(df.limit(0), ["a", "b"]).constant == [True, True]
