@@ -240,3 +240,17 @@ def test_fit_ols_lasso_fitted_values(spark, sf0001):
         fitted = np.array([got[i][f"lasso_{t}"] for i in ids])
         grad = z.T @ (y[:, ti] - fitted) / n
         assert np.max(np.abs(grad)) <= 1e-4 + 1e-7  # the penalty bounds every gradient
+
+
+def test_bin_edges_come_from_all_parts_at_once(spark):
+    from rightsize.operators.boosting import bin_edges
+
+    rows = spark.range(0, 4000, 1, 8).select(F.array(F.col("id").cast("double"), (F.col("id") % 3).cast("double")).alias("x"))
+    sc = spark.sparkContext
+    sc.setJobGroup("bin edges", "")
+    try:
+        many, few = bin_edges(rows, 4000, 255, 42)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert few.tolist() == [0.5, 1.5] and len(many) == 254
+    assert len(sc.statusTracker().getJobIdsForGroup("bin edges")) == 1  # not one after another
