@@ -18,6 +18,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -432,10 +433,14 @@ def fit_tree(name: str, rows: DataFrame, target: str):
 def fit_trees(spark: SparkSession, td: TrainingData, *names: str) -> dict[str, dict[str, object]]:
     """The named tree models of every target, fitted on the training rows."""
     ensure_checkpoint_dir(spark)
-    train = models.assemble(td.table, td.state.feature_columns).where(F.col("split") == "train")
+    train = models.assemble(td.table, td.state.feature_columns).where(F.col("split") == "train").select(
+        "row_id", models.VECTOR, *TARGETS.values()).persist(StorageLevel.DISK_ONLY)  # every fit reads them several times
     rows = td.table.count()
-    return {name: dict(zip(TARGET_ORDER, models.side_by_side(
-        spark, [partial(fit_tree, name, train, t) for t in TARGET_ORDER], rows // models.LIGHTER[name]))) for name in names}
+    try:
+        return {name: dict(zip(TARGET_ORDER, models.side_by_side(
+            spark, [partial(fit_tree, name, train, t) for t in TARGET_ORDER], rows // models.LIGHTER[name]))) for name in names}
+    finally:
+        train.unpersist()
 
 
 def saved_trees(spark: SparkSession, td: TrainingData, *names: str) -> dict[str, dict[str, object]]:
