@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rightsize.functions import calendar as cal
-from rightsize.functions import labels
+from rightsize.functions import dicts, labels
 from rightsize.functions.dicts import dict_value
 from rightsize.operators import clean
 from rightsize.operators.scoring import normalise_event
@@ -180,3 +180,17 @@ def test_resource_numbers_read_texts_and_records_alike(spark):
         "random_sample_usage string")
     got = [tuple(r) for r in resource_numbers(df).orderBy("row_id").collect()]
     assert got == [(1, 0.5, 0.25, 0.5, 0.25, 0.0, 0.0, 0.0, 0.0), (2, 0.0, 0.0, 0.0, 0.0, 0.125, 0.0, 0.0, 0.0)]
+
+
+def test_usual_dict_texts_are_cut_as_the_patterns_read_them(spark):
+    # Made-up texts for the test, some of them damaged.
+    values = ["0.25", "1.", ".5", "-2E-3", "+1", "None", "NaN", "1d", "1e", "", " 1", "'1'", "1e999", "1-2", "1\n"]
+    texts = [f"{{'cpus': {v}, 'memory': {w}}}{end}" for v in values for w in values for end in ("", " ", "}")]
+    texts += [None, "{'cpus': 1, 'cpus': 4, 'memory': 3}", "{'cpus': 1, 'memory': 2, 'memory': 3}", "{'cpus': 1, 'memory': 2, 'disk': 3}"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for key in ("cpus", "memory"):
+        number = F.regexp_extract("t", dicts.value_pattern(key), 1)
+        by_pattern = F.when(F.col("t").rlike(dicts.DICT_LITERAL), number.try_cast("double"))
+        assert df.where(~dicts.dict_value(F.col("t"), key).eqNullSafe(by_pattern)).collect() == []
+    usual = dicts._usual(F.col("t"))[0]
+    assert df.where(usual).count() == 49  # seven of the values are right, for either key

@@ -254,3 +254,35 @@ def test_bin_edges_come_from_all_parts_at_once(spark):
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert few.tolist() == [0.5, 1.5] and len(many) == 254
     assert len(sc.statusTracker().getJobIdsForGroup("bin edges")) == 1  # not one after another
+
+
+def test_forests_do_not_depend_on_how_rows_are_dealt(spark, sf0001):
+    td = training_jobs.training_data(spark, sf0001)
+    found = []
+    for parts in (1, 7):
+        model = training_jobs.fit_tree("random_forest", models.assemble(td.table.repartition(parts)), "cpu")
+        found.append([r.prediction for r in model.transform(models.assemble(td.table)).orderBy("row_id").select("prediction").collect()])
+    assert found[0] == found[1]
+
+
+def test_forest_splits_where_the_error_falls_most(spark):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 40, size=(3000, 2)).astype(float)
+    steps, slope = np.where(x[:, 0] > 17, 3.0, 1.0), 2 * x[:, 1]
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(np.column_stack([x, steps, slope]))],
+                               "row_id long, a double, b double, steps double, slope double").repartition(3)
+    first, second = models.fit_forests(df, ["steps", "slope"], models.ForestParams(num_trees=3, max_depth=6), cols=["a", "b"])
+    rows = models.assemble(df, ["a", "b"])
+    for r in first.transform(rows).collect():
+        assert r.prediction == pytest.approx(r.steps, abs=1e-5)
+    assert all(t.numNodes == 3 and t.depth == 1 for t in first.trees) and first.featureImportances.toArray().tolist() == [1.0, 0.0]
+    off = [r.prediction - r.slope for r in second.transform(rows).collect()]
+    assert np.abs(off).max() < 4 and second.featureImportances[1] > 0.99
+
+
+def test_bootstrap_draws_are_poisson_numbers():
+    from rightsize.operators.forest import draws
+
+    drawn = draws(np.random.default_rng(1).integers(-2**63, 2**63 - 1, 200_000), 3)
+    assert drawn.mean(axis=1) == pytest.approx([1] * 3, abs=0.02) and drawn.var(axis=1) == pytest.approx([1] * 3, abs=0.03)
+    assert abs(np.corrcoef(drawn)[np.triu_indices(3, 1)]).max() < 0.01
