@@ -486,21 +486,16 @@ def train_bundle(spark: SparkSession, td: TrainingData, trees: Callable = fit_tr
 
 
 def test_predictions(b: Bundle, test_vec: DataFrame) -> DataFrame:
-    """Long table: row_id, target, model, actual, predicted (unclamped)."""
-    parts = []
-    predictor = b.predictor()
+    """Long table: row_id, target, model, actual, predicted (unclamped).  All models predict a row in the same pass."""
+    predictor, rows, parts = b.predictor(), test_vec, []
     for t in TARGET_ORDER:
-        label = TARGETS[t]
-        parts.append(test_vec.select("row_id", F.lit(t).alias("target"), F.lit("ridge").alias("model"),
-                                     F.col(label).alias("actual"), predictor.expression(t).alias("predicted")))
+        found = {"ridge": predictor.expression(t)}
         for name, m in (("random_forest", b.forests[t]), ("boosted_trees", b.boosted[t])):
-            parts.append(m.transform(test_vec).select(
-                "row_id", F.lit(t).alias("target"), F.lit(name).alias("model"),
-                F.col(label).alias("actual"), F.col("prediction").alias("predicted")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rows = m.transform(rows).withColumnRenamed("prediction", f"{t}_{name}")
+            found[name] = F.col(f"{t}_{name}")
+        parts += [F.struct(F.lit(t).alias("target"), F.lit(name).alias("model"), F.col(TARGETS[t]).alias("actual"), p.alias("predicted"))
+                  for name, p in found.items()]
+    return rows.select("row_id", F.inline(F.array(*parts)))
 
 
 def evaluate(preds: DataFrame, n_train: int, n_test: int) -> list[dict]:

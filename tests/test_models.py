@@ -286,3 +286,11 @@ def test_bootstrap_draws_are_poisson_numbers():
     drawn = draws(np.random.default_rng(1).integers(-2**63, 2**63 - 1, 200_000), 3)
     assert drawn.mean(axis=1) == pytest.approx([1] * 3, abs=0.02) and drawn.var(axis=1) == pytest.approx([1] * 3, abs=0.03)
     assert abs(np.corrcoef(drawn)[np.triu_indices(3, 1)]).max() < 0.01
+
+
+def test_all_models_predict_in_one_pass(spark, sf001, bundle):
+    td = training_jobs.training_data(spark, sf001)
+    test = models.assemble(td.table).where(F.col("split") == "test")
+    plan = training_jobs.test_predictions(bundle, test)
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1  # the table is read once
+    assert plan.count() == 6 * test.count() and plan.columns == ["row_id", "target", "model", "actual", "predicted"]
