@@ -58,7 +58,7 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], DECISION)
     day = cal.day_number(F.col("time"))
     root = os.path.join(job_dir(spark, "retraining", location_key(spark, tables_dir)), data_key(spark, tables_dir, "job_trace", "incoming_jobs"))
-    td = write_training_data(spark, lambda: merged.where(day <= last_day - TEST_DAYS).drop("arrival_time"), root, new_levels=True)
+    td = write_training_data(spark, lambda: merged.where(day <= last_day - TEST_DAYS).drop("arrival_time"), root, new_levels=True, stored=True)
     challenger = Bundle.load(spark, saved_bundle(spark, td).root)
 
     week = day.between(last_day - TEST_DAYS + 1, last_day)

@@ -75,11 +75,12 @@ def training_data(spark: SparkSession, tables_dir: str) -> TrainingData:
     return write_training_data(spark, lambda: trace(spark, tables_dir), root)
 
 
-def write_training_data(spark: SparkSession, typed: Callable[[], DataFrame], root: str, new_levels: bool = False) -> TrainingData:
+def write_training_data(spark: SparkSession, typed: Callable[[], DataFrame], root: str, new_levels: bool = False, stored: bool = False) -> TrainingData:
     """The feature table of a typed trace under ``root``, unless it is there.
 
     ``new_levels`` gives events and clusters outside the standard layout their
-    own indicators.
+    own indicators.  ``stored`` says that the typed trace is read from a columnar
+    table already, so that it needs no copy.
     """
     tpath = os.path.join(root, "features")
     spath = os.path.join(root, "feature_state.json")
@@ -88,8 +89,9 @@ def write_training_data(spark: SparkSession, typed: Callable[[], DataFrame], roo
         # partitioned by cluster and day) and every later pass reads only the
         # columns it needs from it.
         typed_path = os.path.join(root, "typed_trace")
-        storage.write_typed_trace(typed(), typed_path)
-        t = storage.read_typed_trace(spark, typed_path)
+        if not stored:
+            storage.write_typed_trace(typed(), typed_path)
+        t = typed() if stored else storage.read_typed_trace(spark, typed_path)
         st = fit_feature_state(t)
         if new_levels:
             st = st.with_new_levels()

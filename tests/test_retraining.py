@@ -56,3 +56,7 @@ def test_a_worse_challenger_is_not_promoted(spark):
     assert got["cpu"].test_rows == 2 and not got["cpu"].promoted
     assert got["cpu"].deployed_rmse == pytest.approx(np.sqrt(0.005)) and got["cpu"].deployed_rmse < got["cpu"].challenger_rmse
     assert (got["memory"].test_rows, got["memory"].deployed_rmse, got["memory"].promoted) == (0, None, False)
+
+
+def test_the_merged_trace_is_read_from_where_it_is(folder):
+    assert os.path.isdir(os.path.join(folder, "features")) and not os.path.exists(os.path.join(folder, "typed_trace"))
